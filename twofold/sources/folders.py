@@ -6,6 +6,7 @@ import json
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +52,8 @@ def read_text(spark: SparkSession, path: str) -> str:
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        raise OSError(f"Could not read {path}.") from error
     finally:
         stream.close()
 
