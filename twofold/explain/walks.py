@@ -1,0 +1,143 @@
+"""Estimated Shapley values of raw columns for any model, by scoring a table of hybrid rows.
+
+A *walk* turns a background row into the explained row one column at a time, in random order, and
+credits each column with the change in score (Strumbelj and Kononenko, 2014). Every row takes a
+few walks, each in both directions, so the work is linear in the rows and in the columns.
+
+A few partners do not average to the whole background. Each partner therefore brings along its own
+attributions against the background. That removes most of the noise, and makes a row's values add
+up exactly to its score less the mean background score.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from twofold.errors import InputError
+from twofold.functions.columns import SEED, element_of, quoted, seeded_hash
+from twofold.models.encoding import raw_features
+from twofold.models.model import Model
+from twofold.operators.batch_sums import list_column
+from twofold.operators.scoring import columns_read, with_outputs
+from twofold.operators.splits import FeatureRoles
+from twofold.runtime import concurrently
+
+WALKS_PER_ROW = 4
+WALKS_PER_PARTNER = 8
+ORDERS_PER_PARTNER = 8
+MAX_BACKGROUND_ROWS = 10_000
+
+
+def _with_scores(rows: DataFrame, models: Sequence[Model]) -> tuple[DataFrame, list[str]]:
+    scored, outputs = with_outputs(rows, models)
+    return scored, [model.score_of(output) for model, output in zip(models, outputs)]
+
+
+def _walk(
+    rows: DataFrame, keep: Sequence[str], walk_nos: Column, walks: pa.Table, models: Sequence[Model]
+) -> DataFrame:
+    """Per row (whose raw features are ``_own``) and ``feature_no``: each model's mean credit.
+
+    A walk has a ``partner``, the ``order`` of the columns and its inverse ``turn``, and per model
+    what the partner ``brings``.
+    """
+    names = [quoted(field.name) for field in walks.schema.field("partner").type]
+    last = len(names)
+    plans = rows.sparkSession.createDataFrame(walks).selectExpr("no AS _no", "struct(*) AS _walk")
+    # There are a fixed number of walks for each of a bounded number of background rows.
+    walking = rows.select(*keep, "_own", F.explode(walk_nos).alias("_no")).join(
+        F.broadcast(plans), "_no"
+    )
+    # Going forward, a step has the row's values in the columns whose turn has come. Its mirror
+    # image has them in all the others, and counts with the opposite sign.
+    hybrids = (
+        walking.selectExpr("*", f"explode(sequence(1, {last})) AS _step")
+        .selectExpr("*", "explode(array(1, -1)) AS _sign")
+        .selectExpr(
+            *keep,
+            "_sign",
+            "_walk.order[_step - 1] AS _came",
+            f"_walk.order[_step % {last}] AS _next",
+            f"if(_step = {last}, _sign, -_sign) AS _next_sign",
+            *(f"_walk.brings_{no}[_came] AS _brought_{no}" for no in range(len(models))),
+            *(
+                f"if((_walk.turn[{no}] < _step) = (_sign = 1), _own.{n}, _walk.partner.{n}) AS {n}"
+                for no, n in enumerate(names)
+            ),
+        )
+    )
+    scored, scores = _with_scores(hybrids, models)
+    credits = scored.withColumns({f"_score_{no}": F.expr(s) for no, s in enumerate(scores)}).selectExpr(
+        "*",
+        """inline(array(struct(_came AS _player, _sign AS _weight, 1 AS _brings),
+                        struct(_next AS _player, _next_sign AS _weight, 0 AS _brings)))""",
+    )
+    means = (f"2 * avg(_weight * _score_{no} + _brings * _brought_{no})" for no in range(len(models)))
+    grouped = credits.groupBy(*keep, F.expr("_player AS feature_no"))
+    return grouped.agg(F.expr(f"array({', '.join(means)}) AS phis"))
+
+
+def _planned_walks(partners: pa.Array, brought: np.ndarray, seed: int) -> pa.Table:
+    """Several walks per partner; ``brought`` is models by partners by columns."""
+    partner = np.tile(np.arange(len(partners)), ORDERS_PER_PARTNER)
+    order = np.random.default_rng(seed).random((len(partner), brought.shape[2])).argsort(axis=1)
+    return pa.table(
+        {
+            "no": np.arange(len(partner)),
+            "partner": partners.take(partner),
+            "order": list_column(order.astype(np.int32)),
+            "turn": list_column(order.argsort(axis=1)),
+            **{f"brings_{no}": list_column(values[partner]) for no, values in enumerate(brought)},
+        }
+    )
+
+
+def sampled_attributions(
+    rows: DataFrame,
+    models: Sequence[Model],
+    background: DataFrame,
+    keep: Sequence[str],
+    walks_per_row: int = WALKS_PER_ROW,
+    seed: int = SEED,
+) -> DataFrame:
+    """Every model's probability for every row by raw column. ``keep`` must identify the rows."""
+    for model in models:
+        model.encoding.check_input(rows.schema)
+    roles = FeatureRoles.of(background.select(*map(quoted, columns_read(models))).schema)
+    own = raw_features(roles).alias("_own")
+    partners = background.select(own).limit(MAX_BACKGROUND_ROWS + 1).toArrow()["_own"]
+    if not 0 < len(partners) <= MAX_BACKGROUND_ROWS:
+        raise InputError(f"The background must have 1 to {MAX_BACKGROUND_ROWS:,} rows.")
+
+    shape = (len(models), len(partners), len(roles.names))
+    spark = rows.sparkSession
+    numbered = spark.createDataFrame(pa.table({"_partner": np.arange(shape[1]), "_own": partners}))
+    same_walks = F.expr(f"sequence(0L, {WALKS_PER_PARTNER - 1})")
+    plain = _planned_walks(partners, np.zeros(shape), seed)
+    scored, scores = _with_scores(numbered.select("_own.*"), models)
+    credits, base_values = concurrently(
+        spark,
+        lambda: _walk(numbered, ["_partner"], same_walks, plain, models).collect(),
+        lambda: scored.selectExpr(*(f"avg({score})" for score in scores)).first(),
+    )
+    brought = np.array([row.phis for row in sorted(credits)]).T.reshape(shape)
+    walks = _planned_walks(partners, brought - brought.mean(axis=1, keepdims=True), seed)
+
+    # Walks are picked by a row's values, so equal rows get equal attributions.
+    draws = (seeded_hash(f"walk {no}", "_own", seed=seed) for no in range(walks_per_row))
+    walk_nos = F.array(*(F.pmod(draw, len(walks)) for draw in draws))
+    long = _walk(rows.select(*keep, own), keep, walk_nos, walks, models).selectExpr(
+        *keep, "feature_no", "posexplode(phis) AS (_model, phi)"
+    )
+    return long.withColumns(
+        {
+            "model": element_of((model.name for model in models), "string", "_model"),
+            "feature": element_of(roles.names, "string", "feature_no"),
+            "base_value": element_of(base_values, "double", "_model"),
+        }
+    ).drop("_model")

@@ -42,6 +42,11 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def element_of(values: Iterable, element_type: str, index: str | Column) -> Column:
+    """The entry of a constant list at ``index``, counted from 0."""
+    return F.get(array_literal(values, element_type), index)
+
+
 def seeded_hash(purpose: str, *identity: str | Column, seed: int = SEED) -> Column:
     """A uniform 64-bit draw per row that depends on its identity alone.
 

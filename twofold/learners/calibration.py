@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import array_literal, is_finite, sigmoid
+from twofold.functions.columns import element_of, is_finite, sigmoid
 from twofold.functions.labels import HAS_LABEL
 from twofold.operators.joins import attach
 from twofold.runtime import collect_bounded, local_table, materialize
@@ -44,20 +44,23 @@ def fit_sigmoids(rows: DataFrame, keys: list[str]) -> DataFrame:
         "coalesce(try_divide(margin - center, span), 0) AS x",
         "if(label = 1, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2)) AS target",
     )
-    lines = array_literal(_best_lines(materialize(points), len(found)).tolist(), "array<double>")
+    lines = _best_lines(materialize(points), len(found))
     slope = "coalesce(try_divide(line[0], span), 0)"
-    return groups.withColumn("line", F.get(lines, "group_no")).selectExpr(
+    return _with_line(groups, lines).selectExpr(
         *keys, "n_positive", "n_negative", f"{slope} AS slope", f"line[1] - {slope} * center AS shift"
     )
 
 
+def _with_line(frame: DataFrame, lines: np.ndarray) -> DataFrame:
+    return frame.withColumn("line", element_of(lines.tolist(), "array<double>", "group_no"))
+
+
 def _best_lines(points: DataFrame, n_groups: int) -> np.ndarray:
     """Each group's (slope, shift) on its rescaled margins ``x``."""
     best, move = np.zeros((n_groups, 2)), np.zeros((n_groups, 2))
     lowest = np.full(n_groups, np.inf)
     for _ in range(MAX_PASSES):
-        line = F.get(array_literal((best + move).tolist(), "array<double>"), "group_no")
-        fitted = points.withColumn("line", line).selectExpr(
+        fitted = _with_line(points, best + move).selectExpr(
             "*", "line[0] * x + line[1] AS z", f"{sigmoid('z')} AS p"
         )
         for no, sums in fitted.groupBy("group_no").agg(F.expr(_SUMS)).collect():

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.errors import InputError
-from twofold.functions.columns import array_literal
+from twofold.functions.columns import element_of
 from twofold.learners.boosting import Booster, boost, boosted_model
 from twofold.learners.calibration import fit_sigmoids
 from twofold.learners.forest import fit_forest, held_out_votes
 from twofold.learners.linear import Request, fit_linear
-from twofold.learners.training_data import TrainingData, TrainingSet
+from twofold.learners.training_data import BACKGROUND_ROWS, TrainingData, TrainingSet
 from twofold.models.model import Model
 from twofold.models.predictors import logistic
 from twofold.operators.splits import IDENTITY
@@ -86,9 +86,13 @@ class Family(ABC):
     def prefit(self, fits: Sequence[Fit]) -> None:
         """Announce fits that may be asked for. Families whose passes are many do them together."""
 
-    @abstractmethod
     def fit(self, params: Params) -> Model:
-        """A model with probabilities, fitted on all rows."""
+        """A model with probabilities and a background, fitted on all rows."""
+        background = self.data.encoded_sample(self.data.whole, BACKGROUND_ROWS)
+        return replace(self._fit_whole(params), background=background)
+
+    @abstractmethod
+    def _fit_whole(self, params: Params) -> Model: ...
 
     @abstractmethod
     def cross_score(self, fits: Sequence[Fit], calibrated: bool = False) -> DataFrame:
@@ -104,7 +108,7 @@ class LogisticFamily(Family):
     defaults = {"C": 1.0}
     grid = {"C": [0.1, 1.0, 3.0]}
 
-    def fit(self, params: Params) -> Model:
+    def _fit_whole(self, params: Params) -> Model:
         return self._models([Fit(self.data.whole, params)])[0]
 
     def cross_score(self, fits: Sequence[Fit], calibrated: bool = False) -> DataFrame:
@@ -125,7 +129,7 @@ class SupportVectorFamily(LogisticFamily):
     defaults = {"C": 1.0, "kernel": "rbf"}
     grid = {"C": [0.5, 1.0, 2.0], "kernel": ["rbf", "linear"]}
 
-    def fit(self, params: Params) -> Model:
+    def _fit_whole(self, params: Params) -> Model:
         return self._calibrated([Fit(self.data.whole, params)])[0]
 
     def cross_score(self, fits: Sequence[Fit], calibrated: bool = False) -> DataFrame:
@@ -148,7 +152,7 @@ class ForestFamily(Family):
     defaults = {"n_estimators": 100, "max_depth": None}
     grid = {"n_estimators": [150, 300], "max_depth": [None, 10, 20]}
 
-    def fit(self, params: Params) -> Model:
+    def _fit_whole(self, params: Params) -> Model:
         return fit_forest(self.data, self.name, *self._size(params))
 
     def cross_score(self, fits: Sequence[Fit], calibrated: bool = False) -> DataFrame:
@@ -159,7 +163,7 @@ class ForestFamily(Family):
             return votes.selectExpr("*", "posexplode(votes) AS (no, output)").select(
                 *IDENTITY,
                 "label",
-                F.get(array_literal(own, "int"), "no").alias("fit"),
+                element_of(own, "int", "no").alias("fit"),
                 *map(F.expr, ("output", "output AS score", "int(output > 0.5) AS prediction")),
             )
 
@@ -181,7 +185,7 @@ class BoostingFamily(Family):
         super().__init__(data, name)
         self._boosters: dict[tuple, Booster] = {}
 
-    def fit(self, params: Params) -> Model:
+    def _fit_whole(self, params: Params) -> Model:
         return self._models([Fit(self.data.whole, params)])[0]
 
     def cross_score(self, fits: Sequence[Fit], calibrated: bool = False) -> DataFrame:

@@ -89,7 +89,7 @@ class TrainingData:
     ``key``, and a seeded ``draw`` from which its bootstrap counts follow.
     """
 
-    rows: DataFrame
+    stored: DataFrame
     whole: TrainingSet
     folds: list[TrainingSet]
     seed: int
@@ -118,20 +118,23 @@ class TrainingData:
                 }
             )
         )
-        whole, *folds = _training_sets(stored, roles, n_folds or 0)
-        tasks = math.ceil(whole.n_rows / MIN_ROWS_PER_TASK)
-        wider = spread(stored)
-        if wider is not stored and tasks > stored.rdd.getNumPartitions():
+        if (wider := spread(stored)) is not stored:
             stored = materialize(wider)
-        return cls(stored.coalesce(tasks), whole, folds, seed)
+        whole, *folds = _training_sets(stored, roles, n_folds or 0)
+        return cls(stored, whole, folds, seed)
 
     @property
     def spark(self) -> SparkSession:
-        return self.rows.sparkSession
+        return self.stored.sparkSession
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The stored rows in no more tasks than are worth starting pass after pass."""
+        return self.stored.coalesce(math.ceil(self.whole.n_rows / MIN_ROWS_PER_TASK))
 
     def raw_rows(self) -> DataFrame:
-        """The rows with their features as plain columns."""
-        return self.rows.select(*IDENTITY, "label", "features.*")
+        """The rows' identity, and their features as plain columns."""
+        return self.stored.select(*IDENTITY, "features.*")
 
     @cached_property
     def sample(self) -> pa.Table:

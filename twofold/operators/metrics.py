@@ -43,6 +43,20 @@ RANKING_METRICS = {
 PROBABILITY_METRICS = ("roc_auc", "avg_precision", "brier", "log_loss")
 ALL_METRICS = (*rates.LABEL_METRICS, *PROBABILITY_METRICS)
 
+# The test metrics that each job records, by the name that it records them under.
+BASELINE_METRICS = {f"test_{metric}": metric for metric in ALL_METRICS}
+TUNING_METRICS = {
+    "test_accuracy": "accuracy",
+    "test_precision": "precision",
+    "test_recall": "recall",
+    "test_f1": "f1",
+    "test_balanced_acc": "balanced_acc",
+    "test_mcc": "mcc",
+    "test_roc_auc": "roc_auc",
+    "test_pr_auc": "avg_precision",
+    "test_brier": "brier",
+}
+
 
 def _confusion(rows: DataFrame) -> list[Column]:
     predicted = "prediction = 1" if "prediction" in rows.columns else "false"

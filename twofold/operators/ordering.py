@@ -87,7 +87,7 @@ def numbered(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], name:
 
 
 def with_following(
-    sliced: DataFrame, keys: Sequence[str], order: str, value: str, wrap: bool = False
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, wrap: bool = False
 ) -> DataFrame:
     """Add ``following``: the ``value`` column of the group's next row by ascending ``order``.
 
@@ -100,10 +100,10 @@ def with_following(
         after = f"coalesce({after}, first({value}) {by_slice})"
     closings = (
         sliced.groupBy(*keys, SLICE)
-        .agg(F.expr(f"min_by({value}, {order}) AS {value}"))
+        .agg(F.expr(f"min_by({value}, struct({', '.join(order)})) AS {value}"))
         .selectExpr(*keys, SLICE, f"row_number() {by_slice} AS _closing", f"{after} AS {value}")
     )
-    in_slice = partial(window, [*keys, SLICE], ["_closing NULLS FIRST", order])
+    in_slice = partial(window, [*keys, SLICE], ["_closing NULLS FIRST", *order])
     whole_slice = in_slice("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     followed = sliced.unionByName(closings, allowMissingColumns=True).selectExpr(
         "*",

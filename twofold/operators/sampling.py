@@ -28,6 +28,12 @@ def draw_sample(
     return listed.selectExpr("position + 1 AS draw_no", "row.*").drop("_draw")
 
 
+def check_fold_count(n_folds: int) -> None:
+    """Stop unless there can be a fold to learn from and one to hold out."""
+    if n_folds < 2:
+        raise InputError(f"Cross-validation needs at least two folds, not {n_folds}.")
+
+
 def with_stratified_folds(
     rows: DataFrame, n_folds: int = 5, identity: Sequence[str] = IDENTITY, seed: int = SEED
 ) -> DataFrame:
@@ -35,8 +41,7 @@ def with_stratified_folds(
 
     The rows are lined up class after class, each in seeded order, and dealt out like cards.
     """
-    if n_folds < 2:
-        raise InputError(f"Cross-validation needs at least two folds, not {n_folds}.")
+    check_fold_count(n_folds)
     drawn = rows.withColumn("_draw", seeded_hash("fold", *identity, seed=seed))
     # The label takes the sign bit, which puts one class wholly before the other.
     lined_up = drawn.withColumn("_draw", F.expr("(_draw >>> 1) | (bigint(label) << 63)"))

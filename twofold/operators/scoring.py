@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import array_literal, double_literal
+from twofold.functions.columns import array_literal, double_literal, element_of
 from twofold.models.encoding import raw_features
 from twofold.models.model import Model
 from twofold.operators.forest_votes import Ballot, forest_votes, waves_of
@@ -20,6 +20,11 @@ from twofold.runtime import materialize
 MAX_EXPRESSION_WIDTH = 256
 
 
+def columns_read(models: Sequence[Model]) -> list[str]:
+    """The raw columns that any of ``models`` reads."""
+    return list(dict.fromkeys(column for model in models for column in model.encoding.columns))
+
+
 def _linear_output(model: Model) -> Column:
     """A linear model as plain arithmetic, which stays inside whole-stage code generation."""
     encoding, coefficients = model.encoding, model.predictor.coefficients
@@ -33,7 +38,7 @@ def _linear_output(model: Model) -> Column:
         else:
             known = array_literal((feature.category for feature in features), "string")
             position = F.array_position(known, filled_text(column, first.fill_text))
-            lookups.append(F.get(array_literal([0.0, *weights], "double"), position.cast("int")))
+            lookups.append(element_of([0.0, *weights], "double", position.cast("int")))
     return sum(lookups, F.expr(" + ".join(numbers)))
 
 
@@ -92,10 +97,10 @@ def score_with_each(rows: DataFrame, models: Sequence[Model], keep: Sequence[str
     """The ``keep`` columns once per model, with ``model``, ``output``, ``score``, ``prediction``."""
     scored, outputs = with_outputs(rows, models)
     answers = ", ".join(
-        f"struct({output}, {model.score_of(output)}, {model.prediction_of(output)})"
+        f"""struct({output} AS output, {model.score_of(output)} AS score,
+                   {model.prediction_of(output)} AS prediction)"""
         for model, output in zip(models, outputs)
     )
-    layout = "array<struct<output double, score double, prediction int>>"
-    long = scored.selectExpr(*keep, f"posexplode(cast(array({answers}) AS {layout})) AS (_no, _is)")
-    name = F.get(array_literal((model.name for model in models), "string"), "_no")
+    long = scored.selectExpr(*keep, f"posexplode(array({answers})) AS (_no, _is)")
+    name = element_of((model.name for model in models), "string", "_no")
     return long.select(name.alias("model"), *keep, "_is.*")

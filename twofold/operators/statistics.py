@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.errors import InputError
-from twofold.functions.columns import array_literal, finite_or_null, quoted
+from twofold.functions.columns import element_of, finite_or_null, quoted
 from twofold.operators.ordering import running_totals, sliced_by_value
 from twofold.operators.splits import FeatureRoles
 
@@ -121,5 +121,4 @@ def sketched_number_statistics(
 
 def with_source_column(frame: DataFrame, roles: FeatureRoles) -> DataFrame:
     """Add the name that goes with ``column_no``."""
-    names = array_literal(roles.names, "string")
-    return frame.withColumn("source_column", F.get(names, "column_no"))
+    return frame.withColumn("source_column", element_of(roles.names, "string", "column_no"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from twofold.operators.splits import SPLIT_NAMES, Splits
 from twofold.runtime import spread
-from twofold.sources.deliveries import Delivery
+from twofold.sources.deliveries import Delivery, read_csv_folders
 from twofold.sources.tables import read_table
 
 # The features of an exam, in column order, with the type that each is read as from CSV.
@@ -34,7 +36,9 @@ def exam_splits(spark: SparkSession, data_dir: str, *names: str) -> Splits:
     return Splits.of(**tables)
 
 
-def exam_delivery(spark: SparkSession, data_dir: str) -> Delivery:
-    """The delivered CSV files."""
+def exam_delivery(spark: SparkSession, data_dir: str, folders: Sequence[str] = ()) -> Delivery:
+    """The CSV files in ``folders`` if any are given, else those delivered as tables."""
+    if folders:
+        return read_csv_folders(spark, *folders)
     lines = spread(read_table(spark, data_dir, "csv_lines"))
     return Delivery(read_table(spark, data_dir, "csv_files"), lines)

@@ -5,18 +5,25 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from twofold.errors import InputError
 from twofold.runtime import collect_bounded, local_table
 from twofold.sources.folders import list_names, publish_document, read_document
 
 MAX_PARTS = 1_000_000
 
 
+def upserted(stored: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """``changes``, and the stored rows whose ``keys`` are not among them."""
+    return stored.join(changes, keys, "anti").unionByName(changes)
+
+
 @dataclass(frozen=True)
 class CommittedTable:
     """Parquet folders plus a manifest that names the current ones.
@@ -89,7 +96,7 @@ class CommittedTable:
 
     def upsert(self, changes: DataFrame, batch_id: object, keys: list[str]) -> None:
         """Insert ``changes``, replacing the stored rows that have the same ``keys``."""
-        self.merge(changes, batch_id, lambda old, new: old.join(new, keys, "anti").unionByName(new))
+        self.merge(changes, batch_id, partial(upserted, keys=keys))
 
     @staticmethod
     def _manifest_name(batch_id: object) -> str:
@@ -100,10 +107,16 @@ class CommittedTable:
 
     def _folders(self) -> dict[str, str]:
         names = self._manifests()
-        return read_document(self.spark, f"{self.path}/manifests/{names[-1]}") if names else {}
+        if not names:
+            return {}
+        manifest = read_document(self.spark, f"{self.path}/manifests/{names[-1]}")
+        if manifest["part_by"] != self.part_by:
+            raise InputError(f"The table at {self.path} is parted by {manifest['part_by']}.")
+        return manifest["folders"]
 
     def _publish(self, folders: dict[str, str], batch_id: object) -> None:
         names = self._manifests()
         version = int(names[-1].partition("-")[0]) + 1 if names else 0
         name = f"{version:010d}-{self._manifest_name(batch_id)}"
-        publish_document(self.spark, f"{self.path}/manifests", name, folders)
+        manifest = {"part_by": self.part_by, "folders": folders}
+        publish_document(self.spark, f"{self.path}/manifests", name, manifest)

@@ -37,7 +37,7 @@ def signature(model: Model, examples: list[dict[str, Any]]) -> dict[str, Any]:
     return {
         "input_schema": {name: "double" if name in numeric else "string" for name in columns},
         "output_schema": OUTPUT_SCHEMA,
-        "input_examples": [{name: example[name] for name in columns} for example in examples],
+        "input_examples": [{name: example.get(name) for name in columns} for example in examples],
     }
 
 
