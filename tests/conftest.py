@@ -3,6 +3,10 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import write_odd_tables
+from twofold.learners.training_data import TrainingData
+from twofold.queries.exams import exam_splits
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -28,3 +32,25 @@ def small_tables():
 @pytest.fixture(scope="session")
 def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(small_tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd_tables")
+    write_odd_tables(small_tables, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def folded_exams(spark, odd_tables):
+    """The training exams with odd rows, in three folds."""
+    return TrainingData.prepare(exam_splits(spark, odd_tables, "train"), n_folds=3)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Makes every size check take the path that it takes for very large tables."""
+    monkeypatch.setattr("twofold.operators.ordering.UNSLICED_ROWS", -1)
+    monkeypatch.setattr("twofold.operators.joins.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("twofold.operators.joins.HOT_KEYS", 3)
+    monkeypatch.setattr("twofold.operators.batch_sums.FAN_IN", 3)

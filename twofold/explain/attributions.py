@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from twofold.errors import InputError, TooLargeError
 from twofold.explain.coalitions import CoalitionGame
 from twofold.explain.tree_paths import TreePaths
+from twofold.functions.batches import list_column
 from twofold.functions.columns import SEED, element_of
 from twofold.functions.rates import share
 from twofold.models.encoding import raw_features
 from twofold.models.model import NODE_LINKS, Model
-from twofold.models.predictors import Trees
-from twofold.operators.batch_sums import list_column
+from twofold.models.trees import Trees
 from twofold.operators.ordering import placed, window
 from twofold.operators.preparation import filled_text, scaled_number
 from twofold.runtime import materialize
@@ -57,8 +57,7 @@ def _batch_attributions(
     def column(measure: Callable[[np.ndarray], np.ndarray]) -> F.Column:
         @F.arrow_udf("array<double>")
         def attribute(raw: pa.Array) -> pa.Array:
-            chunks = encoding.dense_chunks(encoding.cells(raw))
-            return list_column(np.vstack([measure(chunk) for chunk in chunks]))
+            return list_column(encoding.apply(measure, raw))
 
         return attribute(raw_features(encoding.roles))
 

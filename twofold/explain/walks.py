@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.errors import InputError
+from twofold.functions.batches import list_column
 from twofold.functions.columns import SEED, element_of, quoted, seeded_hash
 from twofold.models.encoding import raw_features
 from twofold.models.model import Model
-from twofold.operators.batch_sums import list_column
 from twofold.operators.scoring import columns_read, with_outputs
 from twofold.operators.splits import FeatureRoles
 from twofold.runtime import concurrently

@@ -1 +1 @@
-"""Column expressions and SQL formulas. Nothing here starts a Spark job."""
+"""SQL formulas and small batch helpers. Nothing here starts a Spark job."""

@@ -24,14 +24,14 @@ class Bins:
                 (feature,) = encoding.features_of(column)
                 edges = (training_set.edges[column] - feature.center) / feature.spread
                 self.edges[column_no], self.sizes[column_no] = edges, len(edges) + 1
-        self.dtype = np.min_scalar_type(self.sizes.max() - 1)
+        self.dtype = np.min_scalar_type(max(MAX_EDGES, encoding.code_of.max() + 1))
 
     def of(self, cells: np.ndarray) -> np.ndarray:
-        """The bins of training rows, by raw column."""
-        binned = np.empty(cells.shape, self.dtype)
+        """The bins of training rows, as raw columns by rows."""
+        binned = np.empty(cells.T.shape, self.dtype)
         for column_no, values in enumerate(cells.T):
             edges = self.edges.get(column_no)
-            binned[:, column_no] = values if edges is None else np.searchsorted(edges, values)
+            binned[column_no] = values if edges is None else np.searchsorted(edges, values)
         return binned
 
     def thresholds(self, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from twofold.errors import InputError
 from twofold.learners.bins import Bins
 from twofold.learners.training_data import TrainingData, TrainingSet
 from twofold.models.model import NODE_SCHEMA, Model
-from twofold.models.predictors import Ensemble, Trees, logistic
+from twofold.models.predictors import Ensemble, logistic
 from twofold.operators.batch_sums import sum_over_batches
 from twofold.runtime import materialize, parallelism
 
@@ -193,7 +193,7 @@ def _binned_blocks(data: TrainingData, boosters: Sequence[Booster]) -> DataFrame
                         {
                             "fit": pa.array([fit], pa.int32()),
                             "block": rows["draw"][:1],
-                            "bins": [bins.of(bins.encoding.cells(rows["features"])).T.tobytes()],
+                            "bins": [bins.of(bins.encoding.cells(rows["features"])).tobytes()],
                             "label": [rows["label"].to_numpy().astype(np.uint8).tobytes()],
                             "margin": [np.full(len(rows), prior).tobytes()],
                         }
@@ -256,6 +256,5 @@ def boost(data: TrainingData, boosters: Sequence[Booster]) -> None:
 def boosted_model(data: TrainingData, booster: Booster, n_trees: int, name: str) -> Model:
     """The model of a booster's first ``n_trees`` trees, which a shorter fit would also have grown."""
     nodes = booster.nodes(n_trees)
-    values = nodes["leaf_value"].to_numpy()
-    predictor = Ensemble(Trees.of(nodes), values, booster.prior, booster.learning_rate)
+    predictor = Ensemble(nodes, booster.prior, booster.learning_rate)
     return Model(name, booster.bins.encoding, predictor, nodes=data.spark.createDataFrame(nodes))

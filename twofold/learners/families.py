@@ -44,9 +44,8 @@ def score_held_out(data: TrainingData, fits: Sequence[Fit], models: Sequence[Mod
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for no, (training_set, predictor, slope, shift) in enumerate(scorers):
-                rows, encoding = batch.filter(training_set.leaves_out(batch)), training_set.encoding
-                chunks = encoding.dense_chunks(encoding.cells(rows["features"]))
-                output = np.concatenate([predictor(chunk) for chunk in chunks])
+                rows = batch.filter(training_set.leaves_out(batch))
+                output = training_set.encoding.apply(predictor, rows["features"])
                 answers = {
                     "fit": np.full(len(rows), no, np.int32),
                     "output": output,

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.errors import InputError, TooLargeError
+from twofold.functions.batches import packed_rows, unpacked_rows
 from twofold.learners.bins import Bins
 from twofold.learners.gini import BIN_BITS, SPLIT, UNLIMITED, Growth, Recipe, bootstrap_copies
 from twofold.learners.training_data import TrainingData, TrainingSet
 from twofold.models.model import MAX_SHIPPED_NODES, Model, ensemble_if_small
-from twofold.models.predictors import Trees
-from twofold.operators.batch_sums import packed_rows, sum_over_batches, unpacked_rows
+from twofold.models.trees import Trees
+from twofold.operators.batch_sums import sum_over_batches
 from twofold.operators.forest_votes import Ballot, Router, Wave, forest_votes
 from twofold.runtime import materialize
 
@@ -84,10 +85,9 @@ def _split_large_nodes(data: TrainingData, training_set: TrainingSet, top: Growt
     recipe, nodes = top.recipe, top.open
     trees = Trees.of(_node_table(recipe, np.concatenate([nodes, *top.closed]), -1))
     tree_of = np.concatenate([nodes, *top.closed])["tree_no"]
-    encoding = training_set.encoding
+    encoding, candidates = training_set.encoding, recipe.candidates(nodes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        candidates = recipe.candidates(nodes)
         for batch in batches:
             cells, done = encoding.cells(batch["features"]), 0
             binned, label = recipe.bins.of(cells), batch["label"].to_numpy()
@@ -103,8 +103,8 @@ def _split_large_nodes(data: TrainingData, training_set: TrainingSet, top: Growt
                 done += len(rows)
 
     def choose(counts: pa.Table) -> pa.Table:
-        ordered = counts.sort_by("cell")
-        slots, splits = recipe.choose(nodes, *(column.to_numpy() for column in ordered.columns))
+        ordered = (column.to_numpy() for column in counts.sort_by("cell").columns)
+        slots, splits = recipe.choose(nodes, candidates, *ordered)
         return pa.table({"slot": slots, "split": packed_rows(splits[:, None])})
 
     chosen = (
@@ -139,7 +139,7 @@ def _finish_units(data: TrainingData, training_set: TrainingSet, top: Growth) ->
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = encoding.cells(batch["features"])
-            bins = packed_rows(recipe.bins.of(cells))
+            bins = packed_rows(recipe.bins.of(cells).T)
             rows = batch.select(["draw", "label"]).append_column("bins", bins)
             for row, unit in router.visits(encoding, cells):
                 wanted = needs_rows[unit]
@@ -149,7 +149,7 @@ def _finish_units(data: TrainingData, training_set: TrainingSet, top: Growth) ->
         rows = pa.Table.from_batches(batches)
         unit, draw = rows["unit"][0].as_py(), rows["draw"].to_numpy()
         label = rows["label"].to_numpy().astype(np.uint8)
-        binned = unpacked_rows(rows["bins"], recipe.bins.dtype, len(encoding.columns))
+        binned = unpacked_rows(rows["bins"], recipe.bins.dtype, len(encoding.columns)).T.copy()
         own = tips[unit * per_unit : (unit + 1) * per_unit]
         step = max(1, BATCH_ROWS // len(rows))
         for roots in np.split(own, range(step, len(own), step)):

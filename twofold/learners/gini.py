@@ -13,6 +13,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from twofold.learners.bins import Bins
+from twofold.models.trees import gather
 
 UNLIMITED = np.iinfo(np.int32).max
 BIN_BITS = 8
@@ -63,6 +64,8 @@ class Recipe:
         self.class_weights = class_draws.sum(axis=1)[:, None] / (2 * np.maximum(class_draws, 1))
         self.width = bins.encoding.width
         self.tried = math.isqrt(self.width)
+        self.number_code = np.iinfo(bins.dtype).max
+        self.codes = bins.encoding.code_of.astype(bins.dtype)
         self.shuffle = np.argsort(scrambled(np.arange(self.width, dtype=np.uint64)))
         self.strides = np.flatnonzero(np.gcd(np.arange(self.width), self.width) == 1)
         self.node_type = np.dtype(
@@ -107,11 +110,15 @@ class Recipe:
     def feature_bins(
         self, binned: np.ndarray, row: np.ndarray, slot: np.ndarray, features: np.ndarray
     ) -> np.ndarray:
-        """Each draw's bin in its node's feature. An indicator's bins are 0 and 1."""
+        """Each draw's bin in its node's feature. An indicator's bins are 0 and 1.
+
+        ``binned`` is raw columns by rows.
+        """
         encoding = self.bins.encoding
-        cell = binned.take(row * binned.shape[1] + encoding.column_of[features].take(slot))
-        code = encoding.code_of[features].take(slot)
-        return cell * (code < 0) + (cell == code)
+        cell = gather(binned, row + gather(encoding.column_of[features] * binned.shape[1], slot))
+        code = gather(self.codes[features], slot)
+        is_number = code == self.number_code
+        return cell * is_number + ((cell == code) > is_number)
 
     def count(
         self,
@@ -130,8 +137,8 @@ class Recipe:
         for no, features in enumerate(candidates.T):
             bins = self.feature_bins(binned, row, slot, features)
             some = np.flatnonzero(bins != 0)
-            cell = (slot.take(some) * self.tried + no << BIN_BITS) + bins.take(some)
-            parts.append((cell << MARK_BITS) + mark.take(some))
+            cell = ((gather(slot, some) * self.tried + no) << BIN_BITS) + gather(bins, some)
+            parts.append((cell << MARK_BITS) + gather(mark, some))
         marked = np.sort(np.concatenate(parts))
         cells, copies = marked >> MARK_BITS, (marked & (1 << MARK_BITS) - 1) >> 1
         starts = np.flatnonzero(_run_starts(cells))
@@ -139,7 +146,12 @@ class Recipe:
         return cells.take(starts), np.add.reduceat(copies, starts) - positives, positives
 
     def choose(
-        self, nodes: np.ndarray, cells: np.ndarray, n_0: np.ndarray, n_1: np.ndarray
+        self,
+        nodes: np.ndarray,
+        candidates: np.ndarray,
+        cells: np.ndarray,
+        n_0: np.ndarray,
+        n_1: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The slots that :meth:`count` found a split for, and the one of least Gini impurity."""
         candidate, bins = cells >> BIN_BITS, cells & (1 << BIN_BITS) - 1
@@ -156,8 +168,7 @@ class Recipe:
         best = np.flatnonzero(impurity == least.take(np.cumsum(new_slot) - 1))
         best = best[_run_starts(slot[best])]
         splits = np.empty(len(best), SPLIT)
-        tried = self.candidates(nodes[slot[best]])
-        splits["feature"] = tried[np.arange(len(best)), candidate[best] % self.tried]
+        splits["feature"] = gather(candidates, candidate[best])
         # Cut halfway between the two occupied bins, which is fairest to rows not yet seen.
         splits["cut"] = (np.where(first[best], 0, bins[best - 1]) + bins[best] - 1) // 2
         splits["right_0"], splits["right_1"] = right_0[best], right_1[best]
@@ -214,13 +225,14 @@ class Growth:
         root, row = np.nonzero(copies * (self.root_slots >= 0)[:, None])
         slot, mark = self.root_slots[root], 2 * copies[root, row] + label[row]
         while len(self.open):
-            counts = self.recipe.count(binned, row, slot, mark, self.recipe.candidates(self.open))
-            slots, splits = self.recipe.choose(self.open, *counts)
+            candidates = self.recipe.candidates(self.open)
+            counts = self.recipe.count(binned, row, slot, mark, candidates)
+            slots, splits = self.recipe.choose(self.open, candidates, *counts)
             chosen = np.zeros(len(self.open), SPLIT)
             chosen[slots] = splits
             bins = self.recipe.feature_bins(binned, row, slot, chosen["feature"])
-            right = bins > np.ascontiguousarray(chosen["cut"]).take(slot)
-            slot = self.split(slots, splits).take(2 * slot + right)
+            right = bins > gather(chosen["cut"].astype(bins.dtype), slot)
+            slot = gather(self.split(slots, splits), 2 * slot + right)
             going = np.flatnonzero(slot >= 0)
-            row, slot, mark = row.take(going), slot.take(going), mark.take(going)
+            row, slot, mark = (gather(state, going) for state in (row, slot, mark))
         return np.concatenate(self.closed)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, NumericType, StructType
 
 from twofold.errors import InputError
+from twofold.functions.batches import packed_rows, unpacked_rows
 from twofold.functions.columns import finite_or_null, quoted
 from twofold.operators.splits import FeatureRoles
 
@@ -54,7 +55,7 @@ class Encoding:
         members: dict[str, list[int]] = {}
         for feature_no, feature in enumerate(self.features):
             members.setdefault(feature.column, []).append(feature_no)
-        self.members = members
+        self.members = {column: np.array(numbers) for column, numbers in members.items()}
         self.columns = tuple(members)
         self.column_of = np.zeros(self.width, np.intp)
         self.code_of = np.full(self.width, -1, np.int32)
@@ -91,22 +92,29 @@ class Encoding:
 
     def cells(self, raw: pa.StructArray) -> np.ndarray:
         """Rows by raw columns, from a batch of :func:`raw_features`."""
-        cells = np.empty((len(raw), len(self.columns)))
-        for column_no, column in enumerate(self.columns):
-            first, *_ = features = self.features_of(column)
+        cells = np.empty((len(raw), len(self.columns)), order="F")
+        for column, cell in zip(self.columns, cells.T):
+            values, features = raw.field(column), self.features_of(column)
+            first = features[0]
             if first.category is None:
-                filled = raw.field(column).fill_null(first.fill_number).to_numpy()
-                cells[:, column_no] = (filled - first.center) / first.spread
+                cell[:] = values.to_numpy(zero_copy_only=False)
+                cell[np.isnan(cell)] = first.fill_number
+                cell[:] = (cell - first.center) / first.spread
             else:
-                filled = raw.field(column).fill_null(first.fill_text)
-                known = pa.array([feature.category for feature in features], filled.type)
-                cells[:, column_no] = pc.index_in(filled, known).fill_null(-1).to_numpy()
+                known = pa.array([feature.category for feature in features], values.type)
+                cell[:] = pc.index_in(values.fill_null(first.fill_text), known).fill_null(-1)
         return cells
 
     def dense(self, cells: np.ndarray) -> np.ndarray:
         """Rows by encoded features."""
-        spread_out = cells.take(self.column_of, axis=1)
-        return np.where(self.code_of < 0, spread_out, spread_out == self.code_of)
+        rows = np.zeros((len(cells), self.width))
+        for numbers, cell in zip(self.members.values(), cells.T):
+            if self.code_of[numbers[0]] < 0:
+                rows[:, numbers[0]] = cell
+            else:
+                known = np.flatnonzero(cell >= 0)
+                rows.ravel()[known * self.width + numbers[cell[known].astype(np.intp)]] = 1
+        return rows
 
     def dense_chunks(self, cells: np.ndarray) -> Iterator[np.ndarray]:
         """:meth:`dense` in pieces of bounded size; one empty piece if there are no rows."""
@@ -114,6 +122,13 @@ class Encoding:
         for start in range(0, max(len(cells), 1), step):
             yield self.dense(cells[start : start + step])
 
+    def apply(self, function: Callable[[np.ndarray], np.ndarray], raw: pa.StructArray) -> np.ndarray:
+        """A function of encoded rows for a batch of raw ones, computed once per distinct row."""
+        packed = packed_rows(self.cells(raw)).dictionary_encode()
+        distinct = unpacked_rows(packed.dictionary, np.float64, len(self.columns))
+        results = np.concatenate([function(rows) for rows in self.dense_chunks(distinct)])
+        return results[packed.indices.to_numpy()]
+
     def _check_column(self, column: str) -> None:
         features = self.features_of(column)
         categories = {feature.category for feature in features}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from twofold.errors import TooLargeError
 from twofold.functions.columns import double_literal, sigmoid
 from twofold.models.encoding import Encoding
-from twofold.models.predictors import Ensemble, Kernel, Linear, Trees
+from twofold.models.predictors import Ensemble, Kernel, Linear
 
 # Trees are sent to every task up to this many nodes, of 40 bytes each.
 MAX_SHIPPED_NODES = 4_000_000
@@ -62,8 +62,7 @@ def ensemble_if_small(
 ) -> Ensemble | None:
     """A node table as an in-memory predictor, or ``None`` for a forest beyond the size bound."""
     if nodes.count() <= MAX_SHIPPED_NODES:
-        table = nodes.select(*NODE_LINKS, "leaf_value").toArrow()
-        return Ensemble(Trees.of(table), table["leaf_value"].to_numpy(), intercept, learning_rate)
+        return Ensemble(nodes.select(*NODE_LINKS, "leaf_value").toArrow(), intercept, learning_rate)
     if learning_rate is not None:
         raise TooLargeError(f"A boosted model may have at most {MAX_SHIPPED_NODES:,} nodes.")
     return None

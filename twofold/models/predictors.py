@@ -1,19 +1,20 @@
-"""The three forms that a fitted classifier takes. Each maps encoded rows to one output per row."""
+"""The three forms that a fitted classifier takes. Each maps encoded rows to one output per row.
+
+A row's output does not depend, even in its last bit, on the batch that the row arrives in. Equal
+rows therefore tie exactly, as ranking metrics require.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-# Node numbers fit in this many bits, which leaves the rest of a 64-bit key to the tree number.
-NODE_BITS = 46
+from twofold.models.trees import LeafMasks, Trees
 
-# Pairs of a row and a tree that descend together: enough to vectorise, few enough for the cache.
-WALKERS = 1 << 15
-LEVELS_PER_CHECK = 3
+# Matrix products always get this many rows, as their rounding can vary with their shape.
+KERNEL_BLOCK_ROWS = 384
 
 
 def radial_kernel(rows: np.ndarray, points: np.ndarray, gamma: float) -> np.ndarray:
@@ -35,7 +36,7 @@ class Linear:
     intercept: float
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:
-        return self.intercept + rows @ self.coefficients
+        return self.intercept + np.einsum("ij,j->i", rows, self.coefficients)
 
 
 @dataclass(frozen=True)
@@ -46,73 +47,22 @@ class Kernel:
     intercept: float
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:
-        pieces = np.array_split(rows, 1 + len(rows) * len(self.points) // (4 * WALKERS))
-        sums = [radial_kernel(piece, self.points, self.gamma) @ self.weights for piece in pieces]
-        return self.intercept + np.concatenate(sums)
-
+        shape = (len(rows) // KERNEL_BLOCK_ROWS + 1, KERNEL_BLOCK_ROWS, rows.shape[1])
+        kernels = (radial_kernel(block, self.points, self.gamma) for block in np.resize(rows, shape))
+        sums = np.concatenate([np.einsum("ij,j->i", kernel, self.weights) for kernel in kernels])
+        return self.intercept + sums[: len(rows)]
 
-@dataclass(frozen=True)
-class Trees:
-    """Trees as arrays over the rows of a node table. A leaf has feature -1 and is its own child."""
-
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-
-    @classmethod
-    def of(cls, nodes: pa.Table) -> Trees:
-        """Link nodes given in any order. A node whose children are absent counts as a leaf."""
-        tree = nodes["tree_no"].to_numpy().astype(np.int64) << NODE_BITS
-        keys = tree + nodes["node_no"].to_numpy()
-        order = np.argsort(keys, kind="stable")
-        wanted = np.column_stack([tree + nodes[side].to_numpy() for side in ("left_no", "right_no")])
-        children = order.take(np.searchsorted(keys[order], wanted), mode="clip")
-        feature = nodes["feature_no"].to_numpy().astype(np.intp)
-        leaves = np.flatnonzero((feature < 0) | (keys[children[:, 0]] != wanted[:, 0]))
-        feature[leaves] = -1
-        children[leaves] = leaves[:, None]
-        is_root = np.ones(len(keys), bool)
-        is_root[children[feature >= 0]] = False
-        return cls(order[is_root[order]], feature, nodes["threshold"].to_numpy(), children)
-
-    def descend(
-        self, rows: np.ndarray, roots: np.ndarray | None = None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Some roots at a time, with the leaf that each row reaches from each (roots by rows)."""
-        roots = self.roots if roots is None else roots
-        step = max(1, WALKERS // max(len(rows), 1))
-        values, starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        for first in range(0, len(roots), step):
-            some = roots[first : first + step]
-            node, start = np.repeat(some, len(rows)), np.tile(starts, len(some))
-            reached, walker = node.copy(), np.arange(node.size)
-            while node.size:
-                for _ in range(LEVELS_PER_CHECK):
-                    right = values.take(start + self.feature.take(node)) > self.threshold.take(node)
-                    node = self.children.take(2 * node + right)
-                reached[walker] = node
-                going = np.flatnonzero(self.feature.take(node) >= 0)
-                node, start, walker = node.take(going), start.take(going), walker.take(going)
-            yield some, reached.reshape(len(some), len(rows))
 
-
-@dataclass(frozen=True)
 class Ensemble:
-    """Boosted trees, or a forest if there is no ``learning_rate``."""
+    """The trees of a node table: boosted, or a forest if there is no ``learning_rate``."""
 
-    trees: Trees
-    leaf_value: np.ndarray
-    intercept: float = 0.0
-    learning_rate: float | None = None
+    def __init__(self, nodes: pa.Table, intercept: float = 0.0, learning_rate: float | None = None):
+        self.intercept, self.learning_rate = intercept, learning_rate
+        self.trees, self.leaf_value = Trees.of(nodes), nodes["leaf_value"].to_numpy()
+        self._finder = LeafMasks.if_small(self.trees, nodes["tree_no"].to_numpy()) or self.trees
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(rows))
-        for _, leaves in self.trees.descend(rows):
-            # Tree by tree, so that a row's sum does not depend on the size of its batch.
-            for values in self.leaf_value.take(leaves):
-                total += values
-        return self.intercept + self.scaled(total)
+        return self.intercept + self.scaled(self._finder.sum_of(self.leaf_value, rows))
 
     def scaled(self, leaf_values: np.ndarray) -> np.ndarray:
         """What leaf values add to the output."""

@@ -11,7 +11,7 @@ from twofold.functions import rates
 from twofold.functions.columns import array_literal
 from twofold.operators.joins import attach
 from twofold.operators.metrics import RANKING_METRICS, evaluate
-from twofold.operators.ordering import window
+from twofold.operators.ordering import SO_FAR, window
 from twofold.runtime import materialize
 
 BINS_PER_LOG_ODDS = 1024
@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 5000
 
 def _with_running_counts(cells: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Running ``pos`` and ``neg`` over a summary, which is small enough for one window."""
-    so_far = window(keys, [f"{order} DESC"], "ROWS UNBOUNDED PRECEDING")
+    so_far = window(keys, [f"{order} DESC"], SO_FAR)
     return cells.selectExpr(
         "*", f"sum(pos) {so_far} AS pos_running", f"sum(neg) {so_far} AS neg_running"
     )

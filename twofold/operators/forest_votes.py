@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.errors import TooLargeError
+from twofold.functions.batches import list_column, packed_rows, unpacked_rows
 from twofold.models.encoding import Encoding
 from twofold.models.model import MAX_SHIPPED_NODES, NODE_LINKS
-from twofold.models.predictors import Trees
-from twofold.operators.batch_sums import list_column, packed_rows, sum_over_batches, unpacked_rows
+from twofold.models.trees import Trees
+from twofold.operators.batch_sums import sum_over_batches
 from twofold.runtime import materialize
 
 # A unit that more rows visit is copied, and the rows are dealt among the copies.
@@ -103,10 +104,7 @@ def _wave_votes(
         trees, tree_no = Trees.of(nodes), nodes["tree_no"].to_numpy()
         worth = np.column_stack([nodes[b.column].to_numpy() * (tree_no < b.n_trees) for b in ballots])
         cells = unpacked_rows(visits["cells"], np.float64, len(encoding.columns))
-        votes = [
-            sum(worth.take(leaves, axis=0).sum(axis=0) for _, leaves in trees.descend(rows))
-            for rows in encoding.dense_chunks(cells)
-        ]
+        votes = [trees.sum_of(worth, rows) for rows in encoding.dense_chunks(cells)]
         return pa.table({"key": visits["key"], "votes": list_column(np.concatenate(votes))})
 
     visited = np.flatnonzero(shards).astype(np.int32)

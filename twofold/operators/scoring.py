@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,8 +49,7 @@ def output_column(model: Model) -> Column:
 
     @F.arrow_udf("double")
     def model_output(raw: pa.Array) -> pa.Array:
-        chunks = encoding.dense_chunks(encoding.cells(raw))
-        return pa.array(np.concatenate([predictor(rows) for rows in chunks]))
+        return pa.array(encoding.apply(predictor, raw))
 
     return model_output(raw_features(encoding.roles))
 

@@ -61,16 +61,19 @@ def score_delivery(
     numeric = model.encoding.roles.numeric
     types = {name: "double" if name in numeric else "string" for name in model.encoding.columns}
     lines = csv_records.parse_lines(delivery, list(types))
-    given = (f"{csv_records.field_text(no)} IS NOT NULL" for no in range(len(types)))
     typed = lines.where("form NOT IN ('blank', 'unknown_file')").selectExpr(
         "struct(file_id, line_no) AS _line",
         f"""CASE WHEN array_contains(positions, -1) THEN 'missing_column'
                  WHEN {csv_records.IS_BROKEN} THEN 'broken_line' END AS _refusal""",
-        f"array({', '.join(given)}) AS _given",
+        "texts AS _texts",
         *csv_records.typed_values(types),
     )
     typed = typed.withColumns({name: F.lower(quoted(name)) for name in booleans if name in types})
-    unread = (f"_given[{no}] AND {quoted(n)} IS NULL" for no, n in enumerate(types) if n in numeric)
+    unread = (
+        f"_texts[{no}] IS NOT NULL AND {quoted(name)} IS NULL"
+        for no, name in enumerate(types)
+        if name in numeric
+    )
     judged = materialize(
         score_rows(typed, model).selectExpr(
             "_line.*",

@@ -18,7 +18,7 @@ from twofold.operators.sampling import draw_sample, with_stratified_folds
 from twofold.operators.splits import IDENTITY, Splits, shapes, with_balanced_weights
 from twofold.operators.statistics import sketched_number_statistics, with_source_column
 from twofold.queries.exams import exam_splits
-from twofold.runtime import concurrently, materialize
+from twofold.runtime import concurrently, materialize, spread
 from twofold.sources.reports import Reports
 from twofold.sources.tables import read_table
 
@@ -121,7 +121,7 @@ def design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None
     reports = Reports.for_job(spark, out_dir, "design_matrix")
     preparation = _saved_preparation(splits, reports)
     names = preparation.features.select("feature_no", "feature").orderBy("feature_no")
-    cells = preparation.cells(splits.stacked(), [*IDENTITY, splits.label_column])
+    cells = preparation.cells(spread(splits.stacked()), [*IDENTITY, splits.label_column])
     matrix, _ = concurrently(
         spark,
         lambda: reports.table("prepared", cells, by="split"),

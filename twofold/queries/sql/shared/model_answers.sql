@@ -6,7 +6,8 @@ encoded AS (
     FROM cells JOIN model_features USING (source_column) SEMI JOIN models USING (model_name)
 ),
 vectors AS (
-    SELECT model_name, id, list(x ORDER BY feature_no) AS xs, sum(coefficient * x) AS linear
+    SELECT model_name, id, list(x ORDER BY feature_no) AS xs,
+        sum(coefficient * x ORDER BY feature_no) AS linear
     FROM encoded GROUP BY ALL
 ),
 descent AS (
@@ -17,11 +18,13 @@ descent AS (
         SELECT model_name, id, xs, tree_no, if(xs[feature_no + 1] <= threshold, left_no, right_no)
         FROM walk JOIN tree_nodes USING (model_name, tree_no, node_no) WHERE feature_no >= 0
     )
-    SELECT model_name, id, sum(leaf_value) AS leaf_sum, avg(leaf_value) AS leaf_mean
+    SELECT model_name, id, sum(leaf_value ORDER BY tree_no) AS leaf_sum,
+        leaf_sum / count(*) AS leaf_mean
     FROM walk JOIN tree_nodes USING (model_name, tree_no, node_no) WHERE feature_no < 0 GROUP BY ALL
 ),
 similarity AS (
-    SELECT model_name, id, sum(s.weight * exp(-gamma * list_distance(xs, s.point) ^ 2)) AS kernel
+    SELECT model_name, id,
+        sum(s.weight * exp(-gamma * list_distance(xs, s.point) ^ 2) ORDER BY s.weight) AS kernel
     FROM vectors JOIN (SELECT model_name, gamma, unnest(support) AS s FROM models) USING (model_name)
     GROUP BY ALL
 ),

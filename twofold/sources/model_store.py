@@ -18,6 +18,14 @@ from twofold.sources.folders import list_names, publish_document, read_document
 
 OUTPUT_SCHEMA = {"output": "double", "score": "double", "prediction": "int"}
 
+# What each kind of predictor consists of, apart from a table of nodes.
+_PREDICTOR_FIELDS = {
+    "linear": ("coefficients", "intercept"),
+    "kernel": ("points", "weights", "gamma", "intercept"),
+    "boosting": ("intercept", "learning_rate"),
+    "forest": (),
+}
+
 
 def first_rows(rows: DataFrame, count: int) -> DataFrame:
     """The rows with the lowest ``row_id``, which stand for the input in a model's description."""
@@ -53,11 +61,7 @@ def save_model(
     Saving again replaces what :func:`load_model` returns in one step, so a save that stops midway
     leaves the earlier copy in force.
     """
-    predictor = {
-        field: value.tolist() if isinstance(value, np.ndarray) else value
-        for field, value in (vars(model.predictor) if model.predictor else {}).items()
-        if field not in ("trees", "leaf_value")
-    }
+    fields = _PREDICTOR_FIELDS[model.kind]
     document = {
         "name": model.name,
         "kind": model.kind,
@@ -65,7 +69,7 @@ def save_model(
         **signature(model, examples or []),
         "features": [feature._asdict() for feature in model.encoding.features],
         "sigmoid": {"slope": model.slope, "shift": model.shift},
-        "predictor": predictor,
+        "predictor": {f: np.asarray(getattr(model.predictor, f)).tolist() for f in fields},
         "background": None if model.background is None else model.background.tolist(),
     }
     if model.nodes is not None:
