@@ -131,7 +131,7 @@ class SavedModel:
                 s["weight"] * np.exp(-head.gamma * ((x - s["point"]) ** 2).sum(axis=1))
                 for s in head.support
             )
-        values = [self._below(tree, 0, x, known) for tree in self.trees]
+        values = [self.tree_value(tree, x, known) for tree in self.trees]
         if head.kind == "forest":
             return np.mean(values, axis=0)
         return head.intercept + head.learning_rate * np.sum(values, axis=0)
@@ -142,11 +142,11 @@ class SavedModel:
     def predict(self, x):
         return self.output(x) > (0.5 if self.head.kind == "forest" else 0)
 
-    def _below(self, tree, node_no, x, known):
+    def tree_value(self, tree, x, known, node_no=0):
         node = tree[node_no]
         if node.feature_no < 0:
             return np.full(len(x), node.leaf_value)
-        left, right = (self._below(tree, no, x, known) for no in (node.left_no, node.right_no))
+        left, right = (self.tree_value(tree, x, known, no) for no in (node.left_no, node.right_no))
         if known is None or node.feature_no in known:
             return np.where(x[:, node.feature_no] <= node.threshold, left, right)
         weights = tree[node.left_no].weight, tree[node.right_no].weight

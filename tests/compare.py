@@ -15,8 +15,8 @@ def duckdb_result(sql, data_dir):
     return pa.table(connection.sql(sql))
 
 
-def assert_same_table(actual, expected):
-    """The same columns, types and rows, in any order of rows; doubles agree within 1e-9."""
+def assert_same_table(actual, expected, tolerance=1e-9):
+    """The same columns, types and rows, in any order of rows; doubles agree closely."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
@@ -25,6 +25,6 @@ def assert_same_table(actual, expected):
     for name in actual.column_names:
         if name in doubles:
             assert actual[name].is_null().equals(expected[name].is_null()), name
-            np.testing.assert_allclose(actual[name], expected[name], 1e-9, 1e-9, err_msg=name)
+            np.testing.assert_allclose(actual[name], expected[name], 1e-9, tolerance, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), name

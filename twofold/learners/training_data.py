@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -42,22 +41,27 @@ class TrainingSet:
     """The rows that one fit learns from, and the preparation learned from them alone.
 
     ``held_out`` lists the (column, value) of the rows that are left out, outermost first.
-    ``edges`` holds each numeric column's raw values at which trees may split.
+    ``edges`` holds each numeric column's raw values at which trees may split, and ``inner_rows``
+    counts the rows by calibration fold and class.
     """
 
     encoding: Encoding
-    class_rows: tuple[int, int]
+    inner_rows: np.ndarray
     edges: dict[str, np.ndarray]
     held_out: tuple[tuple[str, int], ...] = ()
 
+    @property
+    def class_rows(self) -> np.ndarray:
+        return self.inner_rows.sum(axis=0)
+
     @property
     def n_rows(self) -> int:
-        return sum(self.class_rows)
+        return int(self.inner_rows.sum())
 
     @property
     def class_weights(self) -> np.ndarray:
         """Row weights by class that give both classes the same total."""
-        return self.n_rows / (2 * np.array(self.class_rows))
+        return self.n_rows / (2 * np.maximum(self.class_rows, 1))
 
     @property
     def condition(self) -> str:
@@ -76,9 +80,15 @@ class TrainingSet:
         return replace(self, held_out=self.held_out[:-1]).holds(batch) & ~self.holds(batch)
 
     def calibration_sets(self) -> list[TrainingSet]:
-        """This set less each of its calibration folds, with the same preparation and weights."""
-        folds = (("inner_fold", no) for no in range(CALIBRATION_FOLDS))
-        return [replace(self, held_out=(*self.held_out, fold)) for fold in folds]
+        """This set less each of its calibration folds, with the same preparation."""
+        return [
+            replace(
+                self,
+                inner_rows=np.delete(self.inner_rows, no, axis=0),
+                held_out=(*self.held_out, ("inner_fold", no)),
+            )
+            for no in range(CALIBRATION_FOLDS)
+        ]
 
 
 @dataclass(frozen=True)
@@ -165,22 +175,22 @@ def _training_sets(stored: DataFrame, roles: FeatureRoles, n_folds: int) -> list
         lambda: number_statistics(counts, roles, keys).collect(),
         lambda: category_statistics(counts, roles, keys).collect(),
         lambda: collect_bounded(categories, MAX_FEATURES * (n_folds + 1), "categories to encode"),
-        lambda: stored.groupBy("fold", "label").count().collect(),
+        lambda: stored.groupBy("fold", "inner_fold", "label").count().collect(),
     )
 
     def training_set(held_out: int) -> TrainingSet:
         def own(rows: list[Row]) -> list[Row]:
             return sorted((r for r in rows if r.held_out == held_out), key=lambda r: r.column_no)
 
-        sizes = Counter()
-        for fold, label, count in classes:
-            sizes[label] += count * (fold != held_out)
-        if not (sizes[0] and sizes[1]):
+        sizes = np.zeros((CALIBRATION_FOLDS, 2), np.int64)
+        for fold, inner_fold, label, count in classes:
+            sizes[inner_fold, label] += count * (fold != held_out)
+        if not sizes.sum(axis=0).all():
             where = "" if held_out == _WHOLE else f" outside fold {held_out}"
             raise InputError(f"The training rows{where} do not hold both classes.")
         return TrainingSet(
             _encoding(roles, own(numbers), own(modes), own(texts)),
-            (sizes[0], sizes[1]),
+            sizes,
             {roles.names[row.column_no]: np.array(row.edges, float) for row in own(numbers)},
             () if held_out == _WHOLE else (("fold", held_out),),
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
 from urllib.parse import quote
 
@@ -18,7 +18,7 @@ from twofold.models.model import Model
 from twofold.operators import csv_records
 from twofold.operators.metrics import evaluate
 from twofold.operators.scoring import score_rows
-from twofold.plans.csv_splits import FolderData, typed_folders
+from twofold.plans.csv_splits import FolderData, header_name, typed_folders
 from twofold.runtime import concurrently, local_table, materialize
 from twofold.sources.committed import CommittedTable
 from twofold.sources.deliveries import Delivery
@@ -51,16 +51,19 @@ def load_delivery(delivery: Delivery, types: Mapping[str, str], out_dir: str) ->
     return loaded
 
 
-def score_delivery(
-    delivery: Delivery, model: Model, reports: Reports, booleans: Collection[str] = ()
-) -> DataFrame:
+def score_delivery(delivery: Delivery, model: Model, reports: Reports) -> DataFrame:
     """Score every line that fits the model's input, and give each other line its ``status``.
 
-    The ``booleans`` columns may spell true and false in any case. Blank lines are skipped.
+    Where the model knows only true and false, they may come in any case. Blank lines are skipped.
     """
     numeric = model.encoding.roles.numeric
     types = {name: "double" if name in numeric else "string" for name in model.encoding.columns}
-    lines = csv_records.parse_lines(delivery, list(types))
+    booleans = (
+        name
+        for name in model.encoding.columns
+        if all(feature.category in ("true", "false") for feature in model.encoding.features_of(name))
+    )
+    lines = csv_records.parse_lines(delivery, list(map(header_name, types)))
     typed = lines.where("form NOT IN ('blank', 'unknown_file')").selectExpr(
         "struct(file_id, line_no) AS _line",
         f"""CASE WHEN array_contains(positions, -1) THEN 'missing_column'
@@ -68,7 +71,7 @@ def score_delivery(
         "texts AS _texts",
         *csv_records.typed_values(types),
     )
-    typed = typed.withColumns({name: F.lower(quoted(name)) for name in booleans if name in types})
+    typed = typed.withColumns({name: F.lower(quoted(name)) for name in booleans})
     unread = (
         f"_texts[{no}] IS NOT NULL AND {quoted(name)} IS NULL"
         for no, name in enumerate(types)

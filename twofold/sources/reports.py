@@ -66,7 +66,8 @@ class Reports:
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """Read back what :meth:`csv` wrote."""
         reader = self.spark.read.schema(schema).options(multiLine=True, **_CSV_OPTIONS)
-        return reader.csv(self.path(name))
+        # With any other null token than the default, quoted empty text stays apart from null.
+        return reader.csv(self.path(name), nullValue="\0")
 
     def read_json(self, name: str, schema: StructType | str) -> DataFrame:
         """Read back what :meth:`json` wrote."""
