@@ -56,7 +56,6 @@ def score_csv_files(
         exam_delivery(spark, data_dir, folders),
         read_model(spark, data_dir, "logreg_l2"),
         Reports.for_job(spark, out_dir, "score_csv_files"),
-        booleans=[name for name, kind in EXAM_TYPES.items() if kind == "boolean"],
     )
 
 
