@@ -158,7 +158,7 @@ def test_every_forest_split_is_the_best_cut_of_its_feature(coarse, coarse_rows):
         check(tree, node.left_no, weight * (values <= cut))
         check(tree, node.right_no, weight * (values > cut))
 
-    for tree_no, copies in enumerate(bootstrap_copies(draws, np.arange(3))):
+    for tree_no, copies in enumerate(bootstrap_copies(draws, np.arange(3)[:, None])):
         assert 0.55 < (copies > 0).mean() < 0.71
         class_weights = copies.sum() / (2 * np.bincount(label, copies))
         check(nodes[nodes.tree_no == tree_no].set_index("node_no"), 0, copies * class_weights[label])

@@ -1,26 +1,38 @@
-"""Matrices as Arrow columns, for tasks that compute on batches."""
+"""NumPy arrays as Arrow columns, for tasks that compute on batches."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 
+PARCELS = "address long, parcel binary"
+
+
+def _binary(content: np.ndarray, ends: np.ndarray) -> pa.Array:
+    offsets = np.append(0, ends).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(content))]
+    return pa.Array.from_buffers(pa.binary(), len(ends), buffers)
+
 
 def packed_rows(matrix: np.ndarray) -> pa.Array:
-    """Each row of ``matrix`` as one binary value, which is cheap to shuffle."""
-    layout = pa.binary(matrix.shape[1] * matrix.itemsize)
-    content = pa.py_buffer(np.ascontiguousarray(matrix))
-    return pa.Array.from_buffers(layout, len(matrix), [None, content]).cast(pa.binary())
-
-
-def unpacked_rows(packed: pa.Array | pa.ChunkedArray, dtype: np.dtype, width: int) -> np.ndarray:
-    """The matrix that :func:`packed_rows` was given."""
-    if not len(packed):
-        return np.empty((0, width), dtype)
-    layout = pa.binary(width * np.dtype(dtype).itemsize)
-    fixed = pa.chunked_array(packed).cast(layout).combine_chunks()
-    values = np.frombuffer(fixed.buffers()[1], dtype, (fixed.offset + len(fixed)) * width)
-    return values.reshape(-1, width)[fixed.offset :]
+    """Each row of ``matrix`` as one binary value."""
+    return _binary(matrix, np.arange(1, len(matrix) + 1) * matrix.shape[1] * matrix.itemsize)
+
+
+def parcels(records: np.ndarray, address: np.ndarray) -> pa.RecordBatch:
+    """One row per distinct ``address``, with its records as one binary ``parcel``.
+
+    A shuffle moves a few large values much faster than many small rows.
+    """
+    order = np.argsort(address, kind="stable")
+    addresses, sizes = np.unique(address, return_counts=True)
+    parcel = _binary(records.take(order), np.cumsum(sizes) * records.itemsize)
+    return pa.record_batch({"address": addresses.astype(np.int64), "parcel": parcel})
+
+
+def unpacked(packed: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The contents of packed rows or parcels, one after the other."""
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
 
 
 def list_column(matrix: np.ndarray) -> pa.Array:

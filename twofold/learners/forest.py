@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.errors import InputError, TooLargeError
-from twofold.functions.batches import packed_rows, unpacked_rows
+from twofold.functions.batches import PARCELS, packed_rows, parcels, unpacked
 from twofold.learners.bins import Bins
 from twofold.learners.gini import BIN_BITS, SPLIT, UNLIMITED, Growth, Recipe, bootstrap_copies
 from twofold.learners.training_data import TrainingData, TrainingSet
@@ -73,7 +73,7 @@ def _class_draws(data: TrainingData, training_set: TrainingSet, n_trees: int) ->
         rows = batch.filter(training_set.holds(batch))
         for label in (0, 1):
             draw = rows["draw"].to_numpy()[rows["label"].to_numpy() == label]
-            groups = np.array_split(np.arange(n_trees), 1 + n_trees * len(draw) // BATCH_ROWS)
+            groups = np.array_split(np.arange(n_trees)[:, None], 1 + n_trees * len(draw) // BATCH_ROWS)
             yield label, np.concatenate([bootstrap_copies(draw, g).sum(axis=1) for g in groups])
 
     sums = sum_over_batches(data.rows.drop("features"), summarise)
@@ -94,7 +94,7 @@ def _split_large_nodes(data: TrainingData, training_set: TrainingSet, top: Growt
             for rows in encoding.dense_chunks(cells):
                 draw = batch["draw"].to_numpy()[done : done + len(rows)]
                 for roots, leaves in trees.descend(rows):
-                    copies = bootstrap_copies(draw, tree_of[roots]) * (leaves < len(nodes))
+                    copies = bootstrap_copies(draw, tree_of[roots, None]) * (leaves < len(nodes))
                     drawn = np.nonzero(copies)
                     row = done + drawn[1]
                     mark = 2 * copies[drawn] + label[row]
@@ -118,7 +118,7 @@ def _split_large_nodes(data: TrainingData, training_set: TrainingSet, top: Growt
         .toArrow()
         .sort_by("slot")
     )
-    top.split(chosen["slot"].to_numpy(), unpacked_rows(chosen["split"], SPLIT, 1)[:, 0])
+    top.split(chosen["slot"].to_numpy(), unpacked(chosen["split"], SPLIT))
     if top.next_no > MAX_SHIPPED_NODES:
         raise TooLargeError("The tops of the trees are too large; limit their depth.")
 
@@ -135,35 +135,39 @@ def _finish_units(data: TrainingData, training_set: TrainingSet, top: Growth) ->
     needs_rows = np.bincount(unit_of[is_tip], recipe.can_split(tips)) > 0
     top_table = _node_table(recipe, nodes, unit_of)
     router = Router.of(top_table)
+    bins = ("bins", recipe.bins.dtype, (len(encoding.columns),))
+    record = np.dtype([("draw", "i8"), ("label", "u1"), bins])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = encoding.cells(batch["features"])
-            bins = packed_rows(recipe.bins.of(cells).T)
-            rows = batch.select(["draw", "label"]).append_column("bins", bins)
+            cells, rows = encoding.cells(batch["features"]), np.empty(len(batch), record)
+            rows["draw"], rows["label"] = batch["draw"], batch["label"]
+            rows["bins"] = recipe.bins.of(cells).T
             for row, unit in router.visits(encoding, cells):
                 wanted = needs_rows[unit]
-                yield rows.take(row[wanted]).append_column("unit", pa.array(unit[wanted]))
+                if per_unit == 1:
+                    wanted &= bootstrap_copies(rows["draw"][row], tips["tree_no"][unit]) > 0
+                yield parcels(rows.take(row[wanted]), unit[wanted])
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        unit, draw = rows["unit"][0].as_py(), rows["draw"].to_numpy()
-        label = rows["label"].to_numpy().astype(np.uint8)
-        binned = unpacked_rows(rows["bins"], recipe.bins.dtype, len(encoding.columns)).T.copy()
+        arrived = pa.Table.from_batches(batches)
+        unit, rows = arrived["address"][0].as_py(), unpacked(arrived["parcel"], record)
+        draw, label, binned = rows["draw"].copy(), rows["label"].copy(), rows["bins"].T.copy()
         own = tips[unit * per_unit : (unit + 1) * per_unit]
         step = max(1, BATCH_ROWS // len(rows))
         for roots in np.split(own, range(step, len(own), step)):
-            growth = Growth(recipe, roots, first_no=unit + 1 << TOP_BITS)
-            grown = growth.finish(binned, label, bootstrap_copies(draw, roots["tree_no"]))
+            growth = Growth(recipe, roots, first_no=(unit + 1) << TOP_BITS)
+            grown = growth.finish(binned, label, bootstrap_copies(draw, roots["tree_no"][:, None]))
             yield from _node_table(recipe, grown, unit).to_batches()
 
     settled = data.spark.createDataFrame(top_table.filter(~is_tip | ~needs_rows[unit_of]))
     grown = (
         data.rows.where(training_set.condition)
         .select("draw", "label", "features")
-        .mapInArrow(route, "draw long, label int, bins binary, unit int")
-        .repartitionById(min(len(needs_rows), 16 * cores), "unit")
-        .groupBy("unit")
+        .mapInArrow(route, PARCELS)
+        .selectExpr("int(address) AS address", "parcel")
+        .repartitionById(min(len(needs_rows), 16 * cores), "address")
+        .groupBy("address")
         .applyInArrow(grow, settled.schema)
     )
     return Wave(router, grown.union(settled))

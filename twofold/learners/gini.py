@@ -23,6 +23,11 @@ MARK_BITS = 5
 
 SPLIT = np.dtype([("feature", "i4"), ("cut", "i4"), ("right_0", "i8"), ("right_1", "i8")])
 
+# The quantiles of the Poisson distribution with mean 1, for each 16-bit random number.
+_COPIES = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(k) for k in range(8)]), np.arange(0.5, 2**16) / 2**16
+).astype(np.uint8)
+
 
 def scrambled(seeds: np.ndarray) -> np.ndarray:
     """Well-mixed 64-bit values from related ones, by the SplitMix64 finaliser."""
@@ -40,16 +45,13 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def bootstrap_copies(draw: np.ndarray, tree_no: np.ndarray) -> np.ndarray:
-    """How often each row is in each tree's bootstrap (trees by rows).
+    """How often a row is in a tree's bootstrap; the two arrays are broadcast together.
 
     Independent Poisson counts with mean 1 stand in for drawing n of n rows, so that no task needs
     to know about the others.
     """
-    chances = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(8)])
-    bounds = np.append(np.rint(chances * 2**16), 2**16).astype(int)
-    table = np.repeat(np.arange(9, dtype=np.uint8), np.diff(bounds, prepend=0))
-    mixed = scrambled(draw.view(np.uint64) ^ scrambled(tree_no.astype(np.uint64))[:, None])
-    return table.take((mixed >> 48).view(np.int64))
+    mixed = scrambled(draw.view(np.uint64) ^ scrambled(tree_no.astype(np.uint64)))
+    return gather(_COPIES, (mixed >> 48).view(np.int64))
 
 
 class Recipe:

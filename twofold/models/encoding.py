@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, NumericType, StructType
 
 from twofold.errors import InputError
-from twofold.functions.batches import packed_rows, unpacked_rows
+from twofold.functions.batches import packed_rows, unpacked
 from twofold.functions.columns import finite_or_null, quoted
 from twofold.operators.splits import FeatureRoles
 
@@ -125,7 +125,7 @@ class Encoding:
     def apply(self, function: Callable[[np.ndarray], np.ndarray], raw: pa.StructArray) -> np.ndarray:
         """A function of encoded rows for a batch of raw ones, computed once per distinct row."""
         packed = packed_rows(self.cells(raw)).dictionary_encode()
-        distinct = unpacked_rows(packed.dictionary, np.float64, len(self.columns))
+        distinct = unpacked(packed.dictionary, np.float64).reshape(-1, len(self.columns))
         results = np.concatenate([function(rows) for rows in self.dense_chunks(distinct)])
         return results[packed.indices.to_numpy()]
 

@@ -18,16 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.errors import TooLargeError
-from twofold.functions.batches import list_column, packed_rows, unpacked_rows
+from twofold.functions.batches import PARCELS, list_column, parcels, unpacked
 from twofold.models.encoding import Encoding
 from twofold.models.model import MAX_SHIPPED_NODES, NODE_LINKS
 from twofold.models.trees import Trees
 from twofold.operators.batch_sums import sum_over_batches
+from twofold.operators.joins import attach
 from twofold.runtime import materialize
 
 # A unit that more rows visit is copied, and the rows are dealt among the copies.
 ROWS_PER_SHARD = 500_000
 
+# Votes return to the rows in groups of this many consecutive keys.
+KEYS_PER_GROUP = 4096
+
 
 class Ballot(NamedTuple):
     """One way to read a forest: the mean of a node ``column`` over its first ``n_trees`` trees."""
@@ -78,61 +82,64 @@ def waves_of(nodes: DataFrame) -> Iterator[Wave]:
         yield Wave(Router.of(top.toArrow()), members)
 
 
-def _wave_votes(
-    stored: DataFrame, encoding: Encoding, wave: Wave, ballots: Sequence[Ballot]
-) -> DataFrame:
-    router, n_units = wave.router, int(wave.router.unit.max()) + 1
+def _shards_per_unit(stored: DataFrame, encoding: Encoding, router: Router) -> np.ndarray:
+    n_units = int(router.unit.max()) + 1
 
     def count_visits(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         units = [unit for _, unit in router.visits(encoding, encoding.cells(batch["features"]))]
         yield 0, np.bincount(np.concatenate(units), minlength=n_units)
 
     visitors = sum_over_batches(stored, count_visits).get(0, np.zeros(n_units))
-    shards = np.ceil(visitors / ROWS_PER_SHARD).astype(np.int32)
+    return np.ceil(visitors / ROWS_PER_SHARD).astype(np.int64)
+
+
+def _wave_votes(
+    stored: DataFrame, encoding: Encoding, wave: Wave, ballots: Sequence[Ballot]
+) -> DataFrame:
+    """Per ``key``, the sums of a wave's ``votes``. Every shard of a unit has its own address."""
+    router, shards = wave.router, _shards_per_unit(stored, encoding, wave.router)
+    first_address = np.cumsum(shards) - shards
+    visitor = np.dtype([("key", "i8"), ("cells", "f8", (len(encoding.columns),))])
+    voter = np.dtype([("key", "i8"), ("votes", "f8", (len(ballots),))])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, cells = batch["key"].to_numpy(), encoding.cells(batch["features"])
-            for row, unit in router.visits(encoding, cells):
-                shard = ((keys[row] + (keys[row] >> 33)) % shards[unit]).astype(np.int32)
-                columns = [unit, shard, keys[row], packed_rows(cells[row])]
-                yield pa.record_batch(columns, ["unit", "shard", "key", "cells"])
+            rows = np.empty(len(batch), visitor)
+            rows["key"], rows["cells"] = batch["key"], encoding.cells(batch["features"])
+            for row, unit in router.visits(encoding, rows["cells"]):
+                yield parcels(rows.take(row), first_address[unit] + rows["key"][row] % shards[unit])
 
     def vote(visits: pa.Table, nodes: pa.Table) -> pa.Table:
-        if not len(visits):
-            return pa.table({"key": visits["key"], "votes": list_column(np.zeros((0, 1)))})
-        trees, tree_no = Trees.of(nodes), nodes["tree_no"].to_numpy()
-        worth = np.column_stack([nodes[b.column].to_numpy() * (tree_no < b.n_trees) for b in ballots])
-        cells = unpacked_rows(visits["cells"], np.float64, len(encoding.columns))
-        votes = [trees.sum_of(worth, rows) for rows in encoding.dense_chunks(cells)]
-        return pa.table({"key": visits["key"], "votes": list_column(np.concatenate(votes))})
-
-    visited = np.flatnonzero(shards).astype(np.int32)
-    sizes = stored.sparkSession.createDataFrame(pa.table({"unit": visited, "n": shards[visited]}))
-    # There are fewer units than top nodes, whose number is checked.
-    copies = wave.nodes.join(F.broadcast(sizes), "unit").selectExpr(
-        "unit",
-        "explode(sequence(0, n - 1)) AS shard",
-        *NODE_LINKS,
-        *sorted({ballot.column for ballot in ballots}),
+        rows, trees = unpacked(visits["parcel"], visitor), Trees.of(nodes)
+        tree_no = nodes["tree_no"].to_numpy()
+        worth = np.column_stack([(tree_no < b.n_trees) * nodes[b.column].to_numpy() for b in ballots])
+        sums = [trees.sum_of(worth, chunk) for chunk in encoding.dense_chunks(rows["cells"])]
+        cast = np.empty(len(rows), voter)
+        cast["key"], cast["votes"] = rows["key"], np.concatenate(sums)
+        return pa.table(parcels(cast, cast["key"] // KEYS_PER_GROUP))
+
+    def add_up(returned: pa.Table) -> pa.Table:
+        cast = unpacked(returned["parcel"], voter)
+        keys, row = np.unique(cast["key"], return_inverse=True)
+        sums = np.column_stack([np.bincount(row, votes) for votes in cast["votes"].T])
+        return pa.table({"key": keys, "votes": list_column(sums)})
+
+    addresses = pa.table({"unit": np.repeat(np.arange(len(shards)), shards)})
+    addresses = addresses.append_column("address", [np.arange(len(addresses))])
+    copies = attach(wave.nodes, stored.sparkSession.createDataFrame(addresses), ["unit"]).select(
+        "address", *NODE_LINKS, *sorted({ballot.column for ballot in ballots})
     )
-    visits = stored.mapInArrow(route, "unit int, shard int, key long, cells binary")
-    meetings = visits.groupBy("unit", "shard").cogroup(copies.groupBy("unit", "shard"))
-    return meetings.applyInArrow(vote, "key long, votes array<double>")
+    meetings = stored.mapInArrow(route, PARCELS).groupBy("address").cogroup(copies.groupBy("address"))
+    returns = meetings.applyInArrow(vote, PARCELS).groupBy("address")
+    return returns.applyInArrow(add_up, "key long, votes array<double>")
 
 
 def forest_votes(
     stored: DataFrame, encoding: Encoding, waves: Iterator[Wave], ballots: Sequence[Ballot]
 ) -> DataFrame:
-    """Per ``key`` of stored rows with raw ``features``: ``votes``, the mean of each ballot."""
-
-    def added(votes: DataFrame, divisors: Sequence[int]) -> DataFrame:
-        sums = (f"sum(votes[{no}]) / {divisor}" for no, divisor in enumerate(divisors))
-        return votes.groupBy("key").agg(F.expr(f"array({', '.join(sums)}) AS votes"))
-
+    """Per unique ``key`` of stored rows with raw ``features``: ``votes``, one mean per ballot."""
     rows = stored.select("key", "features")
-    parts = [
-        materialize(added(_wave_votes(rows, encoding, wave, ballots), [1] * len(ballots)))
-        for wave in waves
-    ]
-    return added(reduce(DataFrame.union, parts), [ballot.n_trees for ballot in ballots])
+    sums = (materialize(_wave_votes(rows, encoding, wave, ballots)) for wave in waves)
+    means = (f"sum(votes[{no}]) / {ballot.n_trees}" for no, ballot in enumerate(ballots))
+    by_row = reduce(DataFrame.union, sums).groupBy("key")
+    return by_row.agg(F.expr(f"array({', '.join(means)}) AS votes"))

@@ -24,11 +24,6 @@ def byte_size(frame: DataFrame) -> int:
     return frame.selectExpr(f"sum({' + '.join(widths)})").collect()[0][0] or 0
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """``frame`` with a broadcast hint if it is small; otherwise the join shuffles."""
-    return F.broadcast(frame) if byte_size(frame) <= BROADCAST_BYTES else frame
-
-
 def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, however skewed, to a ``lookup`` with one or a few rows per key.
 

@@ -12,8 +12,9 @@ from twofold.functions.columns import array_literal, double_literal, element_of
 from twofold.models.encoding import raw_features
 from twofold.models.model import Model
 from twofold.operators.forest_votes import Ballot, forest_votes, waves_of
+from twofold.operators.joins import attach
 from twofold.operators.preparation import filled_text, scaled_number
-from twofold.runtime import materialize
+from twofold.runtime import materialize, spread
 
 # Column expressions search a category list linearly; wider models use Arrow's hash lookup.
 MAX_EXPRESSION_WIDTH = 256
@@ -55,13 +56,15 @@ def output_column(model: Model) -> Column:
 
 
 def _with_large_forest(rows: DataFrame, model: Model, name: str) -> DataFrame:
-    keyed = materialize(rows.withColumn("_key", F.monotonically_increasing_id()))
-    inputs = keyed.select(
-        F.col("_key").alias("key"), raw_features(model.encoding.roles).alias("features")
-    )
+    """Send each distinct row to the forest's units once, and join the outputs back."""
+    features = raw_features(model.encoding.roles)
+    distinct = materialize(rows.select(features.alias("features")).distinct())
+    inputs = materialize(spread(distinct).withColumn("key", F.monotonically_increasing_id()))
     ballot = Ballot("leaf_value", model.nodes.agg(F.max("tree_no")).first()[0] + 1)
     votes = forest_votes(inputs, model.encoding, waves_of(model.nodes), [ballot])
-    return keyed.join(votes.selectExpr("key AS _key", f"votes[0] AS {name}"), "_key").drop("_key")
+    outputs = inputs.join(votes, "key").selectExpr("features AS _features", f"votes[0] AS {name}")
+    keyed = rows.withColumn("_features", features)
+    return attach(keyed, materialize(outputs), ["_features"]).drop("_features")
 
 
 def with_outputs(rows: DataFrame, models: Sequence[Model]) -> tuple[DataFrame, list[str]]:

@@ -25,6 +25,7 @@ from twofold.sources.deliveries import Delivery
 from twofold.sources.model_store import example_records, save_model
 from twofold.sources.reports import Reports
 
+_ANSWERS = ("score", "prediction")
 _FOLDER_METRICS = ("f1", "roc_auc", "brier", "log_loss")
 _FOLDER_SUMMARY = """folder string, label_column string, n_train long, n_test long, n_numeric int,
     n_categorical int, f1 double, roc_auc double, brier double, log_loss double"""
@@ -36,7 +37,7 @@ def load_delivery(delivery: Delivery, types: Mapping[str, str], out_dir: str) ->
     Loading a folder again replaces its rows in both places and leaves other folders alone.
     """
     spark = delivery.files.sparkSession
-    lines = csv_records.with_labels(csv_records.parse_lines(delivery, list(types)))
+    lines = csv_records.judge_lines(delivery, types)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         table = CommittedTable(spark, f"{out_dir}/{name}", rows.schema, "xxhash64(folder)")
@@ -45,7 +46,7 @@ def load_delivery(delivery: Delivery, types: Mapping[str, str], out_dir: str) ->
 
     loaded, _ = concurrently(
         spark,
-        partial(store, "records", csv_records.loaded_records(lines, types)),
+        partial(store, "records", csv_records.loaded_records(lines)),
         partial(store, "quarantine", csv_records.rejected_lines(lines)),
     )
     return loaded
@@ -64,31 +65,19 @@ def score_delivery(delivery: Delivery, model: Model, reports: Reports) -> DataFr
         if all(feature.category in ("true", "false") for feature in model.encoding.features_of(name))
     )
     lines = csv_records.parse_lines(delivery, list(map(header_name, types)))
-    typed = lines.where("form NOT IN ('blank', 'unknown_file')").selectExpr(
-        "struct(file_id, line_no) AS _line",
-        f"""CASE WHEN array_contains(positions, -1) THEN 'missing_column'
-                 WHEN {csv_records.IS_BROKEN} THEN 'broken_line' END AS _refusal""",
-        "texts AS _texts",
-        *csv_records.typed_values(types),
-    )
-    typed = typed.withColumns({name: F.lower(quoted(name)) for name in booleans})
-    unread = (
-        f"_texts[{no}] IS NOT NULL AND {quoted(name)} IS NULL"
-        for no, name in enumerate(types)
-        if name in numeric
-    )
-    judged = materialize(
-        score_rows(typed, model).selectExpr(
-            "_line.*",
-            f"coalesce(_refusal, if({' OR '.join(unread) or 'false'}, 'wrong_type', 'scored')) AS _is",
-            "if(_is = 'scored', score, NULL) AS score",
-            "if(_is = 'scored', prediction, NULL) AS prediction",
-        )
-    ).withColumnRenamed("_is", "status")
+    typed = csv_records.with_record(lines.where("form NOT IN ('blank', 'unknown_file')"), types)
+    status = f"""CASE WHEN array_contains(positions, -1) THEN 'missing_column'
+                      WHEN {csv_records.IS_BROKEN} THEN 'broken_line'
+                      WHEN has_wrong_type THEN 'wrong_type'
+                      ELSE 'scored' END"""
+    rows = typed.selectExpr(f"struct(file_id, line_no, {status} AS status) AS _line", "record.*")
+    rows = rows.withColumns({name: F.lower(quoted(name)) for name in booleans})
+    answers = (f"if(_line.status = 'scored', {name}, NULL) AS {name}" for name in _ANSWERS)
+    judged = materialize(score_rows(rows, model).selectExpr("_line.*", *answers))
     concurrently(
         reports.spark,
         lambda: reports.table("scored", judged.where("status = 'scored'")),
-        lambda: reports.table("refused", judged.where("status <> 'scored'").drop("score", "prediction")),
+        lambda: reports.table("refused", judged.where("status <> 'scored'").drop(*_ANSWERS)),
     )
     return judged
 

@@ -22,8 +22,9 @@ EXAMPLE_ROWS = 3
 
 
 def _score_feed(spark: SparkSession, data_dir: str, kinds: tuple[str, ...], output: str) -> DataFrame:
-    messages = distinct_messages(read_table(spark, data_dir, "exam_feed"))
-    scored = score_with_each(messages, read_models(spark, data_dir, kinds), MESSAGE)
+    models = read_models(spark, data_dir, kinds)
+    messages = distinct_messages(read_table(spark, data_dir, "exam_feed"), models)
+    scored = score_with_each(messages, models, MESSAGE)
     return scored.withColumnsRenamed({"model": "model_name", "output": output})
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -46,6 +47,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``frame`` once for the few jobs in a block; its lineage stays, to recompute losses."""
+    try:
+        frame.persist().count()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffle should have: the session's setting, or more to fill all cores."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -58,7 +69,7 @@ def spread(scan: DataFrame) -> DataFrame:
     Inputs that already fill the cluster are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores)
 

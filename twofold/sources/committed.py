@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twofold.errors import InputError
-from twofold.runtime import collect_bounded, local_table
+from twofold.runtime import cached, collect_bounded, local_table
 from twofold.sources.folders import list_names, publish_document, read_document
 
 MAX_PARTS = 1_000_000
@@ -88,11 +88,8 @@ class CommittedTable:
         """Replace the parts that ``changes`` touch by ``combine(stored rows, changes)``."""
         if self.has_batch(batch_id):
             return
-        changes.persist()
-        try:
+        with cached(changes):
             self.replace(combine(self.read(self.parts_of(changes)), changes), batch_id)
-        finally:
-            changes.unpersist()
 
     def upsert(self, changes: DataFrame, batch_id: object, keys: list[str]) -> None:
         """Insert ``changes``, replacing the stored rows that have the same ``keys``."""

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from twofold.operators import csv_records
-from twofold.runtime import concurrently
+from twofold.operators.csv_records import judge_lines, line_counts, loaded_records, rejected_lines
+from twofold.runtime import cached, concurrently, local_table, spread
 from twofold.sources.committed import CommittedTable
 from twofold.sources.deliveries import Delivery
 from twofold.streaming.batches import start
@@ -28,27 +28,30 @@ class CsvIngest:
     """
 
     def __init__(self, delivery: Delivery, types: Mapping[str, str], folder: str):
-        self.folder, self.types = folder, types
-        self.lines = csv_records.with_labels(csv_records.parse_lines(delivery, list(types)))
-        self.records = self._table("records", csv_records.loaded_records(self.lines, types))
-        self.quarantine = self._table("quarantine", csv_records.rejected_lines(self.lines))
-        self.counts = self._table("counts", csv_records.line_counts(self.lines))
+        self.delivery, self.types, self.folder = delivery, types, folder
+        spark = delivery.files.sparkSession
+        layout = self._judged(local_table(spark, [], delivery.lines.schema))
+        self.records, self.quarantine, self.counts = (
+            CommittedTable(spark, f"{folder}/{name}", content(layout).schema)
+            for name, content in (
+                ("records", loaded_records),
+                ("quarantine", rejected_lines),
+                ("counts", line_counts),
+            )
+        )
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        return start(self.lines, self.apply, self.folder, every=every)
+        return start(self.delivery.lines, self.apply, self.folder, every=every)
 
     def apply(self, lines: DataFrame, batch_id: object) -> None:
-        """Add one batch of parsed lines."""
-        lines.persist()
-        try:
+        """Add one batch of lines."""
+        with cached(self._judged(spread(lines))) as judged:
             concurrently(
                 lines.sparkSession,
-                partial(self.records.append, csv_records.loaded_records(lines, self.types), batch_id),
-                partial(self.quarantine.append, csv_records.rejected_lines(lines), batch_id),
-                partial(self.counts.merge, csv_records.line_counts(lines), batch_id, _added),
+                partial(self.records.append, loaded_records(judged), batch_id),
+                partial(self.quarantine.append, rejected_lines(judged), batch_id),
+                partial(self.counts.merge, line_counts(judged), batch_id, _added),
             )
-        finally:
-            lines.unpersist()
 
-    def _table(self, name: str, layout: DataFrame) -> CommittedTable:
-        return CommittedTable(layout.sparkSession, f"{self.folder}/{name}", layout.schema)
+    def _judged(self, lines: DataFrame) -> DataFrame:
+        return judge_lines(Delivery(self.delivery.files, lines), self.types)

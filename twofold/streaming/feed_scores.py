@@ -5,22 +5,31 @@ A message is named by its ``exam_id`` and ``revision``; messages that agree in b
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from twofold.functions.columns import quoted
 from twofold.models.model import Model
-from twofold.operators.scoring import score_rows
+from twofold.operators.scoring import columns_read, score_rows
 from twofold.sources.committed import CommittedTable
 from twofold.streaming.batches import start
 
 MESSAGE = ["exam_id", "revision"]
 
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
-    """Every message once."""
-    return feed.dropDuplicates(MESSAGE)
+def _inputs(feed: DataFrame, models: Sequence[Model], *kept: str) -> DataFrame:
+    """Just the columns that scoring needs, so that nothing else is read or shuffled."""
+    for model in models:
+        model.encoding.check_input(feed.schema)
+    return feed.select(*map(quoted, dict.fromkeys([*MESSAGE, *kept, *columns_read(models)])))
+
+
+def distinct_messages(feed: DataFrame, models: Sequence[Model], *kept: str) -> DataFrame:
+    """Every message once, with the columns that ``models`` read and the ``kept`` ones."""
+    return _inputs(feed, models, *kept).distinct()
 
 
 def newest_revisions(feed: DataFrame) -> DataFrame:
@@ -30,15 +39,9 @@ def newest_revisions(feed: DataFrame) -> DataFrame:
     return newest.select("exam_id", "_newest.*")
 
 
-def _inputs(feed: DataFrame, model: Model, *kept: str) -> DataFrame:
-    """Just the columns that scoring needs, so that nothing else is read or shuffled."""
-    model.encoding.check_input(feed.schema)
-    return feed.select(*map(quoted, dict.fromkeys([*MESSAGE, *kept, *model.encoding.columns])))
-
-
 def score_newest(feed: DataFrame, model: Model, *kept: str) -> DataFrame:
     """The score and prediction of each exam's highest revision, with the ``kept`` columns."""
-    scored = score_rows(newest_revisions(_inputs(feed, model, *kept)), model)
+    scored = score_rows(newest_revisions(_inputs(feed, [model], *kept)), model)
     return scored.select(*MESSAGE, *kept, "score", "prediction")
 
 
@@ -77,16 +80,13 @@ class ScoreLog:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Check the stream against the model's input, then score it."""
-        return start(_inputs(feed, self.model, "sent_at"), self.apply, self.folder, every=every)
+        return start(_inputs(feed, [self.model], "sent_at"), self.apply, self.folder, every=every)
 
     def apply(self, messages: DataFrame, batch_id: object) -> None:
         """Score and append those of a batch's messages that are new."""
-        messages = distinct_messages(messages).persist()
-        try:
+        with cached(distinct_messages(messages, [self.model], "sent_at")) as once:
             # Parquet's statistics skip the stored files that lie outside the batch's ids.
-            nearby = F.col("exam_id").between(*messages.selectExpr("min(exam_id)", "max(exam_id)").first())
-            new = messages.join(self.table.read().where(nearby), MESSAGE, "anti")
+            ids = once.selectExpr("min(exam_id)", "max(exam_id)").first()
+            new = once.join(self.table.read().where(F.col("exam_id").between(*ids)), MESSAGE, "anti")
             scored = score_rows(new, self.model).select(*MESSAGE, "sent_at", "score", "prediction")
             self.table.append(scored, batch_id)
-        finally:
-            messages.unpersist()

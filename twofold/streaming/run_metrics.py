@@ -17,7 +17,7 @@ from twofold.operators import metrics
 from twofold.operators.estimates import class_quantiles, roc_auc_from_quantiles
 from twofold.operators.selection import rank_by_f1
 from twofold.operators.validation import fully_usable, with_predictions, with_probabilities
-from twofold.runtime import materialize
+from twofold.runtime import cached, materialize
 from twofold.sources.committed import CommittedTable, upserted
 from twofold.streaming.batches import start
 
@@ -37,11 +37,8 @@ class LiveTable(ABC):
 
     def _apply(self, changes: DataFrame, batch_id: object) -> None:
         # The stream's state advances only if the batch is computed, even when it is a replay.
-        changes.persist().count()
-        try:
+        with cached(changes):
             self.store(changes, batch_id)
-        finally:
-            changes.unpersist()
 
     @abstractmethod
     def store(self, changes: DataFrame, batch_id: object) -> None:
