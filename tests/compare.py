@@ -1,4 +1,4 @@
-"""Comparing a query's result with what DuckDB computes from the same tables."""
+"""Comparing a query's result with DuckDB's, and finding the files that it wrote."""
 
 from pathlib import Path
 
@@ -6,6 +6,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
+from twofold.sources.reports import Reports
+
 
 def duckdb_result(sql, data_dir):
     connection = duckdb.connect()
@@ -28,3 +30,9 @@ def assert_same_table(actual, expected, tolerance=1e-9):
             np.testing.assert_allclose(actual[name], expected[name], 1e-9, tolerance, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), name
+
+
+def report_files(spark, out_dir, name):
+    """The data files of a report as it now stands."""
+    folders = Reports(spark, str(out_dir)).current_folders(name)
+    return sorted(file for folder in folders for file in Path(folder).glob("part-*"))

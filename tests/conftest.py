@@ -51,7 +51,6 @@ def folded_exams(spark, odd_tables):
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Makes every size check take the path that it takes for very large tables."""
-    monkeypatch.setattr("twofold.operators.ordering.UNSLICED_ROWS", -1)
     monkeypatch.setattr("twofold.operators.joins.BROADCAST_BYTES", -1)
     monkeypatch.setattr("twofold.operators.joins.HOT_KEYS", 3)
     monkeypatch.setattr("twofold.operators.batch_sums.FAN_IN", 3)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force as plain
-from tests.compare import duckdb_result
+from tests.compare import duckdb_result, report_files
 from twofold.cli import main
 from twofold.errors import InputError
 from twofold.functions.csv_fields import MISSING_TOKENS
@@ -89,12 +89,13 @@ def test_command_line_trains_on_files_and_scores_them(spark, tmp_path, capsys):
         train="\n".join([header, *lines[:90], 'broken"line']),
         test="\n".join([header, *lines[90:]]),
     )
-    main(["baseline", "--csv", folder, "--model", "logreg_l2", "--out-dir", f"{tmp_path}/out"])
+    out = tmp_path / "out"
+    main(["baseline", "--csv", folder, "--model", "logreg_l2", "--out-dir", str(out)])
     assert "logreg_l2" in capsys.readouterr().out
-    assert json.loads((tmp_path / "out/baseline_summary.json").read_text())["logreg_l2"]["roc_auc"] > 0.95
-    assert list(pd.read_parquet(tmp_path / "out/rejected_lines").line_no) == [92]
-    main(["score", "--csv", folder, "--model", f"{tmp_path}/out/best_model", "--out-dir", f"{tmp_path}/new"])
-    assert len(pd.read_parquet(tmp_path / "new/scored")) == 120
+    assert json.loads((out / "baseline_summary.json").read_text())["logreg_l2"]["roc_auc"] > 0.95
+    assert list(pd.read_parquet(report_files(spark, out, "rejected_lines")).line_no) == [92]
+    main(["score", "--csv", folder, "--model", f"{out}/best_model", "--out-dir", str(out)])
+    assert len(pd.read_parquet(report_files(spark, out, "scored"))) == 120
 
 
 def test_a_folder_without_a_test_file_is_refused(spark, tmp_path):

@@ -11,7 +11,7 @@ from tests.compare import assert_same_table, duckdb_result
 from twofold.errors import InputError
 from twofold.queries import incremental
 from twofold.queries.expected import expected_sql
-from twofold.sources import committed
+from twofold.sources import versions
 from twofold.sources.committed import CommittedTable
 from twofold.sources.model_tables import read_model
 from twofold.sources.tables import read_table, stream_table
@@ -21,14 +21,14 @@ from twofold.streaming.run_metrics import RecordedMetrics
 
 def crash_at_publishing(patch, after):
     """Make the job die just before, or just after, a table takes a batch."""
-    publish = committed.publish_document
+    publish = versions.publish_document
 
     def crash(*arguments):
         if after:
             publish(*arguments)
         raise OSError("made-up crash")
 
-    patch.setattr(committed, "publish_document", crash)
+    patch.setattr(versions, "publish_document", crash)
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force as plain
+from tests.compare import report_files
 from twofold.errors import InputError
 from twofold.functions.rates import LABEL_METRICS
 from twofold.operators import curves, estimates, metrics
@@ -86,7 +87,7 @@ def test_huge_counts_do_not_overflow(spark):
     assert found == pytest.approx((0.408248, 0.4), abs=1e-6)
 
 
-def test_roc_curve_drops_repeated_steps_across_slices(spark, as_if_large):
+def test_roc_curve_drops_repeated_steps_across_slices(spark):
     tallies = metrics.score_tallies(scored(spark, [1, 1, 1, 0], [0.9, 0.8, 0.7, 0.1], [1] * 4), [])
     points = sorted(curves.roc_points(tallies, []).collect())
     assert points == [(0, None, 0, 0), (1, 0.9, 0, 1 / 3), (2, 0.7, 0, 1), (3, 0.1, 1, 1)]
@@ -117,7 +118,7 @@ def test_sketched_roc_auc_keeps_its_bound(spark, hard_runs):
 
 def test_unusable_rows_are_quarantined_or_stop_a_strict_check(spark, odd_tables, tmp_path):
     statuses = evaluation.validate_scores(spark, odd_tables, str(tmp_path)).toPandas()
-    reasons = pd.read_parquet(tmp_path / "quarantine").reason.value_counts()
+    reasons = pd.read_parquet(report_files(spark, tmp_path, "quarantine")).reason.value_counts()
     assert reasons.to_dict() == statuses[reasons.index].sum().to_dict() and len(reasons) == 4
     with pytest.raises(InputError, match="unusable"):
         evaluation.validate_scores(spark, odd_tables, strict=True)

@@ -116,5 +116,6 @@ def test_reports_read_back_unchanged(spark, tmp_path):
     reports = Reports(spark, str(tmp_path))
     reports.csv("as_csv", table, by="model")
     reports.json("as_json", table, by="model")
-    assert sorted(reports.read_csv("as_csv", table.schema).collect()) == sorted(table.collect())
-    assert sorted(reports.read_json("as_json", table.schema).collect()) == sorted(table.collect())
+    for kind in ("csv", "json"):
+        read_back = reports.read(f"as_{kind}", kind, table.schema)
+        assert sorted(read_back.collect()) == sorted(table.collect())

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force as plain
+from tests.compare import report_files
 from twofold.errors import InputError
 from twofold.learners.families import FAMILIES, LogisticFamily, SupportVectorFamily
 from twofold.learners.training_data import TrainingData
@@ -61,8 +62,8 @@ def test_searches_report_every_fold(spark, small_tables, tmp_path, query, family
         np.testing.assert_allclose(rows.std_f1, rows.f1.std(ddof=0))
     assert found.mean_f1.between(0.6, 0.85).all()
     assert set(found[found.is_best].candidate) == {found.groupby("candidate").mean_f1.max().idxmax()}
-    (report,) = (tmp_path / f"{family}_cv_results").glob("*.csv")
-    assert len(pd.read_csv(report)) == found.candidate.nunique()
+    report = pd.concat(map(pd.read_csv, report_files(spark, tmp_path, f"{family}_cv_results")))
+    assert len(report) == found.candidate.nunique()
 
 
 def test_a_probability_scorer_gets_calibrated_support_vector_scores(folded_exams):

@@ -74,8 +74,3 @@ COUNT_METRICS = {
     **{f"{rate}_weighted": weighted_rate(rate) for rate in CLASS_RATES},
     "jaccard": share("tp", "tp + fp + fn"),
 }
-
-
-def from_counts(*metrics: str) -> list[str]:
-    """Select expressions that compute the named metrics from the confusion counts."""
-    return [f"{COUNT_METRICS[metric]} AS {metric}" for metric in metrics]

@@ -2,8 +2,7 @@
 
 A plain window sends a whole group to one task. Here the rows are first cut into ordered slices,
 windows run within a slice, and one extra row per slice carries in what it must know about the
-others. A group that holds most of the table is spread over all tasks like any other. A table
-that was counted and fits one slice is left without slices, and gets plain windows.
+others. A group that holds most of the table is spread over all tasks like any other.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from twofold.runtime import materialize, parallelism
 
 SLICE = "_slice"
 SLICES_PER_TASK = 4
-UNSLICED_ROWS = 250_000
 
 SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -32,8 +30,6 @@ def _slice_count(frame: DataFrame) -> int:
 
 def sliced_by_value(frame: DataFrame, column: str, descending: bool = False) -> DataFrame:
     """Slice stored rows at the quantiles of a double. Ties share a slice, so add them up first."""
-    if frame.count() <= UNSLICED_ROWS:
-        return frame
     count = _slice_count(frame)
     cuts = frame.approxQuantile(column, [i / count for i in range(1, count)], 0.5 / count)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
@@ -50,8 +46,6 @@ def sliced_by_hash(frame: DataFrame, column: str) -> DataFrame:
 
 def sliced_by_range(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Slice stored rows by any sortable columns. A checkpoint freezes the sampled ranges."""
-    if frame.count() <= UNSLICED_ROWS:
-        return frame
     ranged = frame.repartitionByRange(*order)
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
@@ -67,12 +61,6 @@ def running_totals(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``<amount>_running``, the sum up to each row of its group, and ``<amount>_total``."""
-    if SLICE not in sliced.columns:
-        return sliced.selectExpr(
-            "*",
-            *(f"sum({a}) {window(keys, order, SO_FAR)} AS {a}_running" for a in amounts),
-            *(f"sum({a}) {window(keys, order, _ALL_ROWS)} AS {a}_total" for a in amounts),
-        )
     earlier = window(keys, [SLICE], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     openings = (
         sliced.groupBy(*keys, SLICE)
@@ -109,12 +97,10 @@ def with_following(
     The last row gets null, or the first row's value if ``wrap`` is set. ``is_first`` marks the row
     that follows no other.
     """
-    across = window(keys, [SLICE] if SLICE in sliced.columns else order)
+    across = window(keys, [SLICE])
     after = f"lead({value}) {across}"
     if wrap:
         after = f"coalesce({after}, first({value}) {across})"
-    if SLICE not in sliced.columns:
-        return sliced.selectExpr("*", f"{after} AS following", f"row_number() {across} = 1 AS is_first")
     closings = (
         sliced.groupBy(*keys, SLICE)
         .agg(F.expr(f"min_by({value}, struct({', '.join(order)})) AS {value}"))

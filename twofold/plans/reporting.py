@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import time
-import uuid
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,8 +16,9 @@ from twofold.functions.rates import COUNTS
 from twofold.models.model import Model
 from twofold.operators import curves, metrics
 from twofold.operators.scoring import score_with_each
-from twofold.runtime import concurrently, local_table, materialize, spread
+from twofold.runtime import concurrently, localized, materialize, spread
 from twofold.sources.reports import Reports
+from twofold.sources.versions import fresh_name
 
 MODEL = ["model"]
 
@@ -30,13 +29,15 @@ def write_evaluation(reports: Reports, scored: DataFrame) -> DataFrame:
     tallies = materialize(metrics.score_tallies(scored, MODEL))
 
     def summaries() -> DataFrame:
-        found = metrics.evaluate_tallies(tallies, MODEL, ["n", *COUNTS, *metrics.ALL_METRICS])
-        results = local_table(spark, found.collect(), found.schema).coalesce(1)
+        wanted = ["n", *COUNTS, *metrics.ALL_METRICS]
+        results = localized(metrics.evaluate_tallies(tallies, MODEL, wanted), "models")
+        cells = metrics.confusion_cells(results, MODEL)
+        texts = metrics.class_report_text(results, MODEL)
         concurrently(
             spark,
             lambda: reports.json("metrics", results, by="model"),
-            lambda: reports.csv("confusion_matrix", metrics.confusion_cells(results, MODEL), "model"),
-            lambda: reports.lines("class_report", metrics.class_report_text(results, MODEL), "model"),
+            lambda: reports.csv("confusion_matrix", cells, by="model"),
+            lambda: reports.lines("class_report", texts, by="model"),
         )
         return results
 
@@ -66,15 +67,6 @@ def timed(job: Callable[..., Any], *arguments: Any) -> tuple[Any, float]:
 
 def record_run(reports: Reports, experiment: str, **facts: Any) -> None:
     """Add this run's settings and results to the folder's history."""
-    finished = datetime.now(timezone.utc)
-    run_id = f"{finished:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    reports.document(
-        f"runs/{run_id}.json",
-        {
-            "run_id": run_id,
-            "experiment": experiment,
-            "finished_at": finished.isoformat(),
-            "versions": {"twofold": __version__, "spark": reports.spark.version},
-            **facts,
-        },
-    )
+    run_id, software = fresh_name(), {"twofold": __version__, "spark": reports.spark.version}
+    record = {"run_id": run_id, "experiment": experiment, "software": software, **facts}
+    reports.document(f"runs/{run_id}.json", record)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from twofold.errors import InputError, TooLargeError
 
 MAX_CONCURRENT_JOBS = 8
+MAX_SUMMARY_ROWS = 100_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -91,6 +92,12 @@ def local_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def localized(summary: DataFrame, what: str) -> DataFrame:
+    """A summary with one row per model or candidate, computed once and kept in this process."""
+    rows = collect_bounded(summary, MAX_SUMMARY_ROWS, what)
+    return local_table(summary.sparkSession, rows, summary.schema)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
     if len(jobs) <= 1:

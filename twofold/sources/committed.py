@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from twofold.errors import InputError
 from twofold.runtime import cached, collect_bounded, local_table
-from twofold.sources.folders import list_names, publish_document, read_document
+from twofold.sources.folders import list_names
+from twofold.sources.versions import Versions, fresh_name
 
 MAX_PARTS = 1_000_000
 
@@ -26,12 +25,11 @@ def upserted(stored: DataFrame, changes: DataFrame, keys: list[str]) -> DataFram
 
 @dataclass(frozen=True)
 class CommittedTable:
-    """Parquet folders plus a manifest that names the current ones.
+    """Parquet folders, of which each published version names the current ones.
 
-    A batch writes to a new folder and then publishes a manifest, so a stop in between leaves the
-    earlier content readable, and a batch id that has a manifest is never applied again.
-    ``part_by`` is SQL for the integer part that a row belongs to; a batch rewrites only the parts
-    it touches. One job writes at a time. Superseded folders are left for a retention policy.
+    A stop during a batch leaves the earlier content readable, and a batch id that has a version is
+    never applied again. ``part_by`` is SQL for the integer part that a row belongs to; a batch
+    rewrites only the parts that it touches.
     """
 
     spark: SparkSession
@@ -50,8 +48,7 @@ class CommittedTable:
 
     def has_batch(self, batch_id: object) -> bool:
         """Whether a batch with this id has been applied."""
-        wanted = self._manifest_name(batch_id)
-        return any(name.partition("-")[2] == wanted for name in self._manifests())
+        return Versions(self.spark, self.path).has(batch_id)
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that ``rows`` fall into."""
@@ -61,7 +58,7 @@ class CommittedTable:
     def append(self, rows: DataFrame, batch_id: object) -> None:
         """Add ``rows`` to a table that only grows."""
         if not self.has_batch(batch_id):
-            folder = f"data/{uuid.uuid4().hex}"
+            folder = f"data/{fresh_name()}"
             rows.write.parquet(f"{self.path}/{folder}")
             self._publish({**self._folders(), folder: folder}, batch_id)
 
@@ -69,7 +66,7 @@ class CommittedTable:
         """Make ``rows`` the content of their parts; ``parts`` without rows become empty."""
         if self.has_batch(batch_id):
             return
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"data/{fresh_name()}"
         parted = rows.withColumn("part", F.expr(f"bigint({self.part_by})"))
         # Rebalancing gathers small parts into few files and splits a hot one over many tasks.
         parted.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
@@ -95,25 +92,12 @@ class CommittedTable:
         """Insert ``changes``, replacing the stored rows that have the same ``keys``."""
         self.merge(changes, batch_id, partial(upserted, keys=keys))
 
-    @staticmethod
-    def _manifest_name(batch_id: object) -> str:
-        return f"{quote(str(batch_id), safe='')}.json"
-
-    def _manifests(self) -> list[str]:
-        return list_names(self.spark, f"{self.path}/manifests")
-
     def _folders(self) -> dict[str, str]:
-        names = self._manifests()
-        if not names:
-            return {}
-        manifest = read_document(self.spark, f"{self.path}/manifests/{names[-1]}")
-        if manifest["part_by"] != self.part_by:
-            raise InputError(f"The table at {self.path} is parted by {manifest['part_by']}.")
-        return manifest["folders"]
+        current = Versions(self.spark, self.path).latest()
+        if current and current["part_by"] != self.part_by:
+            raise InputError(f"The table at {self.path} is parted by {current['part_by']}.")
+        return current["folders"] if current else {}
 
     def _publish(self, folders: dict[str, str], batch_id: object) -> None:
-        names = self._manifests()
-        version = int(names[-1].partition("-")[0]) + 1 if names else 0
-        name = f"{version:010d}-{self._manifest_name(batch_id)}"
-        manifest = {"part_by": self.part_by, "folders": folders}
-        publish_document(self.spark, f"{self.path}/manifests", name, manifest)
+        current = {"part_by": self.part_by, "folders": folders}
+        Versions(self.spark, self.path).publish(current, batch_id)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import uuid
 from typing import Any
 
 import numpy as np
@@ -14,7 +13,8 @@ from twofold.functions.columns import quoted
 from twofold.models.encoding import Encoding, Feature
 from twofold.models.model import Model, ensemble_if_small
 from twofold.models.predictors import Kernel, Linear
-from twofold.sources.folders import list_names, publish_document, read_document
+from twofold.sources.folders import read_document, write_document
+from twofold.sources.versions import Versions, fresh_name
 
 OUTPUT_SCHEMA = {"output": "double", "score": "double", "prediction": "int"}
 
@@ -72,18 +72,18 @@ def save_model(
         "predictor": {f: np.asarray(getattr(model.predictor, f)).tolist() for f in fields},
         "background": None if model.background is None else model.background.tolist(),
     }
+    version = fresh_name()
     if model.nodes is not None:
-        document["nodes"] = f"nodes-{uuid.uuid4().hex}"
-        model.nodes.write.parquet(f"{path}/{document['nodes']}")
-    versions = _versions(spark, path)
-    version = int(versions[-1].removeprefix("model-").removesuffix(".json")) + 1 if versions else 1
-    publish_document(spark, path, f"model-{version:06d}.json", document)
+        document["nodes"] = f"{version}/nodes"
+        model.nodes.write.parquet(f"{path}/{version}/nodes")
+    write_document(spark, f"{path}/{version}/model.json", document)
+    Versions(spark, path).publish({"model": f"{version}/model.json"})
 
 
 def describe_model(spark: SparkSession, path: str) -> dict[str, Any]:
     """The document of the model last saved at ``path``."""
-    if versions := _versions(spark, path):
-        return read_document(spark, f"{path}/{versions[-1]}")
+    if current := Versions(spark, path).latest():
+        return read_document(spark, f"{path}/{current['model']}")
     raise InputError(f"There is no saved model at {path}.")
 
 
@@ -107,7 +107,3 @@ def load_model(spark: SparkSession, path: str) -> Model:
         nodes=nodes,
         background=None if document["background"] is None else np.array(document["background"]),
     )
-
-
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in list_names(spark, path) if name.startswith("model-")]

@@ -4,24 +4,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from twofold.runtime import output_folder
-from twofold.sources.folders import write_document, write_text
+from twofold.runtime import local_table, output_folder
+from twofold.sources.folders import list_names, write_document, write_text
+from twofold.sources.versions import Versions, fresh_name
 
 # Standard CSV quoting with spaces kept, so that any feature name reads back unchanged.
-_CSV_OPTIONS = {
+_CSV = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False}}
+
+# With any null token but the default, quoted empty text stays apart from null.
+_READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
 
 
 @dataclass(frozen=True)
 class Reports:
-    """Writes named reports below ``folder``.
+    """Writes named reports to ``<folder>/<name>/version=<time>/``, and reads the current ones.
 
     Writing a report again replaces it. A report written ``by`` a column has one subfolder per
     value, and only the values being written are replaced.
@@ -39,43 +44,49 @@ class Reports:
         return f"{self.folder}/{name}"
 
     def table(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
-        """Write Parquet and return the stored table, which later steps read instead of ``rows``."""
-        self._writer(rows, by).parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Write Parquet and return the stored rows, which later steps read instead of ``rows``."""
+        written = self._write(name, rows, by, "parquet")
+        return self.spark.read.schema(rows.schema).parquet(written)
 
     def csv(self, name: str, rows: DataFrame, by: str | None = None) -> None:
         """Write headed CSV."""
-        self._writer(rows, by).options(**_CSV_OPTIONS).csv(self.path(name))
+        self._write(name, rows, by, "csv")
 
     def json(self, name: str, rows: DataFrame, by: str | None = None) -> None:
         """Write one JSON record per row, with undefined values as null."""
-        self._writer(rows, by).json(self.path(name), ignoreNullFields=False)
+        self._write(name, rows, by, "json")
 
     def lines(self, name: str, rows: DataFrame, by: str | None = None) -> None:
         """Write the one string column beside ``by`` as plain text."""
-        self._writer(rows, by).text(self.path(name))
+        self._write(name, rows, by, "text")
 
     def document(self, name: str, content: object) -> None:
-        """Write a small local value as one JSON file."""
+        """Write a small local value as the JSON file ``name``."""
         write_document(self.spark, self.path(name), content)
 
     def text(self, name: str, content: str) -> None:
-        """Write a small local string as one file."""
+        """Write a small local string as the file ``name``."""
         write_text(self.spark, self.path(name), content)
 
-    def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
-        """Read back what :meth:`csv` wrote."""
-        reader = self.spark.read.schema(schema).options(multiLine=True, **_CSV_OPTIONS)
-        # With any other null token than the default, quoted empty text stays apart from null.
-        return reader.csv(self.path(name), nullValue="\0")
-
-    def read_json(self, name: str, schema: StructType | str) -> DataFrame:
-        """Read back what :meth:`json` wrote."""
-        return self.spark.read.schema(schema).json(self.path(name))
-
-    @staticmethod
-    def _writer(rows: DataFrame, by: str | None) -> DataFrameWriter:
-        writer = rows.write.mode("overwrite")
+    def current_folders(self, name: str) -> list[str]:
+        """The folders that hold a report's current files."""
+        current = Versions(self.spark, self.path(name)).latest() or {}
+        return [self.path(f"{name}/{folder}") for folder in current.values()]
+
+    def read(self, name: str, file_format: str, schema: StructType | str) -> DataFrame:
+        """A report's current rows."""
+        if not (folders := self.current_folders(name)):
+            return local_table(self.spark, [], schema)
+        options = {"basePath": self.path(name), **_READ_OPTIONS.get(file_format, {})}
+        return self.spark.read.load(folders, file_format, schema, **options).drop("version")
+
+    def _write(self, name: str, rows: DataFrame, by: str | None, file_format: str) -> str:
+        versions, version = Versions(self.spark, self.path(name)), f"version={fresh_name()}"
+        folder = self.path(f"{name}/{version}")
+        rows.write.save(folder, file_format, partitionBy=by, **_WRITE_OPTIONS.get(file_format, {}))
         if by is None:
-            return writer
-        return writer.partitionBy(by).option("partitionOverwriteMode", "dynamic")
+            versions.publish({"all": version})
+        else:
+            written = {part: f"{version}/{part}" for part in list_names(self.spark, folder)}
+            versions.publish({**(versions.latest() or {}), **written})
+        return folder

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from twofold.functions.columns import quoted
 from twofold.models.model import Model
 from twofold.operators.scoring import columns_read, score_rows
+from twofold.runtime import cached
 from twofold.sources.committed import CommittedTable
 from twofold.streaming.batches import start
 
