@@ -81,7 +81,8 @@ def average_precision(label, score):
 
 def shapley(worth, players):
     """Shapley values by their definition; ``worth`` takes a set of players."""
-    subsets = [set(s) for size in range(len(players) + 1) for s in itertools.combinations(players, size)]
+    sizes = range(len(players) + 1)
+    subsets = [set(s) for size in sizes for s in itertools.combinations(players, size)]
     worths = {frozenset(subset): worth(subset) for subset in subsets}
     return {
         player: sum(
@@ -131,7 +132,7 @@ class SavedModel:
                 s["weight"] * np.exp(-head.gamma * ((x - s["point"]) ** 2).sum(axis=1))
                 for s in head.support
             )
-        values = [self.tree_value(tree, x, known) for tree in self.trees]
+        values = [np.zeros(len(x)) + self.tree_value(tree, x, known) for tree in self.trees]
         if head.kind == "forest":
             return np.mean(values, axis=0)
         return head.intercept + head.learning_rate * np.sum(values, axis=0)
@@ -145,8 +146,9 @@ class SavedModel:
     def tree_value(self, tree, x, known, node_no=0):
         node = tree[node_no]
         if node.feature_no < 0:
-            return np.full(len(x), node.leaf_value)
-        left, right = (self.tree_value(tree, x, known, no) for no in (node.left_no, node.right_no))
+            return node.leaf_value
+        left = self.tree_value(tree, x, known, node.left_no)
+        right = self.tree_value(tree, x, known, node.right_no)
         if known is None or node.feature_no in known:
             return np.where(x[:, node.feature_no] <= node.threshold, left, right)
         weights = tree[node.left_no].weight, tree[node.right_no].weight

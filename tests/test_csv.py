@@ -44,7 +44,9 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
 def test_loading_a_folder_again_replaces_its_rows_only(spark, tmp_path):
     def load(*folders):
         table = csv_deliveries.csv_load_exams(spark, "", f"{tmp_path}/out", folders)
-        quarantine = CommittedTable(spark, f"{tmp_path}/out/quarantine", "line string", "xxhash64(folder)")
+        quarantine = CommittedTable(
+            spark, f"{tmp_path}/out/quarantine", "line string", "xxhash64(folder)"
+        )
         return sorted(row.age for row in table.collect()), sorted(quarantine.read().collect())
 
     north = write_folder(tmp_path / "north", train="age,target\n1,0\n2,1\n3,9\n")
@@ -58,7 +60,8 @@ def test_each_delivered_folder_gets_the_plain_logistic_fit(spark, medium_tables,
     results = csv_deliveries.baseline_from_csv(spark, medium_tables, str(tmp_path)).collect()
     kept = duckdb_result(expected_sql()["csv_load_exams"], medium_tables).to_pandas()
     files = plain.read(medium_tables, "csv_files")
-    lines = kept[["file_id", "line_no", "label"]].merge(plain.read(medium_tables, "csv_lines")).merge(files)
+    lines = plain.read(medium_tables, "csv_lines").merge(kept[["file_id", "line_no", "label"]])
+    lines = lines.merge(files)
     refused = json.loads((tmp_path / "refused_folders.json").read_text())
     assert sorted([*refused, *(result.folder for result in results)]) == sorted(set(files.folder))
     assert refused["pilot_a"] == "missing_test" and len(results) == 7
@@ -77,12 +80,13 @@ def test_each_delivered_folder_gets_the_plain_logistic_fit(spark, medium_tables,
         assert result[2:6] == (len(train), len(test), len(numeric), len(categorical))
         assert result.brier == pytest.approx(((scores - test.label) ** 2).mean())
     saved = describe_model(spark, f"{tmp_path}/folders/folder=paper%20forms/model")
-    assert {"name": "diet `type`", "column": "diet `type`", "kind": "categorical"} in saved["inferred_schema"]
+    kinds = {column["name"]: column["kind"] for column in saved["inferred_schema"]}
+    assert kinds["diet `type`"] == "categorical"
 
 
 def test_command_line_trains_on_files_and_scores_them(spark, tmp_path, capsys):
-    random = np.random.default_rng(0)
-    lines = [f"{x:.3f},{'ab'[no % 2]},{no % 3},NA,{int(x > 0)}" for no, x in enumerate(random.normal(size=120))]
+    numbers = np.random.default_rng(0).normal(size=120)
+    lines = [f"{x:.3f},{'ab'[no % 2]},{no % 3},NA,{int(x > 0)}" for no, x in enumerate(numbers)]
     header = "score,a.b,A.B,empty,condition"
     folder = write_folder(
         tmp_path / "in",

@@ -41,8 +41,11 @@ def crash_at_publishing(patch, after):
         ("stream_roc_auc", "logged_scores"),
     ],
 )
-def test_streams_survive_crashes_and_any_arrival_order(spark, odd_tables, tmp_path, monkeypatch, query, table):
-    data = shutil.copytree(odd_tables, tmp_path / "data", ignore=shutil.ignore_patterns(f"{table}.*"))
+def test_streams_survive_crashes_and_any_arrival_order(
+    spark, odd_tables, tmp_path, monkeypatch, query, table
+):
+    data = tmp_path / "data"
+    shutil.copytree(odd_tables, data, ignore=shutil.ignore_patterns(f"{table}.*"))
     arrivals, rows = data / f"{table}.parquet", pq.read_table(f"{odd_tables}/{table}.parquet")
     arrivals.mkdir()
 
@@ -51,9 +54,10 @@ def test_streams_survive_crashes_and_any_arrival_order(spark, odd_tables, tmp_pa
 
     for no, some in enumerate(np.array_split(np.random.default_rng(0).permutation(len(rows)), 2)):
         pq.write_table(rows.take(some), arrivals / f"{no}.parquet")
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             crash_at_publishing(patch, after=no == 0)
-            run()
+            with pytest.raises(StreamingQueryException, match="made-up"):
+                run()
         result = run()
 
     if query == "stream_roc_auc":
@@ -62,8 +66,9 @@ def test_streams_survive_crashes_and_any_arrival_order(spark, odd_tables, tmp_pa
     else:
         assert_same_table(result, duckdb_result(expected_sql()[query], odd_tables))
     if query == "stream_csv_ingest":
-        records = CommittedTable(spark, f"{tmp_path}/out/records", "label int").read()
-        assert records.count() == sum(result["n_loaded"].to_pylist())
+        records = CommittedTable(spark, f"{tmp_path}/out/records", "label int")
+        records.compact()
+        assert records.read().count() == sum(result["n_loaded"].to_pylist())
 
 
 def test_a_stream_without_the_models_inputs_is_refused(spark, small_tables, tmp_path):
@@ -73,7 +78,8 @@ def test_a_stream_without_the_models_inputs_is_refused(spark, small_tables, tmp_
 
 
 def test_current_scores_ignore_order_replays_and_stops(spark, odd_tables, tmp_path, monkeypatch):
-    scores = CurrentScores(spark, read_model(spark, odd_tables, "logreg_l2"), str(tmp_path), buckets=3)
+    model = read_model(spark, odd_tables, "logreg_l2")
+    scores = CurrentScores(spark, model, str(tmp_path), buckets=3)
     feed = read_table(spark, odd_tables, "exam_feed")
     corrections, originals = feed.where("revision > 1"), feed.where("revision <= 1")
     scores.apply(corrections, "corrections")
@@ -87,7 +93,7 @@ def test_current_scores_ignore_order_replays_and_stops(spark, odd_tables, tmp_pa
     expected = duckdb_result(expected_sql()["upsert_feed_scores"], odd_tables)
     assert_same_table(scores.table.read().toArrow(), expected)
     with pytest.raises(InputError, match="parted by"):
-        CurrentScores(spark, scores.model, str(tmp_path), buckets=4).apply(originals, "later")
+        CurrentScores(spark, model, str(tmp_path), buckets=4).apply(originals, "later")
 
 
 def test_recorded_metrics_leave_other_runs_alone_and_ignore_replays(spark, odd_tables, tmp_path):

@@ -86,8 +86,8 @@ def test_gamma_comes_from_the_variance_of_all_cells(folded_exams, odd_tables):
 def test_only_the_radial_kernel_separates_rings(spark):
     turn = np.arange(400)
     radius = 1 + 2 * (turn % 2)
-    rings = pd.DataFrame({"x": radius * np.cos(turn), "y": radius * np.sin(turn), "target": turn % 2})
-    data = prepared(spark, rings, n_folds=4)
+    rings = pd.DataFrame({"x": radius * np.cos(turn), "y": radius * np.sin(turn)})
+    data = prepared(spark, rings.assign(target=turn % 2), n_folds=4)
     fits = [Fit(data.folds[0], {"C": 2.0, "kernel": kernel}) for kernel in ("rbf", "linear")]
     scored = SupportVectorFamily(data, "SVC").cross_score(fits).toPandas()
     radial, linear = (scored.label == scored.prediction).groupby(scored.fit).mean()
@@ -125,7 +125,7 @@ def test_overlapping_trees_fit_as_well_and_survive_checkpoints(coarse, coarse_ro
     one_by_one, overlapping = map(family.fit, settings)
     assert loss(overlapping) == pytest.approx(loss(one_by_one), rel=0.02)
 
-    monkeypatch.setattr("twofold.learners.boosting.TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr("twofold.learners.boosting.PASSES_PER_CHECKPOINT", 2)
     monkeypatch.setattr("twofold.learners.boosting.MIN_ROWS_PER_TASK", 100)
     shorter = BoostingFamily(coarse, "GB").fit({"n_estimators": 6})
     assert loss(shorter) == pytest.approx(loss(family.fit({"n_estimators": 6})), rel=1e-12)
@@ -161,7 +161,8 @@ def test_every_forest_split_is_the_best_cut_of_its_feature(coarse, coarse_rows):
     for tree_no, copies in enumerate(bootstrap_copies(draws, np.arange(3)[:, None])):
         assert 0.55 < (copies > 0).mean() < 0.71
         class_weights = copies.sum() / (2 * np.bincount(label, copies))
-        check(nodes[nodes.tree_no == tree_no].set_index("node_no"), 0, copies * class_weights[label])
+        tree = nodes[nodes.tree_no == tree_no].set_index("node_no")
+        check(tree, 0, copies * class_weights[label])
 
 
 def test_a_forest_is_the_same_when_grown_and_scored_across_the_cluster(
@@ -192,7 +193,7 @@ def test_smaller_forests_read_off_a_larger_one_are_those_grown_alone(folded_exam
     small = Fit(fold, {"n_estimators": 3, "max_depth": 4})
     together = family.cross_score([small, Fit(fold, {"n_estimators": 8})]).where("fit = 0")
     alone = family.cross_score([small])
-    pd.testing.assert_frame_equal(*(rows.orderBy("row_id").toPandas() for rows in (together, alone)))
+    pd.testing.assert_frame_equal(*(rows.sort("row_id").toPandas() for rows in (together, alone)))
 
 
 def test_sigmoids_match_known_answers(spark):
@@ -203,18 +204,20 @@ def test_sigmoids_match_known_answers(spark):
     equal, known, shifted = sorted(fit_sigmoids(table, ["name"]).collect())
     assert (known.slope, known.shift) == pytest.approx((0.630416, 0), abs=1e-6)
     assert shifted.slope == pytest.approx(1000 * known.slope)
-    assert (equal.slope, plain.sigmoid(equal.shift)) == pytest.approx((0, (0.75 + 0.75 + 1 / 3) / 3))
+    assert equal.slope == 0
+    assert plain.sigmoid(equal.shift) == pytest.approx((0.75 + 0.75 + 1 / 3) / 3)
 
 
 def test_logged_margins_are_calibrated_to_a_zero_gradient(spark, odd_tables):
     logged = plain.read(odd_tables, "logged_cv_scores")
-    groups = logged[logged.label.isin([0, 1]) & np.isfinite(logged.margin)].groupby(["run_id", "candidate"])
+    usable = logged[logged.label.isin([0, 1]) & np.isfinite(logged.margin)]
+    groups = usable.groupby(["run_id", "candidate"])
     fitted = training.calibrate_margins(spark, odd_tables).collect()
     assert len(fitted) == groups.ngroups
     for fit in fitted:
         rows = groups.get_group((fit.run_id, fit.candidate))
         assert (fit.n_positive, fit.n_negative) == (rows.label.sum(), (1 - rows.label).sum())
-        target = np.where(rows.label, (fit.n_positive + 1) / (fit.n_positive + 2), 1 / (fit.n_negative + 2))
+        target = np.where(rows.label, 1 - 1 / (fit.n_positive + 2), 1 / (fit.n_negative + 2))
         error = plain.sigmoid(fit.slope * rows.margin + fit.shift) - target
         assert abs(error.sum()) < 1e-8
         assert abs(error @ rows.margin) <= 1e-8 * rows.margin.abs().max()

@@ -14,7 +14,8 @@ from twofold.runtime import local_table
 
 
 def scored(spark, labels, scores, predictions):
-    return local_table(spark, zip(labels, scores, predictions), "label int, score double, prediction int")
+    rows = zip(labels, scores, predictions)
+    return local_table(spark, rows, "label int, score double, prediction int")
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +61,8 @@ def test_metrics_of_ten_rows(ten_rows):
         "f1_weighted": 0.703030,
         "jaccard": 0.5,
     }
-    assert metrics.evaluate(ten_rows, [], list(expected)).first().asDict() == pytest.approx(expected, abs=1e-6)
+    found = metrics.evaluate(ten_rows, [], list(expected)).first()
+    assert found.asDict() == pytest.approx(expected, abs=1e-6)
 
 
 def test_class_report_as_text(ten_rows):
@@ -82,7 +84,8 @@ def test_undefined_metrics_of_one_class(spark):
 
 
 def test_huge_counts_do_not_overflow(spark):
-    counts = local_table(spark, [[n * 10**12 for n in (4, 2, 1, 3)]], "tn long, fp long, fn long, tp long")
+    trillions = [n * 10**12 for n in (4, 2, 1, 3)]
+    counts = local_table(spark, [trillions], "tn long, fp long, fn long, tp long")
     found = counts.selectExpr(LABEL_METRICS["mcc"], LABEL_METRICS["kappa"]).first()
     assert found == pytest.approx((0.408248, 0.4), abs=1e-6)
 
@@ -100,7 +103,8 @@ def test_binned_estimates_keep_their_bounds(spark, hard_runs):
         rows = hard_runs[hard_runs.run == run]
         assert n_positive == rows.label.sum()
         assert roc_auc == pytest.approx(plain.roc_auc(rows.label, rows.score), abs=0.005)
-        assert avg_precision == pytest.approx(plain.average_precision(rows.label, rows.score), abs=0.01)
+        exact = plain.average_precision(rows.label, rows.score)
+        assert avg_precision == pytest.approx(exact, abs=0.01)
 
 
 def test_estimates_of_the_logged_runs_are_close_to_exact(spark, odd_tables):

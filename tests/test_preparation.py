@@ -45,7 +45,8 @@ def test_samples_have_exact_size_and_are_source_rows(spark, odd_tables):
     for name, (size, splits) in preparation.SAMPLES.items():
         rows = drawn[drawn.sample_name == name]
         assert sorted(rows.draw_no) == list(range(1, size + 1)) and set(rows.split) == set(splits)
-        assert len(rows.merge(source, on=["split", "row_id", "age", "clinic"], validate="1:1")) == size
+        matched = rows.merge(source, on=["split", "row_id", "age", "clinic"], validate="1:1")
+        assert len(matched) == size
 
 
 def test_samples_ignore_storage_and_take_all_of_a_small_table(spark, small_tables):
@@ -63,7 +64,8 @@ def test_folds_are_balanced_shuffled_and_ignore_storage(spark, odd_tables):
     assert len(sizes) == 5 and np.ptp(sizes, axis=0).max() <= 1 and np.ptp(sizes.sum(axis=1)) <= 1
     assert (np.diff(folds.fold[folds.label == 0]) % 5 == 1).mean() < 0.3
     moved = exam_splits(spark, odd_tables, "train").labelled().repartition(3, "clinic")
-    assert list(with_stratified_folds(moved).toPandas().sort_values("row_id").fold) == list(folds.fold)
+    again = with_stratified_folds(moved).toPandas().sort_values("row_id")
+    assert list(again.fold) == list(folds.fold)
 
 
 def test_sketched_medians_keep_their_rank_error(spark, odd_tables):
@@ -94,7 +96,8 @@ def test_a_loaded_model_scores_alike_and_checks_its_input(spark, odd_tables, tmp
     assert (test.score == test.score_before_save).all()
     expected = plain.logistic_scores(plain.exams(odd_tables, "train", "val"), test)
     np.testing.assert_allclose(test.score, expected, atol=1e-6)
-    model, rows = load_model(spark, f"{tmp_path}/model"), read_table(spark, odd_tables, "exams_test")
+    model = load_model(spark, f"{tmp_path}/model")
+    rows = read_table(spark, odd_tables, "exams_test")
     with pytest.raises(InputError, match="lacks.*bmi"):
         score_rows(rows.drop("bmi"), model)
     with pytest.raises(InputError, match="as numbers.*bmi"):
@@ -107,12 +110,14 @@ def test_every_kind_of_model_replaces_the_one_saved_before(spark, small_tables,
         save_model(spark, model, str(tmp_path))
         loaded.append(load_model(spark, str(tmp_path)))
     rows = read_table(spark, small_tables, "exams_test")
-    assert score_with_each(rows, loaded, ["row_id"]).collect() == score_with_each(rows, models, ["row_id"]).collect()
+    before, after = (score_with_each(rows, each, ["row_id"]).collect() for each in (models, loaded))
+    assert after == before
 
 
 def test_reports_read_back_unchanged(spark, tmp_path):
     names = ["", " padded ", 'a,"b"', "two\nlines", "back\\slash", "NA", "é"]
-    table = local_table(spark, ((n, 1 / 3, "m") for n in names), "name string, value double, model string")
+    rows = ((name, 1 / 3, "m") for name in names)
+    table = local_table(spark, rows, "name string, value double, model string")
     reports = Reports(spark, str(tmp_path))
     reports.csv("as_csv", table, by="model")
     reports.json("as_json", table, by="model")

@@ -61,7 +61,8 @@ def test_searches_report_every_fold(spark, small_tables, tmp_path, query, family
         np.testing.assert_allclose(rows.mean_f1, rows.f1.mean())
         np.testing.assert_allclose(rows.std_f1, rows.f1.std(ddof=0))
     assert found.mean_f1.between(0.6, 0.85).all()
-    assert set(found[found.is_best].candidate) == {found.groupby("candidate").mean_f1.max().idxmax()}
+    best = found.groupby("candidate").mean_f1.max().idxmax()
+    assert set(found[found.is_best].candidate) == {best}
     report = pd.concat(map(pd.read_csv, report_files(spark, tmp_path, f"{family}_cv_results")))
     assert len(report) == found.candidate.nunique()
 

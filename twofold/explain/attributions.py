@@ -7,11 +7,11 @@ here use a model's structure and need no shuffle; :mod:`twofold.explain.walks` e
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.errors import InputError, TooLargeError
@@ -20,9 +20,9 @@ from twofold.explain.tree_paths import TreePaths
 from twofold.functions.batches import list_column
 from twofold.functions.columns import SEED, element_of
 from twofold.functions.rates import share
-from twofold.models.encoding import raw_features
-from twofold.models.model import NODE_LINKS, Model
-from twofold.models.trees import Trees
+from twofold.models.encoding import RowFunction, raw_features
+from twofold.models.model import Model
+from twofold.models.trees import NODE_LINKS, Trees
 from twofold.operators.ordering import placed, window
 from twofold.operators.preparation import filled_text, scaled_number
 from twofold.runtime import materialize
@@ -45,16 +45,13 @@ def _named(long: DataFrame, model: Model, players: Sequence[str], base_value: fl
 
 
 def _batch_attributions(
-    rows: DataFrame,
-    model: Model,
-    keep: Sequence[str],
-    **measures: Callable[[np.ndarray], np.ndarray],
+    rows: DataFrame, model: Model, keep: Sequence[str], **measures: RowFunction
 ) -> DataFrame:
     """One row per row and player, with a column for each function of a batch of encoded rows."""
     encoding = model.encoding
     encoding.check_input(rows.schema)
 
-    def column(measure: Callable[[np.ndarray], np.ndarray]) -> F.Column:
+    def column(measure: RowFunction) -> Column:
         @F.arrow_udf("array<double>")
         def attribute(raw: pa.Array) -> pa.Array:
             return list_column(encoding.apply(measure, raw))
@@ -94,7 +91,7 @@ def has_short_paths(model: Model) -> bool:
 def tree_attributions(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
     """A tree model's output by encoded feature, exactly, with that feature's ``value``."""
     if not has_short_paths(model):
-        raise TooLargeError(f"Path-dependent values need trees of {MAX_PATH_NODES:,} nodes at most.")
+        raise TooLargeError(f"Path-dependent values allow {MAX_PATH_NODES:,} tree nodes at most.")
     nodes = model.nodes.select(*NODE_LINKS, "weight", "leaf_value").toArrow()
     values = model.predictor.scaled(nodes["leaf_value"].to_numpy())
     paths = TreePaths(Trees.of(nodes), values, nodes["weight"].to_numpy())

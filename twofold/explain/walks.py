@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.errors import InputError
@@ -38,24 +38,20 @@ def _with_scores(rows: DataFrame, models: Sequence[Model]) -> tuple[DataFrame, l
     return scored, [model.score_of(output) for model, output in zip(models, outputs)]
 
 
-def _walk(
-    rows: DataFrame, keep: Sequence[str], walk_nos: Column, walks: pa.Table, models: Sequence[Model]
-) -> DataFrame:
-    """Per row (whose raw features are ``_own``) and ``feature_no``: each model's mean credit.
+def _hybrids(rows: DataFrame, keep: Sequence[str], walks: pa.Table, n_models: int) -> DataFrame:
+    """Every step of the walks ``_nos`` of rows whose raw features are ``_own``.
 
-    A walk has a ``partner``, the ``order`` of the columns and its inverse ``turn``, and per model
-    what the partner ``brings``.
+    Going forward, a step has the row's values in the columns whose turn has come. Its mirror image
+    has them in all the others, and counts with the opposite ``_sign``. A step's score counts for
+    the column that just ``_came`` and against the ``_next``. The last step's mirror image is the
+    walk's start, so there the score counts for the first column as well.
     """
     names = [quoted(field.name) for field in walks.schema.field("partner").type]
     last = len(names)
-    plans = rows.sparkSession.createDataFrame(walks).selectExpr("no AS _no", "struct(*) AS _walk")
+    planned = rows.sparkSession.createDataFrame(walks).selectExpr("no AS _no", "struct(*) AS _walk")
     # There are a fixed number of walks for each of a bounded number of background rows.
-    walking = rows.select(*keep, "_own", F.explode(walk_nos).alias("_no")).join(
-        F.broadcast(plans), "_no"
-    )
-    # Going forward, a step has the row's values in the columns whose turn has come. Its mirror
-    # image has them in all the others, and counts with the opposite sign.
-    hybrids = (
+    walking = rows.selectExpr("*", "explode(_nos) AS _no").join(F.broadcast(planned), "_no")
+    return (
         walking.selectExpr("*", f"explode(sequence(1, {last})) AS _step")
         .selectExpr("*", "explode(array(1, -1)) AS _sign")
         .selectExpr(
@@ -64,26 +60,37 @@ def _walk(
             "_walk.order[_step - 1] AS _came",
             f"_walk.order[_step % {last}] AS _next",
             f"if(_step = {last}, _sign, -_sign) AS _next_sign",
-            *(f"_walk.brings_{no}[_came] AS _brought_{no}" for no in range(len(models))),
+            *(f"_walk.brings_{no}[_came] AS _brought_{no}" for no in range(n_models)),
             *(
                 f"if((_walk.turn[{no}] < _step) = (_sign = 1), _own.{n}, _walk.partner.{n}) AS {n}"
                 for no, n in enumerate(names)
             ),
         )
     )
-    scored, scores = _with_scores(hybrids, models)
-    credits = scored.withColumns({f"_score_{no}": F.expr(s) for no, s in enumerate(scores)}).selectExpr(
-        "*",
-        """inline(array(struct(_came AS _player, _sign AS _weight, 1 AS _brings),
-                        struct(_next AS _player, _next_sign AS _weight, 0 AS _brings)))""",
+
+
+def _credits(
+    rows: DataFrame, keep: Sequence[str], walks: pa.Table, models: Sequence[Model]
+) -> DataFrame:
+    """Per row and ``feature_no``: ``phis``, each model's mean credit over the row's walks."""
+    scored, scores = _with_scores(_hybrids(rows, keep, walks, len(models)), models)
+    came = (f"_sign * {score} + _brought_{no} AS _credit_{no}" for no, score in enumerate(scores))
+    next_up = (f"_next_sign * {score} AS _credit_{no}" for no, score in enumerate(scores))
+    entries = scored.selectExpr(
+        *keep,
+        f"""inline(array(struct(_came AS feature_no, {", ".join(came)}),
+                         struct(_next AS feature_no, {", ".join(next_up)})))""",
     )
-    means = (f"2 * avg(_weight * _score_{no} + _brings * _brought_{no})" for no in range(len(models)))
-    grouped = credits.groupBy(*keep, F.expr("_player AS feature_no"))
-    return grouped.agg(F.expr(f"array({', '.join(means)}) AS phis"))
+    # A column has four entries for the two directions of each walk.
+    means = ", ".join(f"2 * avg(_credit_{no})" for no in range(len(models)))
+    return entries.groupBy(*keep, "feature_no").agg(F.expr(f"array({means}) AS phis"))
 
 
-def _planned_walks(partners: pa.Array, brought: np.ndarray, seed: int) -> pa.Table:
-    """Several walks per partner; ``brought`` is models by partners by columns."""
+def _planned_walks(partners: pa.ChunkedArray, brought: np.ndarray, seed: int) -> pa.Table:
+    """Several walks per partner, each with an ``order`` of the columns and every column's ``turn``.
+
+    ``brought`` is models by partners by columns.
+    """
     partner = np.tile(np.arange(len(partners)), ORDERS_PER_PARTNER)
     order = np.random.default_rng(seed).random((len(partner), brought.shape[2])).argsort(axis=1)
     return pa.table(
@@ -97,6 +104,28 @@ def _planned_walks(partners: pa.Array, brought: np.ndarray, seed: int) -> pa.Tab
     )
 
 
+def _explain_partners(
+    spark: SparkSession, partners: pa.ChunkedArray, models: Sequence[Model], seed: int
+) -> tuple[np.ndarray, Row]:
+    """What the partners bring, and each model's mean score on them.
+
+    All partners take the same walks, so their credits less the mean credits add up to their score
+    less the mean score.
+    """
+    shape = (len(models), len(partners), partners.type.num_fields)
+    rows = spark.createDataFrame(pa.table({"_partner": np.arange(len(partners)), "_own": partners}))
+    rows = rows.selectExpr("*", f"sequence(0L, {WALKS_PER_PARTNER - 1}) AS _nos")
+    walks = _planned_walks(partners, np.zeros(shape), seed)
+    scored, scores = _with_scores(rows.select("_own.*"), models)
+    credited, base_values = concurrently(
+        spark,
+        lambda: _credits(rows, ["_partner"], walks, models).collect(),
+        lambda: scored.selectExpr(*(f"avg({score})" for score in scores)).first(),
+    )
+    phis = np.array([row.phis for row in sorted(credited)]).T.reshape(shape)
+    return phis - phis.mean(axis=1, keepdims=True), base_values
+
+
 def sampled_attributions(
     rows: DataFrame,
     models: Sequence[Model],
@@ -114,26 +143,14 @@ def sampled_attributions(
     if not 0 < len(partners) <= MAX_BACKGROUND_ROWS:
         raise InputError(f"The background must have 1 to {MAX_BACKGROUND_ROWS:,} rows.")
 
-    shape = (len(models), len(partners), len(roles.names))
-    spark = rows.sparkSession
-    numbered = spark.createDataFrame(pa.table({"_partner": np.arange(shape[1]), "_own": partners}))
-    same_walks = F.expr(f"sequence(0L, {WALKS_PER_PARTNER - 1})")
-    plain = _planned_walks(partners, np.zeros(shape), seed)
-    scored, scores = _with_scores(numbered.select("_own.*"), models)
-    credits, base_values = concurrently(
-        spark,
-        lambda: _walk(numbered, ["_partner"], same_walks, plain, models).collect(),
-        lambda: scored.selectExpr(*(f"avg({score})" for score in scores)).first(),
-    )
-    brought = np.array([row.phis for row in sorted(credits)]).T.reshape(shape)
-    walks = _planned_walks(partners, brought - brought.mean(axis=1, keepdims=True), seed)
+    brought, base_values = _explain_partners(rows.sparkSession, partners, models, seed)
+    walks = _planned_walks(partners, brought, seed)
 
     # Walks are picked by a row's values, so equal rows get equal attributions.
     draws = (seeded_hash(f"walk {no}", "_own", seed=seed) for no in range(walks_per_row))
     walk_nos = F.array(*(F.pmod(draw, len(walks)) for draw in draws))
-    long = _walk(rows.select(*keep, own), keep, walk_nos, walks, models).selectExpr(
-        *keep, "feature_no", "posexplode(phis) AS (_model, phi)"
-    )
+    credited = _credits(rows.select(*keep, own).withColumn("_nos", walk_nos), keep, walks, models)
+    long = credited.selectExpr(*keep, "feature_no", "posexplode(phis) AS (_model, phi)")
     return long.withColumns(
         {
             "model": element_of((model.name for model in models), "string", "_model"),

@@ -13,248 +13,128 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from twofold.errors import InputError
-from twofold.learners.bins import Bins
-from twofold.learners.training_data import TrainingData, TrainingSet
-from twofold.models.model import NODE_SCHEMA, Model
+from twofold.learners.booster import Booster, LevelTree
+from twofold.learners.training_data import TrainingData
+from twofold.models.model import Model
 from twofold.models.predictors import Ensemble, logistic
-from twofold.operators.batch_sums import sum_over_batches
-from twofold.runtime import materialize, parallelism
+from twofold.operators.batch_sums import Summands, sum_over_batches
+from twofold.runtime import cached, materialize, parallelism
 
-MAX_DEPTH = 8
-
-# Finished trees are added into the stored margins after this many, which also cuts the lineage.
-TREES_PER_CHECKPOINT = 25
+# After this many passes the finished trees are added into the stored margins.
+PASSES_PER_CHECKPOINT = 26
 
 # Bounds on a task's rows: fewer are not worth a task in a loop of short passes.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 5_000_000
 
-_BLOCKS = "fit int, block long, bins binary, label binary, margin binary"
-
-
-@dataclass
-class _Tree:
-    """A tree level by level: position ``k`` has its children at ``2k`` and ``2k + 1``.
-
-    A level lists its splits as (position, column, bin, is a category). Rows go right above a
-    number's bin or in a category's bin, and left at a position without a split. ``totals`` holds
-    each leaf's rows, summed residuals and summed curvature; ``values`` its Newton step.
-    """
-
-    levels: list[list[tuple[int, int, int, bool]]] = field(default_factory=list)
-    totals: np.ndarray | None = None
-    values: np.ndarray = field(default_factory=lambda: np.zeros(1))
-
-
-def _positions(levels: list, columns: np.ndarray) -> np.ndarray:
-    """The leaf position of every row, given the rows' bins column by column."""
-    position = np.zeros(columns.shape[1], np.uint8)
-    for splits in levels:
-        right = np.zeros(len(position), bool)
-        for at, column, cut, is_category in splits:
-            passes = columns[column] == cut if is_category else columns[column] > cut
-            right |= passes & (position == at)
-        position += position + right
-    return position.astype(np.intp)
-
-
-def _blocks(batch: pa.RecordBatch, unsettled: list[list]) -> Iterator[tuple]:
-    """Each block's fit, bins, labels, and margins with the fit's ``unsettled`` trees added."""
-    for no, fit in enumerate(batch["fit"].to_pylist()):
-        label = np.frombuffer(batch["label"][no].as_buffer(), np.uint8)
-        margin = np.frombuffer(batch["margin"][no].as_buffer()).copy()
-        dtype, trees = unsettled[fit]
-        columns = np.frombuffer(batch["bins"][no].as_buffer(), dtype).reshape(-1, len(label))
-        for levels, steps in trees:
-            margin += steps.take(_positions(levels, columns))
-        yield fit, columns, label, margin
-
-
-def _histogram(
-    columns: np.ndarray, sizes: list[int], position: np.ndarray, leaves: int, weights: tuple
-) -> np.ndarray:
-    """Sums of each of ``weights`` by bin and leaf, with the columns' bins one after the other."""
-    parts: list[list[np.ndarray]] = [[] for _ in weights]
-    for bins, size in zip(columns, sizes):
-        cell = bins * np.intp(leaves) + position
-        for sums, weight in zip(parts, weights):
-            sums.append(np.bincount(cell, weight, size * leaves))
-    return np.concatenate([part for sums in parts for part in sums])
-
+# A block is one Arrow batch of one fit's training rows, with each array packed into one value.
+_BLOCKS = "fit int, draw long, binned binary, label binary, margin binary"
 
-class Booster:
-    """One boosted model as it is being fitted."""
 
-    def __init__(
-        self,
-        training_set: TrainingSet,
-        learning_rate: float,
-        depth: int,
-        overlap: int,
-        n_trees: int,
-    ):
-        if min(learning_rate, depth, overlap, n_trees) <= 0 or depth > MAX_DEPTH:
-            raise InputError(f"Boosting settings must be positive, and depth at most {MAX_DEPTH}.")
-        self.training_set, self.bins = training_set, Bins(training_set)
-        self.learning_rate, self.depth = learning_rate, depth
-        self.overlap, self.n_trees = overlap, n_trees
-        self.prior = math.log(training_set.class_rows[1] / training_set.class_rows[0])
-        self.finished: list[_Tree] = []
-        self.growing: list[_Tree] = []
-        self.settled = 0
+class _Progress(NamedTuple):
+    """What a pass needs of a booster: the trees that the stored margins do not hold yet."""
 
-    def steps(self, trees: list[_Tree]) -> list[tuple]:
-        """What tasks need to know of ``trees``."""
-        return [(tree.levels, self.learning_rate * tree.values) for tree in trees]
-
-    def unsettled(self) -> tuple:
-        return self.bins.dtype, self.steps(self.finished[self.settled :])
-
-    def begin_tree(self) -> None:
-        if len(self.growing) < min(self.overlap, self.n_trees - len(self.finished)):
-            self.growing.append(_Tree())
-
-    def add_levels(self, histograms: np.ndarray) -> None:
-        """Split every growing tree's leaves where the residuals' squared error falls most."""
-        sizes = self.bins.sizes
-        column_of = np.repeat(np.arange(len(sizes)), sizes)
-        first_bin = np.repeat(np.cumsum(sizes) - sizes, sizes)
-        is_category = ~np.isin(column_of, list(self.bins.edges))
-        lengths = [3 * len(column_of) * len(tree.values) for tree in self.growing]
-        for tree, flat in zip(self.growing, np.split(histograms, np.cumsum(lengths)[:-1])):
-            sums = flat.reshape(3, len(column_of), -1)
-            whole = sums[:, : sizes[0]].sum(axis=1, keepdims=True)
-            above = whole * (column_of[:, None] + 1) - sums.cumsum(axis=1)
-            right = np.where(is_category[:, None], sums, above)
-            left = whole - right
-            pairs = left[0] * right[0]
-            gain = (left[1] * right[0] - right[1] * left[0]) ** 2 / np.where(pairs, pairs, np.inf)
-            # Of equal gains the first wins, however the sums happened to be rounded.
-            best = (gain >= gain.max(axis=0) * (1 - 1e-9)).argmax(axis=0)
-            leaf = np.arange(len(best))
-            splits = gain[best, leaf] > 1e-18 * whole[0, 0] ** 2
-            went_right = right[:, best, leaf] * splits
-            tree.totals = np.stack([whole[:, 0] - went_right, went_right], axis=2).reshape(3, -1)
-            tree.values = tree.totals[1] / np.maximum(tree.totals[2], 1e-12)
-            chosen = (leaf, column_of[best], best - first_bin[best], is_category[best])
-            tree.levels.append(list(zip(*(values[splits].tolist() for values in chosen))))
-        if len(self.growing[0].levels) == self.depth:
-            self.finished.append(self.growing.pop(0))
-
-    def nodes(self, n_trees: int) -> pa.Table:
-        """The first ``n_trees`` trees as a node table."""
-        rows = [
-            (tree_no, *node)
-            for tree_no, tree in enumerate(self.finished[:n_trees])
-            for node in self._subtree(tree, level=0, position=0, node_no=0)
-        ]
-        tree_no, node_no, feature, cut, *rest = map(np.array, zip(*rows))
-        threshold = self.bins.thresholds(feature, cut)
-        columns = [tree_no.astype(np.int32), node_no, feature.astype(np.int32), threshold, *rest]
-        return pa.table(columns, [part.split()[0] for part in NODE_SCHEMA.split(",")])
-
-    def _subtree(self, tree: _Tree, level: int, position: int, node_no: int) -> Iterator[tuple]:
-        """A node and those below. Its impurity is the variance of the residuals between its leaves."""
-        span = 1 << (self.depth - level)
-        rows, residuals, _ = tree.totals[:, position * span : (position + 1) * span]
-        if level == self.depth:
-            yield node_no, -1, 0, -1, -1, rows[0], 0.0, tree.values[position]
-            return
-        split = next((split for split in tree.levels[level] if split[0] == position), None)
-        if split is None:
-            yield from self._subtree(tree, level + 1, 2 * position, node_no)
-            return
-        _, column, cut, is_category = split
-        features = self.bins.encoding.members[self.bins.encoding.columns[column]]
-        feature, cut = (features[cut], 0) if is_category else (features[0], cut)
-        explained = residuals**2 @ (1 / np.maximum(rows, 1)) - residuals.sum() ** 2 / rows.sum()
-        left = 2 * node_no + 1
-        yield node_no, feature, cut, left, left + 1, rows.sum(), explained / rows.sum(), 0.0
-        for side in (0, 1):
-            yield from self._subtree(tree, level + 1, 2 * position + side, left + side)
+    dtype: np.dtype
+    sizes: list[int]
+    finished: list[LevelTree]
+    growing: list[LevelTree]
 
 
 def _binned_blocks(data: TrainingData, boosters: Sequence[Booster]) -> DataFrame:
-    """Every fit's training rows as packed blocks, with each fit on as few tasks as it fills."""
-    starts = [(booster.training_set, booster.bins, booster.prior) for booster in boosters]
+    """Every fit's training rows as stored blocks, with each fit on as few tasks as it fills."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for fit, (training_set, bins, prior) in enumerate(starts):
-                if len(rows := batch.filter(training_set.holds(batch))):
-                    yield pa.record_batch(
-                        {
-                            "fit": pa.array([fit], pa.int32()),
-                            "block": rows["draw"][:1],
-                            "bins": [bins.of(bins.encoding.cells(rows["features"])).tobytes()],
-                            "label": [rows["label"].to_numpy().astype(np.uint8).tobytes()],
-                            "margin": [np.full(len(rows), prior).tobytes()],
-                        }
-                    )
+            for fit, booster in enumerate(boosters):
+                if len(rows := batch.filter(booster.training_set.holds(batch))):
+                    cells = booster.bins.encoding.cells(rows["features"])
+                    block = {
+                        "fit": pa.array([fit], pa.int32()),
+                        "draw": rows["draw"][:1],
+                        "binned": [booster.bins.of(cells).tobytes()],
+                        "label": [rows["label"].to_numpy().astype(np.uint8).tobytes()],
+                        "margin": [np.full(len(rows), booster.prior).tobytes()],
+                    }
+                    yield pa.record_batch(block)
 
     n_rows = sum(booster.training_set.n_rows for booster in boosters)
     fewest, most = math.ceil(n_rows / MAX_ROWS_PER_TASK), math.ceil(n_rows / MIN_ROWS_PER_TASK)
     tasks = max(fewest, min(most, parallelism(data.spark)))
     full_batches = data.rows.coalesce(math.ceil(data.whole.n_rows / MIN_ROWS_PER_TASK))
-    blocks = full_batches.mapInArrow(pack, _BLOCKS)
-    share = f"(fit + pmod(block, {1 << 32}) / {1 << 32}) / {len(boosters)}"
-    placed = blocks.selectExpr("*", f"int({share} * {tasks}) AS task")
-    return materialize(placed.repartitionById(tasks, "task").drop("task"))
+    place = f"(fit + pmod(draw, {tasks}) / {tasks}) / {len(boosters)}"
+    blocks = full_batches.mapInArrow(pack, _BLOCKS).selectExpr("*", f"int({place} * {tasks}) task")
+    return materialize(blocks.repartitionById(tasks, "task").drop("task", "draw"))
+
+
+def _unpacked(batch: pa.RecordBatch, progress: Sequence[_Progress]) -> Iterator[tuple]:
+    """Each block's fit, bins and labels, and its margins after all finished trees."""
+    for no, fit in enumerate(batch["fit"].to_pylist()):
+        label = np.frombuffer(batch["label"][no].as_buffer(), np.uint8)
+        margin = np.frombuffer(batch["margin"][no].as_buffer()).copy()
+        binned = np.frombuffer(batch["binned"][no].as_buffer(), progress[fit].dtype)
+        binned = binned.reshape(-1, len(label))
+        for tree in progress[fit].finished:
+            margin += tree.steps[tree.positions(binned)]
+        yield fit, binned, label, margin
+
+
+def _histograms(blocks: DataFrame, progress: Sequence[_Progress]) -> dict[int, np.ndarray]:
+    """Per fit and growing tree: rows, residuals and curvature, summed by bin and leaf."""
+
+    def summarise(batch: pa.RecordBatch) -> Summands:
+        for fit, binned, label, margin in _unpacked(batch, progress):
+            sums = []
+            for tree in progress[fit].growing:
+                leaves, position, p = len(tree.steps), tree.positions(binned), logistic(margin)
+                cells = binned.astype(np.intp) * leaves + position
+                for weight in (None, label - p, p * (1 - p)):
+                    for cell, size in zip(cells, progress[fit].sizes):
+                        sums.append(np.bincount(cell, weight, size * leaves))
+                margin += tree.steps[position]
+            if sums:
+                yield fit, np.concatenate(sums)
 
+    return sum_over_batches(blocks, summarise)
 
-def _with_settled_margins(blocks: DataFrame, boosters: Sequence[Booster]) -> DataFrame:
-    unsettled = [booster.unsettled() for booster in boosters]
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_current_margins(blocks: DataFrame, progress: Sequence[_Progress]) -> DataFrame:
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            margins = [margin.tobytes() for *_, margin in _blocks(batch, unsettled)]
+            margins = [margin.tobytes() for *_, margin in _unpacked(batch, progress)]
             yield batch.drop_columns("margin").append_column("margin", pa.array(margins))
 
-    for booster in boosters:
-        booster.settled = len(booster.finished)
-    return materialize(blocks.mapInArrow(settle, blocks.schema))
+    return materialize(blocks.mapInArrow(update, blocks.schema))
 
 
-def _histograms(blocks: DataFrame, boosters: Sequence[Booster]) -> dict[int, np.ndarray]:
-    unsettled = [booster.unsettled() for booster in boosters]
-    growing = [(booster.bins.sizes.tolist(), booster.steps(booster.growing)) for booster in boosters]
-
-    def summarise(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for fit, columns, label, margin in _blocks(batch, unsettled):
-            sizes, trees = growing[fit]
-            parts = []
-            for levels, steps in trees:
-                position, p = _positions(levels, columns), logistic(margin)
-                weights = (None, label - p, p * (1 - p))
-                parts.append(_histogram(columns, sizes, position, len(steps), weights))
-                margin += steps.take(position)
-            if parts:
-                yield fit, np.concatenate(parts)
-
-    return sum_over_batches(blocks, summarise)
+def _progress(boosters: Sequence[Booster], stored: Sequence[int]) -> list[_Progress]:
+    return [
+        _Progress(b.bins.dtype, b.bins.sizes.tolist(), b.finished[n_trees:], b.growing)
+        for b, n_trees in zip(boosters, stored)
+    ]
 
 
 def boost(data: TrainingData, boosters: Sequence[Booster]) -> None:
     """Grow all trees of all ``boosters`` in shared passes."""
     blocks = _binned_blocks(data, boosters)
-    while any(len(booster.finished) < booster.n_trees for booster in boosters):
-        if any(len(b.finished) - b.settled >= TREES_PER_CHECKPOINT for b in boosters):
-            blocks = _with_settled_margins(blocks, boosters)
-        for booster in boosters:
-            booster.begin_tree()
-        for fit, histograms in _histograms(blocks, boosters).items():
-            boosters[fit].add_levels(histograms)
+    while True:
+        stored = [len(booster.finished) for booster in boosters]
+        with cached(blocks):
+            for _ in range(PASSES_PER_CHECKPOINT):
+                for fit, histograms in _histograms(blocks, _progress(boosters, stored)).items():
+                    boosters[fit].advance(histograms)
+                if not any(booster.growing for booster in boosters):
+                    return
+            blocks = _with_current_margins(blocks, _progress(boosters, stored))
 
 
 def boosted_model(data: TrainingData, booster: Booster, n_trees: int, name: str) -> Model:
-    """The model of a booster's first ``n_trees`` trees, which a shorter fit would also have grown."""
+    """The model of a booster's first ``n_trees`` trees, which are those of a shorter fit."""
     nodes = booster.nodes(n_trees)
     predictor = Ensemble(nodes, booster.prior, booster.learning_rate)
     return Model(name, booster.bins.encoding, predictor, nodes=data.spark.createDataFrame(nodes))

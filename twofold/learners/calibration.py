@@ -47,7 +47,9 @@ def fit_sigmoids(rows: DataFrame, keys: list[str]) -> DataFrame:
     lines = _best_lines(materialize(points), len(found))
     slope = "coalesce(try_divide(line[0], span), 0)"
     return _with_line(groups, lines).selectExpr(
-        *keys, "n_positive", "n_negative", f"{slope} AS slope", f"line[1] - {slope} * center AS shift"
+        *(*keys, "n_positive", "n_negative"),
+        f"{slope} AS slope",
+        f"line[1] - {slope} * center AS shift",
     )
 
 

@@ -114,8 +114,10 @@ class LogisticFamily(Family):
         return score_held_out(self.data, fits, self._models(fits))
 
     def _models(self, fits: Sequence[Fit]) -> list[Model]:
-        settings = [self.settings(fit.params) for fit in fits]
-        requests = [Request(f.training_set, s["C"], s.get("kernel")) for f, s in zip(fits, settings)]
+        requests = []
+        for training_set, params in fits:
+            settings = self.settings(params)
+            requests.append(Request(training_set, settings["C"], settings.get("kernel")))
         return [
             Model(self.name, fit.training_set.encoding, solution.predictor)
             for fit, solution in zip(fits, fit_linear(self.data, requests))

@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from twofold.errors import InputError, TooLargeError
 from twofold.functions.batches import PARCELS, packed_rows, parcels, unpacked
 from twofold.learners.bins import Bins
-from twofold.learners.gini import BIN_BITS, SPLIT, UNLIMITED, Growth, Recipe, bootstrap_copies
+from twofold.learners.gini import BINS, SPLIT, Counts, Draws, Growth, Recipe, bootstrap_copies
 from twofold.learners.training_data import TrainingData, TrainingSet
 from twofold.models.model import MAX_SHIPPED_NODES, Model, ensemble_if_small
 from twofold.models.trees import Trees
-from twofold.operators.batch_sums import sum_over_batches
+from twofold.operators.batch_sums import Summands, sum_over_batches
 from twofold.operators.forest_votes import Ballot, Router, Wave, forest_votes
 from twofold.runtime import materialize
 
+UNLIMITED = 2**31 - 1
+
 # A node is finished in one task when its draws times the features tried are no more than this.
 TASK_CELLS = 1 << 22
 
@@ -39,7 +41,10 @@ TOP_BITS = 23
 
 # A generous estimate of the top nodes that a tree has for each task's worth of rows.
 TOP_NODES_PER_TASK = 32
+
+# The counts of this many large nodes go to one group to choose their splits.
 SLOTS_PER_GROUP = 64
+TASKS_PER_CORE = 16
 
 
 def vote_column(depth: int) -> str:
@@ -66,54 +71,47 @@ def _node_table(recipe: Recipe, nodes: np.ndarray, unit: np.ndarray | int) -> pa
     return pa.table({name: np.ascontiguousarray(values) for name, values in columns.items()})
 
 
-def _class_draws(data: TrainingData, training_set: TrainingSet, n_trees: int) -> np.ndarray:
+def _class_draws(rows: DataFrame, n_trees: int) -> np.ndarray:
     """The size of each tree's bootstrap, by class."""
 
-    def summarise(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        rows = batch.filter(training_set.holds(batch))
+    def summarise(batch: pa.RecordBatch) -> Summands:
+        trees = np.array_split(np.arange(n_trees)[:, None], 1 + n_trees * len(batch) // BATCH_ROWS)
         for label in (0, 1):
-            draw = rows["draw"].to_numpy()[rows["label"].to_numpy() == label]
-            groups = np.array_split(np.arange(n_trees)[:, None], 1 + n_trees * len(draw) // BATCH_ROWS)
-            yield label, np.concatenate([bootstrap_copies(draw, g).sum(axis=1) for g in groups])
+            draw = batch["draw"].to_numpy()[batch["label"].to_numpy() == label]
+            yield label, np.hstack([bootstrap_copies(draw, some).sum(axis=1) for some in trees])
 
-    sums = sum_over_batches(data.rows.drop("features"), summarise)
+    sums = sum_over_batches(rows.drop("features"), summarise)
     return np.column_stack([sums[0], sums[1]]).astype(np.int64)
 
 
-def _split_large_nodes(data: TrainingData, training_set: TrainingSet, top: Growth) -> None:
+def _split_large_nodes(rows: DataFrame, top: Growth) -> None:
     """Add one level to the tops: count per batch, add up by cell, choose per group of nodes."""
-    recipe, nodes = top.recipe, top.open
-    trees = Trees.of(_node_table(recipe, np.concatenate([nodes, *top.closed]), -1))
-    tree_of = np.concatenate([nodes, *top.closed])["tree_no"]
-    encoding, candidates = training_set.encoding, recipe.candidates(nodes)
+    recipe, large = top.recipe, top.open
+    encoding, candidates = recipe.bins.encoding, recipe.candidates(large)
+    # The open nodes come first, so the position of such a leaf is its slot.
+    nodes = np.concatenate([large, *top.closed])
+    trees, tree_of = Trees.of(_node_table(recipe, nodes, -1)), nodes["tree_no"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells, done = encoding.cells(batch["features"]), 0
-            binned, label = recipe.bins.of(cells), batch["label"].to_numpy()
-            for rows in encoding.dense_chunks(cells):
-                draw = batch["draw"].to_numpy()[done : done + len(rows)]
-                for roots, leaves in trees.descend(rows):
-                    copies = bootstrap_copies(draw, tree_of[roots, None]) * (leaves < len(nodes))
-                    drawn = np.nonzero(copies)
-                    row = done + drawn[1]
-                    mark = 2 * copies[drawn] + label[row]
-                    counts = recipe.count(binned, row, leaves[drawn], mark, candidates)
-                    yield pa.record_batch(list(counts), ["cell", "n_0", "n_1"])
-                done += len(rows)
+        for batch in encoding.chunks(batches):
+            cells = encoding.cells(batch["features"])
+            binned, draw, label = recipe.bins.of(cells), batch["draw"], batch["label"].to_numpy()
+            for roots, leaves in trees.descend(encoding.dense(cells)):
+                copies = bootstrap_copies(draw.to_numpy(), tree_of[roots, None])
+                tree, row = np.nonzero(copies * (leaves < len(large)))
+                draws = Draws(row, leaves[tree, row], 2 * copies[tree, row] + label[row])
+                yield pa.record_batch(recipe.count(binned, draws, candidates)._asdict())
 
     def choose(counts: pa.Table) -> pa.Table:
-        ordered = (column.to_numpy() for column in counts.sort_by("cell").columns)
-        slots, splits = recipe.choose(nodes, candidates, *ordered)
+        ordered = Counts(*(column.to_numpy() for column in counts.sort_by("cell").columns))
+        slots, splits = recipe.choose(large, candidates, ordered)
         return pa.table({"slot": slots, "split": packed_rows(splits[:, None])})
 
     chosen = (
-        data.rows.where(training_set.condition)
-        .select("draw", "label", "features")
-        .mapInArrow(count, "cell long, n_0 long, n_1 long")
+        rows.mapInArrow(count, "cell long, n_0 long, n_1 long")
         .groupBy("cell")
         .agg(F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1"))
-        .groupBy(F.expr(f"cell div {SLOTS_PER_GROUP * recipe.tried << BIN_BITS}"))
+        .groupBy(F.expr(f"cell div {SLOTS_PER_GROUP * recipe.tried * BINS}"))
         .applyInArrow(choose, "slot long, split binary")
         .toArrow()
         .sort_by("slot")
@@ -123,54 +121,70 @@ def _split_large_nodes(data: TrainingData, training_set: TrainingSet, top: Growt
         raise TooLargeError("The tops of the trees are too large; limit their depth.")
 
 
-def _finish_units(data: TrainingData, training_set: TrainingSet, top: Growth) -> Wave:
-    """Shuffle the rows to the leaves of the tops and grow the rest of each tree there."""
-    recipe, nodes, encoding = top.recipe, np.concatenate(top.closed), training_set.encoding
-    is_tip = nodes["feature"] < 0
-    tips, cores = nodes[is_tip], data.spark.sparkContext.defaultParallelism
-    # Whole trees have the same rows, so a core's share of them gets one copy of those.
-    per_unit = math.ceil(len(tips) / cores) if is_tip.all() else 1
-    per_unit = min(per_unit, math.ceil(MAX_SHIPPED_NODES / training_set.n_rows))
-    unit_of = np.where(is_tip, (np.cumsum(is_tip) - 1) // per_unit, -1)
-    needs_rows = np.bincount(unit_of[is_tip], recipe.can_split(tips)) > 0
-    top_table = _node_table(recipe, nodes, unit_of)
-    router = Router.of(top_table)
-    bins = ("bins", recipe.bins.dtype, (len(encoding.columns),))
-    record = np.dtype([("draw", "i8"), ("label", "u1"), bins])
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells, rows = encoding.cells(batch["features"]), np.empty(len(batch), record)
+class _Units:
+    """The work left below the tops. Each of their leaves, or *tips*, is finished in one task.
+
+    Tips that are whole trees all have the same rows, so a core's share of them forms one unit.
+    A tip that cannot be split, such as one of countless copies of a row, needs no rows at all.
+    """
+
+    def __init__(self, recipe: Recipe, top_nodes: np.ndarray, cores: int):
+        is_tip = top_nodes["feature"] < 0
+        self.recipe, self.tips, self.tips_per_unit = recipe, top_nodes[is_tip], 1
+        if is_tip.all():
+            most = MAX_SHIPPED_NODES / max(recipe.class_draws.sum(axis=1).max(), 1)
+            self.tips_per_unit = math.ceil(min(len(self.tips) / cores, most))
+        unit = np.where(is_tip, (np.cumsum(is_tip) - 1) // self.tips_per_unit, -1)
+        self.needs_rows = np.bincount(unit[is_tip], recipe.can_split(self.tips)) > 0
+        table = _node_table(recipe, top_nodes, unit)
+        self.router = Router.of(table)
+        self.complete_nodes = table.filter(~is_tip | ~self.needs_rows[unit])
+        binned = ("binned", recipe.bins.dtype, (len(recipe.bins.sizes),))
+        self.row_type = np.dtype([("draw", "i8"), ("label", "u1"), binned])
+
+    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Parcels of binned rows, addressed to the units that need them."""
+        bins = self.recipe.bins
+        for batch in bins.encoding.chunks(batches):
+            cells = bins.encoding.cells(batch["features"])
+            rows = np.empty(len(batch), self.row_type)
             rows["draw"], rows["label"] = batch["draw"], batch["label"]
-            rows["bins"] = recipe.bins.of(cells).T
-            for row, unit in router.visits(encoding, cells):
-                wanted = needs_rows[unit]
-                if per_unit == 1:
-                    wanted &= bootstrap_copies(rows["draw"][row], tips["tree_no"][unit]) > 0
+            rows["binned"] = bins.of(cells).T
+            for row, unit in self.router.visits(bins.encoding.dense(cells)):
+                wanted = self.needs_rows[unit]
+                if self.tips_per_unit == 1:
+                    wanted &= bootstrap_copies(rows["draw"][row], self.tips["tree_no"][unit]) > 0
                 yield parcels(rows.take(row[wanted]), unit[wanted])
 
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrived = pa.Table.from_batches(batches)
-        unit, rows = arrived["address"][0].as_py(), unpacked(arrived["parcel"], record)
-        draw, label, binned = rows["draw"].copy(), rows["label"].copy(), rows["bins"].T.copy()
-        own = tips[unit * per_unit : (unit + 1) * per_unit]
+    def grow(self, arrived: pa.Table) -> Iterator[pa.RecordBatch]:
+        """The nodes of one unit, from its parcels."""
+        unit, rows = arrived["address"][0].as_py(), unpacked(arrived["parcel"], self.row_type)
+        draw, label, binned = rows["draw"].copy(), rows["label"].copy(), rows["binned"].T.copy()
+        tips = self.tips[unit * self.tips_per_unit :][: self.tips_per_unit]
         step = max(1, BATCH_ROWS // len(rows))
-        for roots in np.split(own, range(step, len(own), step)):
-            growth = Growth(recipe, roots, first_no=(unit + 1) << TOP_BITS)
-            grown = growth.finish(binned, label, bootstrap_copies(draw, roots["tree_no"][:, None]))
-            yield from _node_table(recipe, grown, unit).to_batches()
+        for roots in np.split(tips, range(step, len(tips), step)):
+            growth = Growth(self.recipe, roots, first_no=(unit + 1) << TOP_BITS)
+            nodes = growth.finish(binned, label, bootstrap_copies(draw, roots["tree_no"][:, None]))
+            yield from _node_table(self.recipe, nodes, unit).to_batches()
+
+
+def _finish_units(rows: DataFrame, top: Growth) -> Wave:
+    """Shuffle the rows to the tips of the tops, and grow the rest of each tree there."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    units = _Units(top.recipe, np.concatenate(top.closed), cores)
+    complete = rows.sparkSession.createDataFrame(units.complete_nodes)
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return units.grow(pa.Table.from_batches(batches))
 
-    settled = data.spark.createDataFrame(top_table.filter(~is_tip | ~needs_rows[unit_of]))
     grown = (
-        data.rows.where(training_set.condition)
-        .select("draw", "label", "features")
-        .mapInArrow(route, PARCELS)
+        rows.mapInArrow(units.route, PARCELS)
         .selectExpr("int(address) AS address", "parcel")
-        .repartitionById(min(len(needs_rows), 16 * cores), "address")
+        .repartitionById(min(len(units.needs_rows), TASKS_PER_CORE * cores), "address")
         .groupBy("address")
-        .applyInArrow(grow, settled.schema)
+        .applyInArrow(grow, complete.schema)
     )
-    return Wave(router, grown.union(settled))
+    return Wave(units.router, grown.union(complete))
 
 
 def grow_waves(
@@ -179,16 +193,16 @@ def grow_waves(
     """The forest in waves of as many trees as keep their tops within the size bound."""
     if n_trees < 1 or min(depths) < 1:
         raise InputError("A forest needs at least one tree and one level.")
-    class_draws = _class_draws(data, training_set, n_trees)
-    recipe = Recipe(Bins(training_set), class_draws, depths, data.seed)
+    rows = data.rows.where(training_set.condition).select("draw", "label", "features")
+    recipe = Recipe(Bins(training_set), _class_draws(rows, n_trees), depths, data.seed)
     task_draws = TASK_CELLS // recipe.tried
     top_nodes = TOP_NODES_PER_TASK * math.ceil(training_set.n_rows / task_draws)
     per_wave = max(1, MAX_SHIPPED_NODES // top_nodes)
     for tree_no in np.split(np.arange(n_trees), range(per_wave, n_trees, per_wave)):
         top = Growth(recipe, recipe.roots(tree_no), first_no=1, leave_below=task_draws)
         while len(top.open):
-            _split_large_nodes(data, training_set, top)
-        yield _finish_units(data, training_set, top)
+            _split_large_nodes(rows, top)
+        yield _finish_units(rows, top)
 
 
 def fit_forest(data: TrainingData, name: str, n_trees: int, max_depth: int | None) -> Model:

@@ -3,24 +3,26 @@
 The steps work on many nodes at once. The forest job runs them across the cluster for large nodes
 and inside a task for small ones. All chance comes from hashes of rows and nodes, so a tree is the
 same wherever its parts are grown and however often a task is retried.
+
+A node's *slot* is its position among the nodes that are being split.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from twofold.learners.bins import Bins
 from twofold.models.trees import gather
 
-UNLIMITED = np.iinfo(np.int32).max
 BIN_BITS = 8
-
-# A draw's *mark* is twice its number of copies plus its label.
+BINS = 1 << BIN_BITS
 MARK_BITS = 5
 
+# A chosen split, with the draws of each class that it sends right.
 SPLIT = np.dtype([("feature", "i4"), ("cut", "i4"), ("right_0", "i8"), ("right_1", "i8")])
 
 # The quantiles of the Poisson distribution with mean 1, for each 16-bit random number.
@@ -29,6 +31,22 @@ _COPIES = np.searchsorted(
 ).astype(np.uint8)
 
 
+class Draws(NamedTuple):
+    """Bootstrap rows in open nodes. A ``mark`` is twice the row's copies plus its label."""
+
+    row: np.ndarray
+    slot: np.ndarray
+    mark: np.ndarray
+
+
+class Counts(NamedTuple):
+    """Draws of each class by ascending ``cell``, which stands for (slot, candidate, bin)."""
+
+    cell: np.ndarray
+    n_0: np.ndarray
+    n_1: np.ndarray
+
+
 def scrambled(seeds: np.ndarray) -> np.ndarray:
     """Well-mixed 64-bit values from related ones, by the SplitMix64 finaliser."""
     mixed = seeds + np.uint64(0x9E3779B97F4A7C15)
@@ -44,6 +62,20 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _sums_to_run_end(values: np.ndarray, is_start: np.ndarray) -> np.ndarray:
+    """For each entry, the sum of it and the later entries of its run."""
+    sums, last = np.cumsum(values), np.append(np.flatnonzero(is_start)[1:], len(values)) - 1
+    return sums[last[np.cumsum(is_start) - 1]] - sums + values
+
+
+def _first_minima(values: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Where each of the sorted groups first has its least value; nowhere if all are NaN."""
+    is_start = _run_starts(group)
+    least = np.fmin.reduceat(values, np.flatnonzero(is_start))
+    minima = np.flatnonzero(values == least[np.cumsum(is_start) - 1])
+    return minima[_run_starts(group[minima])]
+
+
 def bootstrap_copies(draw: np.ndarray, tree_no: np.ndarray) -> np.ndarray:
     """How often a row is in a tree's bootstrap; the two arrays are broadcast together.
 
@@ -71,9 +103,20 @@ class Recipe:
         self.shuffle = np.argsort(scrambled(np.arange(self.width, dtype=np.uint64)))
         self.strides = np.flatnonzero(np.gcd(np.arange(self.width), self.width) == 1)
         self.node_type = np.dtype(
-            [("tree_no", "i4"), ("depth", "i4"), ("tries", "i4"), ("feature", "i4"), ("cut", "i4")]
-            + [("seed", "u8"), ("node_no", "i8"), ("left_no", "i8"), ("n_0", "i8"), ("n_1", "i8")]
-            + [("votes", "f8", (len(depths),))]
+            [
+                ("tree_no", "i4"),
+                ("node_no", "i8"),
+                ("depth", "i4"),
+                ("seed", "u8"),
+                ("tries", "i4"),
+                ("n_0", "i8"),
+                ("n_1", "i8"),
+                ("votes", "f8", (len(depths),)),
+                ("feature", "i4"),
+                ("cut", "i4"),
+                ("left_no", "i8"),
+            ],
+            align=True,
         )
 
     def roots(self, tree_no: np.ndarray) -> np.ndarray:
@@ -100,7 +143,10 @@ class Recipe:
         return impure & untried & (nodes["depth"] < max(self.depths))
 
     def candidates(self, nodes: np.ndarray) -> np.ndarray:
-        """The next features in each node's own random order of them (nodes by ``tried``)."""
+        """The next features in each node's own random order of them (nodes by ``tried``).
+
+        An order is two random strides through a fixed shuffle, so it costs nothing to store.
+        """
         order, seed = nodes["tries"][:, None] * self.tried + np.arange(self.tried), nodes["seed"]
         for _ in range(2):
             seed = scrambled(seed)
@@ -109,70 +155,51 @@ class Recipe:
             order = self.shuffle[(order * stride[:, None] + start[:, None]) % self.width]
         return order
 
-    def feature_bins(
-        self, binned: np.ndarray, row: np.ndarray, slot: np.ndarray, features: np.ndarray
-    ) -> np.ndarray:
-        """Each draw's bin in its node's feature. An indicator's bins are 0 and 1.
-
-        ``binned`` is raw columns by rows.
-        """
-        encoding = self.bins.encoding
-        cell = gather(binned, row + gather(encoding.column_of[features] * binned.shape[1], slot))
-        code = gather(self.codes[features], slot)
+    def feature_bins(self, binned: np.ndarray, draws: Draws, features: np.ndarray) -> np.ndarray:
+        """Each draw's bin in the feature given for its slot. An indicator's bins are 0 and 1."""
+        column_start = self.bins.encoding.column_of[features] * binned.shape[1]
+        raw_bin = gather(binned, draws.row + gather(column_start, draws.slot))
+        code = gather(self.codes[features], draws.slot)
         is_number = code == self.number_code
-        return cell * is_number + ((cell == code) > is_number)
-
-    def count(
-        self,
-        binned: np.ndarray,
-        row: np.ndarray,
-        slot: np.ndarray,
-        mark: np.ndarray,
-        candidates: np.ndarray,
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Class counts of draws, each a ``row`` in the node at ``slot``, by sorted *cell*.
-
-        A cell stands for a slot, a candidate and a bin. Bin 0 is left out: it holds most draws of
-        an indicator, and follows from the node's totals.
+        return raw_bin * is_number + ((raw_bin == code) & ~is_number)
+
+    def count(self, binned: np.ndarray, draws: Draws, candidates: np.ndarray) -> Counts:
+        """Count draws of the rows in ``binned``, which is raw columns by rows.
+
+        Bin 0 is left out: it holds most draws of an indicator, and follows from the node's totals.
         """
         parts = []
         for no, features in enumerate(candidates.T):
-            bins = self.feature_bins(binned, row, slot, features)
+            bins = self.feature_bins(binned, draws, features)
             some = np.flatnonzero(bins != 0)
-            cell = ((gather(slot, some) * self.tried + no) << BIN_BITS) + gather(bins, some)
-            parts.append((cell << MARK_BITS) + gather(mark, some))
+            cell = ((gather(draws.slot, some) * self.tried + no) << BIN_BITS) + gather(bins, some)
+            parts.append((cell << MARK_BITS) + gather(draws.mark, some))
         marked = np.sort(np.concatenate(parts))
-        cells, copies = marked >> MARK_BITS, (marked & (1 << MARK_BITS) - 1) >> 1
-        starts = np.flatnonzero(_run_starts(cells))
-        positives = np.add.reduceat(copies * (marked & 1), starts)
-        return cells.take(starts), np.add.reduceat(copies, starts) - positives, positives
+        cell, mark = marked >> MARK_BITS, marked & ((1 << MARK_BITS) - 1)
+        copies, starts = mark >> 1, np.flatnonzero(_run_starts(cell))
+        positives = np.add.reduceat(copies * (mark & 1), starts)
+        return Counts(cell[starts], np.add.reduceat(copies, starts) - positives, positives)
 
     def choose(
-        self,
-        nodes: np.ndarray,
-        candidates: np.ndarray,
-        cells: np.ndarray,
-        n_0: np.ndarray,
-        n_1: np.ndarray,
+        self, nodes: np.ndarray, candidates: np.ndarray, counts: Counts
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The slots that :meth:`count` found a split for, and the one of least Gini impurity."""
-        candidate, bins = cells >> BIN_BITS, cells & (1 << BIN_BITS) - 1
-        slot, first = candidate // self.tried, _run_starts(candidate)
-        last = np.append(np.flatnonzero(first)[1:], len(cells)).take(np.cumsum(first) - 1) - 1
-        right_0, right_1 = ((sums := np.cumsum(n)).take(last) - sums + n for n in (n_0, n_1))
+        """The slots that can be split, and for each its split of least Gini impurity."""
+        candidate, bins = counts.cell >> BIN_BITS, counts.cell & (BINS - 1)
+        slot, is_lowest_bin = candidate // self.tried, _run_starts(candidate)
+
+        # Each cell stands for the split that sends it and all higher bins to the right.
+        right_0, right_1 = (_sums_to_run_end(n, is_lowest_bin) for n in (counts.n_0, counts.n_1))
         left_0, left_1 = nodes["n_0"][slot] - right_0, nodes["n_1"][slot] - right_1
-        odds = (self.class_weights[:, 1] / self.class_weights[:, 0]).take(nodes["tree_no"][slot])
+        odds = (self.class_weights[:, 1] / self.class_weights[:, 0])[nodes["tree_no"][slot]]
         with np.errstate(invalid="ignore"):
             impurity = left_0 / (left_0 + odds * left_1) * left_1
         impurity += right_0 / (right_0 + odds * right_1) * right_1
-        new_slot = _run_starts(slot)
-        least = np.fmin.reduceat(impurity, np.flatnonzero(new_slot))
-        best = np.flatnonzero(impurity == least.take(np.cumsum(new_slot) - 1))
-        best = best[_run_starts(slot[best])]
+        best = _first_minima(impurity, slot)
+
         splits = np.empty(len(best), SPLIT)
         splits["feature"] = gather(candidates, candidate[best])
         # Cut halfway between the two occupied bins, which is fairest to rows not yet seen.
-        splits["cut"] = (np.where(first[best], 0, bins[best - 1]) + bins[best] - 1) // 2
+        splits["cut"] = (np.where(is_lowest_bin[best], 0, bins[best - 1]) + bins[best] - 1) // 2
         splits["right_0"], splits["right_1"] = right_0[best], right_1[best]
         return slot[best], splits
 
@@ -225,16 +252,16 @@ class Growth:
     def finish(self, binned: np.ndarray, label: np.ndarray, copies: np.ndarray) -> np.ndarray:
         """All nodes, grown out from the roots' rows and their ``copies`` (roots by rows)."""
         root, row = np.nonzero(copies * (self.root_slots >= 0)[:, None])
-        slot, mark = self.root_slots[root], 2 * copies[root, row] + label[row]
+        draws = Draws(row, self.root_slots[root], 2 * copies[root, row] + label[row])
         while len(self.open):
             candidates = self.recipe.candidates(self.open)
-            counts = self.recipe.count(binned, row, slot, mark, candidates)
-            slots, splits = self.recipe.choose(self.open, candidates, *counts)
-            chosen = np.zeros(len(self.open), SPLIT)
-            chosen[slots] = splits
-            bins = self.recipe.feature_bins(binned, row, slot, chosen["feature"])
-            right = bins > gather(chosen["cut"].astype(bins.dtype), slot)
-            slot = gather(self.split(slots, splits), 2 * slot + right)
-            going = np.flatnonzero(slot >= 0)
-            row, slot, mark = (gather(state, going) for state in (row, slot, mark))
+            counts = self.recipe.count(binned, draws, candidates)
+            slots, splits = self.recipe.choose(self.open, candidates, counts)
+            by_slot = np.zeros(len(self.open), SPLIT)
+            by_slot[slots] = splits
+            bins = self.recipe.feature_bins(binned, draws, by_slot["feature"])
+            goes_right = bins > gather(by_slot["cut"].astype(bins.dtype), draws.slot)
+            slot = gather(self.split(slots, splits), 2 * draws.slot + goes_right)
+            still_open = np.flatnonzero(slot >= 0)
+            draws = Draws(*(gather(values, still_open) for values in draws._replace(slot=slot)))
         return np.concatenate(self.closed)

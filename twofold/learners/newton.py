@@ -8,7 +8,7 @@ all, where first-order solvers would read them a hundred times for every single
 from __future__ import annotations
 
 import warnings
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from twofold.learners.training_data import TrainingSet
 from twofold.models.predictors import logistic
-from twofold.operators.batch_sums import sum_over_batches
+from twofold.operators.batch_sums import Summands, sum_over_batches
 
 MAX_PASSES = 200
 
@@ -116,7 +116,7 @@ class LinearFit:
 def minimise(rows: DataFrame, fits: Sequence[LinearFit]) -> None:
     """Bring all ``fits`` to their optimum over stored training rows."""
 
-    def summarise(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    def summarise(batch: pa.RecordBatch) -> Summands:
         for start in range(0, len(batch), CHUNK_ROWS):
             chunk, design = batch.slice(start, CHUNK_ROWS), None
             label = chunk["label"].to_numpy()

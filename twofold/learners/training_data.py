@@ -112,7 +112,8 @@ class TrainingData:
         roles = splits.roles(*names)
         if not roles.names:
             raise InputError("There are no feature columns.")
-        rows = splits.labelled(*names).select(*IDENTITY, "label", raw_features(roles).alias("features"))
+        features = raw_features(roles).alias("features")
+        rows = splits.labelled(*names).select(*IDENTITY, "label", features)
         if n_folds is None:
             rows = spread(rows).withColumn("fold", F.lit(0))
         else:

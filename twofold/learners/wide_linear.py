@@ -49,4 +49,5 @@ def fit_with_mllib(
     z = "((2 * label - 1) * _raw[1])"
     loss = f"greatest(1 - {z}, 0)" if hinge else f"greatest(-{z}, 0) + log1p(exp(-abs({z})))"
     total = margins.agg(F.expr(f"sum(_weight * ({loss}))")).first()[0]
-    return Linear(coefficients, float(intercept)), float(coefficients @ coefficients / 2 + c * total)
+    objective = coefficients @ coefficients / 2 + c * total
+    return Linear(coefficients, float(intercept)), float(objective)

@@ -20,7 +20,7 @@ from twofold.runtime import collect_bounded
 class PreprocessorModel(Model, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the encoded features as a vector column."""
 
-    features = Param(Params._dummy(), "features", "encoded features as JSON", TypeConverters.toString)
+    features = Param(Params._dummy(), "features", "features as JSON", TypeConverters.toString)
 
     @property
     def encoding(self) -> Encoding:

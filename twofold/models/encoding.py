@@ -23,6 +23,9 @@ MAX_FEATURES = 1 << 16
 # Tasks encode this many cells at a time, however wide the encoding is.
 CHUNK_CELLS = 1 << 20
 
+# Maps a matrix of encoded rows to one result per row.
+RowFunction = Callable[[np.ndarray], np.ndarray]
+
 
 class Feature(NamedTuple):
     """One encoded feature: a standardised number, or the indicator of one ``category``."""
@@ -116,13 +119,20 @@ class Encoding:
                 rows.ravel()[known * self.width + numbers[cell[known].astype(np.intp)]] = 1
         return rows
 
+    def chunks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``batches`` in pieces that are of bounded size once they are :meth:`dense`."""
+        step = max(1, CHUNK_CELLS // self.width)
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                yield batch.slice(start, step)
+
     def dense_chunks(self, cells: np.ndarray) -> Iterator[np.ndarray]:
         """:meth:`dense` in pieces of bounded size; one empty piece if there are no rows."""
         step = max(1, CHUNK_CELLS // self.width)
         for start in range(0, max(len(cells), 1), step):
             yield self.dense(cells[start : start + step])
 
-    def apply(self, function: Callable[[np.ndarray], np.ndarray], raw: pa.StructArray) -> np.ndarray:
+    def apply(self, function: RowFunction, raw: pa.StructArray) -> np.ndarray:
         """A function of encoded rows for a batch of raw ones, computed once per distinct row."""
         packed = packed_rows(self.cells(raw)).dictionary_encode()
         distinct = unpacked(packed.dictionary, np.float64).reshape(-1, len(self.columns))

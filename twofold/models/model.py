@@ -11,14 +11,11 @@ from twofold.errors import TooLargeError
 from twofold.functions.columns import double_literal, sigmoid
 from twofold.models.encoding import Encoding
 from twofold.models.predictors import Ensemble, Kernel, Linear
+from twofold.models.trees import NODE_LINKS
 
 # Trees are sent to every task up to this many nodes, of 40 bytes each.
 MAX_SHIPPED_NODES = 4_000_000
 
-NODE_LINKS = ("tree_no", "node_no", "feature_no", "threshold", "left_no", "right_no")
-NODE_SCHEMA = """tree_no int, node_no long, feature_no int, threshold double, left_no long,
-                 right_no long, weight double, impurity double, leaf_value double"""
-
 
 @dataclass(frozen=True, eq=False)
 class Model:

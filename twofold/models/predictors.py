@@ -47,8 +47,9 @@ class Kernel:
     intercept: float
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:
-        shape = (len(rows) // KERNEL_BLOCK_ROWS + 1, KERNEL_BLOCK_ROWS, rows.shape[1])
-        kernels = (radial_kernel(block, self.points, self.gamma) for block in np.resize(rows, shape))
+        n_blocks = len(rows) // KERNEL_BLOCK_ROWS + 1
+        padded = np.resize(rows, (n_blocks, KERNEL_BLOCK_ROWS, rows.shape[1]))
+        kernels = (radial_kernel(block, self.points, self.gamma) for block in padded)
         sums = np.concatenate([np.einsum("ij,j->i", kernel, self.weights) for kernel in kernels])
         return self.intercept + sums[: len(rows)]
 

@@ -8,6 +8,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+# A node table. Rows go left if their feature is at most the threshold; a leaf has feature -1.
+NODE_SCHEMA = pa.schema(
+    {
+        "tree_no": pa.int32(),
+        "node_no": pa.int64(),
+        "feature_no": pa.int32(),
+        "threshold": pa.float64(),
+        "left_no": pa.int64(),
+        "right_no": pa.int64(),
+        "weight": pa.float64(),
+        "impurity": pa.float64(),
+        "leaf_value": pa.float64(),
+    }
+)
+NODE_LINKS = ("tree_no", "node_no", "feature_no", "threshold", "left_no", "right_no")
+
 # Node numbers fit in this many bits, which leaves the rest of a 64-bit key to the tree number.
 NODE_BITS = 46
 
@@ -61,7 +77,8 @@ class Trees:
             while node.size:
                 for _ in range(LEVELS_PER_CHECK):
                     tested = gather(values, start + gather(self.feature, node))
-                    node = gather(self.children, node + node + (tested > gather(self.threshold, node)))
+                    goes_right = tested > gather(self.threshold, node)
+                    node = gather(self.children, node + node + goes_right)
                 reached[walker] = node
                 going = np.flatnonzero(gather(self.feature, node) >= 0)
                 node, start, walker = (gather(state, going) for state in (node, start, walker))
@@ -119,7 +136,7 @@ class LeafMasks:
     def sum_of(self, leaf_value: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Each row's total of the values of the leaves that it reaches."""
         values, first_leaf = leaf_value[self.leaf], np.arange(0, self.leaf.size, self.leaf.shape[1])
-        bins = {feature: np.searchsorted(cuts, rows[:, feature]) for feature, cuts in self.cuts.items()}
+        bins = {no: np.searchsorted(cuts, rows[:, no]) for no, cuts in self.cuts.items()}
         totals, step = np.empty(len(rows)), max(1, WALKERS // len(self.leaf))
         for start in range(0, len(rows), step):
             some = slice(start, start + step)

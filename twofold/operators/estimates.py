@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions import rates
@@ -74,7 +74,7 @@ def class_quantiles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, each class's row count and evenly spaced score quantiles. Runs on a stream."""
     shares = array_literal(((i + 0.5) / QUANTILES for i in range(QUANTILES)), "double")
 
-    def quantiles(label: int) -> F.Column:
+    def quantiles(label: int) -> Column:
         scores = F.expr(f"if(label = {label}, score, NULL)")
         return F.percentile_approx(scores, shares, QUANTILE_ACCURACY)
 

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from twofold.errors import TooLargeError
 from twofold.functions.batches import PARCELS, list_column, parcels, unpacked
 from twofold.models.encoding import Encoding
-from twofold.models.model import MAX_SHIPPED_NODES, NODE_LINKS
-from twofold.models.trees import Trees
-from twofold.operators.batch_sums import sum_over_batches
+from twofold.models.model import MAX_SHIPPED_NODES
+from twofold.models.trees import NODE_LINKS, Trees
+from twofold.operators.batch_sums import Summands, sum_over_batches
 from twofold.operators.joins import attach
 from twofold.runtime import materialize
 
@@ -39,6 +39,9 @@ class Ballot(NamedTuple):
     column: str
     n_trees: int
 
+    def values(self, nodes: pa.Table) -> np.ndarray:
+        return np.where(nodes["tree_no"].to_numpy() < self.n_trees, nodes[self.column], 0.0)
+
 
 @dataclass(frozen=True)
 class Router:
@@ -51,16 +54,13 @@ class Router:
     def of(cls, top: pa.Table) -> Router:
         return cls(Trees.of(top), top["unit"].to_numpy())
 
-    def visits(self, encoding: Encoding, cells: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of (row, unit) pairs. Whole trees that share a unit get one visit between them."""
+    def visits(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of (row, unit) pairs. Whole trees that share a unit share the visit."""
         roots = self.trees.roots
         shared = np.where(self.unit[roots] >= 0, self.unit[roots], -1 - roots)
         entries = roots[np.unique(shared, return_index=True)[1]]
-        done = 0
-        for rows in encoding.dense_chunks(cells):
-            for some, leaves in self.trees.descend(rows, entries):
-                yield np.tile(done + np.arange(len(rows)), len(some)), self.unit[leaves.ravel()]
-            done += len(rows)
+        for some, leaves in self.trees.descend(rows, entries):
+            yield np.tile(np.arange(len(rows)), len(some)), self.unit[leaves.ravel()]
 
 
 class Wave(NamedTuple):
@@ -85,9 +85,10 @@ def waves_of(nodes: DataFrame) -> Iterator[Wave]:
 def _shards_per_unit(stored: DataFrame, encoding: Encoding, router: Router) -> np.ndarray:
     n_units = int(router.unit.max()) + 1
 
-    def count_visits(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        units = [unit for _, unit in router.visits(encoding, encoding.cells(batch["features"]))]
-        yield 0, np.bincount(np.concatenate(units), minlength=n_units)
+    def count_visits(batch: pa.RecordBatch) -> Summands:
+        for rows in encoding.dense_chunks(encoding.cells(batch["features"])):
+            units = np.concatenate([unit for _, unit in router.visits(rows)])
+            yield 0, np.bincount(units, minlength=n_units)
 
     visitors = sum_over_batches(stored, count_visits).get(0, np.zeros(n_units))
     return np.ceil(visitors / ROWS_PER_SHARD).astype(np.int64)
@@ -103,16 +104,15 @@ def _wave_votes(
     voter = np.dtype([("key", "i8"), ("votes", "f8", (len(ballots),))])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in encoding.chunks(batches):
             rows = np.empty(len(batch), visitor)
             rows["key"], rows["cells"] = batch["key"], encoding.cells(batch["features"])
-            for row, unit in router.visits(encoding, rows["cells"]):
+            for row, unit in router.visits(encoding.dense(rows["cells"])):
                 yield parcels(rows.take(row), first_address[unit] + rows["key"][row] % shards[unit])
 
     def vote(visits: pa.Table, nodes: pa.Table) -> pa.Table:
         rows, trees = unpacked(visits["parcel"], visitor), Trees.of(nodes)
-        tree_no = nodes["tree_no"].to_numpy()
-        worth = np.column_stack([(tree_no < b.n_trees) * nodes[b.column].to_numpy() for b in ballots])
+        worth = np.column_stack([ballot.values(nodes) for ballot in ballots])
         sums = [trees.sum_of(worth, chunk) for chunk in encoding.dense_chunks(rows["cells"])]
         cast = np.empty(len(rows), voter)
         cast["key"], cast["votes"] = rows["key"], np.concatenate(sums)
@@ -129,7 +129,8 @@ def _wave_votes(
     copies = attach(wave.nodes, stored.sparkSession.createDataFrame(addresses), ["unit"]).select(
         "address", *NODE_LINKS, *sorted({ballot.column for ballot in ballots})
     )
-    meetings = stored.mapInArrow(route, PARCELS).groupBy("address").cogroup(copies.groupBy("address"))
+    visits = stored.mapInArrow(route, PARCELS)
+    meetings = visits.groupBy("address").cogroup(copies.groupBy("address"))
     returns = meetings.applyInArrow(vote, PARCELS).groupBy("address")
     return returns.applyInArrow(add_up, "key long, votes array<double>")
 

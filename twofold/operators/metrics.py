@@ -21,20 +21,24 @@ CLIP = 2.0**-52
 
 
 def _surprise(probability: str) -> str:
-    return f"-ln(least(greatest({probability}, {double_literal(CLIP)}), {double_literal(1 - CLIP)}))"
+    lowest, highest = double_literal(CLIP), double_literal(1 - CLIP)
+    return f"-ln(least(greatest({probability}, {lowest}), {highest}))"
+
+
+def _mean_loss(if_positive: str, if_negative: str) -> str:
+    return f"try_divide(sum(pos * {if_positive} + neg * {if_negative}), sum(pos + neg))"
 
 
 # Aggregates over rows or tallies, each with its `score` and its `pos` and `neg` counts.
 _LOSSES = {
-    "brier": "try_divide(sum(pos * (1 - score) * (1 - score) + neg * score * score), sum(pos + neg))",
-    "log_loss": f"""try_divide(sum(pos * {_surprise("score")} + neg * {_surprise("1 - score")}),
-                               sum(pos + neg))""",
+    "brier": _mean_loss("(1 - score) * (1 - score)", "score * score"),
+    "log_loss": _mean_loss(_surprise("score"), _surprise("1 - score")),
 }
 
 # Aggregates over the threshold table.
 RANKING_METRICS = {
     "n_thresholds": "count(score)",
-    "roc_auc": """try_divide(sum(neg * (pos_running - pos / 2D)), double(sum(pos)) * sum(neg))""",
+    "roc_auc": "try_divide(sum(neg * (pos_running - pos / 2D)), double(sum(pos)) * sum(neg))",
     "avg_precision": rates.share(
         "sum(pos * try_divide(pos_running, pos_running + neg_running))", "sum(pos)"
     ),

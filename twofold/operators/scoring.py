@@ -95,7 +95,7 @@ def score_rows(rows: DataFrame, model: Model) -> DataFrame:
 
 
 def score_with_each(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns once per model, with ``model``, ``output``, ``score``, ``prediction``."""
+    """The ``keep`` columns once per ``model``, with its output, score and prediction."""
     scored, outputs = with_outputs(rows, models)
     answers = ", ".join(
         f"""struct({output} AS output, {model.score_of(output)} AS score,

@@ -15,6 +15,9 @@ from twofold.errors import InputError
 from twofold.functions.rates import CLASS_RATES
 from twofold.operators.ordering import placed, window
 
+# What breaks ties between the runs of a session.
+DECLARED_ORDER = ("model_order", "run_id")
+
 
 class Scorer(NamedTuple):
     """A metric and the sign that makes higher better."""

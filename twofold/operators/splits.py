@@ -102,8 +102,8 @@ class Splits:
         """All rows with their ``label``, or the ``problem`` with it. ``strict`` allows none."""
         if strict and (row := self.rejected(*names).first()):
             raise InputError(f"The label of {row.split} row {row.row_id} is {row.problem}.")
-        return self.stacked(*names).withColumns(
-            {"label": F.expr(label_of(self._target)), "problem": F.expr(label_problem(self._target))}
+        return self.stacked(*names).selectExpr(
+            "*", f"{label_of(self._target)} AS label", f"{label_problem(self._target)} AS problem"
         )
 
     def labelled(self, *names: str) -> DataFrame:

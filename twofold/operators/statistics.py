@@ -26,7 +26,10 @@ def value_counts(rows: DataFrame, roles: FeatureRoles, keys: Sequence[str] = ())
         raise InputError("There are no feature columns.")
     cells = [(finite_or_null(quoted(name)), "string(NULL)") for name in roles.numeric]
     cells += [("double(NULL)", f"string({quoted(name)})") for name in roles.categorical]
-    structs = (f"struct({no} AS column_no, {n} AS number, {t} AS text)" for no, (n, t) in enumerate(cells))
+    structs = (
+        f"struct({no} AS column_no, {number} AS number, {text} AS text)"
+        for no, (number, text) in enumerate(cells)
+    )
     long = rows.selectExpr(*keys, f"inline(array({', '.join(structs)}))")
     return long.groupBy(*keys, "column_no", "number", "text").agg(F.expr("count(*) AS n"))
 

@@ -47,7 +47,7 @@ def run_statuses(checked: DataFrame, runs: DataFrame) -> DataFrame:
         "n_rows": "count(*)",
         **{reason: f"count_if(reason = '{reason}')" for reason in _NEEDS},
         "n_usable": "count_if(reason IS NULL)",
-        "n_classes": "int(any(reason IS NULL AND label = 0)) + int(any(reason IS NULL AND label = 1))",
+        "n_classes": "bit_count(bit_or(if(reason IS NULL, 1 << label, 0)))",
     }
     logged = checked.groupBy("run_id").agg(*(F.expr(f"{v} AS {k}") for k, v in counts.items()))
     known = runs.selectExpr("run_id", "true AS registered").join(logged, "run_id", "full")

@@ -62,7 +62,7 @@ def score_delivery(delivery: Delivery, model: Model, reports: Reports) -> DataFr
     booleans = (
         name
         for name in model.encoding.columns
-        if all(feature.category in ("true", "false") for feature in model.encoding.features_of(name))
+        if all(f.category in ("true", "false") for f in model.encoding.features_of(name))
     )
     lines = csv_records.parse_lines(delivery, list(map(header_name, types)))
     typed = csv_records.with_record(lines.where("form NOT IN ('blank', 'unknown_file')"), types)
@@ -106,8 +106,8 @@ def baseline_per_folder(delivery: Delivery, reports: Reports) -> DataFrame:
             label_column=data.splits.label_column,
             inferred_schema=[column._asdict() for column in data.schema],
         )
-        scored = score_rows(data.splits.labelled("test"), model)
-        return materialize(scored.select(F.lit(folder).alias("folder"), "label", "score", "prediction"))
+        scored = score_rows(data.splits.labelled("test"), model).select("label", *_ANSWERS)
+        return materialize(scored.withColumn("folder", F.lit(folder)))
 
     found = concurrently(spark, *(partial(train, *entry) for entry in usable.items()))
     reports.document("refused_folders.json", dict(sorted(refused.items())))

@@ -43,7 +43,8 @@ def csv_rejected_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folders: Sequence[str] = ()
 ) -> DataFrame:
     """Quarantine and list every line that cannot be trained on, so that it can be repaired."""
-    lines = csv_records.with_labels(csv_records.parse_lines(exam_delivery(spark, data_dir, folders)))
+    delivery = exam_delivery(spark, data_dir, folders)
+    lines = csv_records.with_labels(csv_records.parse_lines(delivery))
     reports = Reports.for_job(spark, out_dir, "csv_rejected_lines")
     return reports.table("quarantine", csv_records.rejected_lines(lines)).drop("folder")
 

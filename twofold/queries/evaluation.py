@@ -82,7 +82,8 @@ def classification_report(
 
 def evaluate_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All eleven metrics of every run from one scan, also written as JSON."""
-    results = materialize(evaluate(fully_usable(_logged(spark, data_dir)), RUN, ["n", *ALL_METRICS]))
+    rows = fully_usable(_logged(spark, data_dir))
+    results = materialize(evaluate(rows, RUN, ["n", *ALL_METRICS]))
     Reports.for_job(spark, out_dir, "evaluate_runs").json("metrics", results)
     return results
 
@@ -123,5 +124,5 @@ def curve_plot_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's ROC AUC within 0.005 and average precision within 0.01, without a large shuffle."""
+    """Each run's ROC AUC within 0.005 and average precision within 0.01, from binned counts."""
     return estimate_ranking(with_probabilities(_logged(spark, data_dir)), RUN)

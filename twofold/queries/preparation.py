@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twofold.models.encoding import raw_features
 from twofold.operators.preparation import (
     Preparation,
     fill_categories,
@@ -40,6 +41,14 @@ def cast_labels(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
     return exam_splits(spark, data_dir).checked(strict=strict).select(*IDENTITY, "label", "problem")
 
 
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled rows as preparation receives them: numbers first as doubles, then text."""
+    splits = exam_splits(spark, data_dir)
+    features = raw_features(splits.roles()).alias("features")
+    typed = splits.labelled().select(*IDENTITY, "label", features)
+    return typed.select(*IDENTITY, "label", "features.*")
+
+
 def split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, features and class counts of each split and of the combined training set."""
     return shapes(exam_splits(spark, data_dir))

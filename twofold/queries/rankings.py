@@ -9,7 +9,7 @@ from twofold.functions.labels import STRENGTH
 from twofold.operators.joins import attach
 from twofold.operators.logged_searches import evaluate_folds, ranked_candidates
 from twofold.operators.metrics import evaluate
-from twofold.operators.selection import rank_by_f1, rank_by_roc_auc
+from twofold.operators.selection import DECLARED_ORDER, rank_by_f1, rank_by_roc_auc
 from twofold.operators.validation import with_predictions
 from twofold.runtime import concurrently, materialize
 from twofold.sources.reports import Reports
@@ -25,7 +25,6 @@ COMPARED_SCORERS = (
     "roc_auc",
     "average_precision",
 )
-DECLARED_ORDER = ("model_order", "run_id")
 
 
 def _flow(spark: SparkSession, data_dir: str, flow: str) -> tuple[DataFrame, DataFrame]:
@@ -36,7 +35,8 @@ def _flow(spark: SparkSession, data_dir: str, flow: str) -> tuple[DataFrame, Dat
 
 
 def _searches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "logged_cv_scores"), read_table(spark, data_dir, "model_runs")
+    runs = read_table(spark, data_dir, "model_runs")
+    return read_table(spark, data_dir, "logged_cv_scores"), runs
 
 
 def best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

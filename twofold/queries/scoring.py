@@ -21,7 +21,7 @@ from twofold.streaming.feed_scores import MESSAGE, distinct_messages, score_newe
 EXAMPLE_ROWS = 3
 
 
-def _score_feed(spark: SparkSession, data_dir: str, kinds: tuple[str, ...], output: str) -> DataFrame:
+def _score_feed(spark: SparkSession, data_dir: str, output: str, *kinds: str) -> DataFrame:
     models = read_models(spark, data_dir, kinds)
     messages = distinct_messages(read_table(spark, data_dir, "exam_feed"), models)
     scored = score_with_each(messages, models, MESSAGE)
@@ -30,17 +30,17 @@ def _score_feed(spark: SparkSession, data_dir: str, kinds: tuple[str, ...], outp
 
 def score_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every message of the feed with the saved logistic and linear support-vector models."""
-    return _score_feed(spark, data_dir, ("linear",), "margin")
+    return _score_feed(spark, data_dir, "margin", "linear")
 
 
 def score_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every message of the feed with the saved forest and boosted trees."""
-    return _score_feed(spark, data_dir, TREE_KINDS, "raw_output")
+    return _score_feed(spark, data_dir, "raw_output", *TREE_KINDS)
 
 
 def score_kernel_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every message of the feed with the saved radial-kernel model."""
-    return _score_feed(spark, data_dir, ("kernel",), "margin")
+    return _score_feed(spark, data_dir, "margin", "kernel")
 
 
 def input_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,7 +56,9 @@ def input_examples(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     answers = score_with_each(first_rows(train, EXAMPLE_ROWS), models, ["row_id"])
     return placed(answers.join(inputs, "model"), ["model"], ["row_id"]).selectExpr(
-        "model AS model_name", "place AS example_no", "row_id", "input_columns", "score", "prediction"
+        "model AS model_name",
+        "place AS example_no",
+        *("row_id", "input_columns", "score", "prediction"),
     )
 
 
@@ -80,7 +82,8 @@ def score_with_winner(spark: SparkSession, data_dir: str, out_dir: str | None =
     models = read_models(spark, data_dir)
     test = spread(exam_splits(spark, data_dir, "test").labelled())
     results = evaluate(score_with_each(test, models, ["label"]), ["model"], ["roc_auc", "f1"])
-    declared = local_table(spark, enumerate(m.name for m in models), "model_order int, model string")
+    names = enumerate(model.name for model in models)
+    declared = local_table(spark, names, "model_order int, model string")
     best = rank_by_roc_auc(declared.join(results, "model", "left")).where("place = 1").first()
     winner = models[best.model_order]
     reports = Reports.for_job(spark, out_dir, "score_with_winner")

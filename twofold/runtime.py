@@ -50,7 +50,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``frame`` once for the few jobs in a block; its lineage stays, to recompute losses."""
+    """Compute ``frame`` once for the jobs in a block. Its lineage stays, to redo lost parts."""
     try:
         frame.persist().count()
         yield frame

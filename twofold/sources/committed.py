@@ -62,7 +62,7 @@ class CommittedTable:
             rows.write.parquet(f"{self.path}/{folder}")
             self._publish({**self._folders(), folder: folder}, batch_id)
 
-    def replace(self, rows: DataFrame, batch_id: object, parts: Collection[int] = ()) -> None:
+    def replace(self, rows: DataFrame, batch_id: object, parts: Collection[object] = ()) -> None:
         """Make ``rows`` the content of their parts; ``parts`` without rows become empty."""
         if self.has_batch(batch_id):
             return
@@ -92,6 +92,10 @@ class CommittedTable:
         """Insert ``changes``, replacing the stored rows that have the same ``keys``."""
         self.merge(changes, batch_id, partial(upserted, keys=keys))
 
+    def compact(self) -> None:
+        """Gather the many small folders that appending leaves. The rows stay the same."""
+        self.replace(self.read(), f"compaction {fresh_name()}", list(self._folders()))
+
     def _folders(self) -> dict[str, str]:
         current = Versions(self.spark, self.path).latest()
         if current and current["part_by"] != self.part_by:

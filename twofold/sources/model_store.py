@@ -7,9 +7,9 @@ from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twofold.errors import InputError
-from twofold.functions.columns import quoted
 from twofold.models.encoding import Encoding, Feature
 from twofold.models.model import Model, ensemble_if_small
 from twofold.models.predictors import Kernel, Linear
@@ -34,8 +34,7 @@ def first_rows(rows: DataFrame, count: int) -> DataFrame:
 
 def example_records(rows: DataFrame, count: int) -> list[dict[str, Any]]:
     """:func:`first_rows` as JSON objects."""
-    record = f"struct({', '.join(map(quoted, rows.columns))})"
-    texts = first_rows(rows, count).selectExpr(f"to_json({record}, map('ignoreNullFields', 'false'))")
+    texts = first_rows(rows, count).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     return [json.loads(text) for (text,) in texts.collect()]
 
 

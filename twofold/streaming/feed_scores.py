@@ -88,6 +88,7 @@ class ScoreLog:
         with cached(distinct_messages(messages, [self.model], "sent_at")) as once:
             # Parquet's statistics skip the stored files that lie outside the batch's ids.
             ids = once.selectExpr("min(exam_id)", "max(exam_id)").first()
-            new = once.join(self.table.read().where(F.col("exam_id").between(*ids)), MESSAGE, "anti")
+            stored = self.table.read().where(F.col("exam_id").between(*ids))
+            new = once.join(stored, MESSAGE, "anti")
             scored = score_rows(new, self.model).select(*MESSAGE, "sent_at", "score", "prediction")
             self.table.append(scored, batch_id)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from twofold.functions.rates import COUNTS
 from twofold.operators import metrics
 from twofold.operators.estimates import class_quantiles, roc_auc_from_quantiles
-from twofold.operators.selection import rank_by_f1
+from twofold.operators.selection import DECLARED_ORDER, rank_by_f1
 from twofold.operators.validation import fully_usable, with_predictions, with_probabilities
 from twofold.runtime import cached, materialize
 from twofold.sources.committed import CommittedTable, upserted
@@ -60,7 +60,7 @@ class SessionStandings(LiveTable):
     def store(self, changes: DataFrame, batch_id: object) -> None:
         def ranked(stored: DataFrame, new: DataFrame) -> DataFrame:
             current = upserted(stored.select(new.columns), new, RUN).join(self.runs, "run_id")
-            return rank_by_f1(current, ["session_id"], ["model_order", "run_id"]).select(stored.columns)
+            return rank_by_f1(current, ["session_id"], DECLARED_ORDER).select(stored.columns)
 
         self.table.merge(changes, batch_id, ranked)
 
