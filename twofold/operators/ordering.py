@@ -46,7 +46,7 @@ def sliced_by_hash(frame: DataFrame, column: str) -> DataFrame:
 
 def sliced_by_range(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Slice stored rows by any sortable columns. A checkpoint freezes the sampled ranges."""
-    ranged = frame.repartitionByRange(*order)
+    ranged = frame.repartitionByRange(parallelism(frame.sparkSession), *order)
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
