@@ -29,6 +29,13 @@ def test_target_is_the_label_before_condition(spark):
         Splits.of(train=table.withColumn("pair", F.array("flag"))).roles()
 
 
+def test_a_table_may_lack_ids_and_name_its_own_label(spark):
+    table = local_table(spark, [(1.0, True), (1.0, False), (2.0, None)], "x double, label boolean")
+    rows = Splits.of("label", train=table).checked().toPandas()
+    assert rows.row_id.is_unique and list(rows.problem) == [None, None, "missing"]
+    assert list(rows.label[:2]) == [1, 0]
+
+
 def test_strict_labels_stop_on_a_bad_one(spark, odd_tables):
     with pytest.raises(InputError, match="label of"):
         preparation.cast_labels(spark, odd_tables, strict=True)

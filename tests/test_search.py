@@ -88,6 +88,24 @@ def test_a_restart_redoes_only_missing_and_half_written_fits(folded_exams, tmp_p
     assert search().missing_fits() == []
 
 
+def test_a_crash_loses_only_the_batch_under_way(folded_exams, tmp_path):
+    class CrashingFamily(LogisticFamily):
+        crashes = True
+
+        def cross_score(self, fits, calibrated=False):
+            if self.crashes and fits[0].training_set is folded_exams.folds[2]:
+                raise OSError("made-up crash")
+            return super().cross_score(fits, calibrated)
+
+    family = CrashingFamily(folded_exams, "LogReg")
+    with pytest.raises(OSError, match="made-up"):
+        GridSearch(family, store=str(tmp_path), fits_per_batch=3).refit()
+    family.crashes = False
+    restarted = GridSearch(family, store=str(tmp_path))
+    assert restarted.missing_fits() == [(0, 2), (1, 2), (2, 2)]
+    assert restarted.refit().kind == "linear"
+
+
 def test_results_of_other_data_or_settings_are_refused(spark, folded_exams, small_tables, tmp_path):
     family, store = LogisticFamily(folded_exams, "LogReg"), str(tmp_path)
     GridSearch(family, store=store).run(max_fits=1)

@@ -27,7 +27,7 @@ from twofold.operators.scoring import columns_read, with_outputs
 from twofold.operators.splits import FeatureRoles
 from twofold.runtime import concurrently
 
-WALKS_PER_ROW = 4
+WALKS_PER_ROW = 2
 WALKS_PER_PARTNER = 8
 ORDERS_PER_PARTNER = 8
 MAX_BACKGROUND_ROWS = 10_000

@@ -27,6 +27,7 @@ from twofold.operators.splits import IDENTITY
 from twofold.runtime import concurrently, materialize
 
 Params = Mapping[str, Any]
+Grid = Mapping[str, Sequence[Any]]
 
 
 class Fit(NamedTuple):
@@ -62,13 +63,13 @@ class Family(ABC):
     """A kind of classifier, bound to the data that it is fitted on."""
 
     defaults: ClassVar[Params]
-    grid: ClassVar[Mapping[str, Sequence[Any]]]
+    grid: ClassVar[Grid]
 
     def __init__(self, data: TrainingData, name: str):
         self.data, self.name = data, name
 
     @classmethod
-    def candidates(cls, grid: Mapping[str, Sequence[Any]] | None = None) -> list[Params]:
+    def candidates(cls, grid: Grid | None = None) -> list[Params]:
         """Every combination of a grid, by sorted setting name with the last varying fastest."""
         grid = cls.grid if grid is None else grid
         cls.settings(grid)
@@ -101,17 +102,8 @@ class Family(ABC):
         """
 
 
-class LogisticFamily(Family):
-    """Class-balanced logistic regression with an L2 penalty."""
-
-    defaults = {"C": 1.0}
-    grid = {"C": [0.1, 1.0, 3.0]}
-
-    def _fit_whole(self, params: Params) -> Model:
-        return self._models([Fit(self.data.whole, params)])[0]
-
-    def cross_score(self, fits: Sequence[Fit], calibrated: bool = False) -> DataFrame:
-        return score_held_out(self.data, fits, self._models(fits))
+class _LinearFamily(Family):
+    """Families that fit weights on fixed features."""
 
     def _models(self, fits: Sequence[Fit]) -> list[Model]:
         requests = []
@@ -124,7 +116,20 @@ class LogisticFamily(Family):
         ]
 
 
-class SupportVectorFamily(LogisticFamily):
+class LogisticFamily(_LinearFamily):
+    """Class-balanced logistic regression with an L2 penalty."""
+
+    defaults = {"C": 1.0}
+    grid = {"C": [0.1, 1.0, 3.0]}
+
+    def _fit_whole(self, params: Params) -> Model:
+        return self._models([Fit(self.data.whole, params)])[0]
+
+    def cross_score(self, fits: Sequence[Fit], calibrated: bool = False) -> DataFrame:
+        return score_held_out(self.data, fits, self._models(fits))
+
+
+class SupportVectorFamily(_LinearFamily):
     """Class-balanced support-vector classifiers, calibrated on their held-out margins."""
 
     defaults = {"C": 1.0, "kernel": "rbf"}

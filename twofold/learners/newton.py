@@ -126,7 +126,7 @@ def minimise(rows: DataFrame, fits: Sequence[LinearFit]) -> None:
                     matrix = np.column_stack([design(chunk["features"]), np.ones(len(chunk))])
                 yield no, fit.summarise(matrix, label, fit.training_set.holds(chunk))
 
-    unfinished = list(fits)
+    rows, unfinished = rows.select("label", "features", "fold", "inner_fold"), list(fits)
     for _ in range(MAX_PASSES):
         if not unfinished:
             return

@@ -22,7 +22,7 @@ from twofold.operators.statistics import (
     regrouped,
     value_counts,
 )
-from twofold.runtime import collect_bounded, concurrently, materialize, spread
+from twofold.runtime import collect_bounded, concurrently, materialize, materialize_spread, spread
 
 CALIBRATION_FOLDS = 5
 BACKGROUND_ROWS = 200
@@ -33,6 +33,7 @@ SAMPLE_ROWS = 1024
 # A task of an iterative fit should have at least this many rows to be worth starting.
 MIN_ROWS_PER_TASK = 4000
 
+# What stands for the held-out fold of the training set that holds out none.
 _WHOLE = -1
 
 
@@ -96,12 +97,14 @@ class TrainingData:
     """Stored rows and the training sets among them: the ``whole``, and one per held-out fold.
 
     A row has its identity, ``label``, raw ``features``, ``fold`` and ``inner_fold``, a unique
-    ``key``, and a seeded ``draw`` from which its bootstrap counts follow.
+    ``key``, and a seeded ``draw`` from which its bootstrap counts follow. ``sample`` holds a
+    fixed number of them, drawn at random.
     """
 
     stored: DataFrame
     whole: TrainingSet
     folds: list[TrainingSet]
+    sample: pa.Table
     seed: int
 
     @classmethod
@@ -118,21 +121,21 @@ class TrainingData:
             rows = spread(rows).withColumn("fold", F.lit(0))
         else:
             rows = with_stratified_folds(rows, n_folds, seed=seed)
-        stored = materialize(
-            rows.withColumns(
-                {
-                    "key": F.monotonically_increasing_id(),
-                    "draw": seeded_hash("bootstrap", *IDENTITY, seed=seed),
-                    "inner_fold": F.pmod(
-                        seeded_hash("calibration", *IDENTITY, seed=seed), CALIBRATION_FOLDS
-                    ),
-                }
+        calibration_draw = seeded_hash("calibration", *IDENTITY, seed=seed)
+        stored = materialize_spread(
+            rows.select(
+                "*",
+                F.monotonically_increasing_id().alias("key"),
+                seeded_hash("bootstrap", *IDENTITY, seed=seed).alias("draw"),
+                F.pmod(calibration_draw, CALIBRATION_FOLDS).alias("inner_fold"),
             )
         )
-        if (wider := spread(stored)) is not stored:
-            stored = materialize(wider)
-        whole, *folds = _training_sets(stored, roles, n_folds or 0)
-        return cls(stored, whole, folds, seed)
+        (whole, *folds), sample = concurrently(
+            stored.sparkSession,
+            lambda: _training_sets(stored, roles, n_folds or 0),
+            lambda: draw_sample(stored, SAMPLE_ROWS, "background", seed=seed).toArrow(),
+        )
+        return cls(stored, whole, folds, sample.sort_by("draw_no"), seed)
 
     @property
     def spark(self) -> SparkSession:
@@ -147,12 +150,6 @@ class TrainingData:
         """The rows' identity, and their features as plain columns."""
         return self.stored.select(*IDENTITY, "features.*")
 
-    @cached_property
-    def sample(self) -> pa.Table:
-        """A seeded sample of the rows, in the order drawn."""
-        drawn = draw_sample(self.rows, SAMPLE_ROWS, "background", seed=self.seed)
-        return drawn.toArrow().sort_by("draw_no")
-
     def encoded_sample(self, training_set: TrainingSet, size: int) -> np.ndarray:
         """Up to ``size`` sampled rows of a training set, encoded."""
         raw = self.sample["features"].filter(training_set.holds(self.sample))[:size]
@@ -166,10 +163,11 @@ class TrainingData:
 
 def _training_sets(stored: DataFrame, roles: FeatureRoles, n_folds: int) -> list[TrainingSet]:
     """Count the values once per fold; a training set's counts are those of its folds, added."""
-    by_fold = value_counts(stored.select("fold", "features.*"), roles, ["fold"])
-    sets = f"explode(array_remove(sequence({_WHOLE}, {n_folds - 1}), fold)) AS held_out"
     keys = ["held_out"]
-    counts = materialize(regrouped(by_fold.selectExpr("*", sets), keys))
+    counts = value_counts(stored.select("fold", "features.*"), roles, ["fold"]).selectExpr(
+        "*", f"explode(array_remove(sequence({_WHOLE}, {n_folds - 1}), fold)) AS held_out"
+    )
+    counts = materialize(regrouped(counts, keys) if n_folds else counts)
     categories = counts.where("text IS NOT NULL").select(*keys, "column_no", "text")
     numbers, modes, texts, classes = concurrently(
         stored.sparkSession,

@@ -14,7 +14,7 @@ from twofold.models.model import Model
 from twofold.operators.forest_votes import Ballot, forest_votes, waves_of
 from twofold.operators.joins import attach
 from twofold.operators.preparation import filled_text, scaled_number
-from twofold.runtime import materialize, spread
+from twofold.runtime import materialize, materialize_spread
 
 # Column expressions search a category list linearly; wider models use Arrow's hash lookup.
 MAX_EXPRESSION_WIDTH = 256
@@ -58,8 +58,8 @@ def output_column(model: Model) -> Column:
 def _with_large_forest(rows: DataFrame, model: Model, name: str) -> DataFrame:
     """Send each distinct row to the forest's units once, and join the outputs back."""
     features = raw_features(model.encoding.roles)
-    distinct = materialize(rows.select(features.alias("features")).distinct())
-    inputs = materialize(spread(distinct).withColumn("key", F.monotonically_increasing_id()))
+    distinct = rows.select(features.alias("features")).distinct()
+    inputs = materialize_spread(distinct.withColumn("key", F.monotonically_increasing_id()))
     ballot = Ballot("leaf_value", model.nodes.agg(F.max("tree_no")).first()[0] + 1)
     votes = forest_votes(inputs, model.encoding, waves_of(model.nodes), [ballot])
     outputs = inputs.join(votes, "key").selectExpr("features AS _features", f"votes[0] AS {name}")

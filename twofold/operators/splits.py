@@ -62,7 +62,11 @@ class Splits:
 
     @classmethod
     def of(cls, label_column: str | None = None, **tables: DataFrame | None) -> Splits:
-        """Check tables passed as ``train``, ``val`` and ``test``, and find their label column."""
+        """Check tables passed as ``train``, ``val`` and ``test``, and find their label column.
+
+        A table without a ``row_id`` is stored with new ids. Its folds and samples then depend on
+        the order of its rows.
+        """
         if unknown := set(tables) - set(SPLIT_NAMES):
             raise InputError(f"Unknown splits {sorted(unknown)}; use {', '.join(SPLIT_NAMES)}.")
         given = {name: tables[name] for name in SPLIT_NAMES if tables.get(name) is not None}
@@ -72,10 +76,13 @@ class Splits:
         if label_column is None:
             raise InputError(f"No label column: expected one named {' or '.join(LABEL_NAMES)}.")
         for name, table in given.items():
-            if absent := {"row_id", label_column} - set(table.columns):
-                raise InputError(f"The {name} split lacks the columns {sorted(absent)}.")
+            if label_column not in table.columns:
+                raise InputError(f"The {name} split lacks the label column {label_column!r}.")
             if taken := [c for c in table.columns if c != label_column and c.lower() in RESERVED]:
                 raise InputError(f"Rename {taken} in the {name} split; jobs add such columns.")
+            if "row_id" not in table.columns:
+                numbered = table.withColumn("row_id", F.monotonically_increasing_id())
+                given[name] = materialize(numbered)
         return cls(given, label_column)
 
     def require(self, *names: str) -> None:
@@ -102,9 +109,8 @@ class Splits:
         """All rows with their ``label``, or the ``problem`` with it. ``strict`` allows none."""
         if strict and (row := self.rejected(*names).first()):
             raise InputError(f"The label of {row.split} row {row.row_id} is {row.problem}.")
-        return self.stacked(*names).selectExpr(
-            "*", f"{label_of(self._target)} AS label", f"{label_problem(self._target)} AS problem"
-        )
+        label, problem = F.expr(label_of(self._target)), F.expr(label_problem(self._target))
+        return self.stacked(*names).withColumns({"label": label, "problem": problem})
 
     def labelled(self, *names: str) -> DataFrame:
         """The rows that can be learned from or evaluated on, with their ``label``."""

@@ -75,6 +75,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+def materialize_spread(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` with a share for every core, even after a shuffle of few rows."""
+    stored = materialize(frame)
+    wider = spread(stored)
+    return stored if wider is stored else materialize(wider)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a model-sized table; fails rather than fetch more than ``limit``."""
     rows = frame.limit(limit + 1).collect()
