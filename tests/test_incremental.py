@@ -79,7 +79,7 @@ def test_a_stream_without_the_models_inputs_is_refused(spark, small_tables, tmp_
 
 def test_current_scores_ignore_order_replays_and_stops(spark, odd_tables, tmp_path, monkeypatch):
     model = read_model(spark, odd_tables, "logreg_l2")
-    scores = CurrentScores(spark, model, str(tmp_path), buckets=3)
+    scores = CurrentScores(spark, model, str(tmp_path), buckets=3, ids_per_run=10)
     feed = read_table(spark, odd_tables, "exam_feed")
     corrections, originals = feed.where("revision > 1"), feed.where("revision <= 1")
     scores.apply(corrections, "corrections")

@@ -7,7 +7,13 @@ import pytest
 from tests import brute_force as plain
 from twofold.errors import InputError
 from twofold.learners.calibration import fit_sigmoids
-from twofold.learners.families import BoostingFamily, Fit, ForestFamily, SupportVectorFamily
+from twofold.learners.families import (
+    BoostingFamily,
+    Fit,
+    ForestFamily,
+    LogisticFamily,
+    SupportVectorFamily,
+)
 from twofold.learners.forest import fit_forest
 from twofold.learners.gini import bootstrap_copies
 from twofold.learners.linear import Request, fit_linear, kernel_gamma
@@ -196,6 +202,18 @@ def test_smaller_forests_read_off_a_larger_one_are_those_grown_alone(folded_exam
     pd.testing.assert_frame_equal(*(rows.sort("row_id").toPandas() for rows in (together, alone)))
 
 
+def test_every_family_learns_from_hundreds_of_categories(spark):
+    code = np.tile(np.arange(600), 4)
+    rows = pd.DataFrame({"code": [f"c{no:03d}" for no in code], "target": code // 597})
+    data = prepared(spark, rows)
+    for family, params in (
+        (LogisticFamily, {}),
+        (ForestFamily, {"n_estimators": 9}),
+        (BoostingFamily, {"n_estimators": 2}),
+    ):
+        assert plain.roc_auc(rows.target, outputs(data, family(data, "any").fit(params))) == 1
+
+
 def test_sigmoids_match_known_answers(spark):
     margins = [(-2.0, 0), (-1.0, 0), (-0.5, 1), (0.5, 0), (1.0, 1), (2.0, 1), (np.nan, 1), (1.0, 2)]
     rows = [("known", *row) for row in margins] + [("equal", 0.1, label) for label in (1, 1, 0)]

@@ -89,12 +89,13 @@ class LinearFit:
         scaled = rows[held]
         scaled *= np.sqrt(weight * curvature)[held, None]
         totals = np.vstack([self.loss.value(z, 0.0), gap, on_the_way]) @ weight
-        return np.concatenate([totals, -(weight * pull * sign) @ rows, (scaled.T @ scaled).ravel()])
+        half_hessian = (scaled.T @ scaled)[np.tri(self.width + 1, dtype=bool)]
+        return np.concatenate([totals, -(weight * pull * sign) @ rows, half_hessian])
 
     def step(self, sums: np.ndarray) -> None:
         """Shorten the last step if it overshot; otherwise finish or take the next one."""
         bounds = np.cumsum([2, len(STEP_FRACTIONS), self.width + 1])
-        (loss, gap), on_the_way, gradient, hessian = np.split(sums, bounds)
+        (loss, gap), on_the_way, gradient, half_hessian = np.split(sums, bounds)
         penalised = np.append(np.ones(self.width), 0)
         points = self.previous + np.outer(STEP_FRACTIONS, self.point - self.previous)
         smoothed = on_the_way + points**2 @ penalised / 2
@@ -103,8 +104,9 @@ class LinearFit:
             self.point = points[np.argmin(smoothed[:-1])]
             return
         gradient = gradient + penalised * self.point
-        curvature = hessian.reshape(len(gradient), -1) + np.diag(np.maximum(penalised, 1e-12))
-        move = np.linalg.solve(curvature, gradient)
+        hessian = np.diag(np.maximum(penalised, 1e-12))
+        hessian[np.tri(self.width + 1, dtype=bool)] += half_hessian
+        move = np.linalg.solve(hessian + np.tril(hessian, -1).T, gradient)
         still_to_gain = gradient @ move
         self.done = gap + still_to_gain <= self.loss.tolerance * max(self.objective, 1e-3)
         if not self.done:

@@ -31,7 +31,7 @@ BACKGROUND_ROWS = 200
 SAMPLE_ROWS = 1024
 
 # A task of an iterative fit should have at least this many rows to be worth starting.
-MIN_ROWS_PER_TASK = 4000
+MIN_ROWS_PER_TASK = 2000
 
 # What stands for the held-out fold of the training set that holds out none.
 _WHOLE = -1

@@ -22,7 +22,10 @@ _SUMS = StructType().add("key", LongType()).add("source", LongType()).add("sum",
 def _added(summands: Summands) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
     for key, array in summands:
-        totals[key] = totals[key] + array if key in totals else np.asarray(array, np.float64)
+        if key in totals:
+            totals[key] += array
+        else:
+            totals[key] = np.array(array, np.float64)
     return totals
 
 

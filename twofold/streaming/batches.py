@@ -28,7 +28,11 @@ def start(
 
 
 def backfill(rows: DataFrame, time_column: str, handle: BatchHandler, n_batches: int) -> None:
-    """Hand all ``rows`` to ``handle`` in successive periods of equal length, named by their end."""
+    """Hand all ``rows`` to ``handle`` in successive periods of equal length, named by their end.
+
+    This fills a new table, and may be repeated with the same rows after a stop. Rows that arrive
+    later must go to ``handle`` as batches of their own.
+    """
     first, last = f"min({time_column})", f"max({time_column})"
     ends = (f"string({last} - ({last} - {first}) / {n_batches} * {no})" for no in range(n_batches))
     kind, earlier = rows.schema[time_column].dataType.simpleString(), "false"

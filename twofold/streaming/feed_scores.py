@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from twofold.functions.columns import quoted
 from twofold.models.model import Model
 from twofold.operators.scoring import columns_read, score_rows
-from twofold.runtime import cached
 from twofold.sources.committed import CommittedTable
 from twofold.streaming.batches import start
 
@@ -49,15 +48,23 @@ def score_newest(feed: DataFrame, model: Model, *kept: str) -> DataFrame:
 class CurrentScores:
     """A stored table with the score of each exam's highest revision so far.
 
-    A batch rewrites only the ``buckets`` that its exams fall into; choose more for a larger table.
+    Runs of consecutive ids are dealt in turn to a fixed number of ``buckets``. A batch rewrites
+    only the buckets that its exams fall into, which are few as long as ids rise with time.
     """
 
     SCHEMA = """exam_id long, revision int, clinic string, taken_at timestamp_ntz,
                 score double, prediction int"""
 
-    def __init__(self, spark: SparkSession, model: Model, folder: str, buckets: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        model: Model,
+        folder: str,
+        buckets: int = 256,
+        ids_per_run: int = 1 << 16,
+    ):
         self.model = model
-        bucket = f"pmod(xxhash64(exam_id), {buckets})"
+        bucket = f"pmod(exam_id div {ids_per_run}, {buckets})"
         self.table = CommittedTable(spark, f"{folder}/current_scores", self.SCHEMA, bucket)
 
     def apply(self, messages: DataFrame, batch_id: object) -> None:
@@ -85,10 +92,9 @@ class ScoreLog:
 
     def apply(self, messages: DataFrame, batch_id: object) -> None:
         """Score and append those of a batch's messages that are new."""
-        with cached(distinct_messages(messages, [self.model], "sent_at")) as once:
-            # Parquet's statistics skip the stored files that lie outside the batch's ids.
-            ids = once.selectExpr("min(exam_id)", "max(exam_id)").first()
-            stored = self.table.read().where(F.col("exam_id").between(*ids))
-            new = once.join(stored, MESSAGE, "anti")
-            scored = score_rows(new, self.model).select(*MESSAGE, "sent_at", "score", "prediction")
-            self.table.append(scored, batch_id)
+        # Parquet's statistics skip the stored files that lie outside the batch's ids.
+        ids = messages.selectExpr("min(exam_id)", "max(exam_id)").first()
+        stored = self.table.read().where(F.col("exam_id").between(*ids))
+        new = distinct_messages(messages, [self.model], "sent_at").join(stored, MESSAGE, "anti")
+        scored = score_rows(new, self.model).select(*MESSAGE, "sent_at", "score", "prediction")
+        self.table.append(scored, batch_id)

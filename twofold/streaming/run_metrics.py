@@ -24,6 +24,8 @@ from twofold.streaming.batches import start
 RUN = ["run_id"]
 METRICS_BY_FLOW = {"baseline": metrics.BASELINE_METRICS, "tuning": metrics.TUNING_METRICS}
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class LiveTable(ABC):
     """A stored ``table`` that is fed the changed rows of a streaming aggregation."""
@@ -32,8 +34,16 @@ class LiveTable(ABC):
         self.aggregation, self.folder = aggregation, folder
         self.table = CommittedTable(aggregation.sparkSession, f"{folder}/table", schema, part_by)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        return start(self.aggregation, self._apply, self.folder, "update", every)
+    def start(self, every: str | None = None, state_partitions: int = 8) -> StreamingQuery:
+        """Start the stream. Tasks aggregate before they shuffle, so few state stores are needed."""
+        # A stream copies the session's settings when it starts, and keeps its own copy.
+        settings = self.aggregation.sparkSession.conf
+        usual = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, state_partitions)
+        try:
+            return start(self.aggregation, self._apply, self.folder, "update", every)
+        finally:
+            settings.set(_PARTITIONS, usual)
 
     def _apply(self, changes: DataFrame, batch_id: object) -> None:
         # The stream's state advances only if the batch is computed, even when it is a replay.
