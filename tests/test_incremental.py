@@ -71,6 +71,17 @@ def test_streams_survive_crashes_and_any_arrival_order(
         assert records.read().count() == sum(result["n_loaded"].to_pylist())
 
 
+def test_versions_find_the_newest_document_and_every_tag(spark, tmp_path):
+    history = versions.Versions(spark, str(tmp_path))
+    assert history.latest() is None
+    for number in range(10):
+        assert not history.has(number)
+        history.publish({"number": number}, tag=number)
+        assert history.latest() == {"number": number}
+    history.publish("untagged")
+    assert all(map(history.has, range(10))) and not history.has("None")
+
+
 def test_a_stream_without_the_models_inputs_is_refused(spark, small_tables, tmp_path):
     log = ScoreLog(spark, read_model(spark, small_tables, "logreg_l2"), str(tmp_path))
     with pytest.raises(InputError, match="vessels"):

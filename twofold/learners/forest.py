@@ -1,4 +1,4 @@
-"""Class-balanced random forests whose trees are a table, never an object in one process.
+"""Class-balanced random forests, grown into a table of nodes.
 
 A fully grown tree has about as many nodes as it has rows, and MLlib keeps every node of a forest
 in one process. Here, as in PLANET (Panda et al., 2009), only the tops of the trees are grown
@@ -26,7 +26,7 @@ from twofold.models.model import MAX_SHIPPED_NODES, Model, ensemble_if_small
 from twofold.models.trees import Trees
 from twofold.operators.batch_sums import Summands, sum_over_batches
 from twofold.operators.forest_votes import Ballot, Router, Wave, forest_votes
-from twofold.runtime import materialize
+from twofold.runtime import materialize, parallelism
 
 UNLIMITED = 2**31 - 1
 
@@ -44,7 +44,9 @@ TOP_NODES_PER_TASK = 32
 
 # The counts of this many large nodes go to one group to choose their splits.
 SLOTS_PER_GROUP = 64
-TASKS_PER_CORE = 16
+
+# Units differ in size, so they get this many times the usual number of tasks.
+OVERSUBSCRIPTION = 16
 
 
 def vote_column(depth: int) -> str:
@@ -172,6 +174,7 @@ def _finish_units(rows: DataFrame, top: Growth) -> Wave:
     """Shuffle the rows to the tips of the tops, and grow the rest of each tree there."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     units = _Units(top.recipe, np.concatenate(top.closed), cores)
+    tasks = min(len(units.needs_rows), OVERSUBSCRIPTION * parallelism(rows.sparkSession))
     complete = rows.sparkSession.createDataFrame(units.complete_nodes)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +183,7 @@ def _finish_units(rows: DataFrame, top: Growth) -> Wave:
     grown = (
         rows.mapInArrow(units.route, PARCELS)
         .selectExpr("int(address) AS address", "parcel")
-        .repartitionById(min(len(units.needs_rows), TASKS_PER_CORE * cores), "address")
+        .repartitionById(tasks, "address")
         .groupBy("address")
         .applyInArrow(grow, complete.schema)
     )

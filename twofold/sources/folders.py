@@ -15,6 +15,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     file_system, location = _locate(spark, path)
@@ -68,10 +74,10 @@ def read_document(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 
 
-def publish_document(spark: SparkSession, folder: str, name: str, document: Any) -> None:
-    """Add a new JSON document to ``folder`` so that readers see all of it or nothing."""
-    draft = f"{folder}/.{uuid.uuid4().hex}"
+def publish_document(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a new JSON document so that readers see all of it or nothing."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
     write_document(spark, draft, document)
-    file_system, target = _locate(spark, f"{folder}/{name}")
+    file_system, target = _locate(spark, path)
     if file_system.exists(target) or not file_system.rename(_locate(spark, draft)[1], target):
-        raise OSError(f"Could not publish {folder}/{name}; is another job writing there?")
+        raise OSError(f"Could not publish {path}; is another job writing there?")

@@ -8,6 +8,7 @@ they see. One job writes to a path at a time. Superseded folders are left to a r
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any
@@ -15,7 +16,7 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
-from twofold.sources.folders import list_names, publish_document, read_document
+from twofold.sources.folders import exists, publish_document, read_document, write_text
 
 
 def fresh_name() -> str:
@@ -25,33 +26,47 @@ def fresh_name() -> str:
 
 @dataclass(frozen=True)
 class Versions:
-    """The documents published for ``path``."""
+    """The documents published for ``path``.
+
+    They are never listed, so a stream that has published for years is as quick as a new one.
+    """
 
     spark: SparkSession
     path: str
 
     def latest(self) -> Any | None:
         """The newest document, if there is one."""
-        names = self._names()
-        return read_document(self.spark, f"{self._folder}/{names[-1]}") if names else None
+        return self._entry(self._count()).get("current")
 
     def has(self, tag: object) -> bool:
         """Whether any document was published with this tag."""
-        return any(name.partition("-")[2] == self._ending(tag) for name in self._names())
+        newest = self._entry(self._count())
+        return newest.get("tag") == str(tag) or exists(self.spark, self._marker(str(tag)))
+
+    def publish(self, document: Any, tag: object = None) -> None:
+        """Make ``document`` the newest. The tag of the one that it supersedes gets a marker."""
+        count = self._count()
+        if (superseded := self._entry(count).get("tag")) is not None:
+            write_text(self.spark, self._marker(superseded), "")
+        entry = {"tag": None if tag is None else str(tag), "current": document}
+        publish_document(self.spark, self._file(count + 1), entry)
+
+    def _file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+    def _marker(self, tag: str) -> str:
+        return f"{self.path}/_versions/tag-{quote(tag, safe='')}"
 
-    def publish(self, document: Any, tag: object = "current") -> None:
-        """Make ``document`` the newest."""
-        names = self._names()
-        number = int(names[-1].partition("-")[0]) + 1 if names else 1
-        publish_document(self.spark, self._folder, f"{number:010d}-{self._ending(tag)}", document)
+    def _entry(self, number: int) -> dict[str, Any]:
+        return read_document(self.spark, self._file(number)) if number else {}
 
-    @property
-    def _folder(self) -> str:
-        return f"{self.path}/_versions"
+    def _count(self) -> int:
+        """Documents are numbered from 1 without gaps, so bisection finds the last."""
 
-    def _names(self) -> list[str]:
-        return list_names(self.spark, self._folder)
+        def is_absent(number: int) -> bool:
+            return not exists(self.spark, self._file(number))
 
-    @staticmethod
-    def _ending(tag: object) -> str:
-        return f"{quote(str(tag), safe='')}.json"
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)
