@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from functools import partial, reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from twofold.errors import InputError
 from twofold.functions.columns import quoted
@@ -22,10 +22,12 @@ from twofold.plans.csv_splits import FolderData, header_name, typed_folders
 from twofold.runtime import concurrently, local_table, materialize
 from twofold.sources.committed import CommittedTable
 from twofold.sources.deliveries import Delivery
-from twofold.sources.model_store import example_records, save_model
+from twofold.sources.model_store import save_model
 from twofold.sources.reports import Reports
+from twofold.sources.versions import fresh_name
 
 _ANSWERS = ("score", "prediction")
+_FOLDER_FACTS = ("folder", "label_column", "n_train", "n_numeric", "n_categorical")
 _FOLDER_METRICS = ("f1", "roc_auc", "brier", "log_loss")
 _FOLDER_SUMMARY = """folder string, label_column string, n_train long, n_test long, n_numeric int,
     n_categorical int, f1 double, roc_auc double, brier double, log_loss double"""
@@ -41,7 +43,7 @@ def load_delivery(delivery: Delivery, types: Mapping[str, str], out_dir: str) ->
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         table = CommittedTable(spark, f"{out_dir}/{name}", rows.schema, "xxhash64(folder)")
-        table.replace(rows, uuid.uuid4().hex, table.parts_of(delivery.files))
+        table.replace(rows, fresh_name(), table.parts_of(delivery.files))
         return table.read()
 
     loaded, _ = concurrently(
@@ -70,16 +72,49 @@ def score_delivery(delivery: Delivery, model: Model, reports: Reports) -> DataFr
                       WHEN {csv_records.IS_BROKEN} THEN 'broken_line'
                       WHEN has_wrong_type THEN 'wrong_type'
                       ELSE 'scored' END"""
-    rows = typed.selectExpr(f"struct(file_id, line_no, {status} AS status) AS _line", "record.*")
+    verdicts = typed.selectExpr("*", f"{status} AS status", "status = 'scored' AS fits")
+    rows = verdicts.selectExpr("struct(file_id, line_no, status, fits, line) AS _line", "record.*")
     rows = rows.withColumns({name: F.lower(quoted(name)) for name in booleans})
-    answers = (f"if(_line.status = 'scored', {name}, NULL) AS {name}" for name in _ANSWERS)
-    judged = materialize(score_rows(rows, model).selectExpr("_line.*", *answers))
+    judged = materialize(
+        score_rows(rows, model).selectExpr(
+            *(f"_line.{name}" for name in ("file_id", "line_no", "status")),
+            *(f"if(_line.fits, {name}, NULL) AS {name}" for name in _ANSWERS),
+            "if(_line.fits, NULL, _line.line) AS line",
+        )
+    )
     concurrently(
         reports.spark,
-        lambda: reports.table("scored", judged.where("status = 'scored'")),
+        lambda: reports.table("scored", judged.where("status = 'scored'").drop("line")),
         lambda: reports.table("refused", judged.where("status <> 'scored'").drop(*_ANSWERS)),
     )
-    return judged
+    return judged.drop("line")
+
+
+def _subfolder(folder: str) -> str:
+    """Where a folder's results go. Its name is data, so it must not steer the path."""
+    return f"folders/folder={quote(folder, safe='')}"
+
+
+def _train_folder(reports: Reports, folder: str, data: FolderData) -> DataFrame | InputError:
+    """Fit and save a folder's model. Returns its scored test rows, or why it cannot be fitted."""
+    splits, schema = data
+    try:
+        training = TrainingData.prepare(splits, "train", "val")
+    except InputError as error:
+        return error
+    model = fit_baseline_model(training, "logreg_l2")
+    save_model(
+        reports.spark,
+        model,
+        reports.path(f"{_subfolder(folder)}/model"),
+        training.sample["features"][:1].to_pylist(),
+        label_column=splits.label_column,
+        inferred_schema=[column._asdict() for column in schema],
+    )
+    n_numeric = sum(column.kind == "numeric" for column in schema)
+    facts = (folder, splits.label_column, training.whole.n_rows, n_numeric, len(schema) - n_numeric)
+    columns = (F.lit(value).alias(name) for name, value in zip(_FOLDER_FACTS, facts))
+    return score_rows(splits.labelled("test"), model).select(*columns, "label", *_ANSWERS)
 
 
 def baseline_per_folder(delivery: Delivery, reports: Reports) -> DataFrame:
@@ -87,50 +122,16 @@ def baseline_per_folder(delivery: Delivery, reports: Reports) -> DataFrame:
 
     The other folders are listed with their reason in ``refused_folders.json``.
     """
-    spark = reports.spark
     usable, refused = typed_folders(delivery, reports)
-    sizes = {}
-
-    def train(folder: str, data: FolderData) -> DataFrame | None:
-        try:
-            training = TrainingData.prepare(data.splits, "train", "val")
-        except InputError as error:
-            refused[folder] = str(error)
-            return None
-        model, sizes[folder] = fit_baseline_model(training, "logreg_l2"), training.whole.n_rows
-        save_model(
-            spark,
-            model,
-            reports.path(f"{_subfolder(folder)}/model"),
-            example_records(data.splits.tables["train"], 1),
-            label_column=data.splits.label_column,
-            inferred_schema=[column._asdict() for column in data.schema],
-        )
-        scored = score_rows(data.splits.labelled("test"), model).select("label", *_ANSWERS)
-        return materialize(scored.withColumn("folder", F.lit(folder)))
-
-    found = concurrently(spark, *(partial(train, *entry) for entry in usable.items()))
+    jobs = (partial(_train_folder, reports, *entry) for entry in usable.items())
+    outcomes = dict(zip(usable, concurrently(reports.spark, *jobs)))
+    refused |= {name: str(why) for name, why in outcomes.items() if isinstance(why, InputError)}
     reports.document("refused_folders.json", dict(sorted(refused.items())))
-    summaries = []
-    if scored := [rows for rows in found if rows is not None]:
-        results = evaluate(reduce(DataFrame.union, scored), ["folder"], ["n", *_FOLDER_METRICS])
-        for result in sorted(results.collect()):
-            splits, schema = usable[result.folder]
-            n_numeric = sum(column.kind == "numeric" for column in schema)
-            summary = {
-                "folder": result.folder,
-                "label_column": splits.label_column,
-                "n_train": sizes[result.folder],
-                "n_test": result.n,
-                "n_numeric": n_numeric,
-                "n_categorical": len(schema) - n_numeric,
-                **{metric: result[metric] for metric in _FOLDER_METRICS},
-            }
-            reports.document(f"{_subfolder(result.folder)}/summary.json", summary)
-            summaries.append(list(summary.values()))
-    return local_table(spark, summaries, _FOLDER_SUMMARY)
 
-
-def _subfolder(folder: str) -> str:
-    """Where a folder's results go. Its name is data, so it must not steer the path."""
-    return f"folders/folder={quote(folder, safe='')}"
+    layout, summaries = StructType.fromDDL(_FOLDER_SUMMARY), []
+    if scored := [rows for name, rows in outcomes.items() if name not in refused]:
+        results = evaluate(reduce(DataFrame.union, scored), _FOLDER_FACTS, ["n", *_FOLDER_METRICS])
+        summaries = sorted(results.withColumnRenamed("n", "n_test").select(layout.names).collect())
+    for summary in summaries:
+        reports.document(f"{_subfolder(summary.folder)}/summary.json", summary.asDict())
+    return local_table(reports.spark, summaries, layout)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from twofold.functions.columns import quoted
 from twofold.runtime import local_table, output_folder
 from twofold.sources.folders import list_names, write_document, write_text
 from twofold.sources.versions import Versions, fresh_name
@@ -78,7 +79,9 @@ class Reports:
         if not (folders := self.current_folders(name)):
             return local_table(self.spark, [], schema)
         options = {"basePath": self.path(name), **_READ_OPTIONS.get(file_format, {})}
-        return self.spark.read.load(folders, file_format, schema, **options).drop("version")
+        layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        rows = self.spark.read.load(folders, file_format, layout, **options)
+        return rows.select(*map(quoted, layout.names))
 
     def _write(self, name: str, rows: DataFrame, by: str | None, file_format: str) -> str:
         versions, version = Versions(self.spark, self.path(name)), f"version={fresh_name()}"
