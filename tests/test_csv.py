@@ -86,8 +86,8 @@ def test_each_delivered_folder_gets_the_plain_logistic_fit(spark, medium_tables,
 
 def test_command_line_trains_on_files_and_scores_them(spark, tmp_path, capsys):
     numbers = np.random.default_rng(0).normal(size=120)
-    lines = [f"{x:.3f},{'ab'[no % 2]},{no % 3},NA,{int(x > 0)}" for no, x in enumerate(numbers)]
-    header = "score,a.b,A.B,empty,condition"
+    lines = [f"{x:.3f},{'ab'[no % 2]},{no % 3},7,NA,{int(x > 0)}" for no, x in enumerate(numbers)]
+    header = "score,a.b,A.B,${unit},empty,condition"
     folder = write_folder(
         tmp_path / "in",
         train="\n".join([header, *lines[:90], 'broken"line']),

@@ -144,5 +144,6 @@ class LeafMasks:
             for feature, masks in self.excluded.items():
                 excluded |= masks.take(bins[feature][some], axis=0)
             allowed = np.bitwise_count(excluded & ~(excluded + 1))
-            totals[some] = gather(values, first_leaf + allowed).sum(axis=1)
+            # Adding tree by tree, as a descent does, gives the same total to the last bit.
+            totals[some] = gather(values, first_leaf + allowed).cumsum(axis=1)[:, -1]
         return totals

@@ -23,7 +23,7 @@ from twofold.operators.statistics import (
     value_counts,
     with_source_column,
 )
-from twofold.runtime import materialize
+from twofold.runtime import concurrently, local_table, materialize
 
 
 def filled_number(name: str, fill: float) -> str:
@@ -99,25 +99,31 @@ class Preparation:
     def fit(cls, train: DataFrame, roles: FeatureRoles) -> Preparation:
         """Learn from one scan of ``train``. Columns without any value get no feature."""
         counts = materialize(value_counts(train, roles))
-        modes = category_statistics(counts, roles).select("column_no", "fill_text")
+        order = ["column_no", "text"]
+        numbers, categories = concurrently(
+            train.sparkSession,
+            lambda: _by_column(with_source_column(number_statistics(counts, roles), roles)),
+            lambda: sliced_by_range(counts.where("text IS NOT NULL").select(order), order),
+        )
+        kept = [numbers[name] for name in roles.numeric if name in numbers]
+        numeric = local_table(
+            train.sparkSession,
+            ((no, c.source_column, c.fill_number, c.center, c.spread) for no, c in enumerate(kept)),
+            """feature_no int, source_column string,
+               fill_number double, center double, spread double""",
+        )
         # The modes have one row per column, so the schema bounds this broadcast.
-        categories = counts.where("text IS NOT NULL").join(F.broadcast(modes), "column_no")
-        entries = materialize(
-            number_statistics(counts, roles)
-            .select("column_no", "fill_number", "center", "spread")
-            .unionByName(
-                categories.selectExpr("column_no", "fill_text", "text AS category"),
-                allowMissingColumns=True,
-            )
+        modes = F.broadcast(with_source_column(category_statistics(counts, roles), roles))
+        listed = numbered(categories, [], order, "no").join(modes, "column_no")
+        categorical = listed.selectExpr(
+            f"int({len(kept)} + no) AS feature_no", "source_column", "fill_text", "text AS category"
         )
-        order = ["column_no", "category"]
-        listed = numbered(sliced_by_range(entries, order), [], order, "feature_no")
         return cls(
-            with_source_column(listed, roles).selectExpr(
-                "int(feature_no) AS feature_no",
+            numeric.unionByName(categorical, allowMissingColumns=True).selectExpr(
+                "feature_no",
                 """if(category IS NULL, 'num__' || source_column,
                       'cat__' || source_column || '_' || category) AS feature""",
-                *("source_column", "fill_number", "center", "spread", "fill_text", "category"),
+                "* EXCEPT (feature_no)",
             )
         )
 
