@@ -9,33 +9,42 @@ from pyspark.sql.types import BooleanType, NumericType
 from twofold.functions.columns import SEED, quoted
 from twofold.runtime import materialize
 
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 10_000
 HOT_KEY_PROBE = 0.01
 
 
-def byte_size(frame: DataFrame) -> int:
-    """Roughly how many bytes the rows of ``frame`` take in memory, from one scan."""
+def _row_bytes(frame: DataFrame) -> str:
+    """SQL for roughly how many bytes a row of ``frame`` takes in memory."""
     widths = [f"{8 * (len(frame.columns) + 1)}L"] + [
         f"coalesce(octet_length(string({quoted(field.name)})), 0)"
         for field in frame.schema
         if not isinstance(field.dataType, (NumericType, BooleanType))
     ]
-    return frame.selectExpr(f"sum({' + '.join(widths)})").collect()[0][0] or 0
+    return " + ".join(widths)
+
+
+def byte_size(frame: DataFrame) -> int:
+    """Roughly how many bytes the rows of ``frame`` take in memory, from one scan."""
+    return frame.selectExpr(f"sum({_row_bytes(frame)})").collect()[0][0] or 0
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """``lookup``, marked for broadcast if it measures small. For joins on keys without skew."""
+    return F.broadcast(lookup) if byte_size(lookup) <= BROADCAST_BYTES else lookup
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, however skewed, to a ``lookup`` with one or a few rows per key.
 
-    A small lookup is broadcast. Of a large one, only the entries for the most frequent keys are
-    broadcast, and just the rows with other keys are shuffled. The result is the same either way.
+    A small lookup is broadcast. Of a large one, only the entries for the most frequent keys are,
+    and just the rows with other keys are shuffled. Should even those entries measure too large,
+    Spark's skew join splits their rows. The result is the same either way.
     """
     if byte_size(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
     frequencies = rows.select(keys).sample(HOT_KEY_PROBE, SEED).groupBy(keys).count()
     hot = F.broadcast(materialize(frequencies.orderBy(F.desc("count")).limit(HOT_KEYS)))
-    hot_rows = rows.join(hot, keys, "semi")
-    other_rows = rows.join(hot, keys, "anti")
-    return hot_rows.join(F.broadcast(lookup.join(hot, keys, "semi")), keys, how).unionByName(
-        other_rows.join(lookup, keys, how)
-    )
+    hot_entries = broadcast_if_small(lookup.join(hot, keys, "semi"))
+    hot_rows = rows.join(hot, keys, "semi").join(hot_entries, keys, how)
+    return hot_rows.unionByName(rows.join(hot, keys, "anti").join(lookup, keys, how))

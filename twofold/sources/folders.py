@@ -10,32 +10,33 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isDirectory(location)
 
 
 def file_uri(spark: SparkSession, path: str) -> str:
     """``path`` as the full URI by which Spark's readers report it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the visible entries in ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.isDirectory(location):
         return []
     names = (entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -44,7 +45,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -54,7 +55,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -78,6 +79,6 @@ def publish_document(spark: SparkSession, path: str, document: Any) -> None:
     """Write a new JSON document so that readers see all of it or nothing."""
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
     write_document(spark, draft, document)
-    file_system, target = _locate(spark, path)
-    if file_system.exists(target) or not file_system.rename(_locate(spark, draft)[1], target):
+    file_system, target = locate(spark, path)
+    if file_system.exists(target) or not file_system.rename(locate(spark, draft)[1], target):
         raise OSError(f"Could not publish {path}; is another job writing there?")
