@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +26,21 @@ from twofold.llm.texts import document_texts, slices
 FOLDS = 3
 DICTIONARY_BYTES = 512 << 10
 LEVEL = 3
-_SAMPLE_BYTES = 4096
+PIECE_BYTES = 2048
 _MIN_TRAINER_SAMPLES = 8
 
 
+def _pieces(text: bytes) -> list[bytes]:
+    """A text in equal parts. Compressed whole, a long text would soon be its own dictionary."""
+    n_pieces = 1 + len(text) // PIECE_BYTES
+    cuts = (len(text) * n // n_pieces for n in range(n_pieces + 1))
+    return [text[start:stop] for start, stop in pairwise(cuts)]
+
+
 def _dictionary(texts: list[bytes]) -> bytes:
     """A dictionary of the texts' most useful substrings; too little text is its own dictionary."""
-    samples = [
-        text[at : at + _SAMPLE_BYTES] for text in texts for at in range(0, len(text), _SAMPLE_BYTES)
-    ]
-    if len(samples) < _MIN_TRAINER_SAMPLES or sum(map(len, samples)) < _SAMPLE_BYTES:
+    samples = [piece for text in texts for piece in _pieces(text) if piece]
+    if len(samples) < _MIN_TRAINER_SAMPLES or sum(map(len, samples)) < PIECE_BYTES:
         return b"".join(samples)
     return zstandard.train_dictionary(
         DICTIONARY_BYTES, samples, k=200, d=8, split_point=1.0, level=LEVEL
@@ -47,11 +53,18 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _differences(pairs: list[list[zstandard.ZstdCompressor]], texts: list[bytes]) -> np.ndarray:
-    """By pair and text, the bytes that the good dictionary saves: per raw and per packed byte."""
-    sizes = [[[len(one.compress(text)) for text in texts] for one in pair] for pair in pairs]
+    """By pair and text, the bytes that the good dictionary saves: per raw and per packed byte.
+
+    A third entry lets calibration add a few bytes to the saving, which decides very short texts.
+    """
+    cut = list(map(_pieces, texts))
+    sizes = [
+        [[sum(len(one.compress(piece)) for piece in pieces) for pieces in cut] for one in pair]
+        for pair in pairs
+    ]
     bad, good = np.array(sizes, float).transpose(1, 0, 2)
     raw = np.array([len(text) + 1 for text in texts])
-    return np.stack([(bad - good) / raw, (bad - good) / (bad + good)], axis=-1)
+    return np.stack([(bad - good) / raw, (bad - good) / (bad + good), 1 / (bad + good)], axis=-1)
 
 
 @dataclass(frozen=True)
