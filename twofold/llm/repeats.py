@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from twofold.errors import InputError
 from twofold.llm.suffix_array import common_prefixes, sort_suffixes
-from twofold.llm.texts import eight_byte_view, flat_bytes, ranges, scramble, slices, text_or_empty
+from twofold.llm.texts import (
+    bounds_of,
+    eight_byte_view,
+    flat_bytes,
+    ranges,
+    scramble,
+    slices,
+    text_or_empty,
+)
 from twofold.operators.joins import attach, broadcast_if_small
 from twofold.runtime import materialize, parallelism
 from twofold.sources.scratch import Store, scratch_tables
@@ -49,6 +57,17 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _anchor_runs(content: np.ndarray, min_bytes: int, slack: int) -> Iterator[tuple]:
+    """Block by block: the windows at which a new anchor begins, it, and the hashes seen twice."""
+    for first in range(0, len(content) - min_bytes + 1, _HASHED_WINDOWS):
+        block = content[first : first + _HASHED_WINDOWS + min_bytes - 1]
+        hashes = _substring_hashes(block, min_bytes - slack)
+        anchors = _sliding_minimum(hashes, slack + 1)
+        begins = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+        low = np.sort(hashes[hashes <= anchors[begins].max()])
+        yield first + begins, anchors[begins], low[1:][low[1:] == low[:-1]]
+
+
 def _segments(texts: DataFrame, min_bytes: int, slack: int) -> DataFrame:
     """Where each text's segments lie, for anchors that are ``slack`` bytes short of a window.
 
@@ -56,30 +75,26 @@ def _segments(texts: DataFrame, min_bytes: int, slack: int) -> DataFrame:
     """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "content", 4 << 20):
             content, bounds = flat_bytes(batch["content"])
-            edges = np.concatenate([bounds, bounds - min_bytes + 1])
-            copies = batch["copies"].to_numpy()
-            for first in range(0, len(content) - min_bytes + 1, _HASHED_WINDOWS):
-                block = content[first : first + _HASHED_WINDOWS + min_bytes - 1]
-                hashes = _substring_hashes(block, min_bytes - slack)
-                anchors = _sliding_minimum(hashes, slack + 1)
-                changes = first + 1 + np.flatnonzero(anchors[1:] != anchors[:-1])
-                runs = np.union1d(changes, edges.clip(first, first + len(anchors)))
-                parts = -(-np.diff(runs) // _SEGMENT_WINDOWS)
-                start = np.repeat(runs[:-1], parts) + _SEGMENT_WINDOWS * ranges(0, parts)
-                size = np.diff(start, append=runs[-1]) + min_bytes - 1
-                row = np.searchsorted(bounds, start, "right") - 1
-                anchor = anchors[start - first]
-                low = np.sort(hashes[hashes <= anchor.max()])
-                columns = {
-                    "anchor": anchor.view(np.int64),
-                    "key": batch["key"].take(row),
-                    "start": start - bounds[row],
-                    "size": size,
-                    "recurs": np.isin(anchor, low[1:][low[1:] == low[:-1]]) | (copies[row] > 1),
-                }
-                yield pa.record_batch(columns).filter(start + size <= bounds[row + 1])
+            if len(content) < min_bytes:
+                continue
+            blocks = zip(*_anchor_runs(content, min_bytes, slack))
+            begins, anchors, twice = map(np.concatenate, blocks)
+            cuts = np.sort(np.concatenate([begins, bounds, (bounds - min_bytes + 1).clip(min=0)]))
+            parts = -(-np.diff(cuts) // _SEGMENT_WINDOWS)
+            start = np.repeat(cuts[:-1], parts) + _SEGMENT_WINDOWS * ranges(0, parts)
+            size = np.diff(start, append=cuts[-1]) + min_bytes - 1
+            row = np.searchsorted(bounds, start, "right") - 1
+            anchor = anchors[np.searchsorted(begins, start, "right") - 1]
+            columns = {
+                "anchor": anchor.view(np.int64),
+                "key": batch["key"].take(row),
+                "start": start - bounds[row],
+                "size": size,
+                "recurs": np.isin(anchor, twice) | (batch["copies"].to_numpy()[row] > 1),
+            }
+            yield pa.record_batch(columns).filter(start + size <= bounds[row + 1])
 
     key_type = dict(texts.dtypes)["key"]
     schema = f"anchor long, key {key_type}, start long, size long, recurs boolean"
@@ -116,27 +131,30 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sort_shards(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """The runs of windows that share ``min_bytes`` bytes with a neighbour in suffix order."""
+    """The runs of repeated windows.
+
+    Neighbours in suffix order with a common prefix of ``min_bytes`` are one string, which is
+    repeated if its suffixes, each weighted by the copies of its segment, count more than one.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
-            # Two copies of a segment show its windows to be repeated as well as any number do.
-            row = np.repeat(np.arange(len(shard)), np.minimum(shard["copies"].to_numpy(), 2))
-            content, bounds = flat_bytes(shard["content"].take(row))
+            content, bounds = flat_bytes(shard["content"])
             is_window = np.zeros(len(content), bool)
             is_window[ranges(bounds[:-1], np.diff(bounds) - min_bytes + 1)] = True
             order = sort_suffixes(content, is_window, min_bytes)
-            equal = common_prefixes(content, order, min_bytes) == min_bytes
+            string = bounds_of(common_prefixes(content, order, min_bytes) < min_bytes)
+            copies = np.repeat(shard["copies"].to_numpy().astype(np.float32), np.diff(bounds))
             repeated = np.zeros(len(content), bool)
-            repeated[order[:-1][equal]] = repeated[order[1:][equal]] = True
+            repeated[order] = (np.bincount(string, copies[order]) > 1)[string]
             start, stop = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
             owner = np.searchsorted(bounds, start, "right") - 1
             columns = {
-                "key": shard["key"].take(row[owner]),
+                "key": shard["key"].take(owner),
                 "start": start - bounds[owner],
                 "stop": stop - bounds[owner] + min_bytes - 1,
             }
-            yield pa.record_batch(columns).filter(np.diff(row, prepend=-1)[owner] > 0)
+            yield pa.record_batch(columns)
 
     dealt = segments.repartition(parallelism(segments.sparkSession), "anchor")
     return dealt.sortWithinPartitions("anchor").mapInArrow(

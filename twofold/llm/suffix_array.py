@@ -7,7 +7,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from twofold.llm.texts import bounds_of
 
-_COMPARED_BYTES = 1 << 20
+_COMPARED_BYTES = 1 << 18
+_BYTE_WEIGHTS = 256 ** np.arange(8, dtype=np.uint64)
 
 
 def _prefixes(content: np.ndarray, depth: int) -> np.ndarray:
@@ -17,9 +18,11 @@ def _prefixes(content: np.ndarray, depth: int) -> np.ndarray:
 
 def _smaller_than_successor(content: np.ndarray) -> np.ndarray:
     """Whether each suffix sorts before the next one, which the first differing byte decides."""
-    run_ends = np.flatnonzero(content[:-1] != content[1:])
-    rises = np.append(content[run_ends] < content[run_ends + 1], True)
-    return np.repeat(rises, np.diff(run_ends, prepend=-1, append=len(content) - 1))
+    smaller = np.append(content[:-1] < content[1:], True)
+    level = np.flatnonzero(content[:-1] == content[1:])
+    run_ends = level[np.diff(level, append=-1) != 1] + 1
+    smaller[level] = smaller[run_ends[np.searchsorted(run_ends, level)]]
+    return smaller
 
 
 def _with_inducers(wanted: np.ndarray, smaller: np.ndarray) -> np.ndarray:
@@ -30,6 +33,24 @@ def _with_inducers(wanted: np.ndarray, smaller: np.ndarray) -> np.ndarray:
     return last_wanted > np.append(np.int32(0), last_smaller[:-1])
 
 
+def _heads(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Up to the first eight bytes of each suffix, as an integer that sorts as they do."""
+    heads = np.zeros((len(suffixes), 8), np.uint8)
+    heads[:, : prefixes.shape[1]] = prefixes[suffixes, :8]
+    return heads.view(">u8").ravel().astype(np.uint64)
+
+
+def _sort_directly(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Sort by the heads, and compare whole prefixes only among suffixes whose heads tie."""
+    heads = _heads(prefixes, suffixes)
+    by_head = np.argsort(heads)
+    order, ties = suffixes[by_head], np.diff(heads[by_head]) == 0
+    tied = np.flatnonzero(np.append(ties, False) | np.append(False, ties))
+    keys = prefixes[order[tied]].view(f"V{prefixes.shape[1]}").ravel()
+    order[tied] = order[tied][np.argsort(keys, kind="stable")]
+    return order
+
+
 def sort_suffixes(content: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray:
     """The positions marked in ``wanted``, ordered by the ``depth`` bytes that start there.
 
@@ -53,9 +74,8 @@ def sort_suffixes(content: np.ndarray, wanted: np.ndarray, depth: int) -> np.nda
         free += counts
 
     direct = np.flatnonzero(included & smaller)
-    keys = _prefixes(content, depth)[direct].view(f"V{depth}").ravel()
     backs = buckets[1:] - np.bincount(content[direct], minlength=256)
-    place(direct[np.argsort(keys, kind="stable")], backs)
+    place(_sort_directly(_prefixes(content, depth), direct), backs)
 
     fronts = buckets[:-1].copy()
     for byte in np.flatnonzero(np.diff(buckets)):
@@ -73,11 +93,11 @@ def sort_suffixes(content: np.ndarray, wanted: np.ndarray, depth: int) -> np.nda
 def common_prefixes(content: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """How many leading bytes, up to ``depth``, each suffix in ``order`` shares with the next."""
     prefixes = _prefixes(content, depth)
-    shared = np.empty(max(len(order) - 1, 0), np.int64)
-    step = max(1, _COMPARED_BYTES // depth)
-    for start in range(0, len(shared), step):
-        rows = prefixes[order[start : start + step + 1]]
-        differs = rows[:-1] != rows[1:]
+    heads = _heads(prefixes, order)
+    shared = 8 - np.searchsorted(_BYTE_WEIGHTS, heads[:-1] ^ heads[1:], "right")
+    tied = np.flatnonzero(shared == 8)
+    for pairs in np.array_split(tied, 1 + len(tied) * depth // _COMPARED_BYTES):
+        differs = prefixes[order[pairs]] != prefixes[order[pairs + 1]]
         first = differs.argmax(axis=1)
-        shared[start : start + step] = np.where(differs[np.arange(len(first)), first], first, depth)
+        shared[pairs] = np.where(differs[np.arange(len(first)), first], first, depth)
     return shared
