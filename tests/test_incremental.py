@@ -90,21 +90,24 @@ def test_a_stream_without_the_models_inputs_is_refused(spark, small_tables, tmp_
 
 def test_current_scores_ignore_order_replays_and_stops(spark, odd_tables, tmp_path, monkeypatch):
     model = read_model(spark, odd_tables, "logreg_l2")
-    scores = CurrentScores(spark, model, str(tmp_path), buckets=3, ids_per_run=10)
+    scores = CurrentScores(spark, model, str(tmp_path))
     feed = read_table(spark, odd_tables, "exam_feed")
     corrections, originals = feed.where("revision > 1"), feed.where("revision <= 1")
     scores.apply(corrections, "corrections")
-    before = scores.table.read().toArrow()
+    before = scores.read().toArrow()
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
         crash_at_publishing(patch, after=False)
         scores.apply(originals, "originals")
-    assert_same_table(scores.table.read().toArrow(), before)
-    for batch_id in ("originals", "originals", "originals under another name"):
+    assert_same_table(scores.read().toArrow(), before)
+    files = set(scores.table.read().inputFiles())
+    scores.apply(originals, "corrections")
+    assert files < set(scores.table.read().inputFiles())
+    monkeypatch.setattr("twofold.sources.committed.MAX_APPENDED_FOLDERS", 1)
+    for batch_id in ("originals", "originals under another name"):
         scores.apply(originals, batch_id)
     expected = duckdb_result(expected_sql()["upsert_feed_scores"], odd_tables)
-    assert_same_table(scores.table.read().toArrow(), expected)
-    with pytest.raises(InputError, match="parted by"):
-        CurrentScores(spark, model, str(tmp_path), buckets=4).apply(originals, "later")
+    assert_same_table(scores.read().toArrow(), expected)
+    assert scores.table.read().count() == len(expected)
 
 
 def test_recorded_metrics_leave_other_runs_alone_and_ignore_replays(spark, odd_tables, tmp_path):
@@ -119,3 +122,25 @@ def test_recorded_metrics_leave_other_runs_alone_and_ignore_replays(spark, odd_t
     assert "/part=1/" in rewritten
     expected = duckdb_result(expected_sql()["upsert_run_metrics"], odd_tables)
     assert_same_table(recorded.table.read().toArrow(), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [("upsert_feed_scores", "exam_feed"), ("upsert_run_metrics", "logged_scores")],
+)
+def test_a_second_run_on_grown_and_late_rows_equals_a_fresh_one(
+    spark, odd_tables, tmp_path, monkeypatch, query, table
+):
+    data = shutil.copytree(odd_tables, tmp_path / "data")
+    rows = pq.read_table(data / f"{table}.parquet")
+
+    def run():
+        return getattr(incremental, query)(spark, str(data), f"{tmp_path}/out").toArrow()
+
+    pq.write_table(rows.take(np.arange(0, len(rows) * 2 // 3, 2)), data / f"{table}.parquet")
+    run()
+    pq.write_table(rows, data / f"{table}.parquet")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        crash_at_publishing(patch, after=True)
+        run()
+    assert_same_table(run(), duckdb_result(expected_sql()[query], odd_tables))

@@ -1,6 +1,6 @@
 """Stored tables kept current from streams and batches. Each job returns its table's content.
 
-Given the same ``out_dir`` again, a streaming job carries on where it stopped.
+Given the same ``out_dir`` again, a job carries on where it stopped and adds what is new.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from twofold.queries.exams import EXAM_TYPES
 from twofold.runtime import output_folder
 from twofold.sources.deliveries import Delivery
 from twofold.sources.model_tables import read_model
-from twofold.sources.tables import read_table, stream_table
+from twofold.sources.tables import read_table, stream_session, stream_table
 from twofold.streaming.batches import backfill
 from twofold.streaming.csv_ingest import CsvIngest
 from twofold.streaming.feed_scores import CurrentScores, ScoreLog
@@ -36,16 +36,16 @@ def upsert_feed_scores(
     folder = output_folder(spark, out_dir, "upsert_feed_scores")
     scores = CurrentScores(spark, read_model(spark, data_dir, "logreg_l2"), folder)
     backfill(read_table(spark, data_dir, "exam_feed"), "sent_at", scores.apply, n_batches)
-    return scores.table.read()
+    return scores.read()
 
 
 def upsert_run_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Merge the logged scores, period by period, into a new table of each run's exact metrics."""
+    """Merge the logged scores, period by period, into a table of each run's exact metrics."""
     folder = output_folder(spark, out_dir, "upsert_run_metrics")
     recorded = RecordedMetrics(read_table(spark, data_dir, "model_runs"), folder)
-    backfill(read_table(spark, data_dir, "logged_scores"), "scored_at", recorded.apply, n_batches)
+    recorded.catch_up(read_table(spark, data_dir, "logged_scores"), n_batches)
     return recorded.table.read()
 
 
@@ -69,7 +69,7 @@ def stream_score_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_run_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each run's confusion counts, F1 and place in its session current."""
-    scores = stream_table(spark, data_dir, "logged_scores")
+    scores = stream_table(stream_session(spark), data_dir, "logged_scores")
     folder = output_folder(spark, out_dir, "stream_run_metrics")
     return _caught_up(SessionStandings(scores, read_table(spark, data_dir, "model_runs"), folder))
 
@@ -78,11 +78,11 @@ def stream_daily_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Evaluate each run per day of scoring, letting late rows correct their day."""
-    scores = stream_table(spark, data_dir, "logged_scores")
+    scores = stream_table(stream_session(spark), data_dir, "logged_scores")
     return _caught_up(DailyMetrics(scores, output_folder(spark, out_dir, "stream_daily_metrics")))
 
 
 def stream_roc_auc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow each run's ROC AUC without keeping its rows."""
-    scores = stream_table(spark, data_dir, "logged_scores")
+    scores = stream_table(stream_session(spark), data_dir, "logged_scores")
     return _caught_up(RunningRocAuc(scores, output_folder(spark, out_dir, "stream_roc_auc")))

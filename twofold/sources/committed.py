@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 
 from twofold.errors import InputError
 from twofold.runtime import collect_bounded, local_table
-from twofold.sources.folders import list_names
+from twofold.sources.folders import bytes_in, list_names
 from twofold.sources.versions import Versions, fresh_name
 
 MAX_PARTS = 1_000_000
+MAX_APPENDED_FOLDERS = 32
 
 
 def upserted(stored: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -29,13 +30,14 @@ class CommittedTable:
 
     A stop during a batch leaves the earlier content readable, and a batch id that has a version is
     never applied again. ``part_by`` is SQL for the integer part that a row belongs to; a batch
-    rewrites only the parts that it touches.
+    rewrites only the parts that it touches. ``condense`` drops superseded rows in a compaction.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     part_by: str = "0"
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all parts or of the given ones."""
@@ -56,11 +58,11 @@ class CommittedTable:
         return [part for (part,) in collect_bounded(parts, MAX_PARTS, "parts in one batch")]
 
     def append(self, rows: DataFrame, batch_id: object) -> None:
-        """Add ``rows`` to a table that only grows."""
+        """Add ``rows`` to a table that only grows, compacting it when its folders become many."""
         if not self.has_batch(batch_id):
-            folder = f"data/{fresh_name()}"
-            rows.write.parquet(f"{self.path}/{folder}")
-            self._publish({**self._folders(), folder: folder}, batch_id)
+            self._add_folder(rows, batch_id)
+        if len(self._folders()) > MAX_APPENDED_FOLDERS:
+            self.compact()
 
     def replace(self, rows: DataFrame, batch_id: object, parts: Collection[object] = ()) -> None:
         """Make ``rows`` the content of their parts; ``parts`` without rows become empty."""
@@ -91,8 +93,16 @@ class CommittedTable:
         self.merge(changes, batch_id, partial(upserted, keys=keys))
 
     def compact(self) -> None:
-        """Gather the many small folders that appending leaves. The rows stay the same."""
-        self.replace(self.read(), f"compaction {fresh_name()}", list(self._folders()))
+        """Gather the smaller half of the folders that appending leaves; the large ones stay."""
+        sizes = {p: bytes_in(self.spark, f"{self.path}/{at}") for p, at in self._folders().items()}
+        small = sorted(sizes, key=sizes.get)[: len(sizes) // 2 + 1]
+        self._add_folder(self.condense(self.read(small)).hint("rebalance"), None, small)
+
+    def _add_folder(self, rows: DataFrame, batch_id: object, without: Collection[str] = ()) -> None:
+        folder = f"data/{fresh_name()}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        others = {part: at for part, at in self._folders().items() if part not in without}
+        self._publish({**others, folder: folder}, batch_id)
 
     def _folders(self) -> dict[str, str]:
         current = Versions(self.spark, self.path).latest()

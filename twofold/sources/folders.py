@@ -28,6 +28,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def file_uri(spark: SparkSession, path: str) -> str:
     """``path`` as the full URI by which Spark's readers report it."""
     file_system, location = locate(spark, path)

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from twofold.sources.versions import fresh_name
+
 BatchHandler = Callable[[DataFrame, object], None]
 
 
@@ -28,15 +30,15 @@ def start(
 
 
 def backfill(rows: DataFrame, time_column: str, handle: BatchHandler, n_batches: int) -> None:
-    """Hand all ``rows`` to ``handle`` in successive periods of equal length, named by their end.
+    """Hand all ``rows`` to ``handle`` in successive periods of equal length.
 
-    This fills a new table, and may be repeated with the same rows after a stop. Rows that arrive
-    later must go to ``handle`` as batches of their own.
+    A period's rows can change from one call to the next, so every batch gets an id of its own.
+    Pass only rows that are new, or a handler to which repeats do no harm.
     """
     first, last = f"min({time_column})", f"max({time_column})"
     ends = (f"string({last} - ({last} - {first}) / {n_batches} * {no})" for no in range(n_batches))
     kind, earlier = rows.schema[time_column].dataType.simpleString(), "false"
     for end in dict.fromkeys(filter(None, reversed(rows.selectExpr(*ends).first()))):
         so_far = f"{time_column} <= cast('{end}' AS {kind})"
-        handle(rows.where(f"{so_far} AND NOT {earlier}"), f"until {end}")
+        handle(rows.where(f"{so_far} AND NOT {earlier}"), fresh_name())
         earlier = so_far

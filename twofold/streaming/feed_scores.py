@@ -48,29 +48,24 @@ def score_newest(feed: DataFrame, model: Model, *kept: str) -> DataFrame:
 class CurrentScores:
     """A stored table with the score of each exam's highest revision so far.
 
-    Runs of consecutive ids are dealt in turn to a fixed number of ``buckets``. A batch rewrites
-    only the buckets that its exams fall into, which are few as long as ids rise with time.
+    A batch only appends its own rows, however scattered its exams are. Reading takes each exam's
+    highest revision, and compaction drops the superseded ones.
     """
 
     SCHEMA = """exam_id long, revision int, clinic string, taken_at timestamp_ntz,
                 score double, prediction int"""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        model: Model,
-        folder: str,
-        buckets: int = 256,
-        ids_per_run: int = 1 << 16,
-    ):
-        self.model = model
-        bucket = f"pmod(exam_id div {ids_per_run}, {buckets})"
-        self.table = CommittedTable(spark, f"{folder}/current_scores", self.SCHEMA, bucket)
+    def __init__(self, spark: SparkSession, model: Model, folder: str):
+        self.model, path = model, f"{folder}/current_scores"
+        self.table = CommittedTable(spark, path, self.SCHEMA, condense=newest_revisions)
 
-    def apply(self, messages: DataFrame, batch_id: object) -> None:
-        """Merge a batch. The outcome depends neither on the order of batches nor on repeats."""
-        scored = score_newest(messages, self.model, "clinic", "taken_at")
-        self.table.merge(scored, batch_id, lambda old, new: newest_revisions(old.unionByName(new)))
+    def apply(self, messages: DataFrame, batch_id: object = None) -> None:
+        """Merge a batch. Neither order nor repeats bear on the outcome, so its id is not needed."""
+        self.table.append(score_newest(messages, self.model, "clinic", "taken_at"), None)
+
+    def read(self) -> DataFrame:
+        """One row per exam."""
+        return newest_revisions(self.table.read())
 
 
 class ScoreLog:

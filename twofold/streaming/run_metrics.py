@@ -19,13 +19,11 @@ from twofold.operators.selection import DECLARED_ORDER, rank_by_f1
 from twofold.operators.validation import fully_usable, with_predictions, with_probabilities
 from twofold.runtime import cached, materialize
 from twofold.sources.committed import CommittedTable, upserted
-from twofold.streaming.batches import start
+from twofold.streaming.batches import backfill, start
 
 RUN = ["run_id"]
 METRICS_BY_FLOW = {"baseline": metrics.BASELINE_METRICS, "tuning": metrics.TUNING_METRICS}
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class LiveTable(ABC):
     """A stored ``table`` that is fed the changed rows of a streaming aggregation."""
@@ -34,16 +32,9 @@ class LiveTable(ABC):
         self.aggregation, self.folder = aggregation, folder
         self.table = CommittedTable(aggregation.sparkSession, f"{folder}/table", schema, part_by)
 
-    def start(self, every: str | None = None, state_partitions: int = 8) -> StreamingQuery:
-        """Start the stream. Tasks aggregate before they shuffle, so few state stores are needed."""
-        # A stream copies the session's settings when it starts, and keeps its own copy.
-        settings = self.aggregation.sparkSession.conf
-        usual = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, state_partitions)
-        try:
-            return start(self.aggregation, self._apply, self.folder, "update", every)
-        finally:
-            settings.set(_PARTITIONS, usual)
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start the stream. Its state is small, so read its source in a ``stream_session``."""
+        return start(self.aggregation, self._apply, self.folder, "update", every)
 
     def _apply(self, changes: DataFrame, batch_id: object) -> None:
         # The stream's state advances only if the batch is computed, even when it is a replay.
@@ -124,13 +115,30 @@ class RecordedMetrics:
 
     def apply(self, scores: DataFrame, batch_id: object) -> None:
         """Add a batch of scored rows. After a stop, apply it again under the same id."""
-        if self.table.has_batch(batch_id):
+        self._add(metrics.score_tallies(fully_usable(scores), RUN), batch_id)
+
+    def catch_up(self, log: DataFrame, n_batches: int) -> None:
+        """Add, period by period, whatever a whole ``log`` holds beyond the stored tallies.
+
+        No row counts twice, however the log has grown since and wherever an earlier call stopped.
+        """
+        keys = [*RUN, "score"]
+        timed = metrics.score_tallies(fully_usable(log), [*RUN, "scored_at"])
+        logged = timed.groupBy(keys).agg(F.max("scored_at").alias("at"), *metrics.summed_counts())
+        stored = self.tallies.read().select(*keys, F.struct(*COUNTS).alias("had"))
+        excess = logged.join(stored, keys, "left").selectExpr(
+            *keys, "at", *(f"greatest({n} - zeroifnull(had.{n}), 0) AS {n}" for n in COUNTS)
+        )
+        backfill(materialize(excess.where(f"{' + '.join(COUNTS)} > 0")), "at", self._add, n_batches)
+
+    def _add(self, tallies: DataFrame, batch_id: object) -> None:
+        """The tallies are stored last, so a batch that they lack can always be done again."""
+        if self.tallies.has_batch(batch_id):
             return
-        new = materialize(metrics.score_tallies(fully_usable(scores), RUN))
-        touched = self.tallies.parts_of(new)
-        added = self.tallies.read(touched).unionByName(new).groupBy("run_id", "score")
-        self.tallies.replace(added.agg(*metrics.summed_counts()), batch_id)
-        results = metrics.evaluate_tallies(self.tallies.read(touched), RUN, metrics.ALL_METRICS)
+        new = materialize(tallies.select(*RUN, "score", *COUNTS))
+        both = self.tallies.read(self.tallies.parts_of(new)).unionByName(new)
+        added = materialize(both.groupBy(*RUN, "score").agg(*metrics.summed_counts()))
+        results = metrics.evaluate_tallies(added, RUN, metrics.ALL_METRICS)
         cases = " ".join(
             f"WHEN '{flow}' THEN map({', '.join(f'{name!r}, {m}' for name, m in recorded.items())})"
             for flow, recorded in METRICS_BY_FLOW.items()
@@ -138,4 +146,5 @@ class RecordedMetrics:
         named = results.join(self.runs, "run_id").selectExpr(
             "run_id", "model", f"explode(CASE flow {cases} END) AS (metric, value)"
         )
-        self.table.replace(named, batch_id)
+        self.table.replace(named, None)
+        self.tallies.replace(added, batch_id)
