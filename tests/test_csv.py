@@ -12,12 +12,13 @@ from tests.compare import duckdb_result, report_files
 from twofold.cli import main
 from twofold.errors import InputError
 from twofold.functions.csv_fields import MISSING_TOKENS
+from twofold.operators.scoring import score_rows
 from twofold.plans.baseline import run_baseline
 from twofold.queries import csv_deliveries
 from twofold.queries.expected import expected_sql
 from twofold.sources.committed import CommittedTable
 from twofold.sources.deliveries import read_csv_folders
-from twofold.sources.model_store import describe_model
+from twofold.sources.model_store import describe_model, load_model
 
 
 def write_folder(folder, **files):
@@ -87,14 +88,19 @@ def test_each_delivered_folder_gets_the_plain_logistic_fit(spark, medium_tables,
 def test_command_line_trains_on_files_and_scores_them(spark, tmp_path, capsys):
     numbers = np.random.default_rng(0).normal(size=120)
     lines = [f"{x:.3f},{'ab'[no % 2]},{no % 3},7,NA,{int(x > 0)}" for no, x in enumerate(numbers)]
-    header = "score,a.b,A.B,${unit},empty,condition"
+    header = "score,a.b,A.B,${unit},empty,the outcome"
     folder = write_folder(
         tmp_path / "in",
         train="\n".join([header, *lines[:90], 'broken"line']),
         test="\n".join([header, *lines[90:]]),
     )
     out = tmp_path / "out"
-    main(["baseline", "--csv", folder, "--model", "logreg_l2", "--out-dir", str(out)])
+    options = ["--label", "the outcome", "--model", "logreg_l2", "--out-dir", str(out)]
+    with pytest.raises(SystemExit):
+        main(["baseline", "--csv", folder, "--test", folder, *options])
+    main(["baseline", "--csv", folder, *options])
+    inputs = describe_model(spark, f"{out}/best_model")["input_schema"]
+    assert sorted(inputs) == ["${unit}", "A.B", "a.b", "score"]
     assert "logreg_l2" in capsys.readouterr().out
     assert json.loads((out / "baseline_summary.json").read_text())["logreg_l2"]["roc_auc"] > 0.95
     assert list(pd.read_parquet(report_files(spark, out, "rejected_lines")).line_no) == [92]
@@ -105,3 +111,56 @@ def test_command_line_trains_on_files_and_scores_them(spark, tmp_path, capsys):
 def test_a_folder_without_a_test_file_is_refused(spark, tmp_path):
     with pytest.raises(InputError, match="missing_test"):
         run_baseline(spark, write_folder(tmp_path / "in", train="age,target\n1,0\n2,1\n"))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_in_quotes_stay_in_their_record_across_blocks(spark, tmp_path, line_end):
+    random = np.random.default_rng(0)
+    bits = ["\n", "\r\n", "\r", ",", '""', "a", "é", "\n" * 300]
+    values = ("".join(random.choice(bits, 6, p=[0.14] * 7 + [0.02])) for _ in range(400))
+    records = [f'"{first}",{no},"{second}"' for no, (first, second) in enumerate(zip(values, values))]
+    # Corrupted on purpose: a stray quote, and two cut lines with whole ones after them.
+    records += ['stray"quote', '1,"cut', "2,whole", '3,"whole"', '4,"a\nb"', '5,"cut', "6,whole"]
+    folder = write_folder(tmp_path / "in", train=line_end.join(['a,b,"c"', *records]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 250)
+    try:
+        delivery = read_csv_folders(spark, folder)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    numbers = np.cumsum([2, *(record.count("\n") + 1 for record in records)])
+    assert delivery.files.first().header == 'a,b,"c"'
+    assert sorted(row[1:] for row in delivery.lines.collect()) == list(zip(numbers, records))
+
+
+def test_a_stray_word_among_seventy_thousand_numbers_still_gives_a_model(spark, tmp_path):
+    lines = [f"{no / 7:.4f},{no % 10},{int(no % 10 > 6)}" for no in range(70_100)]
+    folder = write_folder(
+        tmp_path / "in",
+        train="\n".join(["level,dose,target", "?,1,0", *lines[:70_000]]),
+        test="\n".join(["level,dose,target", *lines[70_000:]]),
+    )
+    (result,) = csv_deliveries.baseline_from_csv(spark, "", f"{tmp_path}/out", [folder]).collect()
+    assert (result.n_train, result.n_categorical, result.roc_auc) == (70_001, 1, 1)
+    model = load_model(spark, str(next(tmp_path.glob("out/folders/*/model"))))
+    rows = spark.createDataFrame([("?", 0.0), ("new", 9.0)], "level string, dose double")
+    assert model.encoding.width == 70_002
+    assert [row.prediction for row in score_rows(rows, model).collect()] == [0, 1]
+
+
+def test_command_line_takes_tables_with_any_feature_names(spark, tmp_path):
+    names = ["score", "Label", "split", "_output_0", "${x}", "a.b `c`", "target"]
+    rows = pd.DataFrame(np.random.default_rng(0).normal(size=(150, len(names))), columns=names)
+    rows["fold"] = (rows.score + rows.split > rows.target).astype(int)
+    table, out = str(tmp_path / "rows.parquet"), str(tmp_path / "out")
+    rows.to_parquet(table)
+    options = ["--label", "fold", "--model", "logreg_l2", "--out-dir", out]
+    main(["baseline", "--train", table, "--test", table, *options])
+    main(["score", "--table", table, "--model", f"{out}/best_model", "--out-dir", out])
+    scored = pd.read_parquet(report_files(spark, out, "scored"))
+    pd.testing.assert_frame_equal(scored[rows.columns], rows)
+    train = rows.assign(label=rows.fold)
+    expected = plain.logistic_scores(train, rows, numeric=names, categorical=[])
+    np.testing.assert_allclose(scored.model_score, expected, atol=1e-7)
+    assert load_model(spark, f"{out}/best_model").encoding.names == [f"num__{n}" for n in names]
+    drivers = pd.concat(map(pd.read_csv, report_files(spark, out, "shapley_summary")))
+    assert sorted(drivers.feature) == sorted(names)

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force as plain
-from twofold.errors import InputError
+from twofold.errors import ConvergenceError, InputError
 from twofold.learners.calibration import fit_sigmoids
 from twofold.learners.families import (
     BoostingFamily,
@@ -15,7 +15,7 @@ from twofold.learners.families import (
     SupportVectorFamily,
 )
 from twofold.learners.forest import fit_forest
-from twofold.learners.gini import bootstrap_copies
+from twofold.learners.gini import NodeSizes, bootstrap_copies
 from twofold.learners.linear import Request, fit_linear, kernel_gamma
 from twofold.learners.training_data import TrainingData
 from twofold.operators.scoring import score_rows
@@ -100,7 +100,7 @@ def test_only_the_radial_kernel_separates_rings(spark):
     assert radial == 1 and linear < 0.75
 
 
-def test_boosting_without_overlap_is_plain_greedy_boosting(coarse, coarse_rows):
+def test_boosting_is_plain_greedy_boosting(coarse, coarse_rows):
     x = plain.encoder(coarse_rows, ["a", "b"], ["c"])(coarse_rows).to_numpy()
     label = coarse_rows.target.to_numpy()
 
@@ -117,31 +117,28 @@ def test_boosting_without_overlap_is_plain_greedy_boosting(coarse, coarse_rows):
         p = plain.sigmoid(margin)
         for rows in leaves(np.arange(len(x)), label - p, depth=3):
             margin[rows] += 0.1 * (label - p)[rows].sum() / (p * (1 - p))[rows].sum()
-    model = BoostingFamily(coarse, "GB").fit({"n_estimators": 5, "overlap": 1})
+    model = BoostingFamily(coarse, "GB").fit({"n_estimators": 5})
     np.testing.assert_allclose(outputs(coarse, model), margin, atol=1e-9)
 
 
-def test_overlapping_trees_fit_as_well_and_survive_checkpoints(coarse, coarse_rows, monkeypatch):
+def test_shorter_boosting_is_a_prefix_and_survives_checkpoints(coarse, coarse_rows, monkeypatch):
     def loss(model):
         return np.logaddexp(0, (1 - 2 * coarse_rows.target) * outputs(coarse, model)).mean()
 
     family = BoostingFamily(coarse, "GB")
-    settings = [{"n_estimators": 12, "overlap": overlap} for overlap in (1, 3)]
-    family.prefit([Fit(coarse.whole, params) for params in settings])
-    one_by_one, overlapping = map(family.fit, settings)
-    assert loss(overlapping) == pytest.approx(loss(one_by_one), rel=0.02)
-
+    family.prefit([Fit(coarse.whole, {"n_estimators": 12})])
     monkeypatch.setattr("twofold.learners.boosting.PASSES_PER_CHECKPOINT", 2)
     monkeypatch.setattr("twofold.learners.boosting.MIN_ROWS_PER_TASK", 100)
     shorter = BoostingFamily(coarse, "GB").fit({"n_estimators": 6})
     assert loss(shorter) == pytest.approx(loss(family.fit({"n_estimators": 6})), rel=1e-12)
 
 
-def test_every_forest_split_is_the_best_cut_of_its_feature(coarse, coarse_rows):
+@pytest.mark.parametrize("sizes", [NodeSizes(), NodeSizes(25, 8)])
+def test_every_forest_split_is_the_best_cut_of_its_feature(coarse, coarse_rows, sizes):
     x = plain.encoder(coarse_rows, ["a", "b"], ["c"])(coarse_rows).to_numpy()
     label = coarse_rows.target.to_numpy()
     draws = coarse.stored.toPandas().sort_values("row_id").draw.to_numpy()
-    nodes = fit_forest(coarse, "RF", 3, None).nodes.toPandas()
+    nodes = fit_forest(coarse, "RF", 3, None, sizes).nodes.toPandas()
 
     def impurity_mass(weight):
         return 2 * (weight @ label) * (weight @ (1 - label)) / weight.sum()
@@ -150,9 +147,18 @@ def test_every_forest_split_is_the_best_cut_of_its_feature(coarse, coarse_rows):
         node = tree.loc[node_no]
         assert node.weight == pytest.approx(weight.sum())
         assert node.weight * node.impurity == pytest.approx(impurity_mass(weight))
+        assert node.n_rows == np.count_nonzero(weight) >= sizes.min_samples_leaf
+        assert node.positive_share == pytest.approx(weight @ label / weight.sum())
+
+        def allowed_cuts(values):
+            drawn = values[weight > 0]
+            smaller = {cut: min((drawn <= cut).sum(), (drawn > cut).sum()) for cut in set(drawn)}
+            return [cut for cut, n_rows in smaller.items() if n_rows >= sizes.min_samples_leaf]
+
+        splittable = node.n_rows >= sizes.min_samples_split and any(map(allowed_cuts, x.T))
+        assert (node.feature_no >= 0) == (splittable and node.impurity > 0)
         if node.feature_no < 0:
             assert node.leaf_value == pytest.approx(weight @ label / weight.sum())
-            assert node.impurity == 0 or len(np.unique(x[weight > 0], axis=0)) == 1
             return
         values = x[:, node.feature_no]
 
@@ -160,7 +166,7 @@ def test_every_forest_split_is_the_best_cut_of_its_feature(coarse, coarse_rows):
             return impurity_mass(weight * (values <= cut)) + impurity_mass(weight * (values > cut))
 
         cut = node.threshold + 1e-9
-        assert cost(cut) == pytest.approx(min(map(cost, np.unique(values[weight > 0])[:-1])))
+        assert cost(cut) == pytest.approx(min(map(cost, allowed_cuts(values))))
         check(tree, node.left_no, weight * (values <= cut))
         check(tree, node.right_no, weight * (values > cut))
 
@@ -214,7 +220,8 @@ def test_every_family_learns_from_hundreds_of_categories(spark):
         assert plain.roc_auc(rows.target, outputs(data, family(data, "any").fit(params))) == 1
 
 
-def test_sigmoids_match_known_answers(spark):
+def test_sigmoids_match_known_answers(spark, monkeypatch):
+    monkeypatch.setattr("twofold.learners.calibration.GROUPS_AT_ONCE", 2)
     margins = [(-2.0, 0), (-1.0, 0), (-0.5, 1), (0.5, 0), (1.0, 1), (2.0, 1), (np.nan, 1), (1.0, 2)]
     rows = [("known", *row) for row in margins] + [("equal", 0.1, label) for label in (1, 1, 0)]
     rows += [("shifted", 1e6 + 1e-3 * margin, label) for margin, label in margins]
@@ -262,8 +269,23 @@ def test_models_do_well_on_held_out_rows_and_are_saved(spark, medium_tables, tmp
     again = score_rows(raw, load_model(spark, f"{tmp_path}/model")).toPandas().set_index("row_id")
     saved, fresh = (again.output, test.margin) if "margin" in test else (again.score, test.score)
     np.testing.assert_allclose(saved[test.row_id], fresh, atol=1e-12)
+    assert again.score.isna().all() == (query == "fit_rbf_svm")
 
 
 def test_training_needs_both_classes(spark):
     with pytest.raises(InputError, match="both classes"):
         prepared(spark, pd.DataFrame({"a": [1.0, 2.0, 3.0], "target": [1, 1, 7]}))
+
+
+def test_bins_and_landmarks_are_settings(spark, coarse_rows, monkeypatch):
+    monkeypatch.setattr("twofold.learners.training_data.SAMPLE_ROWS", 10)
+    data = prepared(spark, coarse_rows, max_bins=4)
+    assert [len(edges) for edges in data.whole.edges.values()] == [3, 3]
+    ((kernel, _),) = fit_linear(data, [Request(data.whole, 1.0, "rbf", landmarks=40)])
+    assert len(kernel.points) == 40
+
+
+def test_a_fit_that_does_not_converge_is_an_error(coarse, monkeypatch):
+    monkeypatch.setattr("twofold.learners.newton.MAX_PASSES", 1)
+    with pytest.raises(ConvergenceError):
+        fit_linear(coarse, [Request(coarse.whole)])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twofold.errors import InputError
 from twofold.functions.columns import SEED
 from twofold.learners.families import BASELINE_MODELS, FAMILIES
+from twofold.learners.training_data import MAX_BINS
 from twofold.operators.scoring import score_rows
 from twofold.operators.selection import SCORERS
 from twofold.operators.splits import SPLIT_NAMES, Splits
@@ -23,14 +24,16 @@ from twofold.sources.reports import Reports
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Splits | str:
     if options.csv:
+        if options.val or options.test:
+            raise InputError("--val and --test go with --train; --csv names all three splits.")
         return options.csv
     paths = {name: getattr(options, name) for name in SPLIT_NAMES}
     tables = {name: spark.read.parquet(path) for name, path in paths.items() if path}
-    return Splits.of(options.label, **tables)
+    return Splits.of(options.label_column, **tables)
 
 
 def _training_options(options: argparse.Namespace) -> dict:
-    names = ("out_dir", "model", "experiment", "explain_rows", "seed")
+    names = ("out_dir", "model", "experiment", "explain_rows", "seed", "label_column", "max_bins")
     return {name: getattr(options, name) for name in names}
 
 
@@ -54,9 +57,9 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     model, reports = load_model(spark, options.model), Reports(spark, options.out_dir)
     if options.csv:
         scored = score_delivery(read_csv_folders(spark, options.csv), model, reports)
-    else:
-        scored = reports.table("scored", score_rows(spark.read.parquet(options.table), model))
-    return scored.groupBy("prediction").count()
+        return scored.groupBy("prediction").count()
+    scored = reports.table("scored", score_rows(spark.read.parquet(options.table), model))
+    return scored.groupBy(scored.columns[-1]).count()
 
 
 def _add_training_arguments(job: argparse.ArgumentParser, models: Sequence[str], name: str) -> None:
@@ -65,7 +68,8 @@ def _add_training_arguments(job: argparse.ArgumentParser, models: Sequence[str],
     source.add_argument("--train", help="Parquet table of training rows")
     job.add_argument("--val", help="Parquet table of validation rows")
     job.add_argument("--test", help="Parquet table of test rows")
-    job.add_argument("--label", help="the tables' label column (default: target, else condition)")
+    job.add_argument("--label", dest="label_column", help="default: target, else condition")
+    job.add_argument("--max-bins", type=int, default=MAX_BINS, help="values that trees tell apart")
     job.add_argument("--model", choices=["all", *models], default="all")
     job.add_argument("--experiment", default=name, help="name under which the run is recorded")
     job.add_argument("--explain-rows", type=int, help="explain a sample of this size, not all rows")

@@ -1,9 +1,13 @@
-"""Errors that jobs raise when they refuse their input."""
+"""Errors that jobs raise when they refuse their input or cannot finish."""
 
 
 class InputError(ValueError):
     """The data or the settings cannot be used as given."""
 
 
-class TooLargeError(InputError):
+class TooLargeError(RuntimeError):
     """Something that must fit in one process, such as a model, exceeds its bound."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative fit used up its passes without reaching its optimum."""

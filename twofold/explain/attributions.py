@@ -1,49 +1,64 @@
 """Shapley attributions of every row of a table, and their summaries.
 
-An attribution table has the kept columns and ``model``, ``feature_no``, ``feature``, ``phi`` and
-``base_value``. A row's ``phi`` values add up to what is explained less ``base_value``. The methods
-here use a model's structure and need no shuffle; :mod:`twofold.explain.walks` explains any model.
+An attribution table has the kept columns and ``model``, ``method``, ``feature_no``, ``feature``, its
+encoded ``value``, ``phi`` and ``base_value``. A row's ``phi`` values add up to what is explained
+less ``base_value``. The method depends on the kind of model alone, never on its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twofold.errors import InputError, TooLargeError
-from twofold.explain.coalitions import CoalitionGame
-from twofold.explain.tree_paths import TreePaths
+from twofold.errors import InputError
+from twofold.explain.coalitions import CoalitionGame, coalition_design, order_design
+from twofold.explain.forest_parts import summed_over_parts
+from twofold.explain.kernel_orders import KernelOrders
+from twofold.explain.pair_walks import PairWalks
+from twofold.explain.tree_paths import leaf_blocks, path_attributions
 from twofold.functions.batches import list_column
 from twofold.functions.columns import SEED, element_of
+from twofold.functions.names import given_name
 from twofold.functions.rates import share
 from twofold.models.encoding import RowFunction, raw_features
 from twofold.models.model import Model
 from twofold.models.trees import NODE_LINKS, Trees
 from twofold.operators.ordering import placed, window
 from twofold.operators.preparation import filled_text, scaled_number
+from twofold.operators.scoring import MAX_EXPRESSION_WIDTH
 from twofold.runtime import materialize
 
-# The cost of path-dependent values per row grows with the number of nodes.
-MAX_PATH_NODES = 100_000
+# The leaves' paths are sent to every task up to this many nodes; larger models meet the rows in a
+# shuffle, with the same result.
+MAX_SHIPPED_PATH_NODES = 20_000
+
+COLUMN_ORDERS = 12
 
 TOP_FEATURES = 20
 PLOT_BINS = 60
 
 
-def _named(long: DataFrame, model: Model, players: Sequence[str], base_value: float) -> DataFrame:
+def _named(
+    long: DataFrame, model: Model, method: str, players: Iterable[str], base: float | None = None
+) -> DataFrame:
     return long.withColumns(
         {
             "model": F.lit(model.name),
+            "method": F.lit(method),
             "feature": element_of(players, "string", "feature_no"),
-            "base_value": F.lit(float(base_value)),
+            "base_value": F.col("base_value") if base is None else F.lit(float(base)),
         }
     )
 
 
+def _n_trees(model: Model) -> int:
+    return model.nodes.agg(F.max("tree_no")).first()[0] + 1
+
+
 def _batch_attributions(
     rows: DataFrame, model: Model, keep: Sequence[str], **measures: RowFunction
 ) -> DataFrame:
@@ -60,66 +75,136 @@ def _batch_attributions(
 
     wide = rows.select(*keep, *(column(measure).alias(name) for name, measure in measures.items()))
     # The outer generator keeps Catalyst from computing the arrays again to filter out empty ones.
-    long = wide.selectExpr("* EXCEPT (phi)", "posexplode_outer(phi) AS (feature_no, phi)")
-    return long.withColumns({n: F.get(n, "feature_no") for n in measures if n != "phi"})
+    first, *others = measures
+    long = wide.selectExpr(*keep, *others, f"posexplode_outer({first}) AS (feature_no, {first})")
+    return long.withColumns({name: F.get(name, "feature_no") for name in others})
 
 
-def linear_attributions(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
-    """A linear model's output by encoded feature, with that feature's ``value``."""
+def linear_attributions(
+    rows: DataFrame, model: Model, keep: Sequence[str], means: np.ndarray | None = None
+) -> DataFrame:
+    """A linear model's output by encoded feature, against their ``means`` or its background's."""
     if model.kind != "linear" or model.background is None:
         raise InputError(f"Model {model.name!r} is no linear model with a background.")
-    model.encoding.check_input(rows.schema)
-    values = (
-        F.expr(scaled_number(f.column, f.fill_number, f.center, f.spread))
-        if f.category is None
-        else (filled_text(f.column, f.fill_text) == f.category).cast("double")
-        for f in model.encoding.features
-    )
-    long = rows.select(*keep, F.posexplode(F.array(*values)).alias("feature_no", "value"))
-    usual = element_of(model.background.mean(axis=0).tolist(), "double", "feature_no")
+    encoding = model.encoding
+    encoding.check_input(rows.schema)
+    means = encoding.dense(model.background).mean(axis=0) if means is None else means
+    if encoding.width > MAX_EXPRESSION_WIDTH:
+        long = _batch_attributions(rows, model, keep, value=np.asarray)
+    else:
+        values = (
+            F.expr(scaled_number(f.column, f.fill_number, f.center, f.spread))
+            if f.category is None
+            else (filled_text(f.column, f.fill_text) == f.category).cast("double")
+            for f in encoding.features
+        )
+        long = rows.select(*keep, F.posexplode(F.array(*values)).alias("feature_no", "value"))
+    usual = element_of(means.tolist(), "double", "feature_no")
     coefficient = element_of(model.predictor.coefficients.tolist(), "double", "feature_no")
     attributed = long.withColumn("phi", coefficient * (F.col("value") - usual))
-    return _named(attributed, model, model.encoding.names, model.predictor(model.background).mean())
+    return _named(attributed, model, "linear", encoding.names, model.predictor(means[None])[0])
 
 
-def has_short_paths(model: Model) -> bool:
-    """Whether ``model`` is a tree model small enough for :func:`tree_attributions`."""
-    in_memory = model.nodes is not None and model.predictor is not None
-    return in_memory and len(model.predictor.leaf_value) <= MAX_PATH_NODES
+def tree_attributions(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
+    """A tree model's output by encoded feature, exactly. The work is rows times leaves."""
+    encoding, ensemble = model.encoding, model.predictor
+    encoding.check_input(rows.schema)
+    if ensemble is not None and len(ensemble.leaf_value) <= MAX_SHIPPED_PATH_NODES:
+        nodes = model.nodes.select(*NODE_LINKS, "weight", "leaf_value").toArrow()
+        values = ensemble.scaled(nodes["leaf_value"].to_numpy())
+        blocks = list(leaf_blocks(Trees.of(nodes), values, nodes["weight"].to_numpy()))
+        long = _batch_attributions(
+            rows, model, keep, phi=lambda x: path_attributions(blocks, x)[0], value=np.asarray
+        )
+        base = ensemble.intercept + sum(block.base_value for block in blocks)
+        return _named(long, model, "tree", encoding.names, base)
 
+    scale = ensemble.scaled(1) if ensemble else 1 / _n_trees(model)
+    intercept = ensemble.intercept if ensemble else 0.0
 
-def tree_attributions(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
-    """A tree model's output by encoded feature, exactly, with that feature's ``value``."""
-    if not has_short_paths(model):
-        raise TooLargeError(f"Path-dependent values allow {MAX_PATH_NODES:,} tree nodes at most.")
-    nodes = model.nodes.select(*NODE_LINKS, "weight", "leaf_value").toArrow()
-    values = model.predictor.scaled(nodes["leaf_value"].to_numpy())
-    paths = TreePaths(Trees.of(nodes), values, nodes["weight"].to_numpy())
-    long = _batch_attributions(rows, model, keep, phi=paths, value=np.asarray)
-    return _named(long, model, model.encoding.names, model.predictor.intercept + paths.base_value)
+    def attribute(part: pa.Table, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        values, encoded = scale * part["leaf_value"].to_numpy(), encoding.dense(cells)
+        leaves = leaf_blocks(Trees.of(part), values, part["weight"].to_numpy())
+        return encoded, *path_attributions(leaves, encoded)
+
+    long = summed_over_parts(rows, model, keep, attribute)
+    long = long.withColumn("base_value", F.col("base_value") + intercept)
+    return _named(long, model, "tree", encoding.names)
+
+
+def kernel_attributions(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
+    """A kernel model's margin by encoded feature, estimated."""
+    orders = KernelOrders(model.predictor, model.encoding.dense(model.background), SEED)
+    long = _batch_attributions(rows, model, keep, phi=orders, value=np.asarray)
+    return _named(long, model, "kernel", model.encoding.names, orders.base_value)
 
 
 def output_attributions(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
-    """The exact attributions of a linear or a tree model's output to its encoded features."""
-    attribute = linear_attributions if model.kind == "linear" else tree_attributions
-    return attribute(rows, model, keep)
+    """Any model's output by encoded feature."""
+    methods = {"linear": linear_attributions, "kernel": kernel_attributions}
+    return methods.get(model.kind, tree_attributions)(rows, model, keep)
 
 
 def probability_attributions(
     rows: DataFrame, model: Model, keep: Sequence[str], budget: int | None = None, seed: int = SEED
 ) -> DataFrame:
-    """A linear or kernel model's probability by raw column; exact unless there is a ``budget``."""
-    game = CoalitionGame(model, budget, seed)
-    long = _batch_attributions(rows, model, keep, phi=game)
-    return _named(long, model, model.encoding.columns, game.base_value)
+    """The probability of any model but a forest by raw column; exact without a ``budget``."""
+    design = coalition_design(len(model.encoding.columns), budget, seed)
+    return _by_coalitions(rows, model, keep, design)
+
+
+def _by_coalitions(rows: DataFrame, model: Model, keep: Sequence[str], design: tuple) -> DataFrame:
+    game, encoding = CoalitionGame(model, *design), model.encoding
+    long = _batch_attributions(rows, model, keep, phi=game, value=encoding.compact)
+    return _named(long, model, "coalitions", map(given_name, encoding.columns), game.base_value)
+
+
+def column_attributions(
+    rows: DataFrame, model: Model, keep: Sequence[str], seed: int = SEED
+) -> DataFrame:
+    """Any model's probability by raw column, against its background, closely estimated.
+
+    The ``value`` of a categorical column is its category's code.
+    """
+    encoding, background, ensemble = model.encoding, model.background, model.predictor
+    names, layout = list(map(given_name, encoding.columns)), (encoding.column_of, encoding.code_of)
+    if model.kind != "forest":
+        return _by_coalitions(rows, model, keep, order_design(len(names), COLUMN_ORDERS, seed))
+    n_trees = _n_trees(model)
+    if ensemble is not None:
+        trees = ensemble.trees.by_column(*layout)
+        walks = PairWalks(trees, ensemble.leaf_value, np.arange(n_trees), n_trees, background)
+        long = _batch_attributions(
+            rows, model, keep, phi=lambda x: walks(encoding.compact(x)), value=encoding.compact
+        )
+        return _named(long, model, "pair_walks", names, walks.base_value)
+
+    def attribute(part: pa.Table, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        own = Trees.of(part).by_column(*layout)
+        tree_no = part["tree_no"].to_numpy()[own.roots]
+        pairs = PairWalks(own, part["leaf_value"].to_numpy(), tree_no, n_trees, background)
+        return cells, pairs(cells), pairs.base_value
+
+    encoding.check_input(rows.schema)
+    return _named(summed_over_parts(rows, model, keep, attribute), model, "pair_walks", names)
+
+
+def _mean(attributions: DataFrame, measure: str) -> str:
+    weight = _weight(attributions)
+    return f"sum({weight} * {measure}) / sum({weight})"
+
+
+def _weight(attributions: DataFrame) -> str:
+    """SQL for the number of rows that an attribution stands for."""
+    return "stands_for" if "stands_for" in attributions.columns else "1"
 
 
 def summarise(attributions: DataFrame, top: int | None = TOP_FEATURES) -> DataFrame:
     """Each model's ``top`` features by mean absolute attribution, with their ``place``."""
-    summary = attributions.groupBy("model", "feature_no", "feature").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("avg(abs(phi)) AS mean_abs_phi"),
-        F.expr("avg(phi) AS mean_phi"),
+    summary = attributions.groupBy("model", "method", "feature_no", "feature").agg(
+        F.expr(f"bigint(round(sum({_weight(attributions)}))) AS n_rows"),
+        F.expr(f"{_mean(attributions, 'abs(phi)')} AS mean_abs_phi"),
+        F.expr(f"{_mean(attributions, 'phi')} AS mean_phi"),
         F.expr("min(phi) AS min_phi"),
         F.expr("max(phi) AS max_phi"),
         F.expr("max(base_value) AS base_value"),
@@ -137,12 +222,16 @@ def plot_dots(attributions: DataFrame, top: int = TOP_FEATURES, bins: int = PLOT
     """
     feature = ["model", "feature_no", "feature"]
     # No more than `top` rows per model, so this broadcast is bounded.
-    shown = F.broadcast(materialize(summarise(attributions, top).drop("base_value")))
+    shown = F.broadcast(materialize(summarise(attributions, top).drop("method", "base_value")))
     step = f"least(int({share('phi - min_phi', 'max_phi - min_phi')} * {bins}), {bins - 1}) AS bin"
     dots = (
         attributions.join(shown, feature)
         .groupBy(*feature, "place", "mean_abs_phi", F.expr(step))
-        .agg(F.expr("count(*) AS n"), F.expr("avg(phi) AS phi"), F.expr("avg(value) AS mean_value"))
+        .agg(
+            F.expr(f"bigint(round(sum({_weight(attributions)}))) AS n"),
+            F.expr(f"{_mean(attributions, 'phi')} AS phi"),
+            F.expr(f"{_mean(attributions, 'value')} AS mean_value"),
+        )
     )
     lowest, highest = (f"{extreme}(mean_value) {window(feature)}" for extreme in ("min", "max"))
     return dots.selectExpr(

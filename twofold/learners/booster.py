@@ -58,24 +58,17 @@ class LevelTree:
 
 
 class Booster:
-    """``finished`` trees, and up to ``overlap`` that are still ``growing``, oldest first."""
-
-    def __init__(
-        self,
-        training_set: TrainingSet,
-        learning_rate: float,
-        depth: int,
-        overlap: int,
-        n_trees: int,
-    ):
-        if min(learning_rate, depth, overlap, n_trees) <= 0 or depth > MAX_DEPTH:
+    """The ``finished`` trees, and the one that is ``growing`` until there are enough."""
+
+    def __init__(self, training_set: TrainingSet, learning_rate: float, depth: int, n_trees: int):
+        if min(learning_rate, depth, n_trees) <= 0 or depth > MAX_DEPTH:
             raise InputError(f"Boosting settings must be positive, and depth at most {MAX_DEPTH}.")
         self.training_set, self.bins = training_set, Bins(training_set)
-        self.learning_rate, self.depth = learning_rate, depth
-        self.overlap, self.n_trees = overlap, n_trees
+        self.learning_rate, self.depth, self.n_trees = learning_rate, depth, n_trees
         self.prior = math.log(training_set.class_rows[1] / training_set.class_rows[0])
         self.finished: list[LevelTree] = []
-        self.growing = [LevelTree()]
+        self.growing: LevelTree | None = LevelTree()
+        self._parents: np.ndarray | None = None
 
         # A histogram lists the bins of all columns one after the other.
         sizes = self.bins.sizes
@@ -83,16 +76,20 @@ class Booster:
         self._bin = np.concatenate([np.arange(size) for size in sizes])
         self._is_category = ~np.isin(self._column, list(self.bins.edges))
 
-    def advance(self, histograms: np.ndarray) -> None:
-        """Add a level to every growing tree, given their histograms one after the other."""
-        for tree in self.growing:
-            shape = (len(SUMS), len(self._bin), len(tree.steps))
-            own, histograms = np.split(histograms, [math.prod(shape)])
-            self._add_level(tree, own.reshape(shape))
-        if len(self.growing[0].levels) == self.depth:
-            self.finished.append(self.growing.pop(0))
-        if len(self.growing) < min(self.overlap, self.n_trees - len(self.finished)):
-            self.growing.append(LevelTree())
+    def advance(self, sums: np.ndarray) -> None:
+        """Add a level to the growing tree, given the histogram of its root or its right leaves.
+
+        A left leaf's histogram is its parent's less its sibling's.
+        """
+        tree, histogram = self.growing, sums.reshape(len(SUMS), len(self._bin), -1)
+        if tree.levels:
+            siblings = np.stack([self._parents - histogram, histogram], axis=3)
+            histogram = siblings.reshape(len(SUMS), len(self._bin), -1)
+        self._add_level(tree, histogram)
+        self._parents = histogram
+        if len(tree.levels) == self.depth:
+            self.finished.append(tree)
+            self.growing = LevelTree() if len(self.finished) < self.n_trees else None
 
     def _add_level(self, tree: LevelTree, histogram: np.ndarray) -> None:
         """Split each leaf where the squared error of the residuals falls most."""

@@ -1,12 +1,8 @@
 """Gradient-boosted trees on log loss (Friedman, 2001), grown from histograms summed by Spark.
 
 Boosting starts at the prior log-odds and gives each leaf a Newton step. MLlib's boosting does
-neither, so its probabilities differ. One pass adds a level to the unfinished trees of every fit.
-
-Trees *overlap*: one is begun while its predecessors still lack their last levels, so a tree costs
-one pass and not one per level. Its upper splits are then chosen on residuals that miss those
-levels; its last splits and its leaf values always come from exact residuals. With ``overlap=1``
-every split does.
+neither, so its probabilities differ. One pass adds a level to the growing tree of every fit,
+and every split is chosen on the residuals of all earlier trees.
 """
 
 from __future__ import annotations
@@ -27,7 +23,7 @@ from twofold.operators.batch_sums import Summands, sum_over_batches
 from twofold.runtime import cached, materialize, parallelism
 
 # After this many passes the finished trees are added into the stored margins.
-PASSES_PER_CHECKPOINT = 26
+PASSES_PER_CHECKPOINT = 30
 
 # Bounds on a task's rows: fewer are not worth a task in a loop of short passes.
 MIN_ROWS_PER_TASK = 25_000
@@ -43,7 +39,7 @@ class _Progress(NamedTuple):
     dtype: np.dtype
     sizes: list[int]
     finished: list[LevelTree]
-    growing: list[LevelTree]
+    growing: LevelTree | None
 
 
 def _binned_blocks(data: TrainingData, boosters: Sequence[Booster]) -> DataFrame:
@@ -85,20 +81,22 @@ def _unpacked(batch: pa.RecordBatch, progress: Sequence[_Progress]) -> Iterator[
 
 
 def _histograms(blocks: DataFrame, progress: Sequence[_Progress]) -> dict[int, np.ndarray]:
-    """Per fit and growing tree: rows, residuals and curvature, summed by bin and leaf."""
+    """Per fit: rows, residuals and curvature by bin, in the growing tree's root or right leaves."""
 
     def summarise(batch: pa.RecordBatch) -> Summands:
         for fit, binned, label, margin in _unpacked(batch, progress):
-            sums = []
-            for tree in progress[fit].growing:
-                leaves, position, p = len(tree.steps), tree.positions(binned), logistic(margin)
-                cells = binned.astype(np.intp) * leaves + position
-                for weight in (None, label - p, p * (1 - p)):
-                    for cell, size in zip(cells, progress[fit].sizes):
-                        sums.append(np.bincount(cell, weight, size * leaves))
-                margin += tree.steps[position]
-            if sums:
-                yield fit, np.concatenate(sums)
+            if (tree := progress[fit].growing) is None:
+                continue
+            pair, is_right = np.divmod(tree.positions(binned), 2)
+            rows = np.flatnonzero(is_right) if tree.levels else slice(None)
+            n_pairs, p = max(1, len(tree.steps) // 2), logistic(margin[rows])
+            cells = binned[:, rows].astype(np.intp, order="C") * n_pairs + pair[rows]
+            sums = [
+                np.bincount(cell, weight, size * n_pairs)
+                for weight in (None, label[rows] - p, p * (1 - p))
+                for cell, size in zip(cells, progress[fit].sizes)
+            ]
+            yield fit, np.concatenate(sums)
 
     return sum_over_batches(blocks, summarise)
 

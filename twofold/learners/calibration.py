@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import warnings
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twofold.errors import ConvergenceError
 from twofold.functions.columns import element_of, is_finite, sigmoid
 from twofold.functions.labels import HAS_LABEL
 from twofold.operators.joins import attach
-from twofold.runtime import collect_bounded, local_table, materialize
+from twofold.runtime import local_table, materialize
 
-MAX_GROUPS = 100_000
+GROUPS_AT_ONCE = 100_000
 MAX_PASSES = 200
 TOLERANCE = 1e-10
 
@@ -26,9 +28,8 @@ _SUMS = """array(sum(greatest(z, 0) + log1p(exp(-abs(z))) - target * z),
 def fit_sigmoids(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per group of rows with a ``label`` and a finite ``margin``: the ``slope`` and ``shift``.
 
-    Each pass is one aggregation that takes a damped Newton step for all groups at once.
+    Each pass is one aggregation that takes a damped Newton step for ``GROUPS_AT_ONCE`` groups.
     """
-    spark = rows.sparkSession
     usable = rows.where(f"{HAS_LABEL} AND {is_finite('margin')}")
     summary = usable.groupBy(keys).agg(
         F.expr("count_if(label = 1) AS n_positive"),
@@ -37,14 +38,23 @@ def fit_sigmoids(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.expr("max(margin) - min(margin) AS span"),
         F.expr("0 AS group_no"),
     )
-    found = collect_bounded(summary, MAX_GROUPS, "groups to calibrate")
-    groups = local_table(spark, ((*row[:-1], no) for no, row in enumerate(found)), summary.schema)
+    fitted = []
+    for found in batched(summary.toLocalIterator(), GROUPS_AT_ONCE):
+        numbered = ((*row[:-1], no) for no, row in enumerate(found))
+        groups = local_table(rows.sparkSession, numbered, summary.schema)
+        fitted.append(_fit_groups(usable, keys, groups, len(found)))
+    if not fitted:
+        return summary.selectExpr(*keys, "n_positive", "n_negative", "0D AS slope", "0D AS shift")
+    return reduce(DataFrame.union, fitted)
+
+
+def _fit_groups(usable: DataFrame, keys: list[str], groups: DataFrame, n_groups: int) -> DataFrame:
     points = attach(usable, groups, keys).selectExpr(
         "group_no",
         "coalesce(try_divide(margin - center, span), 0) AS x",
         "if(label = 1, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2)) AS target",
     )
-    lines = _best_lines(materialize(points), len(found))
+    lines = _best_lines(materialize(points), n_groups)
     slope = "coalesce(try_divide(line[0], span), 0)"
     return _with_line(groups, lines).selectExpr(
         *(*keys, "n_positive", "n_negative"),
@@ -76,5 +86,4 @@ def _best_lines(points: DataFrame, n_groups: int) -> np.ndarray:
             move[no] = -np.linalg.solve(hessian, [by_slope, by_shift])
         if (np.abs(move) <= TOLERANCE * (1 + np.abs(best))).all():
             return best + move
-    warnings.warn(f"Some sigmoids did not converge in {MAX_PASSES} passes.", stacklevel=3)
-    return best
+    raise ConvergenceError(f"Some sigmoids did not converge in {MAX_PASSES} passes.")

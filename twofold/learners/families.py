@@ -19,9 +19,10 @@ from twofold.functions.columns import element_of
 from twofold.learners.boosting import Booster, boost, boosted_model
 from twofold.learners.calibration import fit_sigmoids
 from twofold.learners.forest import fit_forest, held_out_votes
-from twofold.learners.linear import Request, fit_linear
+from twofold.learners.gini import NodeSizes
+from twofold.learners.linear import LANDMARKS, Request, fit_linear
 from twofold.learners.training_data import BACKGROUND_ROWS, TrainingData, TrainingSet
-from twofold.models.model import Model
+from twofold.models.model import Model, outputs_of
 from twofold.models.predictors import logistic
 from twofold.operators.splits import IDENTITY
 from twofold.runtime import concurrently, materialize
@@ -46,7 +47,7 @@ def score_held_out(data: TrainingData, fits: Sequence[Fit], models: Sequence[Mod
         for batch in batches:
             for no, (training_set, predictor, slope, shift) in enumerate(scorers):
                 rows = batch.filter(training_set.leaves_out(batch))
-                output = training_set.encoding.apply(predictor, rows["features"])
+                output = outputs_of(training_set.encoding, predictor, rows["features"])
                 answers = {
                     "fit": np.full(len(rows), no, np.int32),
                     "output": output,
@@ -88,7 +89,7 @@ class Family(ABC):
 
     def fit(self, params: Params) -> Model:
         """A model with probabilities and a background, fitted on all rows."""
-        background = self.data.encoded_sample(self.data.whole, BACKGROUND_ROWS)
+        background = self.data.sampled_cells(self.data.whole, BACKGROUND_ROWS)
         return replace(self._fit_whole(params), background=background)
 
     @abstractmethod
@@ -109,7 +110,7 @@ class _LinearFamily(Family):
         requests = []
         for training_set, params in fits:
             settings = self.settings(params)
-            requests.append(Request(training_set, settings["C"], settings.get("kernel")))
+            requests.append(Request(training_set, settings.pop("C"), **settings))
         return [
             Model(self.name, fit.training_set.encoding, solution.predictor)
             for fit, solution in zip(fits, fit_linear(self.data, requests))
@@ -132,7 +133,7 @@ class LogisticFamily(_LinearFamily):
 class SupportVectorFamily(_LinearFamily):
     """Class-balanced support-vector classifiers, calibrated on their held-out margins."""
 
-    defaults = {"C": 1.0, "kernel": "rbf"}
+    defaults = {"C": 1.0, "kernel": "rbf", "landmarks": LANDMARKS}
     grid = {"C": [0.5, 1.0, 2.0], "kernel": ["rbf", "linear"]}
 
     def _fit_whole(self, params: Params) -> Model:
@@ -155,17 +156,19 @@ class SupportVectorFamily(_LinearFamily):
 class ForestFamily(Family):
     """Random forests, class-balanced within each bootstrap."""
 
-    defaults = {"n_estimators": 100, "max_depth": None}
+    defaults = {"n_estimators": 100, "max_depth": None, **NodeSizes()._asdict()}
     grid = {"n_estimators": [150, 300], "max_depth": [None, 10, 20]}
 
     def _fit_whole(self, params: Params) -> Model:
-        return fit_forest(self.data, self.name, *self._size(params))
+        return fit_forest(self.data, self.name, *self._shape(params), self._node_sizes(params))
 
     def cross_score(self, fits: Sequence[Fit], calibrated: bool = False) -> DataFrame:
-        def scores(training_set: TrainingSet) -> DataFrame:
-            own = [no for no, fit in enumerate(fits) if fit.training_set is training_set]
-            sizes = [self._size(fits[no].params) for no in own]
-            votes = held_out_votes(self.data, training_set, sizes)
+        growths = [(fit.training_set, self._node_sizes(fit.params)) for fit in fits]
+
+        def scores(training_set: TrainingSet, sizes: NodeSizes) -> DataFrame:
+            own = [no for no, growth in enumerate(growths) if growth == (training_set, sizes)]
+            shapes = [self._shape(fits[no].params) for no in own]
+            votes = held_out_votes(self.data, training_set, shapes, sizes)
             return votes.selectExpr("*", "posexplode(votes) AS (no, output)").select(
                 *IDENTITY,
                 "label",
@@ -173,10 +176,13 @@ class ForestFamily(Family):
                 *map(F.expr, ("output", "output AS score", "int(output > 0.5) AS prediction")),
             )
 
-        jobs = (partial(scores, s) for s in dict.fromkeys(fit.training_set for fit in fits))
+        jobs = (partial(scores, *growth) for growth in dict.fromkeys(growths))
         return reduce(DataFrame.union, concurrently(self.data.spark, *jobs))
 
-    def _size(self, params: Params) -> tuple[int, int | None]:
+    def _node_sizes(self, params: Params) -> NodeSizes:
+        return NodeSizes(*map(self.settings(params).get, NodeSizes._fields))
+
+    def _shape(self, params: Params) -> tuple[int, int | None]:
         settings = self.settings(params)
         return settings["n_estimators"], settings["max_depth"]
 
@@ -184,7 +190,7 @@ class ForestFamily(Family):
 class BoostingFamily(Family):
     """Unweighted gradient-boosted trees. Fits that differ only in length share their trees."""
 
-    defaults = {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 3, "overlap": 3}
+    defaults = {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 3}
     grid = {"n_estimators": [100, 200], "learning_rate": [0.05, 0.1]}
 
     def __init__(self, data: TrainingData, name: str):
@@ -209,7 +215,7 @@ class BoostingFamily(Family):
 
     def _booster_of(self, fit: Fit) -> tuple[tuple, int]:
         settings = self.settings(fit.params)
-        shape = (settings[name] for name in ("learning_rate", "max_depth", "overlap"))
+        shape = (settings[name] for name in ("learning_rate", "max_depth"))
         return (fit.training_set, *shape), settings["n_estimators"]
 
     def _models(self, fits: Sequence[Fit]) -> list[Model]:

@@ -3,13 +3,15 @@
 A fully grown tree has about as many nodes as it has rows, and MLlib keeps every node of a forest
 in one process. Here, as in PLANET (Panda et al., 2009), only the tops of the trees are grown
 centrally, from class counts that Spark aggregates. Once a node's rows fit one task, they are
-shuffled there and the subtree is finished and written in place.
+shuffled there and the subtree is finished and written in place. The rows are binned once, to
+about a byte per column, and every later pass reads only those bins.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -17,10 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.errors import InputError, TooLargeError
+from twofold.errors import InputError
 from twofold.functions.batches import PARCELS, packed_rows, parcels, unpacked
 from twofold.learners.bins import Bins
-from twofold.learners.gini import BINS, SPLIT, Counts, Draws, Growth, Recipe, bootstrap_copies
+from twofold.learners.gini import (
+    BINS,
+    SPLIT,
+    TOTALS,
+    Counts,
+    Draws,
+    Growth,
+    NodeSizes,
+    Recipe,
+    bootstrap_copies,
+)
 from twofold.learners.training_data import TrainingData, TrainingSet
 from twofold.models.model import MAX_SHIPPED_NODES, Model, ensemble_if_small
 from twofold.models.trees import Trees
@@ -33,11 +45,15 @@ UNLIMITED = 2**31 - 1
 # A node is finished in one task when its draws times the features tried are no more than this.
 TASK_CELLS = 1 << 22
 
+# No task gets more than this share of a tree's draws, unless they are as few as this.
+TASK_SHARE = 0.5
+MIN_TASK_DRAWS = 1 << 14
+
 # Small trees are grown side by side up to this many rows, to keep the arrays long.
 BATCH_ROWS = 1 << 17
 
-# Nodes of the top are numbered below 2 ** TOP_BITS, and those below each of its leaves after that.
-TOP_BITS = 23
+# The nodes of the top are numbered first, and then each unit has 2 ** UNIT_BITS numbers.
+UNIT_BITS = 23
 
 # A generous estimate of the top nodes that a tree has for each task's worth of rows.
 TOP_NODES_PER_TASK = 32
@@ -54,7 +70,7 @@ def vote_column(depth: int) -> str:
     return f"vote_{depth}"
 
 
-def _node_table(recipe: Recipe, nodes: np.ndarray, unit: np.ndarray | int) -> pa.Table:
+def _node_table(recipe: Recipe, nodes: np.ndarray, unit: np.ndarray | int, n_top: int) -> pa.Table:
     is_leaf, share = nodes["feature"] < 0, recipe.positive_share(nodes)
     votes = nodes["votes"].T * is_leaf
     columns = {
@@ -64,45 +80,77 @@ def _node_table(recipe: Recipe, nodes: np.ndarray, unit: np.ndarray | int) -> pa
         "threshold": recipe.bins.thresholds(nodes["feature"], nodes["cut"]),
         "left_no": np.where(is_leaf, -1, nodes["left_no"]),
         "right_no": np.where(is_leaf, -1, nodes["left_no"] + 1),
+        "n_rows": nodes["n_rows"],
+        "positive_share": share,
         "weight": sum(recipe.weights(nodes)),
         "impurity": 2 * share * (1 - share),
         **{vote_column(depth): vote for depth, vote in zip(recipe.depths, votes)},
         "unit": np.full(len(nodes), unit, np.int32),
-        "top": nodes["node_no"] < 1 << TOP_BITS,
+        "top": nodes["node_no"] < n_top,
     }
     return pa.table({name: np.ascontiguousarray(values) for name, values in columns.items()})
 
 
-def _class_draws(rows: DataFrame, n_trees: int) -> np.ndarray:
-    """The size of each tree's bootstrap, by class."""
+def _row_type(bins: Bins) -> np.dtype:
+    return np.dtype([("draw", "i8"), ("label", "u1"), ("binned", bins.dtype, (len(bins.sizes),))])
+
+
+def _binned_blocks(rows: DataFrame, bins: Bins) -> DataFrame:
+    """Training rows as stored blocks of packed records."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.empty(len(batch), _row_type(bins))
+            block["draw"], block["label"] = batch["draw"], batch["label"]
+            block["binned"] = bins.of(bins.encoding.cells(batch["features"])).T
+            yield pa.record_batch({"block": [block.tobytes()]})
+
+    return materialize(rows.select("draw", "label", "features").mapInArrow(pack, "block binary"))
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], bins: Bins) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for block in batch["block"]:
+            yield np.frombuffer(block.as_buffer(), _row_type(bins))
+
+
+def _on_bins(recipe: Recipe, nodes: np.ndarray) -> Trees:
+    """Nodes as trees that binned rows descend."""
+    trees = replace(Trees.of(_node_table(recipe, nodes, -1, 0)), threshold=nodes["cut"])
+    return trees.by_column(recipe.bins.encoding.column_of, recipe.bins.encoding.code_of)
+
+
+def _bootstrap_totals(blocks: DataFrame, bins: Bins, n_trees: int) -> np.ndarray:
+    """Each tree's draws of either class, and the rows that it draws at all."""
 
     def summarise(batch: pa.RecordBatch) -> Summands:
-        trees = np.array_split(np.arange(n_trees)[:, None], 1 + n_trees * len(batch) // BATCH_ROWS)
-        for label in (0, 1):
-            draw = batch["draw"].to_numpy()[batch["label"].to_numpy() == label]
-            yield label, np.hstack([bootstrap_copies(draw, some).sum(axis=1) for some in trees])
+        for rows in _blocks([batch], bins):
+            draw, is_positive = rows["draw"].copy(), rows["label"] == 1
+            drawn = (bootstrap_copies(draw, tree) for tree in np.arange(n_trees)[:, None])
+            yield 0, [(n[~is_positive].sum(), n[is_positive].sum(), (n > 0).sum()) for n in drawn]
 
-    sums = sum_over_batches(rows.drop("features"), summarise)
-    return np.column_stack([sums[0], sums[1]]).astype(np.int64)
+    return sum_over_batches(blocks, summarise)[0].reshape(n_trees, -1).astype(np.int64)
 
 
-def _split_large_nodes(rows: DataFrame, top: Growth) -> None:
-    """Add one level to the tops: count per batch, add up by cell, choose per group of nodes."""
+def _split_large_nodes(blocks: DataFrame, top: Growth) -> None:
+    """Add one level to the tops: count per block, add up by cell, choose per group of nodes."""
     recipe, large = top.recipe, top.open
-    encoding, candidates = recipe.bins.encoding, recipe.candidates(large)
+    candidates = recipe.candidates(large)
     # The open nodes come first, so the position of such a leaf is its slot.
     nodes = np.concatenate([large, *top.closed])
-    trees, tree_of = Trees.of(_node_table(recipe, nodes, -1)), nodes["tree_no"]
+    nodes = nodes[np.isin(nodes["tree_no"], large["tree_no"])]
+    trees, tree_of = _on_bins(recipe, nodes), nodes["tree_no"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in encoding.chunks(batches):
-            cells = encoding.cells(batch["features"])
-            binned, draw, label = recipe.bins.of(cells), batch["draw"], batch["label"].to_numpy()
-            for roots, leaves in trees.descend(encoding.dense(cells)):
-                copies = bootstrap_copies(draw.to_numpy(), tree_of[roots, None])
+        for rows in _blocks(batches, recipe.bins):
+            binned, draw, label = rows["binned"].T.copy(), rows["draw"].copy(), rows["label"].copy()
+            counts = []
+            for roots, leaves in trees.descend(rows["binned"]):
+                copies = bootstrap_copies(draw, tree_of[roots, None])
                 tree, row = np.nonzero(copies * (leaves < len(large)))
                 draws = Draws(row, leaves[tree, row], 2 * copies[tree, row] + label[row])
-                yield pa.record_batch(recipe.count(binned, draws, candidates)._asdict())
+                counts.append(recipe.count(binned, draws, candidates))
+            yield pa.record_batch([np.hstack(n).astype(int) for n in zip(*counts)], Counts._fields)
 
     def choose(counts: pa.Table) -> pa.Table:
         ordered = Counts(*(column.to_numpy() for column in counts.sort_by("cell").columns))
@@ -110,17 +158,15 @@ def _split_large_nodes(rows: DataFrame, top: Growth) -> None:
         return pa.table({"slot": slots, "split": packed_rows(splits[:, None])})
 
     chosen = (
-        rows.mapInArrow(count, "cell long, n_0 long, n_1 long")
+        blocks.mapInArrow(count, "cell long, n_0 long, n_1 long, n_rows long")
         .groupBy("cell")
-        .agg(F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1"))
+        .agg(*(F.sum(total).alias(total) for total in TOTALS))
         .groupBy(F.expr(f"cell div {SLOTS_PER_GROUP * recipe.tried * BINS}"))
         .applyInArrow(choose, "slot long, split binary")
         .toArrow()
         .sort_by("slot")
     )
     top.split(chosen["slot"].to_numpy(), unpacked(chosen["split"], SPLIT))
-    if top.next_no > MAX_SHIPPED_NODES:
-        raise TooLargeError("The tops of the trees are too large; limit their depth.")
 
 
 class _Units:
@@ -130,29 +176,24 @@ class _Units:
     A tip that cannot be split, such as one of countless copies of a row, needs no rows at all.
     """
 
-    def __init__(self, recipe: Recipe, top_nodes: np.ndarray, cores: int):
+    def __init__(self, top: Growth, cores: int):
+        recipe, top_nodes = top.recipe, np.concatenate(top.closed)
         is_tip = top_nodes["feature"] < 0
         self.recipe, self.tips, self.tips_per_unit = recipe, top_nodes[is_tip], 1
         if is_tip.all():
-            most = MAX_SHIPPED_NODES / max(recipe.class_draws.sum(axis=1).max(), 1)
+            most = MAX_SHIPPED_NODES / max(recipe.totals[:, :2].sum(axis=1).max(), 1)
             self.tips_per_unit = math.ceil(min(len(self.tips) / cores, most))
         unit = np.where(is_tip, (np.cumsum(is_tip) - 1) // self.tips_per_unit, -1)
         self.needs_rows = np.bincount(unit[is_tip], recipe.can_split(self.tips)) > 0
-        table = _node_table(recipe, top_nodes, unit)
-        self.router = Router.of(table)
-        self.complete_nodes = table.filter(~is_tip | ~self.needs_rows[unit])
-        binned = ("binned", recipe.bins.dtype, (len(recipe.bins.sizes),))
-        self.row_type = np.dtype([("draw", "i8"), ("label", "u1"), binned])
+        self.n_top = top.next_no
+        self.top = _node_table(recipe, top_nodes, unit, self.n_top)
+        self.router = Router(_on_bins(recipe, top_nodes), unit)
+        self.complete_nodes = self.top.filter(~is_tip | ~self.needs_rows[unit])
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Parcels of binned rows, addressed to the units that need them."""
-        bins = self.recipe.bins
-        for batch in bins.encoding.chunks(batches):
-            cells = bins.encoding.cells(batch["features"])
-            rows = np.empty(len(batch), self.row_type)
-            rows["draw"], rows["label"] = batch["draw"], batch["label"]
-            rows["binned"] = bins.of(cells).T
-            for row, unit in self.router.visits(bins.encoding.dense(cells)):
+        for rows in _blocks(batches, self.recipe.bins):
+            for row, unit in self.router.visits(rows["binned"]):
                 wanted = self.needs_rows[unit]
                 if self.tips_per_unit == 1:
                     wanted &= bootstrap_copies(rows["draw"][row], self.tips["tree_no"][unit]) > 0
@@ -160,75 +201,93 @@ class _Units:
 
     def grow(self, arrived: pa.Table) -> Iterator[pa.RecordBatch]:
         """The nodes of one unit, from its parcels."""
-        unit, rows = arrived["address"][0].as_py(), unpacked(arrived["parcel"], self.row_type)
+        unit = arrived["address"][0].as_py()
+        rows = unpacked(arrived["parcel"], _row_type(self.recipe.bins))
         draw, label, binned = rows["draw"].copy(), rows["label"].copy(), rows["binned"].T.copy()
         tips = self.tips[unit * self.tips_per_unit :][: self.tips_per_unit]
         step = max(1, BATCH_ROWS // len(rows))
         for roots in np.split(tips, range(step, len(tips), step)):
-            growth = Growth(self.recipe, roots, first_no=(unit + 1) << TOP_BITS)
+            growth = Growth(self.recipe, roots, first_no=self.n_top + (unit << UNIT_BITS))
             nodes = growth.finish(binned, label, bootstrap_copies(draw, roots["tree_no"][:, None]))
-            yield from _node_table(self.recipe, nodes, unit).to_batches()
+            yield from _node_table(self.recipe, nodes, unit, self.n_top).to_batches()
 
 
-def _finish_units(rows: DataFrame, top: Growth) -> Wave:
+def _finish_units(blocks: DataFrame, top: Growth) -> Wave:
     """Shuffle the rows to the tips of the tops, and grow the rest of each tree there."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    units = _Units(top.recipe, np.concatenate(top.closed), cores)
-    tasks = min(len(units.needs_rows), OVERSUBSCRIPTION * parallelism(rows.sparkSession))
-    complete = rows.sparkSession.createDataFrame(units.complete_nodes)
+    spark = blocks.sparkSession
+    units = _Units(top, spark.sparkContext.defaultParallelism)
+    work = top.recipe.tried * int(units.tips["n_rows"].sum()) // TASK_CELLS
+    tasks = min(max(work, parallelism(spark)), OVERSUBSCRIPTION * parallelism(spark))
+    complete = spark.createDataFrame(units.complete_nodes)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return units.grow(pa.Table.from_batches(batches))
 
     grown = (
-        rows.mapInArrow(units.route, PARCELS)
+        blocks.mapInArrow(units.route, PARCELS)
         .selectExpr("int(address) AS address", "parcel")
-        .repartitionById(tasks, "address")
+        .repartitionById(min(tasks, len(units.needs_rows)), "address")
         .groupBy("address")
         .applyInArrow(grow, complete.schema)
     )
-    return Wave(units.router, grown.union(complete))
+    return Wave(units.top, grown.union(complete), top.recipe.bins.edges)
 
 
 def grow_waves(
-    data: TrainingData, training_set: TrainingSet, n_trees: int, depths: Sequence[int]
+    data: TrainingData,
+    training_set: TrainingSet,
+    n_trees: int,
+    depths: Sequence[int],
+    sizes: NodeSizes,
 ) -> Iterator[Wave]:
-    """The forest in waves of as many trees as keep their tops within the size bound."""
-    if n_trees < 1 or min(depths) < 1:
-        raise InputError("A forest needs at least one tree and one level.")
-    rows = data.rows.where(training_set.condition).select("draw", "label", "features")
-    recipe = Recipe(Bins(training_set), _class_draws(rows, n_trees), depths, data.seed)
-    task_draws = TASK_CELLS // recipe.tried
+    """The forest in waves of as many trees as keep their tops near the size bound."""
+    if min(n_trees, *depths, *sizes) < 1:
+        raise InputError("A forest needs at least one tree, one level and one row per node.")
+    bins = Bins(training_set)
+    blocks = _binned_blocks(data.rows.where(training_set.condition), bins)
+    recipe = Recipe(bins, _bootstrap_totals(blocks, bins, n_trees), depths, sizes, data.seed)
+    share = max(MIN_TASK_DRAWS, int(TASK_SHARE * training_set.n_rows))
+    task_draws = min(TASK_CELLS // recipe.tried, share)
     top_nodes = TOP_NODES_PER_TASK * math.ceil(training_set.n_rows / task_draws)
     per_wave = max(1, MAX_SHIPPED_NODES // top_nodes)
     for tree_no in np.split(np.arange(n_trees), range(per_wave, n_trees, per_wave)):
         top = Growth(recipe, recipe.roots(tree_no), first_no=1, leave_below=task_draws)
         while len(top.open):
-            _split_large_nodes(rows, top)
-        yield _finish_units(rows, top)
-
-
-def fit_forest(data: TrainingData, name: str, n_trees: int, max_depth: int | None) -> Model:
-    """A forest on all rows. Without ``max_depth``, trees grow until their leaves are pure."""
+            _split_large_nodes(blocks, top)
+        yield _finish_units(blocks, top)
+
+
+def fit_forest(
+    data: TrainingData,
+    name: str,
+    n_trees: int,
+    max_depth: int | None,
+    sizes: NodeSizes = NodeSizes(),
+) -> Model:
+    """A forest on all rows. Trees grow until their leaves are pure, too deep or too small."""
     depth = UNLIMITED if max_depth is None else max_depth
     waves = (
         materialize(wave.nodes.withColumn("wave", F.lit(no)))
-        for no, wave in enumerate(grow_waves(data, data.whole, n_trees, [depth]))
+        for no, wave in enumerate(grow_waves(data, data.whole, n_trees, [depth], sizes))
     )
     nodes = reduce(DataFrame.union, waves).withColumnRenamed(vote_column(depth), "leaf_value")
     return Model(name, data.whole.encoding, ensemble_if_small(nodes), nodes=nodes)
 
 
 def held_out_votes(
-    data: TrainingData, training_set: TrainingSet, sizes: Sequence[tuple[int, int | None]]
+    data: TrainingData,
+    training_set: TrainingSet,
+    shapes: Sequence[tuple[int, int | None]],
+    sizes: NodeSizes,
 ) -> DataFrame:
     """The held-out rows with their ``votes`` from a forest of each (trees, depth limit).
 
     Smaller and shallower forests are parts of the largest, so only that one is grown.
     """
-    depths = [UNLIMITED if depth is None else depth for _, depth in sizes]
-    ballots = [Ballot(vote_column(depth), n_trees) for depth, (n_trees, _) in zip(depths, sizes)]
-    waves = grow_waves(data, training_set, max(b.n_trees for b in ballots), sorted(set(depths)))
+    depths = [UNLIMITED if depth is None else depth for _, depth in shapes]
+    ballots = [Ballot(vote_column(depth), n_trees) for depth, (n_trees, _) in zip(depths, shapes)]
+    most_trees = max(ballot.n_trees for ballot in ballots)
+    waves = grow_waves(data, training_set, most_trees, sorted(set(depths)), sizes)
     held_out = data.rows.where(f"NOT ({training_set.condition})")
     votes = forest_votes(held_out, training_set.encoding, waves, ballots)
     return held_out.drop("features").join(votes, "key")

@@ -22,8 +22,11 @@ BIN_BITS = 8
 BINS = 1 << BIN_BITS
 MARK_BITS = 5
 
-# A chosen split, with the draws of each class that it sends right.
-SPLIT = np.dtype([("feature", "i4"), ("cut", "i4"), ("right_0", "i8"), ("right_1", "i8")])
+# What a node counts: its draws of each class, and the rows drawn at all.
+TOTALS = ("n_0", "n_1", "n_rows")
+
+# A chosen split, with the totals that it sends right.
+SPLIT = np.dtype([("feature", "i4"), ("cut", "i4"), *((total, "i8") for total in TOTALS)])
 
 # The quantiles of the Poisson distribution with mean 1, for each 16-bit random number.
 _COPIES = np.searchsorted(
@@ -40,11 +43,19 @@ class Draws(NamedTuple):
 
 
 class Counts(NamedTuple):
-    """Draws of each class by ascending ``cell``, which stands for (slot, candidate, bin)."""
+    """The totals by ascending ``cell``, which stands for (slot, candidate, bin)."""
 
     cell: np.ndarray
     n_0: np.ndarray
     n_1: np.ndarray
+    n_rows: np.ndarray
+
+
+class NodeSizes(NamedTuple):
+    """The fewest drawn rows, each counted once, that a node needs to be split, and a leaf."""
+
+    min_samples_split: int = 2
+    min_samples_leaf: int = 1
 
 
 def scrambled(seeds: np.ndarray) -> np.ndarray:
@@ -89,12 +100,16 @@ def bootstrap_copies(draw: np.ndarray, tree_no: np.ndarray) -> np.ndarray:
 class Recipe:
     """All that decides a forest's trees.
 
-    ``class_draws`` counts each tree's bootstrap by class, and balances the classes within it. A
-    node records its vote for each of ``depths``, so one growth serves several depth limits.
+    ``totals`` are those of each tree's bootstrap, and balance the classes within it. A node
+    records its vote for each of ``depths``, so one growth serves several depth limits.
     """
 
-    def __init__(self, bins: Bins, class_draws: np.ndarray, depths: Sequence[int], seed: int):
-        self.bins, self.class_draws, self.depths, self.seed = bins, class_draws, tuple(depths), seed
+    def __init__(
+        self, bins: Bins, totals: np.ndarray, depths: Sequence[int], sizes: NodeSizes, seed: int
+    ):
+        self.bins, self.totals, self.depths = bins, totals, tuple(depths)
+        self.sizes, self.seed = sizes, seed
+        class_draws = totals[:, :2]
         self.class_weights = class_draws.sum(axis=1)[:, None] / (2 * np.maximum(class_draws, 1))
         self.width = bins.encoding.width
         self.tried = math.isqrt(self.width)
@@ -109,8 +124,7 @@ class Recipe:
                 ("depth", "i4"),
                 ("seed", "u8"),
                 ("tries", "i4"),
-                ("n_0", "i8"),
-                ("n_1", "i8"),
+                *((total, "i8") for total in TOTALS),
                 ("votes", "f8", (len(depths),)),
                 ("feature", "i4"),
                 ("cut", "i4"),
@@ -123,7 +137,7 @@ class Recipe:
         nodes = np.zeros(len(tree_no), self.node_type)
         nodes["tree_no"], nodes["feature"] = tree_no, -1
         nodes["seed"] = scrambled(tree_no.astype(np.uint64) + np.uint64(self.seed % 2**32 << 32))
-        nodes["n_0"], nodes["n_1"] = self.class_draws[tree_no].T
+        nodes["n_0"], nodes["n_1"], nodes["n_rows"] = self.totals[tree_no].T
         nodes["votes"] = self.positive_share(nodes)[:, None]
         return nodes
 
@@ -137,10 +151,12 @@ class Recipe:
         return positive / np.maximum(negative + positive, 1e-300)
 
     def can_split(self, nodes: np.ndarray) -> np.ndarray:
-        """Which nodes are impure, above the depth limit, and have features left to try."""
+        """Which nodes are impure, large and shallow enough, and have features left to try."""
         impure = (nodes["n_0"] > 0) & (nodes["n_1"] > 0)
         untried = nodes["tries"] * self.tried < self.width
-        return impure & untried & (nodes["depth"] < max(self.depths))
+        to_split, per_leaf = self.sizes
+        large = nodes["n_rows"] >= max(to_split, 2 * per_leaf)
+        return impure & untried & large & (nodes["depth"] < max(self.depths))
 
     def candidates(self, nodes: np.ndarray) -> np.ndarray:
         """The next features in each node's own random order of them (nodes by ``tried``).
@@ -178,7 +194,8 @@ class Recipe:
         cell, mark = marked >> MARK_BITS, marked & ((1 << MARK_BITS) - 1)
         copies, starts = mark >> 1, np.flatnonzero(_run_starts(cell))
         positives = np.add.reduceat(copies * (mark & 1), starts)
-        return Counts(cell[starts], np.add.reduceat(copies, starts) - positives, positives)
+        negatives = np.add.reduceat(copies, starts) - positives
+        return Counts(cell[starts], negatives, positives, np.diff(starts, append=len(cell)))
 
     def choose(
         self, nodes: np.ndarray, candidates: np.ndarray, counts: Counts
@@ -188,19 +205,22 @@ class Recipe:
         slot, is_lowest_bin = candidate // self.tried, _run_starts(candidate)
 
         # Each cell stands for the split that sends it and all higher bins to the right.
-        right_0, right_1 = (_sums_to_run_end(n, is_lowest_bin) for n in (counts.n_0, counts.n_1))
+        right_0, right_1, right_rows = (_sums_to_run_end(n, is_lowest_bin) for n in counts[1:])
         left_0, left_1 = nodes["n_0"][slot] - right_0, nodes["n_1"][slot] - right_1
         odds = (self.class_weights[:, 1] / self.class_weights[:, 0])[nodes["tree_no"][slot]]
         with np.errstate(invalid="ignore"):
             impurity = left_0 / (left_0 + odds * left_1) * left_1
         impurity += right_0 / (right_0 + odds * right_1) * right_1
+        smaller_side = np.minimum(right_rows, nodes["n_rows"][slot] - right_rows)
+        impurity[smaller_side < self.sizes.min_samples_leaf] = np.nan
         best = _first_minima(impurity, slot)
 
         splits = np.empty(len(best), SPLIT)
         splits["feature"] = gather(candidates, candidate[best])
         # Cut halfway between the two occupied bins, which is fairest to rows not yet seen.
         splits["cut"] = (np.where(is_lowest_bin[best], 0, bins[best - 1]) + bins[best] - 1) // 2
-        splits["right_0"], splits["right_1"] = right_0[best], right_1[best]
+        for total, right in zip(TOTALS, (right_0, right_1, right_rows)):
+            splits[total] = right[best]
         return slot[best], splits
 
 
@@ -233,9 +253,9 @@ class Growth:
         children["seed"] = scrambled(children["seed"] * 3 + side + 1)
         children["depth"] += 1
         children["tries"] = 0
-        for total, right in (("n_0", "right_0"), ("n_1", "right_1")):
-            children[total][0::2] -= splits[right]
-            children[total][1::2] = splits[right]
+        for total in TOTALS:
+            children[total][0::2] -= splits[total]
+            children[total][1::2] = splits[total]
         share = self.recipe.positive_share(children)[:, None]
         np.copyto(children["votes"], share, where=children["depth"][:, None] <= self.recipe.depths)
         parents["feature"], parents["cut"] = splits["feature"], splits["cut"]

@@ -17,6 +17,7 @@ from twofold.learners.wide_linear import fit_with_mllib
 from twofold.models.encoding import Encoding
 from twofold.models.predictors import Kernel, Linear, radial_kernel
 from twofold.runtime import concurrently
+from twofold.sources.scratch import scratch_tables
 
 # A Hessian grows with the square of the width. Wider fits go to MLlib's sparse solvers.
 MAX_NEWTON_WIDTH = 512
@@ -26,11 +27,15 @@ MIN_EIGENVALUE = 1e-10
 
 
 class Request(NamedTuple):
-    """One fit. ``kernel`` is ``linear`` or ``rbf`` for a support-vector classifier, else None."""
+    """One fit. ``kernel`` is ``linear`` or ``rbf`` for a support-vector classifier, else None.
+
+    The radial kernel is approximated through ``landmarks`` sampled rows.
+    """
 
     training_set: TrainingSet
     c: float = 1.0
     kernel: str | None = None
+    landmarks: int = LANDMARKS
 
 
 class Solution(NamedTuple):
@@ -54,13 +59,14 @@ def kernel_gamma(training_set: TrainingSet) -> float:
 @dataclass(frozen=True, eq=False)
 class _EncodedFeatures:
     encoding: Encoding
+    codes: dict[str, np.ndarray]
 
     @property
     def width(self) -> int:
         return self.encoding.width
 
-    def __call__(self, raw: pa.StructArray) -> np.ndarray:
-        return self.encoding.dense(self.encoding.cells(raw))
+    def __call__(self, coded: pa.StructArray) -> np.ndarray:
+        return self.encoding.dense(self.encoding.cells(coded, self.codes))
 
     def predictor(self, weights: np.ndarray, intercept: float) -> Linear:
         return Linear(weights, intercept)
@@ -75,6 +81,7 @@ class _KernelFeatures:
     """
 
     encoding: Encoding
+    codes: dict[str, np.ndarray]
     landmarks: np.ndarray
     gamma: float
     whitening: np.ndarray
@@ -83,8 +90,8 @@ class _KernelFeatures:
     def width(self) -> int:
         return self.whitening.shape[1]
 
-    def __call__(self, raw: pa.StructArray) -> np.ndarray:
-        chunks = self.encoding.dense_chunks(self.encoding.cells(raw))
+    def __call__(self, coded: pa.StructArray) -> np.ndarray:
+        chunks = self.encoding.dense_chunks(self.encoding.cells(coded, self.codes))
         kernel = np.vstack([radial_kernel(rows, self.landmarks, self.gamma) for rows in chunks])
         return kernel @ self.whitening
 
@@ -92,25 +99,30 @@ class _KernelFeatures:
         return Kernel(self.landmarks, self.whitening @ weights, self.gamma, intercept)
 
 
-def _design(data: TrainingData, training_set: TrainingSet, radial: bool):
-    if not radial:
-        return _EncodedFeatures(training_set.encoding)
-    landmarks, gamma = data.encoded_sample(training_set, LANDMARKS), kernel_gamma(training_set)
+def _design(data: TrainingData, training_set: TrainingSet, n_landmarks: int | None):
+    encoding = training_set.encoding
+    codes = encoding.codes_for(data.whole.encoding)
+    if n_landmarks is None:
+        return _EncodedFeatures(encoding, codes)
+    landmarks = encoding.dense(data.sampled_cells(training_set, n_landmarks))
+    gamma = kernel_gamma(training_set)
     values, vectors = np.linalg.eigh(radial_kernel(landmarks, landmarks, gamma))
     kept = values > MIN_EIGENVALUE
     whitening = vectors[:, kept] / np.sqrt(values[kept])
-    return _KernelFeatures(training_set.encoding, landmarks, gamma, whitening)
+    return _KernelFeatures(encoding, codes, landmarks, gamma, whitening)
 
 
 def _fit_together(data: TrainingData, requests: Sequence[Request]) -> list[Solution]:
     designs, fits = {}, []
-    for training_set, c, kernel in requests:
-        shared = (training_set.encoding, kernel == "rbf")
+    for training_set, c, kernel, landmarks in requests:
+        shared = (training_set.encoding, landmarks if kernel == "rbf" else None)
         if shared not in designs:
-            designs[shared] = _design(data, training_set, radial=kernel == "rbf")
+            designs[shared] = _design(data, training_set, shared[1])
         loss = HingeLoss if kernel else LogLoss
         fits.append(LinearFit(training_set, designs[shared], designs[shared].width, loss, c))
-    minimise(data.rows, sorted(fits, key=lambda fit: id(fit.design)))
+    if fits:
+        with scratch_tables(data.spark) as store:
+            minimise(store(data.coded_rows()), sorted(fits, key=lambda fit: id(fit.design)))
     return [
         Solution(fit.design.predictor(fit.point[:-1], float(fit.point[-1])), fit.objective)
         for fit in fits
@@ -119,7 +131,9 @@ def _fit_together(data: TrainingData, requests: Sequence[Request]) -> list[Solut
 
 def fit_linear(data: TrainingData, requests: Sequence[Request]) -> list[Solution]:
     """Fit every request, sharing the passes over the rows."""
-    for _, c, kernel in requests:
+    for _, c, kernel, landmarks in requests:
+        if landmarks < 1:
+            raise InputError("The radial kernel needs at least one landmark.")
         if not c > 0 or kernel not in (None, "linear", "rbf"):
             raise InputError(f"C must be positive and the kernel linear or rbf, not {c}, {kernel}.")
     wide = [
@@ -131,7 +145,7 @@ def fit_linear(data: TrainingData, requests: Sequence[Request]) -> list[Solution
     together, *alone = concurrently(
         data.spark,
         partial(_fit_together, data, narrow),
-        *(partial(fit_with_mllib, data, s, c, hinge=bool(kernel)) for s, c, kernel in wide),
+        *(partial(fit_with_mllib, data, s, c, hinge=bool(kernel)) for s, c, kernel, _ in wide),
     )
     solved = dict(zip([*narrow, *wide], [*together, *(Solution(*found) for found in alone)]))
     return [solved[request] for request in requests]

@@ -7,7 +7,6 @@ all, where first-order solvers would read them a hundred times for every single
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from twofold.errors import ConvergenceError
 from twofold.learners.training_data import TrainingSet
 from twofold.models.predictors import logistic
 from twofold.operators.batch_sums import Summands, sum_over_batches
@@ -66,7 +66,7 @@ class HingeLoss:
 class LinearFit:
     """Minimises half the squared weights plus ``c`` times the class-balanced loss.
 
-    ``design`` maps a batch of raw features to ``width`` columns; fits that pass the same function
+    ``design`` maps a batch of features to ``width`` columns; fits that pass the same function
     share its result. The last entry of ``point`` is the intercept, which is not penalised.
     """
 
@@ -116,7 +116,7 @@ class LinearFit:
 
 
 def minimise(rows: DataFrame, fits: Sequence[LinearFit]) -> None:
-    """Bring all ``fits`` to their optimum over stored training rows."""
+    """Bring all ``fits`` to their optimum over coded training rows."""
 
     def summarise(batch: pa.RecordBatch) -> Summands:
         for start in range(0, len(batch), CHUNK_ROWS):
@@ -128,11 +128,11 @@ def minimise(rows: DataFrame, fits: Sequence[LinearFit]) -> None:
                     matrix = np.column_stack([design(chunk["features"]), np.ones(len(chunk))])
                 yield no, fit.summarise(matrix, label, fit.training_set.holds(chunk))
 
-    rows, unfinished = rows.select("label", "features", "fold", "inner_fold"), list(fits)
+    unfinished = list(fits)
     for _ in range(MAX_PASSES):
-        if not unfinished:
-            return
         for no, sums in sum_over_batches(rows, summarise).items():
             unfinished[no].step(sums)
         unfinished = [fit for fit in unfinished if not fit.done]
-    warnings.warn(f"{len(unfinished)} fits did not converge in {MAX_PASSES} passes.", stacklevel=2)
+        if not unfinished:
+            return
+    raise ConvergenceError(f"{len(unfinished)} fits did not converge in {MAX_PASSES} passes.")

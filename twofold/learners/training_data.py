@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -10,24 +11,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from twofold.errors import InputError
 from twofold.functions.columns import SEED, seeded_hash
-from twofold.models.encoding import MAX_FEATURES, Encoding, Feature, raw_features
+from twofold.functions.names import given_name
+from twofold.models.encoding import Encoding, Feature, raw_features
 from twofold.operators.sampling import draw_sample, with_stratified_folds
 from twofold.operators.splits import IDENTITY, FeatureRoles, Splits
 from twofold.operators.statistics import (
+    MAX_EDGES,
     category_statistics,
     number_statistics,
     regrouped,
     value_counts,
 )
-from twofold.runtime import collect_bounded, concurrently, materialize, materialize_spread, spread
+from twofold.runtime import concurrently, materialize, spread
+from twofold.sources import scratch
 
 CALIBRATION_FOLDS = 5
 BACKGROUND_ROWS = 200
+MAX_BINS = MAX_EDGES + 1
 
-# Landmarks and background rows are taken from one seeded sample of this size.
+# Landmarks and background rows are taken from one seeded sample, at first of this size.
 SAMPLE_ROWS = 1024
 
 # A task of an iterative fit should have at least this many rows to be worth starting.
@@ -109,9 +115,19 @@ class TrainingData:
 
     @classmethod
     def prepare(
-        cls, splits: Splits, *names: str, n_folds: int | None = None, seed: int = SEED
+        cls,
+        splits: Splits,
+        *names: str,
+        n_folds: int | None = None,
+        seed: int = SEED,
+        max_bins: int = MAX_BINS,
     ) -> TrainingData:
-        """Store the labelled rows of the named splits, and learn every preparation in one scan."""
+        """Store the labelled rows of the named splits, and learn every preparation in one scan.
+
+        Trees tell apart ``max_bins`` values of a number: all that it has, or that many quantiles.
+        """
+        if not 2 <= max_bins <= MAX_BINS:
+            raise InputError(f"max_bins must be from 2 to {MAX_BINS}.")
         roles = splits.roles(*names)
         if not roles.names:
             raise InputError("There are no feature columns.")
@@ -120,9 +136,9 @@ class TrainingData:
         if n_folds is None:
             rows = spread(rows).withColumn("fold", F.lit(0))
         else:
-            rows = with_stratified_folds(rows, n_folds, seed=seed)
+            rows = spread(materialize(with_stratified_folds(rows, n_folds, seed=seed)))
         calibration_draw = seeded_hash("calibration", *IDENTITY, seed=seed)
-        stored = materialize_spread(
+        stored = scratch.stored(
             rows.select(
                 "*",
                 F.monotonically_increasing_id().alias("key"),
@@ -132,10 +148,10 @@ class TrainingData:
         )
         (whole, *folds), sample = concurrently(
             stored.sparkSession,
-            lambda: _training_sets(stored, roles, n_folds or 0),
-            lambda: draw_sample(stored, SAMPLE_ROWS, "background", seed=seed).toArrow(),
+            lambda: _training_sets(stored, roles, n_folds or 0, max_bins),
+            lambda: _sample(stored, SAMPLE_ROWS, seed),
         )
-        return cls(stored, whole, folds, sample.sort_by("draw_no"), seed)
+        return cls(stored, whole, folds, sample, seed)
 
     @property
     def spark(self) -> SparkSession:
@@ -146,34 +162,58 @@ class TrainingData:
         """The stored rows in no more tasks than are worth starting pass after pass."""
         return self.stored.coalesce(math.ceil(self.whole.n_rows / MIN_ROWS_PER_TASK))
 
+    def coded_rows(self) -> DataFrame:
+        """Labels, folds and ``features``, with each text replaced by its code in the whole set."""
+        encoding = self.whole.encoding
+
+        def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                coded = encoding.coded(batch["features"])
+                yield batch.drop_columns("features").append_column("features", coded)
+
+        fields = [
+            StructField(column, IntegerType() if column in encoding.categories else DoubleType())
+            for column in encoding.columns
+        ]
+        rows = self.rows.select("label", "fold", "inner_fold", "features")
+        return rows.mapInArrow(code, rows.schema[:-1].add("features", StructType(fields)))
+
     def raw_rows(self) -> DataFrame:
         """The rows' identity, and their features as plain columns."""
         return self.stored.select(*IDENTITY, "features.*")
 
-    def encoded_sample(self, training_set: TrainingSet, size: int) -> np.ndarray:
-        """Up to ``size`` sampled rows of a training set, encoded."""
-        raw = self.sample["features"].filter(training_set.holds(self.sample))[:size]
-        return training_set.encoding.dense(training_set.encoding.cells(raw.combine_chunks()))
+    def sampled_cells(self, training_set: TrainingSet, size: int) -> np.ndarray:
+        """The cells of ``size`` sampled rows of a training set, or of all if it has fewer."""
+        sample = self.sample.filter(training_set.holds(self.sample))
+        if len(sample) < min(size, training_set.n_rows):
+            sample = _sample(self.stored.where(training_set.condition), size, self.seed)
+        return training_set.encoding.cells(sample["features"][:size].combine_chunks())
+
 
-    def background(self) -> DataFrame:
-        """The raw training rows against which models are explained."""
-        rows = self.sample.select(["features"]).slice(0, BACKGROUND_ROWS)
-        return self.spark.createDataFrame(rows).select("features.*")
+def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
+    return draw_sample(rows, size, "background", seed=seed).toArrow().sort_by("draw_no")
 
 
-def _training_sets(stored: DataFrame, roles: FeatureRoles, n_folds: int) -> list[TrainingSet]:
+def _training_sets(
+    stored: DataFrame, roles: FeatureRoles, n_folds: int, max_bins: int
+) -> list[TrainingSet]:
     """Count the values once per fold; a training set's counts are those of its folds, added."""
     keys = ["held_out"]
     counts = value_counts(stored.select("fold", "features.*"), roles, ["fold"]).selectExpr(
         "*", f"explode(array_remove(sequence({_WHOLE}, {n_folds - 1}), fold)) AS held_out"
     )
     counts = materialize(regrouped(counts, keys) if n_folds else counts)
-    categories = counts.where("text IS NOT NULL").select(*keys, "column_no", "text")
+    # A model has an entry per category, so each comes here once, with the sets that hold it.
+    categories = (
+        counts.where("text IS NOT NULL")
+        .groupBy("column_no", "text")
+        .agg(F.collect_set("held_out").alias("sets"))
+    )
     numbers, modes, texts, classes = concurrently(
         stored.sparkSession,
-        lambda: number_statistics(counts, roles, keys).collect(),
+        lambda: number_statistics(counts, roles, keys, max_bins - 1).collect(),
         lambda: category_statistics(counts, roles, keys).collect(),
-        lambda: collect_bounded(categories, MAX_FEATURES * (n_folds + 1), "categories to encode"),
+        categories.collect,
         lambda: stored.groupBy("fold", "inner_fold", "label").count().collect(),
     )
 
@@ -188,7 +228,7 @@ def _training_sets(stored: DataFrame, roles: FeatureRoles, n_folds: int) -> list
             where = "" if held_out == _WHOLE else f" outside fold {held_out}"
             raise InputError(f"The training rows{where} do not hold both classes.")
         return TrainingSet(
-            _encoding(roles, own(numbers), own(modes), own(texts)),
+            _encoding(roles, own(numbers), own(modes), [r for r in texts if held_out in r.sets]),
             sizes,
             {roles.names[row.column_no]: np.array(row.edges, float) for row in own(numbers)},
             () if held_out == _WHOLE else (("fold", held_out),),
@@ -203,11 +243,12 @@ def _encoding(
     features = []
     for row in numbers:
         column = roles.names[row.column_no]
-        features.append(Feature(f"num__{column}", column, row.fill_number, row.center, row.spread))
+        name = f"num__{given_name(column)}"
+        features.append(Feature(name, column, row.fill_number, row.center, row.spread))
     mode = {row.column_no: row.fill_text for row in modes}
     for column_no, text in sorted((row.column_no, row.text) for row in texts):
         column = roles.names[column_no]
-        name = f"cat__{column}_{text}"
+        name = f"cat__{given_name(column)}_{text}"
         features.append(Feature(name, column, fill_text=mode[column_no], category=text))
     if not features:
         raise InputError("No feature has a value in the training rows.")

@@ -2,17 +2,48 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import double_literal
+from twofold.functions.columns import double_literal, element_of, quoted
 from twofold.learners.training_data import TrainingData, TrainingSet
 from twofold.models.predictors import Linear
-from twofold.operators.vectors import with_feature_vector
+from twofold.operators.preparation import scaled_number
+from twofold.operators.vectors import assembled
+from twofold.sources.scratch import scratch_tables
 
 MAX_ITERATIONS = 1000
 
+# A task sends a whole gradient in each of many iterations, which fewer rows are not worth.
+MIN_ROWS_PER_TASK = 100_000
+
+
+def _sparse_rows(data: TrainingData, training_set: TrainingSet) -> DataFrame:
+    """``label, weight, vector`` from the coded rows, so that no stage holds the categories."""
+    encoding = training_set.encoding
+    codes, values, sizes = encoding.codes_for(data.whole.encoding), {}, {}
+    for no, column in enumerate(encoding.columns):
+        if column in codes:
+            # A gap is -1, and its code stands last.
+            place = F.expr(f"pmod({quoted(column)}, {len(codes[column])})")
+            values[f"value_{no}"] = element_of(codes[column].tolist(), "int", place)
+            sizes[f"value_{no}"] = len(encoding.members[column])
+        else:
+            (f,) = encoding.features_of(column)
+            values[f"value_{no}"] = F.expr(scaled_number(column, f.fill_number, f.center, f.spread))
+    negative, positive = map(double_literal, training_set.class_weights)
+    rows = data.coded_rows().where(training_set.condition).select("label", "features.*")
+    rows = rows.select("label", *(value.alias(part) for part, value in values.items()))
+    return assembled(rows, list(values), sizes).select(
+        "label",
+        F.expr(f"if(label = 1, {positive}, {negative}) AS weight"),
+        F.col("vector").alias("vector", metadata={"ml_attr": {"num_attrs": encoding.width}}),
+    )
+
 
 def fit_with_mllib(
     data: TrainingData, training_set: TrainingSet, c: float, hinge: bool
@@ -22,32 +53,29 @@ def fit_with_mllib(
     MLlib averages the loss and by default penalises standardised coefficients, so its settings
     are chosen to give half the squared coefficients plus ``c`` times the summed loss.
     """
-    encoding = training_set.encoding
-    negative, positive = map(double_literal, training_set.class_weights)
-    rows = data.rows.where(training_set.condition).selectExpr(
-        "label", f"if(label = 1, {positive}, {negative}) AS _weight", "features.*"
-    )
-    vectors = with_feature_vector(rows, encoding, "_vector").select("label", "_weight", "_vector")
     learner = LinearSVC(tol=1e-7) if hinge else LogisticRegression(tol=1e-12)
-    fitted = learner.setParams(
-        featuresCol="_vector",
-        weightCol="_weight",
-        regParam=1 / (c * rows.agg(F.sum("_weight")).first()[0]),
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-    ).fit(vectors)
+    z = "((2 * label - 1) * raw[1])"
+    loss = f"greatest(1 - {z}, 0)" if hinge else f"greatest(-{z}, 0) + log1p(exp(-abs({z})))"
+    tasks = math.ceil(training_set.n_rows / MIN_ROWS_PER_TASK)
+    with scratch_tables(data.spark) as store:
+        vectors = store(_sparse_rows(data, training_set)).coalesce(tasks)
+        fitted = learner.setParams(
+            featuresCol="vector",
+            weightCol="weight",
+            regParam=1 / (c * vectors.agg(F.sum("weight")).first()[0]),
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+        ).fit(vectors)
+        margins = fitted.transform(vectors).withColumn("raw", vector_to_array("rawPrediction"))
+        total = margins.agg(F.expr(f"sum(weight * ({loss}))")).first()[0]
 
     # A column's indicators add up to 1, so only the penalty tells them from the intercept. That is
     # too faint for a first-order solver, but its optimum is known: their mean is 0.
+    encoding = training_set.encoding
     coefficients, intercept = fitted.coefficients.toArray().copy(), fitted.intercept
     for column in encoding.roles.categorical:
         mean = coefficients[encoding.members[column]].mean()
         coefficients[encoding.members[column]] -= mean
         intercept += mean
-
-    margins = fitted.transform(vectors).withColumn("_raw", vector_to_array("rawPrediction"))
-    z = "((2 * label - 1) * _raw[1])"
-    loss = f"greatest(1 - {z}, 0)" if hinge else f"greatest(-{z}, 0) + log1p(exp(-abs({z})))"
-    total = margins.agg(F.expr(f"sum(_weight * ({loss}))")).first()[0]
     objective = coefficients @ coefficients / 2 + c * total
     return Linear(coefficients, float(intercept)), float(objective)

@@ -10,11 +10,10 @@ from pyspark.ml.param.shared import HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
-from twofold.models.encoding import MAX_FEATURES, Encoding, Feature
+from twofold.models.encoding import Encoding, Feature
 from twofold.operators.preparation import Preparation
 from twofold.operators.splits import FeatureRoles
 from twofold.operators.vectors import with_feature_vector
-from twofold.runtime import collect_bounded
 
 
 class PreprocessorModel(Model, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -45,6 +44,6 @@ class Preprocessor(
     def _fit(self, dataset: DataFrame) -> PreprocessorModel:
         others = set(dataset.columns) - set(self.getInputCols())
         learned = Preparation.fit(dataset, FeatureRoles.of(dataset.schema, others)).features
-        rows = sorted(collect_bounded(learned, MAX_FEATURES, "encoded features"))
+        rows = sorted(learned.collect())
         features = json.dumps([row[1:] for row in rows])
         return PreprocessorModel()._set(features=features, outputCol=self.getOutputCol())

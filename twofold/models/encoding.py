@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +18,6 @@ from twofold.functions.batches import packed_rows, unpacked
 from twofold.functions.columns import finite_or_null, quoted
 from twofold.operators.splits import FeatureRoles
 
-# Every task holds the whole encoding, so its width is bounded.
-MAX_FEATURES = 1 << 16
-
 # Tasks encode this many cells at a time, however wide the encoding is.
 CHUNK_CELLS = 1 << 20
 
@@ -81,6 +79,19 @@ class Encoding:
         numeric = tuple(feature.column for feature in self.features if feature.category is None)
         return FeatureRoles(numeric, tuple(name for name in self.columns if name not in numeric))
 
+    @cached_property
+    def categories(self) -> dict[str, pa.Array]:
+        """Each categorical column's known values, in the order of their codes."""
+        return {
+            column: pa.array([feature.category for feature in self.features_of(column)])
+            for column in self.roles.categorical
+        }
+
+    def reading(self, columns: Iterable[str]) -> Encoding:
+        """The same preparation for input that has other names for :attr:`columns`."""
+        names = dict(zip(self.columns, columns, strict=True))
+        return Encoding(feature._replace(column=names[feature.column]) for feature in self.features)
+
     def features_of(self, column: str) -> list[Feature]:
         return [self.features[feature_no] for feature_no in self.members[column]]
 
@@ -93,19 +104,50 @@ class Encoding:
         if wrong := [name for name in self.roles.numeric if not isinstance(types[name], numbers)]:
             raise InputError(f"The model reads these columns as numbers: {wrong}.")
 
-    def cells(self, raw: pa.StructArray) -> np.ndarray:
-        """Rows by raw columns, from a batch of :func:`raw_features`."""
+    def cells(self, raw: pa.StructArray, codes: dict[str, np.ndarray] | None = None) -> np.ndarray:
+        """Rows by raw columns, from a batch of :func:`raw_features`.
+
+        With ``codes`` from :meth:`codes_for`, the batch is one that was :meth:`coded`.
+        """
         cells = np.empty((len(raw), len(self.columns)), order="F")
         for column, cell in zip(self.columns, cells.T):
-            values, features = raw.field(column), self.features_of(column)
-            first = features[0]
+            values, first = raw.field(column), self.features[self.members[column][0]]
             if first.category is None:
                 cell[:] = values.to_numpy(zero_copy_only=False)
                 cell[np.isnan(cell)] = first.fill_number
                 cell[:] = (cell - first.center) / first.spread
+            elif codes:
+                cell[:] = codes[column][values.to_numpy()]
             else:
-                known = pa.array([feature.category for feature in features], values.type)
-                cell[:] = pc.index_in(values.fill_null(first.fill_text), known).fill_null(-1)
+                cell[:] = self._codes(column, values.fill_null(first.fill_text))
+        return cells
+
+    def _codes(self, column: str, texts: pa.Array) -> pa.Array:
+        return pc.index_in(texts, self.categories[column].cast(texts.type)).fill_null(-1)
+
+    def coded(self, raw: pa.StructArray) -> pa.StructArray:
+        """A batch of known raw features with codes in place of text, and -1 for missing text."""
+        fields = (
+            self._codes(column, raw.field(column)) if column in self.categories else raw.field(column)
+            for column in self.columns
+        )
+        return pa.StructArray.from_arrays(list(fields), self.columns)
+
+    def codes_for(self, other: Encoding) -> dict[str, np.ndarray]:
+        """Per categorical column, the own code for each of ``other``'s, and last that for a gap."""
+        codes = {}
+        for column in self.categories:
+            gap = pa.array([self.features[self.members[column][0]].fill_text])
+            texts = pa.concat_arrays([other.categories[column], gap])
+            codes[column] = self._codes(column, texts).to_numpy()
+        return codes
+
+    def compact(self, rows: np.ndarray) -> np.ndarray:
+        """The cells of encoded rows: the inverse of :meth:`dense`."""
+        cells = np.empty((len(rows), len(self.columns)))
+        for numbers, cell in zip(self.members.values(), cells.T):
+            codes = self.code_of[numbers]
+            cell[:] = rows[:, numbers[0]] if codes[0] < 0 else rows[:, numbers] @ (codes + 1) - 1
         return cells
 
     def dense(self, cells: np.ndarray) -> np.ndarray:
@@ -119,13 +161,6 @@ class Encoding:
                 rows.ravel()[known * self.width + numbers[cell[known].astype(np.intp)]] = 1
         return rows
 
-    def chunks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``batches`` in pieces that are of bounded size once they are :meth:`dense`."""
-        step = max(1, CHUNK_CELLS // self.width)
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                yield batch.slice(start, step)
-
     def dense_chunks(self, cells: np.ndarray) -> Iterator[np.ndarray]:
         """:meth:`dense` in pieces of bounded size; one empty piece if there are no rows."""
         step = max(1, CHUNK_CELLS // self.width)
@@ -139,6 +174,16 @@ class Encoding:
         results = np.concatenate([function(rows) for rows in self.dense_chunks(distinct)])
         return results[packed.indices.to_numpy()]
 
+    def weighted_sum(self, weights: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The product of encoded rows with ``weights``, at a cost that ignores the width."""
+        total = np.zeros(len(cells))
+        for numbers, cell in zip(self.members.values(), cells.T):
+            if self.code_of[numbers[0]] < 0:
+                total += weights[numbers[0]] * cell
+            else:
+                total += np.where(cell < 0, 0, weights[numbers[cell.astype(np.intp)]])
+        return total
+
     def _check_column(self, column: str) -> None:
         features = self.features_of(column)
         categories = {feature.category for feature in features}

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from twofold.errors import TooLargeError
@@ -23,13 +25,14 @@ class Model:
 
     Tree models also have their ``nodes`` as a table. A fully grown forest grows with its training
     data; when it is too large for one process, that table is all there is and ``predictor`` is
-    ``None``. ``background`` holds encoded training rows against which the model is explained.
+    ``None``. ``background`` holds the cells of training rows against which it is explained. A
+    model that was never calibrated has no ``slope``, and gives no score.
     """
 
     name: str
     encoding: Encoding
     predictor: Linear | Kernel | Ensemble | None
-    slope: float = 1.0
+    slope: float | None = 1.0
     shift: float = 0.0
     nodes: DataFrame | None = None
     background: np.ndarray | None = None
@@ -43,10 +46,16 @@ class Model:
         boosted = self.predictor is not None and self.predictor.learning_rate is not None
         return "boosting" if boosted else "forest"
 
+    def reading(self, columns: Iterable[str]) -> Model:
+        """The same model for input that has other names for the columns that it reads."""
+        return replace(self, encoding=self.encoding.reading(columns))
+
     def score_of(self, output: str) -> str:
         """SQL for the probability of class 1."""
         if self.kind == "forest":
             return output
+        if self.slope is None:
+            return "double(NULL)"
         return sigmoid(f"{double_literal(self.slope)} * {output} + {double_literal(self.shift)}")
 
     def prediction_of(self, output: str) -> str:
@@ -54,6 +63,16 @@ class Model:
         return f"int({output} > {0.5 if self.kind == 'forest' else 0})"
 
 
+def outputs_of(
+    encoding: Encoding, predictor: Linear | Kernel | Ensemble, raw: pa.StructArray
+) -> np.ndarray:
+    """A predictor's outputs for a batch of raw rows. A linear one never sees them dense."""
+    if isinstance(predictor, Linear):
+        cells = encoding.cells(raw)
+        return predictor.intercept + encoding.weighted_sum(predictor.coefficients, cells)
+    return encoding.apply(predictor, raw)
+
+
 def ensemble_if_small(
     nodes: DataFrame, intercept: float = 0.0, learning_rate: float | None = None
 ) -> Ensemble | None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +44,16 @@ def gather(values: np.ndarray, index: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Trees:
-    """Trees as arrays over the rows of a node table. A leaf has feature -1 and is its own child."""
+    """Trees as arrays over the rows of a node table. A leaf has feature -1 and is its own child.
+
+    Where there is a ``ceiling``, only values up to it go right.
+    """
 
     roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
+    ceiling: np.ndarray | None = None
 
     @classmethod
     def of(cls, nodes: pa.Table) -> Trees:
@@ -66,6 +70,21 @@ class Trees:
         is_root[children[feature >= 0]] = False
         return cls(order[is_root[order]], feature, nodes["threshold"].to_numpy(), children)
 
+    def by_column(self, column_of: np.ndarray, code_of: np.ndarray) -> Trees:
+        """The same trees for rows with one value per raw column, a category being its code."""
+        code = code_of[self.feature]
+        return replace(
+            self,
+            feature=np.where(self.feature < 0, -1, column_of[self.feature]),
+            threshold=np.where(code < 0, self.threshold, code - 0.5),
+            ceiling=np.where(code < 0, np.inf, code + 0.5),
+        )
+
+    def goes_right(self, node: np.ndarray, tested: np.ndarray) -> np.ndarray:
+        """Which way each ``tested`` value goes at its ``node``."""
+        above = tested > gather(self.threshold, node)
+        return above if self.ceiling is None else above & (tested <= gather(self.ceiling, node))
+
     def descend(self, rows: np.ndarray, roots: np.ndarray | None = None) -> Iterator[Reached]:
         """Walk down from all roots, or from the given ones, some at a time."""
         roots = self.roots if roots is None else roots
@@ -77,8 +96,7 @@ class Trees:
             while node.size:
                 for _ in range(LEVELS_PER_CHECK):
                     tested = gather(values, start + gather(self.feature, node))
-                    goes_right = tested > gather(self.threshold, node)
-                    node = gather(self.children, node + node + goes_right)
+                    node = gather(self.children, node + node + self.goes_right(node, tested))
                 reached[walker] = node
                 going = np.flatnonzero(gather(self.feature, node) >= 0)
                 node, start, walker = (gather(state, going) for state in (node, start, walker))

@@ -3,12 +3,15 @@
 The nodes are split into *units* that fit one task each: the subtree below one node, or a few whole
 trees. The small *top* of the trees tells which units a row visits; rows and nodes then meet in a
 shuffle by unit. The trees come in *waves*, so that the tops held at one time stay bounded.
+
+A row travels as its key and, per column, a category's code or a number's rank among the values at
+which the trees split it, which mostly takes one byte.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,10 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.errors import TooLargeError
 from twofold.functions.batches import PARCELS, list_column, parcels, unpacked
 from twofold.models.encoding import Encoding
-from twofold.models.model import MAX_SHIPPED_NODES
 from twofold.models.trees import NODE_LINKS, Trees
 from twofold.operators.batch_sums import Summands, sum_over_batches
 from twofold.operators.joins import attach
@@ -32,6 +33,8 @@ ROWS_PER_SHARD = 500_000
 # Votes return to the rows in groups of this many consecutive keys.
 KEYS_PER_GROUP = 4096
 
+VOTE_GRID = 2.0**42
+
 
 class Ballot(NamedTuple):
     """One way to read a forest: the mean of a node ``column`` over its first ``n_trees`` trees."""
@@ -40,7 +43,9 @@ class Ballot(NamedTuple):
     n_trees: int
 
     def values(self, nodes: pa.Table) -> np.ndarray:
-        return np.where(nodes["tree_no"].to_numpy() < self.n_trees, nodes[self.column], 0.0)
+        """The votes, on a grid on which sums are exact, so that equal rows tie in any order."""
+        votes = np.round(nodes[self.column].to_numpy() * VOTE_GRID) / VOTE_GRID
+        return np.where(nodes["tree_no"].to_numpy() < self.n_trees, votes, 0.0)
 
 
 @dataclass(frozen=True)
@@ -50,10 +55,6 @@ class Router:
     trees: Trees
     unit: np.ndarray
 
-    @classmethod
-    def of(cls, top: pa.Table) -> Router:
-        return cls(Trees.of(top), top["unit"].to_numpy())
-
     def visits(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of (row, unit) pairs. Whole trees that share a unit share the visit."""
         roots = self.trees.roots
@@ -64,31 +65,68 @@ class Router:
 
 
 class Wave(NamedTuple):
-    """Some of a forest's trees. Their ``nodes`` have a ``unit``, which is -1 above all units."""
+    """Some of a forest's trees. Their ``nodes`` have a ``unit``, which is -1 above all units.
+
+    ``edges`` holds, by column number, the ascending values at which a number may be split.
+    """
 
-    router: Router
+    top: pa.Table
     nodes: DataFrame
+    edges: dict[int, np.ndarray]
 
 
-def waves_of(nodes: DataFrame) -> Iterator[Wave]:
-    """A stored forest wave by wave. In a plain node table, every tree is a unit."""
-    if "unit" not in nodes.columns:
-        nodes = nodes.selectExpr("*", "0 AS wave", "tree_no AS unit", "node_no = 0 AS top")
+def with_units(nodes: DataFrame) -> DataFrame:
+    """The nodes with their ``wave``, ``unit`` and ``top``. In a plain table, a tree is a unit."""
+    if "unit" in nodes.columns:
+        return nodes
+    return nodes.selectExpr("*", "0 AS wave", "tree_no AS unit", "node_no = 0 AS top")
+
+
+def waves_of(nodes: DataFrame, encoding: Encoding) -> Iterator[Wave]:
+    """A stored forest wave by wave."""
+    nodes = with_units(nodes)
+    splits = nodes.where("feature_no >= 0").select("feature_no", "threshold").distinct().toArrow()
+    feature, threshold = (column.to_numpy() for column in splits.sort_by("threshold").columns)
+    numbers = np.flatnonzero(encoding.code_of < 0)
+    edges = {encoding.column_of[number]: threshold[feature == number] for number in numbers}
     for wave in range(nodes.agg(F.max("wave")).first()[0] + 1):
         members = nodes.where(f"wave = {wave}")
-        top = members.where("top").select(*NODE_LINKS, "unit")
-        if top.count() > MAX_SHIPPED_NODES:
-            raise TooLargeError(f"The top of a wave may have at most {MAX_SHIPPED_NODES:,} nodes.")
-        yield Wave(Router.of(top.toArrow()), members)
+        yield Wave(members.where("top").select(*NODE_LINKS, "unit").toArrow(), members, edges)
+
+
+@dataclass(frozen=True)
+class _Ranks:
+    """Rows and trees in terms of small integers that decide every split in the same way."""
+
+    encoding: Encoding
+    edges: dict[int, np.ndarray]
+
+    @property
+    def dtype(self) -> np.dtype:
+        largest = max([self.encoding.code_of.max() + 1, *map(len, self.edges.values())])
+        return np.min_scalar_type(largest)
+
+    def of_rows(self, raw: pa.StructArray) -> np.ndarray:
+        """An unknown category wraps around to the one code that no category has."""
+        cells = self.encoding.cells(raw)
+        for column, edges in self.edges.items():
+            cells[:, column] = np.searchsorted(edges, cells[:, column])
+        return cells.astype(np.int64).astype(self.dtype, order="C")
+
+    def of_trees(self, nodes: pa.Table) -> Trees:
+        trees = Trees.of(nodes).by_column(self.encoding.column_of, self.encoding.code_of)
+        ranks = trees.threshold.copy()
+        for column, edges in self.edges.items():
+            ranks[trees.feature == column] = np.searchsorted(edges, ranks[trees.feature == column])
+        return replace(trees, threshold=ranks)
 
 
-def _shards_per_unit(stored: DataFrame, encoding: Encoding, router: Router) -> np.ndarray:
+def _shards_per_unit(stored: DataFrame, ranks: _Ranks, router: Router) -> np.ndarray:
     n_units = int(router.unit.max()) + 1
 
     def count_visits(batch: pa.RecordBatch) -> Summands:
-        for rows in encoding.dense_chunks(encoding.cells(batch["features"])):
-            units = np.concatenate([unit for _, unit in router.visits(rows)])
-            yield 0, np.bincount(units, minlength=n_units)
+        units = [unit for _, unit in router.visits(ranks.of_rows(batch["features"]))]
+        yield 0, np.bincount(np.concatenate(units), minlength=n_units)
 
     visitors = sum_over_batches(stored, count_visits).get(0, np.zeros(n_units))
     return np.ceil(visitors / ROWS_PER_SHARD).astype(np.int64)
@@ -98,24 +136,25 @@ def _wave_votes(
     stored: DataFrame, encoding: Encoding, wave: Wave, ballots: Sequence[Ballot]
 ) -> DataFrame:
     """Per ``key``, the sums of a wave's ``votes``. Every shard of a unit has its own address."""
-    router, shards = wave.router, _shards_per_unit(stored, encoding, wave.router)
+    ranks = _Ranks(encoding, wave.edges)
+    router = Router(ranks.of_trees(wave.top), wave.top["unit"].to_numpy())
+    shards = _shards_per_unit(stored, ranks, router)
     first_address = np.cumsum(shards) - shards
-    visitor = np.dtype([("key", "i8"), ("cells", "f8", (len(encoding.columns),))])
+    visitor = np.dtype([("key", "i8"), ("ranks", ranks.dtype, (len(encoding.columns),))])
     voter = np.dtype([("key", "i8"), ("votes", "f8", (len(ballots),))])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in encoding.chunks(batches):
+        for batch in batches:
             rows = np.empty(len(batch), visitor)
-            rows["key"], rows["cells"] = batch["key"], encoding.cells(batch["features"])
-            for row, unit in router.visits(encoding.dense(rows["cells"])):
+            rows["key"], rows["ranks"] = batch["key"], ranks.of_rows(batch["features"])
+            for row, unit in router.visits(rows["ranks"]):
                 yield parcels(rows.take(row), first_address[unit] + rows["key"][row] % shards[unit])
 
     def vote(visits: pa.Table, nodes: pa.Table) -> pa.Table:
-        rows, trees = unpacked(visits["parcel"], visitor), Trees.of(nodes)
+        rows, trees = unpacked(visits["parcel"], visitor), ranks.of_trees(nodes)
         worth = np.column_stack([ballot.values(nodes) for ballot in ballots])
-        sums = [trees.sum_of(worth, chunk) for chunk in encoding.dense_chunks(rows["cells"])]
         cast = np.empty(len(rows), voter)
-        cast["key"], cast["votes"] = rows["key"], np.concatenate(sums)
+        cast["key"], cast["votes"] = rows["key"], trees.sum_of(worth, rows["ranks"])
         return pa.table(parcels(cast, cast["key"] // KEYS_PER_GROUP))
 
     def add_up(returned: pa.Table) -> pa.Table:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from twofold.errors import InputError
 from twofold.functions.columns import SEED, quoted, seeded_hash
-from twofold.operators.ordering import numbered, sliced_by_hash
+from twofold.operators.ordering import numbered, sliced_by_hash, window
 from twofold.operators.splits import IDENTITY
 
 
@@ -23,9 +23,8 @@ def draw_sample(
     others = [quoted(name) for name in rows.columns if name not in identity]
     drawn = rows.withColumn("_draw", seeded_hash(purpose, *identity, seed=seed))
     lowest = drawn.orderBy("_draw", *identity).limit(size)
-    in_order = F.sort_array(F.collect_list(F.struct("_draw", *identity, *others)))
-    listed = lowest.select(F.posexplode(in_order).alias("position", "row"))
-    return listed.selectExpr("position + 1 AS draw_no", "row.*").drop("_draw")
+    draw_no = f"row_number() {window([], ['_draw', *identity])} AS draw_no"
+    return lowest.selectExpr(draw_no, *identity, *others)
 
 
 def check_fold_count(n_folds: int) -> None:

@@ -9,16 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions.columns import array_literal, double_literal, element_of
+from twofold.functions.names import working_names
 from twofold.models.encoding import raw_features
-from twofold.models.model import Model
+from twofold.models.model import Model, outputs_of
 from twofold.operators.forest_votes import Ballot, forest_votes, waves_of
-from twofold.operators.joins import attach
 from twofold.operators.preparation import filled_text, scaled_number
-from twofold.runtime import materialize, materialize_spread
+from twofold.runtime import materialize_spread
 
 # Column expressions search a category list linearly; wider models use Arrow's hash lookup.
 MAX_EXPRESSION_WIDTH = 256
 
+ANSWERS = ("output", "score", "prediction")
+
 
 def columns_read(models: Sequence[Model]) -> list[str]:
     """The raw columns that any of ``models`` reads."""
@@ -50,21 +52,18 @@ def output_column(model: Model) -> Column:
 
     @F.arrow_udf("double")
     def model_output(raw: pa.Array) -> pa.Array:
-        return pa.array(encoding.apply(predictor, raw))
+        return pa.array(outputs_of(encoding, predictor, raw))
 
     return model_output(raw_features(encoding.roles))
 
 
 def _with_large_forest(rows: DataFrame, model: Model, name: str) -> DataFrame:
-    """Send each distinct row to the forest's units once, and join the outputs back."""
-    features = raw_features(model.encoding.roles)
-    distinct = rows.select(features.alias("features")).distinct()
-    inputs = materialize_spread(distinct.withColumn("key", F.monotonically_increasing_id()))
+    """Number the rows, send them to the forest's units, and join the outputs back by number."""
+    keyed = materialize_spread(rows.withColumn("_key", F.monotonically_increasing_id()))
+    inputs = keyed.select("_key", raw_features(model.encoding.roles)).toDF("key", "features")
     ballot = Ballot("leaf_value", model.nodes.agg(F.max("tree_no")).first()[0] + 1)
-    votes = forest_votes(inputs, model.encoding, waves_of(model.nodes), [ballot])
-    outputs = inputs.join(votes, "key").selectExpr("features AS _features", f"votes[0] AS {name}")
-    keyed = rows.withColumn("_features", features)
-    return attach(keyed, materialize(outputs), ["_features"]).drop("_features")
+    votes = forest_votes(inputs, model.encoding, waves_of(model.nodes, model.encoding), [ballot])
+    return keyed.join(votes.selectExpr("key AS _key", f"votes[0] AS {name}"), "_key").drop("_key")
 
 
 def with_outputs(rows: DataFrame, models: Sequence[Model]) -> tuple[DataFrame, list[str]]:
@@ -83,15 +82,19 @@ def with_outputs(rows: DataFrame, models: Sequence[Model]) -> tuple[DataFrame, l
 
 
 def score_rows(rows: DataFrame, model: Model) -> DataFrame:
-    """``rows`` with the model's ``output``, its class-1 ``score`` and its ``prediction``."""
-    scored, (output,) = with_outputs(rows, [model])
-    return scored.withColumns(
-        {
-            "output": F.expr(output),
-            "score": F.expr(model.score_of(output)),
-            "prediction": F.expr(model.prediction_of(output)),
-        }
-    ).drop(output)
+    """``rows`` with the model's ``output``, its class-1 ``score`` and its ``prediction``.
+
+    No column is overwritten: if one of those names is taken, all three get the prefix ``model_``.
+    """
+    model.encoding.check_input(rows.schema)
+    working = dict(zip(rows.columns, working_names(rows.columns)))
+    model = model.reading(map(working.get, model.encoding.columns))
+    scored, (output,) = with_outputs(rows.toDF(*working.values()), [model])
+    added = ANSWERS
+    while any(name.lower() in added for name in rows.columns):
+        added = [f"model_{name}" for name in added]
+    answered = scored.selectExpr("*", model.score_of(output), model.prediction_of(output))
+    return answered.toDF(*rows.columns, *added)
 
 
 def score_with_each(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:

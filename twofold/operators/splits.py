@@ -13,6 +13,7 @@ from pyspark.sql.types import AtomicType, NullType, NumericType, StructType, Var
 from twofold.errors import InputError
 from twofold.functions.columns import quoted
 from twofold.functions.labels import LABEL_NAMES, find_label, is_binary, label_of, label_problem
+from twofold.functions.names import working_names
 from twofold.runtime import materialize
 
 SPLIT_NAMES = ("train", "val", "test")
@@ -20,9 +21,6 @@ SPLIT_NAMES = ("train", "val", "test")
 # Together these name a row. They are never features.
 IDENTITY = ("split", "row_id")
 
-# Columns that jobs put beside the features. Working columns start with an underscore.
-RESERVED = ("split", "label", "problem", "fold", "output", "score", "prediction")
-
 
 @dataclass(frozen=True)
 class FeatureRoles:
@@ -66,7 +64,8 @@ class Splits:
         """Check tables passed as ``train``, ``val`` and ``test``, and find their label column.
 
         A table without a ``row_id`` is stored with new ids. Its folds and samples then depend on
-        the order of its rows.
+        the order of its rows. A column may have any name: one that jobs use themselves goes by a
+        working name here, and by the given name again in saved models and explanations.
         """
         if unknown := set(tables) - set(SPLIT_NAMES):
             raise InputError(f"Unknown splits {sorted(unknown)}; use {', '.join(SPLIT_NAMES)}.")
@@ -76,15 +75,17 @@ class Splits:
         label_column = label_column or find_label(next(iter(given.values())).columns)
         if label_column is None:
             raise InputError(f"No label column: expected one named {' or '.join(LABEL_NAMES)}.")
+        names = dict.fromkeys(column for table in given.values() for column in table.columns)
+        kept = {"row_id"} | ({"label"} & {label_column})
+        working = dict(zip(names, working_names(names, kept)))
         for name, table in given.items():
             if label_column not in table.columns:
                 raise InputError(f"The {name} split lacks the label column {label_column!r}.")
-            if taken := [c for c in table.columns if c != label_column and c.lower() in RESERVED]:
-                raise InputError(f"Rename {taken} in the {name} split; jobs add such columns.")
+            given[name] = table.toDF(*map(working.get, table.columns))
             if "row_id" not in table.columns:
-                numbered = table.withColumn("row_id", F.monotonically_increasing_id())
+                numbered = given[name].withColumn("row_id", F.monotonically_increasing_id())
                 given[name] = materialize(numbered)
-        return cls(given, label_column)
+        return cls(given, working[label_column])
 
     def require(self, *names: str) -> None:
         """Stop unless all the named splits are there."""

@@ -51,13 +51,13 @@ def _after_filling(summary: DataFrame) -> DataFrame:
 
 
 def number_statistics(
-    counts: DataFrame, roles: FeatureRoles, keys: Sequence[str] = ()
+    counts: DataFrame, roles: FeatureRoles, keys: Sequence[str] = (), max_edges: int = MAX_EDGES
 ) -> DataFrame:
     """Per group and numeric column with a value, from stored counts.
 
     ``fill_number`` is the median. ``center`` and ``spread`` are the mean and the population
     deviation after filling. ``edges`` are the values at which trees may split: all but the
-    highest, or evenly spaced quantiles where there are too many.
+    highest, or evenly spaced quantiles where those are more than ``max_edges``.
     """
     numbers = counts.where(f"column_no < {len(roles.numeric)}").selectExpr(
         "* EXCEPT (text)",
@@ -71,8 +71,8 @@ def number_statistics(
     lower = "min(if(2 * seen_running >= seen_total, number, NULL))"
     upper = "min(if(2 * seen_running > seen_total, number, NULL))"
     deviation = "(number - try_divide(mass_total, seen_total))"
-    quantile = f"* {MAX_EDGES} div seen_total"
-    is_edge = f"""CASE WHEN seen_running < seen_total THEN kinds_total <= {MAX_EDGES + 1}
+    quantile = f"* {max_edges} div seen_total"
+    is_edge = f"""CASE WHEN seen_running < seen_total THEN kinds_total <= {max_edges + 1}
         OR kinds_running = 1 OR seen_running {quantile} > (seen_running - seen) {quantile} END"""
     summary = ranked.groupBy(group).agg(
         F.expr("sum(n) AS n_rows"),

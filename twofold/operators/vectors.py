@@ -12,6 +12,21 @@ from twofold.models.encoding import Encoding
 from twofold.operators.preparation import filled_text, scaled_number
 
 
+def assembled(rows: DataFrame, parts: list[str], n_codes: dict[str, int]) -> DataFrame:
+    """Add a ``vector`` of the columns ``parts``, of which those in ``n_codes`` are one-hot encoded.
+
+    The code after a column's last stands for an unknown value and gives all zeros.
+    """
+    blocks = {part: f"{part}_block" for part in n_codes}
+    for part, count in n_codes.items():
+        rows = rows.withMetadata(part, {"ml_attr": {"type": "nominal", "num_vals": count + 1}})
+    if blocks:
+        encoder = OneHotEncoder(inputCols=list(blocks), outputCols=list(blocks.values()))
+        rows = encoder.fit(rows).transform(rows)
+    columns = [blocks.get(part, part) for part in parts]
+    return VectorAssembler(inputCols=columns, outputCol="vector").transform(rows)
+
+
 def with_feature_vector(rows: DataFrame, encoding: Encoding, name: str) -> DataFrame:
     """Add the encoded features as a vector column, sparse where that is smaller. No job runs."""
     encoding.check_input(rows.schema)
@@ -31,16 +46,11 @@ def with_feature_vector(rows: DataFrame, encoding: Encoding, name: str) -> DataF
         F.struct(*map(quoted, rows.columns)).alias("row"),
         *(value.alias(part) for part, value in values.items()),
     )
+    codes = {part: f"{part}_code" for part in categories}
     if categories:
-        codes, blocks = ([f"{part}_{step}" for part in categories] for step in ("code", "block"))
-        # Unknown values get the last code, which is the one that the encoder leaves out.
         encoded = StringIndexerModel.from_arrays_of_labels(
-            list(categories.values()), list(categories), codes, handleInvalid="keep"
+            list(categories.values()), list(codes), list(codes.values()), handleInvalid="keep"
         ).transform(encoded)
-        for code, known in zip(codes, categories.values()):
-            unnamed = {"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}}
-            encoded = encoded.withMetadata(code, unnamed)
-        encoded = OneHotEncoder(inputCols=codes, outputCols=blocks).fit(encoded).transform(encoded)
-    parts = [f"{part}_block" if part in categories else part for part in values]
-    assembled = VectorAssembler(inputCols=parts, outputCol="vector").transform(encoded)
-    return assembled.select("row.*", F.col("vector").alias(name))
+    n_codes = {codes[part]: len(known) for part, known in categories.items()}
+    vectors = assembled(encoded, [codes.get(part, part) for part in values], n_codes)
+    return vectors.select("row.*", F.col("vector").alias(name))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial, reduce
+from itertools import batched
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,14 @@ from pyspark.sql.types import StructType
 
 from twofold.errors import InputError
 from twofold.functions.columns import quoted
+from twofold.functions.names import given_name, working_names
 from twofold.learners.families import fit_baseline_model
 from twofold.learners.training_data import TrainingData
 from twofold.models.model import Model
 from twofold.operators import csv_records
 from twofold.operators.metrics import evaluate
 from twofold.operators.scoring import score_rows
-from twofold.plans.csv_splits import FolderData, header_name, typed_folders
+from twofold.plans.csv_splits import FolderData, typed_folders
 from twofold.runtime import concurrently, local_table, materialize
 from twofold.sources.committed import CommittedTable
 from twofold.sources.deliveries import Delivery
@@ -26,6 +28,8 @@ from twofold.sources.model_store import save_model
 from twofold.sources.reports import Reports
 from twofold.sources.versions import fresh_name
 
+FOLDERS_AT_ONCE = 64
+
 _ANSWERS = ("score", "prediction")
 _FOLDER_FACTS = ("folder", "label_column", "n_train", "n_numeric", "n_categorical")
 _FOLDER_METRICS = ("f1", "roc_auc", "brier", "log_loss")
@@ -59,6 +63,8 @@ def score_delivery(delivery: Delivery, model: Model, reports: Reports) -> DataFr
 
     Where the model knows only true and false, they may come in any case. Blank lines are skipped.
     """
+    headers = list(map(given_name, model.encoding.columns))
+    model = model.reading(working_names(headers))
     numeric = model.encoding.roles.numeric
     types = {name: "double" if name in numeric else "string" for name in model.encoding.columns}
     booleans = (
@@ -66,7 +72,7 @@ def score_delivery(delivery: Delivery, model: Model, reports: Reports) -> DataFr
         for name in model.encoding.columns
         if all(f.category in ("true", "false") for f in model.encoding.features_of(name))
     )
-    lines = csv_records.parse_lines(delivery, list(map(header_name, types)))
+    lines = csv_records.parse_lines(delivery, headers)
     typed = csv_records.with_record(lines.where("form NOT IN ('blank', 'unknown_file')"), types)
     status = f"""CASE WHEN array_contains(positions, -1) THEN 'missing_column'
                       WHEN {csv_records.IS_BROKEN} THEN 'broken_line'
@@ -95,24 +101,26 @@ def _subfolder(folder: str) -> str:
     return f"folders/folder={quote(folder, safe='')}"
 
 
-def _train_folder(reports: Reports, folder: str, data: FolderData) -> DataFrame | InputError:
+def _train_folder(reports: Reports, folder: str, data: FolderData | str) -> DataFrame | str:
     """Fit and save a folder's model. Returns its scored test rows, or why it cannot be fitted."""
-    splits, schema = data
+    if isinstance(data, str):
+        return data
+    splits, schema, label_column = data
     try:
         training = TrainingData.prepare(splits, "train", "val")
     except InputError as error:
-        return error
+        return str(error)
     model = fit_baseline_model(training, "logreg_l2")
     save_model(
         reports.spark,
         model,
         reports.path(f"{_subfolder(folder)}/model"),
         training.sample["features"][:1].to_pylist(),
-        label_column=splits.label_column,
-        inferred_schema=[column._asdict() for column in schema],
+        label_column=label_column,
+        inferred_schema=[{"name": column.name, "kind": column.kind} for column in schema],
     )
     n_numeric = sum(column.kind == "numeric" for column in schema)
-    facts = (folder, splits.label_column, training.whole.n_rows, n_numeric, len(schema) - n_numeric)
+    facts = (folder, label_column, training.whole.n_rows, n_numeric, len(schema) - n_numeric)
     columns = (F.lit(value).alias(name) for name, value in zip(_FOLDER_FACTS, facts))
     return score_rows(splits.labelled("test"), model).select(*columns, "label", *_ANSWERS)
 
@@ -122,16 +130,15 @@ def baseline_per_folder(delivery: Delivery, reports: Reports) -> DataFrame:
 
     The other folders are listed with their reason in ``refused_folders.json``.
     """
-    usable, refused = typed_folders(delivery, reports)
-    jobs = (partial(_train_folder, reports, *entry) for entry in usable.items())
-    outcomes = dict(zip(usable, concurrently(reports.spark, *jobs)))
-    refused |= {name: str(why) for name, why in outcomes.items() if isinstance(why, InputError)}
+    layout, summaries, refused = StructType.fromDDL(_FOLDER_SUMMARY), [], {}
+    for folders in map(dict, batched(typed_folders(delivery, reports), FOLDERS_AT_ONCE)):
+        jobs = (partial(_train_folder, reports, *entry) for entry in folders.items())
+        outcomes = dict(zip(folders, concurrently(reports.spark, *jobs)))
+        refused |= {name: why for name, why in outcomes.items() if isinstance(why, str)}
+        if scored := [rows for name, rows in outcomes.items() if name not in refused]:
+            rated = evaluate(reduce(DataFrame.union, scored), _FOLDER_FACTS, ["n", *_FOLDER_METRICS])
+            summaries += rated.withColumnRenamed("n", "n_test").select(layout.names).collect()
     reports.document("refused_folders.json", dict(sorted(refused.items())))
-
-    layout, summaries = StructType.fromDDL(_FOLDER_SUMMARY), []
-    if scored := [rows for name, rows in outcomes.items() if name not in refused]:
-        results = evaluate(reduce(DataFrame.union, scored), _FOLDER_FACTS, ["n", *_FOLDER_METRICS])
-        summaries = sorted(results.withColumnRenamed("n", "n_test").select(layout.names).collect())
     for summary in summaries:
         reports.document(f"{_subfolder(summary.folder)}/summary.json", summary.asDict())
-    return local_table(reports.spark, summaries, layout)
+    return local_table(reports.spark, sorted(summaries), layout)

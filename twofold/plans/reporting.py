@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,14 +12,17 @@ from pyspark.sql import functions as F
 
 from twofold import __version__
 from twofold.errors import InputError
+from twofold.explain.attributions import TOP_FEATURES, plot_dots, summarise
 from twofold.functions.columns import array_literal
 from twofold.functions.rates import COUNTS
 from twofold.models.model import Model
 from twofold.operators import curves, metrics
 from twofold.operators.scoring import score_with_each
 from twofold.runtime import concurrently, localized, materialize, spread
+from twofold.sources.folders import read_document
 from twofold.sources.reports import Reports
-from twofold.sources.versions import fresh_name
+from twofold.sources.scratch import scratch_tables
+from twofold.sources.versions import Versions, fresh_name
 
 MODEL = ["model"]
 
@@ -59,6 +63,20 @@ def evaluate_on_test(reports: Reports, test: DataFrame, models: Sequence[Model])
     return results.withColumn("model_order", F.array_position(names, F.col("model")))
 
 
+def write_explanations(reports: Reports, attributions: Iterable[DataFrame]) -> DataFrame:
+    """Write each model's top features and their summary plot's dots; return all features' summary."""
+    with scratch_tables(reports.spark) as store:
+        explained = store(reduce(DataFrame.unionByName, attributions))
+        summary = materialize(summarise(explained, top=None))
+        top = summary.where(f"place <= {TOP_FEATURES}")
+        concurrently(
+            reports.spark,
+            lambda: reports.csv("shapley_summary", top, by="model"),
+            lambda: reports.csv("shapley_dots", plot_dots(explained), by="model"),
+        )
+    return summary
+
+
 def timed(job: Callable[..., Any], *arguments: Any) -> tuple[Any, float]:
     """The result of a job and how many seconds it took."""
     start = time.monotonic()
@@ -70,3 +88,11 @@ def record_run(reports: Reports, experiment: str, **facts: Any) -> None:
     run_id, software = fresh_name(), {"twofold": __version__, "spark": reports.spark.version}
     record = {"run_id": run_id, "experiment": experiment, "software": software, **facts}
     reports.document(f"runs/{run_id}.json", record)
+    Versions(reports.spark, reports.path("runs")).publish({"record": f"{run_id}.json"})
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> dict[str, Any]:
+    """The record of the run that last finished in ``out_dir``."""
+    if current := Versions(spark, f"{out_dir}/runs").latest():
+        return read_document(spark, f"{out_dir}/runs/{current['record']}")
+    raise InputError(f"No run is recorded in {out_dir}.")

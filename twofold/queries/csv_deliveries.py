@@ -13,6 +13,7 @@ from twofold.operators import csv_records
 from twofold.plans.csv_jobs import baseline_per_folder, load_delivery, score_delivery
 from twofold.queries.exams import EXAM_TYPES, exam_delivery
 from twofold.runtime import output_folder
+from twofold.sources.deliveries import read_csv_folders
 from twofold.sources.model_tables import read_model
 from twofold.sources.reports import Reports
 
@@ -39,6 +40,17 @@ def csv_load_exams(
     return load_delivery(delivery, EXAM_TYPES, output_folder(spark, out_dir, "csv_load_exams"))
 
 
+def exam_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record in a folder of CSV files as a typed exam, with its split and perhaps a label."""
+    lines = csv_records.judge_lines(read_csv_folders(spark, folder), {"row_id": "string"} | EXAM_TYPES)
+    return lines.where(csv_records.IS_RECORD).selectExpr(
+        "substring_index(file_name, '.', 1) AS split",
+        "try_cast(record.row_id AS bigint) AS row_id",
+        *(f"record.{name}" for name in EXAM_TYPES),
+        "label",
+    )
+
+
 def csv_rejected_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folders: Sequence[str] = ()
 ) -> DataFrame:

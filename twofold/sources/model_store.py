@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.errors import InputError
+from twofold.functions.names import given_name
 from twofold.models.encoding import Encoding, Feature
 from twofold.models.model import Model, ensemble_if_small
 from twofold.models.predictors import Kernel, Linear
@@ -42,9 +43,9 @@ def signature(model: Model, examples: list[dict[str, Any]]) -> dict[str, Any]:
     """What a model reads and returns, with raw example rows."""
     columns, numeric = model.encoding.columns, model.encoding.roles.numeric
     return {
-        "input_schema": {name: "double" if name in numeric else "string" for name in columns},
+        "input_schema": {given_name(c): "double" if c in numeric else "string" for c in columns},
         "output_schema": OUTPUT_SCHEMA,
-        "input_examples": [{name: example.get(name) for name in columns} for example in examples],
+        "input_examples": [{given_name(c): example.get(c) for c in columns} for example in examples],
     }
 
 
@@ -54,19 +55,20 @@ def save_model(
     path: str,
     examples: list[dict[str, Any]] | None = None,
     **notes: Any,
-) -> None:
-    """Save ``model`` at ``path``, with any further ``notes`` such as its settings.
+) -> str:
+    """Save ``model`` at ``path``, with ``notes`` such as its settings, and return the version.
 
     Saving again replaces what :func:`load_model` returns in one step, so a save that stops midway
     leaves the earlier copy in force.
     """
     fields = _PREDICTOR_FIELDS[model.kind]
+    encoding = model.encoding.reading(map(given_name, model.encoding.columns))
     document = {
         "name": model.name,
         "kind": model.kind,
         **notes,
         **signature(model, examples or []),
-        "features": [feature._asdict() for feature in model.encoding.features],
+        "features": [feature._asdict() for feature in encoding.features],
         "sigmoid": {"slope": model.slope, "shift": model.shift},
         "predictor": {f: np.asarray(getattr(model.predictor, f)).tolist() for f in fields},
         "background": None if model.background is None else model.background.tolist(),
@@ -77,18 +79,21 @@ def save_model(
         model.nodes.write.parquet(f"{path}/{version}/nodes")
     write_document(spark, f"{path}/{version}/model.json", document)
     Versions(spark, path).publish({"model": f"{version}/model.json"})
+    return version
 
 
-def describe_model(spark: SparkSession, path: str) -> dict[str, Any]:
-    """The document of the model last saved at ``path``."""
+def describe_model(spark: SparkSession, path: str, version: str | None = None) -> dict[str, Any]:
+    """The document of the model last saved at ``path``, or of an earlier ``version``."""
+    if version:
+        return read_document(spark, f"{path}/{version}/model.json")
     if current := Versions(spark, path).latest():
         return read_document(spark, f"{path}/{current['model']}")
     raise InputError(f"There is no saved model at {path}.")
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """The model last saved at ``path``, from its files alone."""
-    document = describe_model(spark, path)
+def load_model(spark: SparkSession, path: str, version: str | None = None) -> Model:
+    """The model last saved at ``path``, or an earlier ``version``, from its files alone."""
+    document = describe_model(spark, path, version)
     fields = {
         field: np.array(value) if isinstance(value, list) else value
         for field, value in document["predictor"].items()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.errors import InputError
-from twofold.models.encoding import MAX_FEATURES, Encoding, Feature
+from twofold.models.encoding import Encoding, Feature
 from twofold.models.model import Model, ensemble_if_small
 from twofold.models.predictors import Kernel, Linear
 from twofold.runtime import collect_bounded, concurrently
@@ -42,7 +42,7 @@ def _model(head: Row, all_features: list[Row], all_nodes: DataFrame | None) -> M
         predictor = ensemble_if_small(nodes, *settings)
     else:
         raise InputError(f"Model {head.model_name!r} is of the unknown kind {head.kind!r}.")
-    background = np.reshape(head.background, (-1, encoding.width))
+    background = encoding.compact(np.reshape(head.background, (-1, encoding.width)))
     sigmoid = (head.sigmoid_slope, head.sigmoid_shift)
     return Model(head.model_name, encoding, predictor, *sigmoid, nodes, background)
 
@@ -58,11 +58,7 @@ def read_models(
         saved = saved.where(F.col("model_name") == name)
     heads = sorted(collect_bounded(saved, MAX_MODELS, "models"), key=lambda row: row.model_order)
     wanted = F.col("model_name").isin([head.model_name for head in heads])
-    features = collect_bounded(
-        read_table(spark, data_dir, "model_features").where(wanted),
-        MAX_FEATURES * len(heads),
-        "encoded features",
-    )
+    features = read_table(spark, data_dir, "model_features").where(wanted).collect()
     has_trees = any(head.kind in TREE_KINDS for head in heads)
     nodes = read_table(spark, data_dir, "tree_nodes") if has_trees else None
     return concurrently(spark, *(partial(_model, head, features, nodes) for head in heads))
