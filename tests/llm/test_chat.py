@@ -66,6 +66,14 @@ def test_pages_hold_a_long_conversation_between_them(spark):
     assert "".join(page["formatted"] for page in pages) == format_conversations(table).first()[2]
 
 
+def test_a_conversation_of_many_thousand_turns_is_formatted_whole(spark):
+    table = spark.range(20_000).selectExpr(
+        "1 AS conv_id", "id AS turn", "if(id % 4 = 0, 'user', 'assistant') AS role", "'é' AS text"
+    )
+    (digest,) = chat_digests(table).collect()
+    assert (digest.n_turns, digest.loss_chars) == (20_000, 15_000)
+
+
 def test_no_rows_give_no_rows(spark):
     assert chat_digests(conversations(spark, [])).count() == 0
 

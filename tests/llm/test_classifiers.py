@@ -1,3 +1,4 @@
+import os
 import zlib
 
 import numpy as np
@@ -95,16 +96,18 @@ def test_empty_tables(spark, kind):
     [(quality_scores, "quality", 3, 1), (toxicity_scores, "toxic", 4, 2)],
 )
 def test_held_out_labels_are_predicted_and_never_read(
-    spark, medium_tables, tmp_path, query, column, n_folds, fold
+    spark, tmp_path, query, column, n_folds, fold
 ):
-    marks = read_table(spark, medium_tables, "labels")
+    # The smallest tables whose labels show the toxic words of every language more than a few times.
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    marks = read_table(spark, tables, "labels")
     truth = {row["doc_id"]: row[column] for row in by_id(marks)}
-    rows = by_id(query(spark, medium_tables))
+    rows = by_id(query(spark, tables))
     assert all(r["held_out"] == (zlib.crc32(b"%d" % r["doc_id"]) % n_folds == fold) for r in rows)
     tested = [row for row in rows if row["held_out"] and row["doc_id"] in truth]
-    assert np.mean([row["predicted"] == truth[row["doc_id"]] for row in tested]) >= 0.95
+    assert np.mean([row["predicted"] == truth[row["doc_id"]] for row in tested]) >= 0.97
 
     flipped = f"if(crc32(string(doc_id)) % {n_folds} = {fold}, 1 - {column}, {column}) AS {column}"
     marks.selectExpr("doc_id", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    (tmp_path / "documents.parquet").symlink_to(f"{medium_tables}/documents.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{tables}/documents.parquet")
     assert by_id(query(spark, str(tmp_path))) == rows

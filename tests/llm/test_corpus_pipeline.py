@@ -16,7 +16,7 @@ def run(spark, folder, docs, labels):
     benchmark = local_table(spark, [(0, ITEM)], "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    earlier = [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    *earlier, _ = (spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES)
     assert all(stage.dtypes == docs.dtypes for stage in earlier)
     return [by_id(stage) for stage in (*earlier, result)]
 

@@ -63,7 +63,8 @@ def test_removal_agrees_with_brute_force(spark, size):
 def test_crowded_anchors_are_split_without_losing_a_repeat(spark, monkeypatch, as_if_large):
     monkeypatch.setattr("twofold.llm.repeats.SHARD_BYTES", 600)
     base = words("base", 40)
-    check(spark, [" ".join([*base[: n % 40], str(n // 2), *base[n % 39 :]]) for n in range(200)], 10)
+    texts = [" ".join([*base[: n % 40], str(n // 2), *base[n % 39 :]]) for n in range(200)]
+    check(spark, texts, 10)
 
 
 def test_cut_texts_keep_their_columns_and_whole_characters(spark):
@@ -89,4 +90,5 @@ def test_report_on_the_given_documents(spark, small_tables):
     rows = by_id(repeated_strings(spark, small_tables))
     for row, text, (spans, kept) in zip(rows, texts, brute_force(texts, 400), strict=True):
         assert row["n_bytes"] == len(text.encode()) == row["n_removed"] + len(kept)
-        assert (row["n_spans"], row["kept_sha256"]) == (len(spans), hashlib.sha256(kept).hexdigest())
+        assert row["n_spans"] == len(spans)
+        assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()

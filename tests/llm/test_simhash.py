@@ -38,7 +38,8 @@ def test_shards_find_exactly_the_close_pairs(spark, monkeypatch):
     draw = np.random.default_rng(0)
     prints = draw.integers(0, 2**64, 1500, np.uint64).tolist()
     for n in range(2500):
-        flips = sum(1 << bit for bit in set(draw.integers(0, 64 if n % 2 else 14, 3).tolist()[n % 3 :]))
+        bits = draw.integers(0, 64 if n % 2 else 14, 3).tolist()
+        flips = sum(1 << bit for bit in set(bits[n % 3 :]))
         prints.append(prints[draw.integers(len(prints)) if n % 2 else -2] ^ flips)
     prints = list(dict.fromkeys(prints))
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
@@ -63,7 +64,8 @@ def test_groups_of_odd_rows_agree_with_brute_force(spark, as_if_large):
     base = words("base", 600)
     near = [" ".join(base[: 600 - 3 * n]) for n in range(30)]
     texts = [*ODD_TEXTS, *near, "A b", "a\x0bB", "É", "é", prose("long", 70_000), *[near[0]] * 20]
-    docs = documents(spark, [*texts, texts[-1], "no id"], [*range(len(texts)), len(texts) - 1, None])
+    ids = [*range(len(texts)), len(texts) - 1, None]
+    docs = documents(spark, [*texts, texts[-1], "no id"], ids)
     *rows, repeated = by_id(near_duplicate_groups(docs))
     prints = [plain_fingerprint(text) for text in texts]
     assert repeated == rows[-1] and [row["fingerprint"] % 2**64 for row in rows] == prints

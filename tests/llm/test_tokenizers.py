@@ -61,7 +61,8 @@ def test_odd_and_long_texts_make_the_round_trip(spark, pieces):
 def test_null_ids_decode_to_nothing_and_unknown_ids_fail(spark, pieces):
     model, library = pieces
     rows = local_table(spark, [(0, None), (1, [None, 272])], "doc_id long, ids array<int>")
-    assert [row["text"] for row in by_id(decode_documents(rows, model))] == ["", library.decode(272)]
+    decoded = by_id(decode_documents(rows, model))
+    assert [row["text"] for row in decoded] == ["", library.decode(272)]
     with pytest.raises(InputError):
         model.decode(pa.array([[32_000]]))
 

@@ -35,9 +35,10 @@ def unescape(text: Column) -> Column:
 
 def _merged(rows: Column) -> Column:
     """Sorted rows as ``role, texts`` for each run of one role."""
-    changes = F.transform(
-        rows, lambda row, i: F.when(~row.role.eqNullSafe(F.get(rows, i + 1).role), i + 1)
-    )
+
+    def note_end(ends: Column, count: Column) -> Column:
+        goes_on = F.get(rows, count - 1).role == F.get(rows, count).role
+        return F.when(goes_on, ends).otherwise(F.array_append(ends, count))
 
     def runs(ends: Column) -> Column:
         def run(end: Column, number: Column) -> Column:
@@ -49,9 +50,8 @@ def _merged(rows: Column) -> Column:
 
     # The fold gathers where runs end, and its last step cuts the rows there. It holds numbers
     # only, so no text is copied once per row.
-    return F.aggregate(
-        F.array_compact(changes), F.array().cast("array<int>"), F.array_append, runs
-    )
+    counts = F.sequence(F.lit(1), F.size(rows))
+    return F.aggregate(counts, F.array().cast("array<int>"), note_end, runs)
 
 
 def _pieces(turn: Column, loss_role: str) -> Column:
@@ -69,17 +69,19 @@ def _pieces(turn: Column, loss_role: str) -> Column:
 
 
 def _loss_spans(pieces: Column) -> Column:
-    def spans(offsets: Column) -> Column:
-        def span(piece: Column, i: Column) -> Column:
-            edges = F.get(offsets, i).alias("start"), F.get(offsets, i + 1).alias("stop")
-            return F.when(piece.loss, F.struct(*edges))
+    """Where the pieces under the mask lie. Each round of the running sum doubles its reach."""
 
-        return F.array_compact(F.transform(pieces, span))
+    def widen(sums: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(sums, lambda own, i: own + F.zeroifnull(F.get(sums, i - reach)))
 
-    def advance(offsets: Column, piece: Column) -> Column:
-        return F.array_append(offsets, F.element_at(offsets, -1) + F.octet_length(piece.text))
+    def span(piece: Column, stop: Column) -> Column:
+        start = stop - F.octet_length(piece.text)
+        return F.when(piece.loss, F.struct(start.alias("start"), stop.alias("stop")))
 
-    return F.aggregate(pieces, F.array(F.lit(0)), advance, spans)
+    sizes = F.transform(pieces, lambda piece: F.octet_length(piece.text))
+    powers = F.sequence(F.lit(0), F.log2(F.size(pieces)).cast("int"))
+    return F.array_compact(F.zip_with(pieces, F.aggregate(powers, sizes, widen), span))
 
 
 def format_conversations(

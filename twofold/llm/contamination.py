@@ -80,7 +80,8 @@ class _Items:
         n_passages = np.where(sizes >= min_words, -(-sizes // PASSAGE_WORDS), 0)
         self.owners = np.repeat(np.arange(len(texts)), n_passages)
         lengths = np.minimum(sizes[self.owners], PASSAGE_WORDS)
-        self.offsets = np.minimum(ranges(0, n_passages) * PASSAGE_WORDS, sizes[self.owners] - lengths)
+        latest = sizes[self.owners] - lengths
+        self.offsets = np.minimum(ranges(0, n_passages) * PASSAGE_WORDS, latest)
         covered = ranges(self.bounds[self.owners] + self.offsets, lengths)
         self.passages = Passages(self.terms[covered], bounds_of(lengths))
 

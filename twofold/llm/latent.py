@@ -97,7 +97,8 @@ class Passages:
             alike = np.flatnonzero((widths == width) & (counts > 0))
             for part in np.array_split(alike, min(len(alike), 1 + len(alike) * width // 2048)):
                 place = np.arange(counts[part].max())[:, None]
-                rows = np.where(place < counts[part], block.take(starts[part] + place, mode="clip"), -1)
+                rows = block.take(starts[part] + place, mode="clip")
+                rows[place >= counts[part]] = -1
                 total[part] += by_block.take(rows, axis=0).sum(axis=0)
 
 

@@ -90,7 +90,7 @@ class QualityClassifier:
         With one class every score leans to that class, and with no labels it is one half.
         """
         sample = labelled_sample(docs, labels, column, rows_per_class)
-        sizes = sample.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("size"))
+        sizes = sample.groupBy("doc_id").agg(F.sum(F.octet_length("text") + 1).alias("size"))
         drawn = Window.orderBy(seeded_hash("labelled", "doc_id"), "doc_id")
         within_budget = (
             sizes.where(F.col("size") <= sample_bytes // FOLDS)

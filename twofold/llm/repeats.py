@@ -220,12 +220,13 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
             .agg(F.expr("sort_array(collect_list(edges)) AS spans"))
         )
     edges = "array_prepend(spans.stop, 0L), array_append(spans.start, bigint(length(content)))"
+    gaps = f"zip_with({edges}, (a, b) -> substring(content, a + 1, b - a))"
     return (
         named.select(_key().alias("key"), F.struct("*").alias("row"))
         .join(broadcast_if_small(spans), "key", "left")
         .selectExpr("row", "row.text", "coalesce(spans, array()) AS spans")
         .withColumn("content", _content())
-        .withColumn("gaps", F.expr(f"zip_with({edges}, (a, b) -> substring(content, a + 1, b - a))"))
+        .withColumn("gaps", F.expr(gaps))
     )
 
 

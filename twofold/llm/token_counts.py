@@ -145,7 +145,8 @@ def prefix_token_counts(docs: DataFrame, counter: PrefixCounter) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             counts = [counter.prefix_counts(text) for text in batch["text"].to_pylist()]
-            column = pa.ListArray.from_arrays(bounds_of([*map(len, counts)]), np.concatenate(counts))
+            offsets = bounds_of([*map(len, counts)])
+            column = pa.ListArray.from_arrays(offsets, np.concatenate(counts))
             yield batch.append_column("prefix_tokens", column)
 
     schema = "doc_id long, text string, prefix_tokens array<int>"
@@ -153,7 +154,7 @@ def prefix_token_counts(docs: DataFrame, counter: PrefixCounter) -> DataFrame:
 
 
 def tokens_in(n_chars: Column | int | None = None) -> Column:
-    """From ``prefix_tokens``: the tokens in the text cut to ``n_chars``, by default in all of it."""
+    """From ``prefix_tokens``: the tokens in the text cut to ``n_chars``, or else in all of it."""
     whole = F.element_at("prefix_tokens", -1)
     if n_chars is None:
         return whole

@@ -41,7 +41,7 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, int]]:
     # Per segment: start, stop, the totals before and after it, and the nearest segment to its
     # left that starts lower. Following those links skips what cannot be joined.
     found: list[tuple[int, int, int, int, int]] = []
-    for at, after, gain in zip(*(x.tolist() for x in (positive, totals[positive], scores[positive]))):
+    for at, after, gain in np.column_stack([positive, totals[positive], scores[positive]]).tolist():
         start, before, lower = at, after - gain, len(found) - 1
         while True:
             while lower >= 0 and found[lower][2] >= before:
@@ -83,7 +83,8 @@ class Lexicon:
             counts = store(
                 partial.groupBy("token").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic")))
             )
-            n_tokens, clean, toxic = counts.selectExpr("count(*)", "sum(clean)", "sum(toxic)").first()
+            totals = counts.selectExpr("count(*)", "sum(clean)", "sum(toxic)")
+            n_tokens, clean, toxic = totals.first()
             if not clean or not toxic:
                 return cls(np.empty(0, np.int64), np.empty(0), 0.0)
             share = toxic / (toxic + clean)
@@ -215,7 +216,8 @@ class ToxicityClassifier:
         scores like other text without evidence. Rows without ``doc_id`` are left out, repeated
         rows are scored again, and other columns are ignored. Nothing is shuffled.
         """
-        margin = f"{double_literal(self.slope)} * log1p(evidence) + {double_literal(self.intercept)}"
+        slope, intercept = double_literal(self.slope), double_literal(self.intercept)
+        margin = f"{slope} * log1p(evidence) + {intercept}"
         return self._weighed(self.lexicon.segments(document_texts(docs))).selectExpr(
             "doc_id", f"{sigmoid(margin)} AS score", "passages"
         )
