@@ -118,7 +118,7 @@ def test_line_breaks_in_quotes_stay_in_their_record_across_blocks(spark, tmp_pat
     random = np.random.default_rng(0)
     bits = ["\n", "\r\n", "\r", ",", '""', "a", "é", "\n" * 300]
     values = ("".join(random.choice(bits, 6, p=[0.14] * 7 + [0.02])) for _ in range(400))
-    records = [f'"{first}",{no},"{second}"' for no, (first, second) in enumerate(zip(values, values))]
+    records = [f'"{a}",{no},"{b}"' for no, (a, b) in enumerate(zip(values, values))]
     # Corrupted on purpose: a stray quote, and two cut lines with whole ones after them.
     records += ['stray"quote', '1,"cut', "2,whole", '3,"whole"', '4,"a\nb"', '5,"cut', "6,whole"]
     folder = write_folder(tmp_path / "in", train=line_end.join(['a,b,"c"', *records]))

@@ -39,7 +39,8 @@ TABLES = {
         ],
     ),
     "model_runs": (
-        "run_id long, session_id long, flow string, model string, model_order int, grid array<string>",
+        """run_id long, session_id long, flow string, model string, model_order int,
+           grid array<string>""",
         [
             (1, 7, "baseline", "second", 2, None),
             (2, 7, "baseline", "first", 1, None),
@@ -95,7 +96,7 @@ TABLES = {
     ),
     "csv_lines": (
         "file_id long, line_no long, line string",
-        [(1, no, line) for no, line in enumerate(["1.,?,1", 'NA,"2",0', "3", " ", "1,2,3,4", 'a"b'])],
+        [(1, *line) for line in enumerate(["1.,?,1", 'NA,"2",0', "3", " ", "1,2,3,4", 'a"b'])],
     ),
 }
 
@@ -153,7 +154,10 @@ EXPECTED = {
         for run in (1, 2)
         for no, point in enumerate([(0.1, 0.5, 1), (0.5, 2 / 3, 1), (0.9, 1, 0.5), (None, 1, 0)])
     ],
-    explanation.tree_importance: [("woods", "cat__clinic_a", 0.25, 2), ("woods", "num__age", 0.75, 1)],
+    explanation.tree_importance: [
+        ("woods", "cat__clinic_a", 0.25, 2),
+        ("woods", "num__age", 0.75, 1),
+    ],
     scoring.score_with_winner: [(1, 2, "woods", 0.65, 1), (2, 1, "woods", 0.25, 0)],
 }
 
@@ -197,7 +201,7 @@ def test_plot_points_step_through_the_three_thresholds(spark, tables):
         (explanation.top_coefficients, "importance", "csv"),
     ],
 )
-def test_written_report_reads_back_as_the_result(spark, tables, tmp_path, query, report, file_format):
+def test_report_reads_back_as_the_result(spark, tables, tmp_path, query, report, file_format):
     result = query(spark, tables, str(tmp_path))
     if query is scoring.saved_model_report:
         result = result.withColumnRenamed("model_name", "model")
@@ -222,4 +226,8 @@ def test_session_summaries_and_signatures_are_written(spark, tables, tmp_path):
     scoring.input_examples(spark, tables, str(tmp_path))
     signature = json.loads((tmp_path / "signatures.json").read_text())["line"]
     assert signature["input_schema"] == {"age": "double", "clinic": "string"}
-    assert signature["input_examples"][1:] == [{"age": 30, "clinic": "a"}, {"age": 50, "clinic": None}]
+    assert signature["input_examples"] == [
+        {"age": 10, "clinic": "b"},
+        {"age": 30, "clinic": "a"},
+        {"age": 50, "clinic": None},
+    ]

@@ -128,8 +128,8 @@ class Encoding:
     def coded(self, raw: pa.StructArray) -> pa.StructArray:
         """A batch of known raw features with codes in place of text, and -1 for missing text."""
         fields = (
-            self._codes(column, raw.field(column)) if column in self.categories else raw.field(column)
-            for column in self.columns
+            self._codes(name, raw.field(name)) if name in self.categories else raw.field(name)
+            for name in self.columns
         )
         return pa.StructArray.from_arrays(list(fields), self.columns)
 

@@ -136,7 +136,8 @@ def baseline_per_folder(delivery: Delivery, reports: Reports) -> DataFrame:
         outcomes = dict(zip(folders, concurrently(reports.spark, *jobs)))
         refused |= {name: why for name, why in outcomes.items() if isinstance(why, str)}
         if scored := [rows for name, rows in outcomes.items() if name not in refused]:
-            rated = evaluate(reduce(DataFrame.union, scored), _FOLDER_FACTS, ["n", *_FOLDER_METRICS])
+            tested = reduce(DataFrame.union, scored)
+            rated = evaluate(tested, _FOLDER_FACTS, ["n", *_FOLDER_METRICS])
             summaries += rated.withColumnRenamed("n", "n_test").select(layout.names).collect()
     reports.document("refused_folders.json", dict(sorted(refused.items())))
     for summary in summaries:

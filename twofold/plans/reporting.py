@@ -64,7 +64,7 @@ def evaluate_on_test(reports: Reports, test: DataFrame, models: Sequence[Model])
 
 
 def write_explanations(reports: Reports, attributions: Iterable[DataFrame]) -> DataFrame:
-    """Write each model's top features and their summary plot's dots; return all features' summary."""
+    """Write each model's top features and their plot's dots; return the summary of all."""
     with scratch_tables(reports.spark) as store:
         explained = store(reduce(DataFrame.unionByName, attributions))
         summary = materialize(summarise(explained, top=None))

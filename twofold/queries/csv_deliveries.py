@@ -42,7 +42,8 @@ def csv_load_exams(
 
 def exam_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record in a folder of CSV files as a typed exam, with its split and perhaps a label."""
-    lines = csv_records.judge_lines(read_csv_folders(spark, folder), {"row_id": "string"} | EXAM_TYPES)
+    types = {"row_id": "string"} | EXAM_TYPES
+    lines = csv_records.judge_lines(read_csv_folders(spark, folder), types)
     return lines.where(csv_records.IS_RECORD).selectExpr(
         "substring_index(file_name, '.', 1) AS split",
         "try_cast(record.row_id AS bigint) AS row_id",

@@ -45,7 +45,7 @@ def signature(model: Model, examples: list[dict[str, Any]]) -> dict[str, Any]:
     return {
         "input_schema": {given_name(c): "double" if c in numeric else "string" for c in columns},
         "output_schema": OUTPUT_SCHEMA,
-        "input_examples": [{given_name(c): example.get(c) for c in columns} for example in examples],
+        "input_examples": [{given_name(c): row.get(c) for c in columns} for row in examples],
     }
 
 
