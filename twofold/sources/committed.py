@@ -62,7 +62,7 @@ class CommittedTable:
         if not self.has_batch(batch_id):
             self._add_folder(rows, batch_id)
         if len(self._folders()) > MAX_APPENDED_FOLDERS:
-            self.compact()
+            self.compact(keep=MAX_APPENDED_FOLDERS // 2)
 
     def replace(self, rows: DataFrame, batch_id: object, parts: Collection[object] = ()) -> None:
         """Make ``rows`` the content of their parts; ``parts`` without rows become empty."""
@@ -92,10 +92,10 @@ class CommittedTable:
         """Insert ``changes``, replacing the stored rows that have the same ``keys``."""
         self.merge(changes, batch_id, partial(upserted, keys=keys))
 
-    def compact(self) -> None:
-        """Gather the smaller half of the folders that appending leaves; the large ones stay."""
+    def compact(self, keep: int = 0) -> None:
+        """Gather the folders that appending leaves, except for the ``keep`` largest."""
         sizes = {p: bytes_in(self.spark, f"{self.path}/{at}") for p, at in self._folders().items()}
-        small = sorted(sizes, key=sizes.get)[: len(sizes) // 2 + 1]
+        small = sorted(sizes, key=sizes.get, reverse=True)[keep:]
         self._add_folder(self.condense(self.read(small)).hint("rebalance"), None, small)
 
     def _add_folder(self, rows: DataFrame, batch_id: object, without: Collection[str] = ()) -> None:
