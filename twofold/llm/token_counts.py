@@ -79,7 +79,7 @@ class PrefixCounter:
         cased = _characters(2 * _BASIC_PLANE)
         lowered = normalizers.Lowercase().normalize_str("\0".join(cased)).split("\0")
         odd = (c for c, low in zip(cased, lowered) if len(low) > 1 or f"a{c}".lower() != f"a{low}")
-        self.lowers_oddly = re.compile(f"[{''.join(odd)}]")
+        self.lowers_oddly = list(odd)
         self.steps = Memo(self._steps, _REMEMBERED_BYTES, lambda piece: 150 + 6 * len(piece))
 
     def _pieces(self, normal: str) -> list[str]:
@@ -105,7 +105,8 @@ class PrefixCounter:
 
     def _ordinary(self, text: str) -> np.ndarray:
         """The prefix counts of text without special tokens."""
-        if unicodedata.is_normalized("NFC", text) and not self.lowers_oddly.search(text):
+        lowers_plainly = not any(map(text.__contains__, self.lowers_oddly))
+        if lowers_plainly and unicodedata.is_normalized("NFC", text):
             return self._running(self._pieces(text.lower()))
         normalize = Memo(self.normalizer.normalize_str, len(text), len).__getitem__
         clusters = regex.findall(_CLUSTER, text)
