@@ -50,13 +50,15 @@ def test_words_ignore_case_and_punctuation_and_end_with_their_text():
 
 def test_toxic_passages_are_found_anywhere_in_a_long_text(spark):
     texts = [f"{prose(n, 60)} {INSULT * (n % 4 == 0)} {prose(-n, 60)}" for n in range(400)]
-    marks = labels(spark, [(n, int(n % 4 == 0)) for n in range(400)])
+    texts += [f"{n} {prose('copied', 30)} {INSULT}" for n in range(40)]
+    marks = labels(spark, [(n, int(INSULT in text)) for n, text in enumerate(texts)])
     classifier = ToxicityClassifier.fit(documents(spark, texts), marks, "mark")
     clean = prose("long", 50_000)
     toxic = f"{clean} {INSULT} {clean} {INSULT.upper()}"
-    rows = by_id(classifier.score(documents(spark, [toxic, clean, ""])))
+    rows = by_id(classifier.score(documents(spark, [toxic, clean, "", prose("copied", 30)])))
     assert [toxic[p["start"] : p["stop"]] for p in rows[0]["passages"]] == [INSULT, INSULT.upper()]
-    assert rows[0]["score"] > 0.9 and rows[1]["score"] == rows[2]["score"] < 0.1
+    assert rows[0]["score"] > 0.9
+    assert all(row["score"] < 0.001 and not row["passages"] for row in rows[1:])
 
 
 def test_quality_is_judged_on_the_whole_text(spark):

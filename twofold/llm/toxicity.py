@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from twofold.functions.columns import double_literal, sigmoid
 from twofold.llm.labelled import fit_probability, labelled_sample
-from twofold.llm.texts import document_texts, slices
+from twofold.llm.texts import document_texts, scramble, slices
 from twofold.llm.words import Words
 from twofold.runtime import materialize
 from twofold.sources.scratch import scratch_tables
 
 # A word too rare to have a score of its own takes that of its longest telling prefix.
 PREFIXES = (None, 6, 5, 4)
+CONTEXT_WORDS = (-2, -1, 1, 2)
 PRIOR_TOKENS = 1000.0
 PRIOR_FLOOR = 0.1
 _SCORE_UNIT = 1024
@@ -67,6 +68,46 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"token": tokens, "clean": counts[::2], "toxic": counts[1::2]})
 
 
+def _count_contexts(sample: DataFrame, tokens: np.ndarray) -> DataFrame:
+    """Count ``tokens`` again, but documents that first use one amid the same words only once."""
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(tokens)
+        for batch in slices(batches):
+            words = Words.of(batch["text"])
+            rows, whole = words.rows(), words.hashes().view(np.uint64)
+            entries = np.array([index.get_indexer(words.hashes(prefix)) for prefix in PREFIXES])
+            at, entry = np.nonzero(entries >= 0)[1], entries[entries >= 0]
+            first = np.unique(entry * len(batch) + rows[at], return_index=True)[1]
+            at, row, context = at[first], rows[at[first]], np.zeros(len(first), np.uint64)
+            for step in CONTEXT_WORDS:
+                beside = (at + step).clip(words.bounds[row], words.bounds[row + 1] - 1)
+                context = scramble(context + whole[beside])
+            columns = {"token": tokens[entry[first]], "context": context.view(np.int64)}
+            yield pa.record_batch(columns | {"label": batch["label"].take(row)})
+
+    uses = sample.mapInArrow(contexts, "token long, context long, label int").distinct()
+    return uses.groupBy("token").agg(
+        F.expr("count_if(label = 0) AS clean"), F.expr("count_if(label = 1) AS toxic")
+    )
+
+
+def _telling(counts: DataFrame, toxic_share: float, n_tested: int, limit: int) -> pa.Table:
+    """The tokens with an excess in toxic documents that none of those tested has by chance."""
+    seen = F.col("toxic") + F.col("clean")
+    log_likelihood_ratio = sum(
+        F.col(name) * F.log(F.greatest(name, F.lit(1)) / (seen * expected))
+        for name, expected in (("toxic", toxic_share), ("clean", 1 - toxic_share))
+    )
+    return (
+        counts.withColumn("surprise", log_likelihood_ratio)
+        .where((F.col("toxic") > seen * toxic_share) & (F.col("surprise") > math.log(n_tested)))
+        .orderBy(F.desc("surprise"), "token")
+        .limit(limit)
+        .toArrow()
+    )
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The log-odds of the tokens that mark toxic text, and the pooled log-odds of all others."""
@@ -77,7 +118,10 @@ class Lexicon:
 
     @classmethod
     def fit(cls, sample: DataFrame, max_tokens: int) -> Lexicon:
-        """Keep the tokens whose excess in toxic documents no token would reach by chance."""
+        """Find the telling tokens, and confirm them on counts in which copies of a text are one.
+
+        Otherwise one much-copied toxic document would make all of its rare words look toxic.
+        """
         with scratch_tables(sample.sparkSession) as store:
             partial = sample.mapInArrow(_count_tokens, "token long, clean long, toxic long")
             counts = store(
@@ -88,18 +132,8 @@ class Lexicon:
             if not clean or not toxic:
                 return cls(np.empty(0, np.int64), np.empty(0), 0.0)
             share = toxic / (toxic + clean)
-            seen = F.col("toxic") + F.col("clean")
-            log_likelihood_ratio = sum(
-                F.col(name) * F.log(F.greatest(name, F.lit(1)) / (seen * expected))
-                for name, expected in (("toxic", share), ("clean", 1 - share))
-            )
-            telling = (
-                counts.withColumn("surprise", log_likelihood_ratio)
-                .where((F.col("toxic") > seen * share) & (F.col("surprise") > math.log(n_tokens)))
-                .orderBy(F.desc("surprise"), "token")
-                .limit(max_tokens)
-                .toArrow()
-            )
+            suspects = _telling(counts, share, n_tokens, max_tokens)["token"].to_numpy()
+        telling = _telling(_count_contexts(sample, suspects), share, n_tokens, max_tokens)
         in_toxic, in_clean = telling["toxic"].to_numpy(), telling["clean"].to_numpy()
         # Both classes are drawn toward the pooled frequencies, each in proportion to its size.
         prior = PRIOR_FLOOR + PRIOR_TOKENS * (in_toxic + in_clean) / (toxic + clean)
