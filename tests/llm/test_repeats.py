@@ -67,6 +67,12 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, monkeypatch, a
     check(spark, texts, 10)
 
 
+def test_a_passage_in_many_settings_with_rare_twins_among_them(spark, monkeypatch):
+    monkeypatch.setattr("twofold.llm.repeats.SHARD_BYTES", 8000)
+    passage = prose("passage", 60)
+    check(spark, [f"{prose(n % 170, 50)} {passage} {prose(-n, 50)}" for n in range(200)], 400)
+
+
 def test_cut_texts_keep_their_columns_and_whole_characters(spark):
     shared = "0123456789"
     texts = [f"aé{shared}€b", f"cĩ{shared}₭d", shared, None, "", "same row twice", "same row twice"]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from twofold.errors import InputError
 from twofold.llm.suffix_array import common_prefixes, sort_suffixes
 from twofold.llm.texts import (
+    binary_values,
     bounds_of,
     eight_byte_view,
     flat_bytes,
@@ -131,34 +132,36 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sort_shards(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """The runs of repeated windows.
+    """Per segment's ``digest``, its runs of repeated windows, and those that are still ``open``.
 
     Neighbours in suffix order with a common prefix of ``min_bytes`` are one string, which is
-    repeated if its suffixes, each weighted by the copies of its segment, count more than one.
+    repeated if its suffixes, each weighted by the copies of its segment, count more than one. The
+    strings of a ``crowded`` segment may recur in another shard, so each is passed on once.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
             content, bounds = flat_bytes(shard["content"])
-            is_window = np.zeros(len(content), bool)
+            owner = np.repeat(np.arange(len(shard), dtype=np.int32), np.diff(bounds))
+            is_window, repeated, passed_on = np.zeros((3, len(content)), bool)
             is_window[ranges(bounds[:-1], np.diff(bounds) - min_bytes + 1)] = True
             order = sort_suffixes(content, is_window, min_bytes)
-            string = bounds_of(common_prefixes(content, order, min_bytes) < min_bytes)
-            copies = np.repeat(shard["copies"].to_numpy().astype(np.float32), np.diff(bounds))
-            repeated = np.zeros(len(content), bool)
-            repeated[order] = (np.bincount(string, copies[order]) > 1)[string]
-            start, stop = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-            owner = np.searchsorted(bounds, start, "right") - 1
-            columns = {
-                "key": shard["key"].take(owner),
-                "start": start - bounds[owner],
-                "stop": stop - bounds[owner] + min_bytes - 1,
-            }
-            yield pa.record_batch(columns)
+            is_new = np.append(True, common_prefixes(content, order, min_bytes) < min_bytes)
+            string, copies = np.cumsum(is_new), shard["copies"].to_numpy()[owner[order]]
+            repeated[order] = (np.bincount(string, copies) > 1)[string]
+            earliest = np.minimum.reduceat(order, np.flatnonzero(is_new))
+            passed_on[earliest] = shard["crowded"].to_numpy(zero_copy_only=False)[owner[earliest]]
+            for marked in (repeated, passed_on):
+                start, after = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
+                size, rest = after - start + min_bytes - 1, pa.nulls(len(start), pa.binary())
+                if marked is passed_on:
+                    rest = binary_values(content[ranges(start, size)], bounds_of(size))
+                digest, offset = shard["digest"].take(owner[start]), start - bounds[owner[start]]
+                yield pa.record_batch({"digest": digest, "at": offset, "size": size, "open": rest})
 
     dealt = segments.repartition(parallelism(segments.sparkSession), "anchor")
     return dealt.sortWithinPartitions("anchor").mapInArrow(
-        search, "key binary, start long, stop long"
+        search, "digest binary, at long, size long, open binary"
     )
 
 
@@ -166,30 +169,34 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, slack: int, store: Store)
     """``key, start, stop`` of the repeated windows of ``key, content, copies``, not yet merged.
 
     Equal segments are sorted once, however many texts hold them. An anchor with more distinct
-    segments than fit a shard is crowded: its segments are searched as texts of their own, under
-    wider anchors. At the widest, an anchor is the whole window and nothing is left to crowd it.
+    segments than fit a shard is *crowded*, and they are dealt over several. What those shards
+    pass on is searched again under wider anchors; at the widest, an anchor is the whole window
+    and nothing is left to crowd it.
     """
     segments = store(_segments(texts, min_bytes, slack))
     occurrences = store(_shared_segments(texts, segments, store))
     distinct = store(
-        occurrences.groupBy("anchor", F.col("digest").alias("key"), "content").agg(
-            F.sum("copies").alias("copies")
-        )
+        occurrences.groupBy("anchor", "digest", "content").agg(F.sum("copies").alias("copies"))
     )
-    loads = distinct.groupBy("anchor").agg(F.sum(F.length("content")).alias("load"))
-    crowded = materialize(loads.where(F.col("load") > SHARD_BYTES).select("anchor"))
-    if slack == 0 or crowded.isEmpty():
-        found = _sort_shards(distinct, min_bytes)
+    n_shards = F.ceil(F.sum(F.length("content")) / SHARD_BYTES).alias("n_shards")
+    crowds = materialize(distinct.groupBy("anchor").agg(n_shards).where("n_shards > 1"))
+    if slack == 0 or crowds.isEmpty():
+        found = _sort_shards(distinct.withColumn("crowded", F.lit(False)), min_bytes).drop("open")
     else:
-        marked = attach(distinct, crowded.withColumn("crowded", F.lit(True)), ["anchor"], "left")
-        in_crowds = marked.where("crowded").select("key", "content", "copies")
-        found = _sort_shards(marked.where("crowded IS NULL"), min_bytes).unionByName(
-            _repeated_ranges(in_crowds, min_bytes, slack // 8, store)
+        salted = attach(distinct, crowds, ["anchor"], "left").selectExpr(
+            "xxhash64(anchor, pmod(xxhash64(digest), n_shards)) AS anchor",
+            *("digest", "content", "copies", "n_shards IS NOT NULL AS crowded"),
         )
-    in_segments = store(found.toDF("digest", "from_byte", "to_byte"))
-    return attach(occurrences.select("digest", "key", "start"), in_segments, ["digest"]).selectExpr(
-        "key", "start + from_byte AS start", "start + to_byte AS stop"
-    )
+        runs = store(_sort_shards(salted, min_bytes))
+        passed_on = runs.where("open IS NOT NULL").selectExpr(
+            "struct(digest, at) AS key", "open AS content", "1 AS copies"
+        )
+        across = _repeated_ranges(passed_on, min_bytes, slack // 8, store).selectExpr(
+            "key.digest", "key.at + start AS at", "stop - start AS size"
+        )
+        found = runs.where("open IS NULL").drop("open").unionByName(across)
+    placed = attach(occurrences.select("digest", "key", "start"), store(found), ["digest"])
+    return placed.selectExpr("key", "start + at AS start", "start + at + size AS stop")
 
 
 def _content() -> Column:
