@@ -28,7 +28,7 @@ from twofold.sources.scratch import scratch_tables
 
 # A word too rare to have a score of its own takes that of its longest telling prefix.
 PREFIXES = (None, 6, 5, 4)
-CONTEXT_WORDS = (-2, -1, 1, 2)
+CONTEXT_WORDS = 4
 PRIOR_TOKENS = 1000.0
 PRIOR_FLOOR = 0.1
 _SCORE_UNIT = 1024
@@ -69,7 +69,11 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _count_contexts(sample: DataFrame, tokens: np.ndarray) -> DataFrame:
-    """Count ``tokens`` again, but documents that first use one amid the same words only once."""
+    """Count ``tokens`` again, by the distinct contexts in which documents first use them.
+
+    The words before and those after are counted apart and the lower count holds, since near copies
+    may all differ at one place.
+    """
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = pd.Index(tokens)
@@ -79,16 +83,22 @@ def _count_contexts(sample: DataFrame, tokens: np.ndarray) -> DataFrame:
             entries = np.array([index.get_indexer(words.hashes(prefix)) for prefix in PREFIXES])
             at, entry = np.nonzero(entries >= 0)[1], entries[entries >= 0]
             first = np.unique(entry * len(batch) + rows[at], return_index=True)[1]
-            at, row, context = at[first], rows[at[first]], np.zeros(len(first), np.uint64)
-            for step in CONTEXT_WORDS:
-                beside = (at + step).clip(words.bounds[row], words.bounds[row + 1] - 1)
-                context = scramble(context + whole[beside])
-            columns = {"token": tokens[entry[first]], "context": context.view(np.int64)}
-            yield pa.record_batch(columns | {"label": batch["label"].take(row)})
-
-    uses = sample.mapInArrow(contexts, "token long, context long, label int").distinct()
-    return uses.groupBy("token").agg(
-        F.expr("count_if(label = 0) AS clean"), F.expr("count_if(label = 1) AS toxic")
+            at, row = at[first], rows[at[first]]
+            columns = {"token": tokens[entry[first]], "label": batch["label"].take(row)}
+            for side, direction in (("before", -1), ("after", 1)):
+                context = np.zeros(len(at), np.uint64)
+                for step in direction * np.arange(1, CONTEXT_WORDS + 1):
+                    beside = (at + step).clip(words.bounds[row], words.bounds[row + 1] - 1)
+                    context = scramble(context + whole[beside])
+                columns[side] = context.view(np.int64)
+            yield pa.record_batch(columns)
+
+    return (
+        sample.mapInArrow(contexts, "token long, label int, before long, after long")
+        .groupBy("token", "label")
+        .agg(F.least(F.count_distinct("before"), F.count_distinct("after")).alias("n"))
+        .groupBy("token")
+        .agg(F.expr("sum(n * (1 - label)) AS clean"), F.expr("sum(n * label) AS toxic"))
     )
 
 
