@@ -83,6 +83,7 @@ def test_digests_of_the_given_conversations_need_no_python(spark, small_tables):
     digests = chat_digests(table)
     plan = digests._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+    assert plan.count("Exchange") == 1
     grouped = groupby(table.orderBy("conv_id", "turn").collect(), lambda row: row.conv_id)
     expected = [list(rows) for _, rows in grouped]
     for found, rows in zip(by_id(digests, "conv_id"), expected, strict=True):

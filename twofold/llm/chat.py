@@ -107,7 +107,7 @@ def format_conversations(
     return (
         rows.where(F.col("conv_id").isNotNull())
         .select("conv_id", page.alias("page"), row.alias("row"))
-        .repartition("conv_id", "page")
+        .repartition(*(["conv_id", "page"] if turns_per_page else ["conv_id"]))
         .groupBy("conv_id", "page")
         .agg(F.sort_array(F.collect_list("row")).alias("rows"))
         .select("conv_id", "page", pieces.alias("pieces"))
