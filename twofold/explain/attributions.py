@@ -1,8 +1,8 @@
 """Shapley attributions of every row of a table, and their summaries.
 
 An attribution table has the kept columns and ``model``, ``method``, ``feature_no``, ``feature``,
-its encoded ``value``, ``phi`` and ``base_value``. A row's ``phi`` values add up to what is explained
-less ``base_value``. The method depends on the kind of model alone, never on its size.
+its encoded ``value``, ``phi`` and ``base_value``. A row's ``phi`` values add up to what is
+explained less ``base_value``. The method depends on the kind of model alone, never on its size.
 """
 
 from __future__ import annotations
