@@ -66,12 +66,26 @@ def test_pages_hold_a_long_conversation_between_them(spark):
     assert "".join(page["formatted"] for page in pages) == format_conversations(table).first()[2]
 
 
+def test_a_turn_that_runs_across_pages_stays_one_turn(spark):
+    draw = random.Random(1)
+    turns, roles = [*range(60), None], ["user", "assistant", "assistant", None]
+    rows = [(n % 2, draw.choice(turns), draw.choice(roles), f"é{n}<text>") for n in range(90)]
+
+    def read_back(**paging):
+        loss = read_loss_texts(F.col("formatted"), F.col("loss_spans"))
+        formatted = format_conversations(conversations(spark, rows), **paging)
+        pages = formatted.withColumn("loss", loss).orderBy("conv_id", "page").collect()
+        return "".join(page.formatted for page in pages), [t for page in pages for t in page.loss]
+
+    assert read_back(turns_per_page=1) == read_back(turns_per_page=7) == read_back()
+
+
 def test_a_conversation_of_many_thousand_turns_is_formatted_whole(spark):
-    table = spark.range(20_000).selectExpr(
+    table = spark.range(200_000).selectExpr(
         "1 AS conv_id", "id AS turn", "if(id % 4 = 0, 'user', 'assistant') AS role", "'é' AS text"
     )
     (digest,) = chat_digests(table).collect()
-    assert (digest.n_turns, digest.loss_chars) == (20_000, 15_000)
+    assert (digest.n_turns, digest.loss_chars) == (200_000, 150_000)
 
 
 def test_no_rows_give_no_rows(spark):

@@ -12,7 +12,7 @@ become one by losing backslashes there: ``</turn>`` is written ``<\/turn>``, whi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twofold.llm.texts import text_or_empty
@@ -21,6 +21,7 @@ TURN_START = "<turn>"
 TEXT_START = "<text>"
 TURN_END = "</turn>\n"
 _REST_OF_MARKER = r"(?=\\*+(?:turn|text|/turn)>)"
+_ROWS_PER_FOLD = 64
 
 
 def escape(text: Column) -> Column:
@@ -48,10 +49,13 @@ def _merged(rows: Column) -> Column:
 
         return F.transform(ends, run)
 
-    # The fold gathers where runs end, and its last step cuts the rows there. It holds numbers
-    # only, so no text is copied once per row.
-    counts = F.sequence(F.lit(1), F.size(rows))
-    return F.aggregate(counts, F.array().cast("array<int>"), note_end, runs)
+    def ends_from(first: Column) -> Column:
+        counts = F.sequence(first, F.least(first + _ROWS_PER_FOLD - 1, F.size(rows)))
+        return F.aggregate(counts, F.array().cast("array<int>"), note_end)
+
+    # A fold copies its state at every step. Short folds that hold only numbers keep that linear.
+    firsts = F.sequence(F.lit(1), F.size(rows), F.lit(_ROWS_PER_FOLD))
+    return F.transform(F.array(F.flatten(F.transform(firsts, ends_from))), runs)[0]
 
 
 def _pieces(turn: Column, loss_role: str) -> Column:
@@ -84,6 +88,24 @@ def _loss_spans(pieces: Column) -> Column:
     return F.array_compact(F.zip_with(pieces, F.aggregate(powers, sizes, widen), span))
 
 
+def _joined_at_seams(pages: DataFrame, paged_rows: DataFrame) -> DataFrame:
+    """``pages`` without the markers between two of them where one turn runs across both.
+
+    Only each page's first and last role meet in a conversation's task, never its texts.
+    """
+    place = F.struct("row.turn", "row.role")
+    in_order = Window.partitionBy("conv_id").orderBy("page")
+    seams = (
+        paged_rows.groupBy("conv_id", "page")
+        .agg(F.min(place).role.alias("first"), F.max(place).role.alias("last"))
+        .withColumn("head", F.lag("last").over(in_order).eqNullSafe(F.col("first")).cast("int"))
+        .withColumn("tail", F.lead("first").over(in_order).eqNullSafe(F.col("last")).cast("int"))
+    )
+    return pages.join(seams, ["conv_id", "page"]).selectExpr(
+        "conv_id", "page", "slice(pieces, 1 + head, size(pieces) - head - tail) AS pieces"
+    )
+
+
 def format_conversations(
     rows: DataFrame, loss_role: str = "assistant", turns_per_page: int | None = None
 ) -> DataFrame:
@@ -92,7 +114,7 @@ def format_conversations(
     ``loss_spans`` are the half-open UTF-8 offsets of the texts of ``loss_role`` in ``formatted``.
     A conversation is one output row, page 0. Where some are too long for one value, give
     ``turns_per_page``: each range of that many turn numbers is then formatted apart, in whichever
-    task, and the pages in order hold the whole conversation.
+    task, and the pages end to end are exactly the text of the unpaged conversation.
 
     Rows are ordered by ``turn``, nulls last, and ties by role and text. A null role or text is
     empty, repeated rows all stay, and rows without ``conv_id`` are left out. Other columns are
@@ -104,19 +126,19 @@ def format_conversations(
         turn.alias("turn"), text_or_empty("role").alias("role"), text_or_empty("text").alias("text")
     )
     pieces = F.flatten(F.transform(_merged(F.col("rows")), lambda run: _pieces(run, loss_role)))
-    return (
-        rows.where(F.col("conv_id").isNotNull())
-        .select("conv_id", page.alias("page"), row.alias("row"))
-        .repartition(*(["conv_id", "page"] if turns_per_page else ["conv_id"]))
+    named = rows.where(F.col("conv_id").isNotNull())
+    paged_rows = named.select("conv_id", page.alias("page"), row.alias("row"))
+    pages = (
+        paged_rows.repartition(*(["conv_id", "page"] if turns_per_page else ["conv_id"]))
         .groupBy("conv_id", "page")
         .agg(F.sort_array(F.collect_list("row")).alias("rows"))
         .select("conv_id", "page", pieces.alias("pieces"))
-        .select(
-            "conv_id",
-            "page",
-            F.array_join("pieces.text", "").alias("formatted"),
-            _loss_spans(F.col("pieces")).alias("loss_spans"),
-        )
+    )
+    return (_joined_at_seams(pages, paged_rows) if turns_per_page else pages).select(
+        "conv_id",
+        "page",
+        F.array_join("pieces.text", "").alias("formatted"),
+        _loss_spans(F.col("pieces")).alias("loss_spans"),
     )
 
 
