@@ -38,6 +38,16 @@ def test_recall_with_clusters_and_a_vector_that_fills_a_third(spark, monkeypatch
     assert recall(found, points, range(0, 6000, 20)) >= 0.97
 
 
+def test_answers_do_not_depend_on_how_shards_are_bundled(spark, monkeypatch):
+    points = np.random.default_rng(1).integers(1, 4, (1500, 6)).astype(np.float32)
+    table = local_table(spark, enumerate(points.tolist()), VECTORS)
+    index, asked = GraphIndex.build(table, shard_size=50), table.where("vec_id % 20 = 0")
+    bundled = index.search(asked.union(asked))
+    assert recall(bundled, points, range(0, 1500, 20)) == 1
+    monkeypatch.setattr("twofold.llm.neighbours.BUNDLE_COMPONENTS", 1)
+    assert sorted(index.search(asked).collect()) == sorted(bundled.collect())
+
+
 def test_pruning_drops_an_edge_that_another_neighbour_covers():
     points = np.array([[0.0, 0], [1, 0], [2, 0], [0, 3], [0.7, 1]])
     graph, pool = PrunedGraph(points, None, None), np.array([[2, 3, 1, 4, -1]])

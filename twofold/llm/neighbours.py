@@ -1,11 +1,13 @@
 """Approximate nearest neighbours by Euclidean distance, from a table of robust-pruned graphs.
 
 Rows are dealt into shards by a hash of their id, so shards are even however the vectors cluster or
-repeat. Every block of queries searches every shard's graph, and the best answers are merged.
+repeat. Every block of queries searches every shard's graph. A task takes a *bundle* of shards and
+merges their answers itself, so queries and answers travel once per bundle and not per shard.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +24,7 @@ from twofold.sources.scratch import stored
 
 SHARD_SIZE = 4096
 QUERY_BLOCK = 16_384
+BUNDLE_COMPONENTS = 1 << 24
 _QUERIES_AT_ONCE = 128
 _NODES = "shard int, node int, vec_ids array<long>, vector array<double>, edges array<int>"
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -49,16 +52,22 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
 
-def _answer(nodes: pa.Table, queries: pa.Table, k: int, beam: int) -> pa.Table:
+def _nearest(query_id: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int) -> pa.Table:
+    """Each query's ``k`` best distinct answers other than its own row."""
+    order = np.lexsort((vec_id, score, query_id))
+    order = order[vec_id[order] != query_id[order]]
+    repeats = [column[order[1:]] == column[order[:-1]] for column in (query_id, vec_id, score)]
+    order = np.delete(order, 1 + np.flatnonzero(np.all(repeats, axis=0)))
+    best = order[np.arange(len(order)) - np.searchsorted(query_id[order], query_id[order]) < k]
+    return pa.table([query_id[best], vec_id[best], score[best]], _ANSWERS)
+
+
+def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int) -> Iterator[pa.Table]:
     """Each query's ``k`` nearest rows among those that a search of one graph meets."""
-    if not len(nodes) or not len(queries):
-        return _ANSWERS.empty_table()
-    nodes = nodes.sort_by("node")
     entries = np.flatnonzero(nodes["is_entry"].to_numpy())
     graph = PrunedGraph(_matrix(nodes["vector"]), _matrix(nodes["edges"]), entries)
     members = nodes["vec_ids"].combine_chunks()
     member_ids, member_bounds = members.values.to_numpy(), members.offsets.to_numpy()
-    answers = []
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         block = queries.slice(first, _QUERIES_AT_ONCE)
         points, query_ids = _matrix(block["vector"]), block["vec_id"].to_numpy()
@@ -69,12 +78,20 @@ def _answer(nodes: pa.Table, queries: pa.Table, k: int, beam: int) -> pa.Table:
         # Ties go to smaller ids, so copies past the first k and the query itself cannot rank.
         copies = np.minimum(np.diff(member_bounds)[node], k + 1)
         vec_id = member_ids[ranges(member_bounds[node], copies)]
-        query, score = np.repeat(query, copies), np.repeat(score, copies)
-        order = np.lexsort((vec_id, score, query))
-        order = order[vec_id[order] != query_ids[query[order]]]
-        best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-        answers.append(pa.table([query_ids[query[best]], vec_id[best], score[best]], _ANSWERS))
-    return pa.concat_tables(answers)
+        yield _nearest(np.repeat(query_ids[query], copies), vec_id, np.repeat(score, copies), k)
+
+
+def _search_bundle(nodes: pa.Table, queries: pa.Table, k: int, beam: int) -> pa.Table:
+    """Each query's ``k`` nearest rows found in any of several graphs."""
+    best = _ANSWERS.empty_table()
+    if not len(nodes) or not len(queries):
+        return best
+    nodes = nodes.sort_by([("shard", "ascending"), ("node", "ascending")])
+    _, starts, sizes = np.unique(nodes["shard"].to_numpy(), return_index=True, return_counts=True)
+    for start, size in zip(starts, sizes):
+        met = pa.concat_tables([best, *_search_shard(nodes.slice(start, size), queries, k, beam)])
+        best = _nearest(*(column.to_numpy() for column in met.columns), k)
+    return best
 
 
 @dataclass(frozen=True)
@@ -137,20 +154,25 @@ class GraphIndex:
         candidates all are returned.
         """
         rows = _usable(queries)
-        n_shards = 1 + (self.nodes.agg(F.max("shard")).first()[0] or 0)
         n_blocks = 1 + rows.count() // QUERY_BLOCK
+        n_shards, n_components = self.nodes.selectExpr(
+            "1 + zeroifnull(max(shard))", "zeroifnull(sum(size(vector) + size(edges)))"
+        ).first()
+        busy = -(-parallelism(rows.sparkSession) // n_blocks)
+        n_bundles = min(n_shards, max(busy, 1 + n_components // BUNDLE_COMPONENTS))
 
         def grouped(frame: DataFrame):
-            keys = "shard", "block", "length"
+            keys = "bundle", "block", "length"
             keyed = frame.withColumn("length", F.size("vector"))
             return keyed.repartition(parallelism(frame.sparkSession), *keys).groupBy(*keys)
 
         asked = rows.withColumn("block", _dealt("block", n_blocks))
+        bundled = self.nodes.withColumn("bundle", F.col("shard") % n_bundles)
         answers = (
-            grouped(self.nodes.withColumn("block", _every(n_blocks)))
-            .cogroup(grouped(asked.withColumn("shard", _every(n_shards))))
+            grouped(bundled.withColumn("block", _every(n_blocks)))
+            .cogroup(grouped(asked.withColumn("bundle", _every(n_bundles))))
             .applyInArrow(
-                lambda nodes, block: _answer(nodes, block, k, beam),
+                lambda nodes, block: _search_bundle(nodes, block, k, beam),
                 "query_id long, vec_id long, score double",
             )
         )
