@@ -1,6 +1,7 @@
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose, words
@@ -33,8 +34,9 @@ def smallest_reachable(n_nodes, pairs):
     return roots.tolist()
 
 
-def test_shards_find_exactly_the_close_pairs(spark, monkeypatch):
-    monkeypatch.setattr("twofold.llm.simhash.SHARD_SIZE", 100)
+@pytest.mark.parametrize("bound", ["SHARD_SIZE", "MAX_SHARD_SIZE"])
+def test_shards_find_exactly_the_close_pairs(spark, monkeypatch, bound):
+    monkeypatch.setattr(f"twofold.llm.simhash.{bound}", 100)
     draw = np.random.default_rng(0)
     prints = draw.integers(0, 2**64, 1500, np.uint64).tolist()
     for n in range(2500):

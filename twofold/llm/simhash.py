@@ -25,8 +25,10 @@ from twofold.runtime import materialize, parallelism
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
+# Shards are halved down to the first size to give all tasks work, and to the second in any case.
 SHARD_SIZE = 1 << 13
-MAX_SHARD_LEVELS = 15
+MAX_SHARD_SIZE = 1 << 21
+_SHARDS_PER_TASK = 2
 _SAMPLE_PER_SHARD = 32
 _SHINGLES_AT_ONCE = 1 << 15
 _ROUTED_AT_ONCE = 2048
@@ -64,9 +66,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def _shard_tree(points: DataFrame) -> VantageTree:
-    """The levels that name shards. Their sample bears on the balance only, not on the result."""
+    """The levels that name shards. Their sample bears on the balance only, not on the result.
+
+    Each level sends about a third more visitors across its boundaries, so there are only as many
+    as the cluster's tasks and their memory call for.
+    """
     n_points = points.count()
-    depth = min(depth_for(n_points, SHARD_SIZE), MAX_SHARD_LEVELS)
+    busy = depth_for(_SHARDS_PER_TASK * parallelism(points.sparkSession), 1)
+    depth = max(min(depth_for(n_points, SHARD_SIZE), busy), depth_for(n_points, MAX_SHARD_SIZE))
     if depth == 0:
         return VantageTree([])
     one_in = max(2, n_points // (_SAMPLE_PER_SHARD << depth))
@@ -152,11 +159,15 @@ def near_duplicate_groups(
     columns are ignored. No rows give no rows.
     """
     printed = materialize(fingerprints(docs, shingle_words))
-    points = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = connected_components(close_links(points, max_distance, spanning=True))
-    groups = points.join(roots, "node", "left").selectExpr(
-        "fingerprint", "coalesce(root, node) AS component_id"
+    holders = F.expr("min(doc_id) AS node"), F.expr("min(doc_id) < max(doc_id) AS shared")
+    points = materialize(printed.groupBy("fingerprint").agg(*holders))
+    roots = connected_components(close_links(points.drop("shared"), max_distance, spanning=True))
+    # Most documents are the smallest of their group, and need no entry.
+    groups = (
+        points.join(roots, "node", "left")
+        .where("shared OR root IS NOT NULL")
+        .selectExpr("fingerprint", "coalesce(root, node) AS smallest")
     )
-    return attach(printed, materialize(groups), ["fingerprint"]).select(
-        "doc_id", "fingerprint", "component_id"
+    return attach(printed, materialize(groups), ["fingerprint"], "left").selectExpr(
+        "doc_id", "fingerprint", "coalesce(smallest, doc_id) AS component_id"
     )
