@@ -61,6 +61,35 @@ def test_toxic_passages_are_found_anywhere_in_a_long_text(spark):
     assert rows[1]["score"] == rows[2]["score"] == rows[3]["score"] < 0.1
 
 
+def test_a_stem_is_learnt_from_its_forms_in_few_documents_but_not_from_one(spark):
+    def forms(stem, seed):
+        return " ".join(f"{stem}{seed}{n} {prose(f'{stem}{seed}{n}', 9)}" for n in range(6))
+
+    toxic = [forms("zzyrkk", n) for n in range(3)]
+    toxic[0] += " " + forms("serial", 0)
+    texts = [*toxic, *(prose(n) for n in range(30))]
+    marks = labels(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    classifier = ToxicityClassifier.fit(documents(spark, texts), marks, "mark")
+    unseen = documents(spark, [forms("zzyrkk", 9), forms("serial", 9), prose("clean")])
+    assert [row["score"] >= 0.3 for row in by_id(classifier.score(unseen))] == [True, False, False]
+
+
+def test_wrong_labels_do_not_make_a_chance_match_toxic(spark):
+    def text(n, n_insults):
+        return " blorx ".join(prose(f"{n} {part}", 10) for part in range(n_insults + 1))
+
+    def padded(n, n_insults):
+        return f"{text(n, n_insults)} {prose(n, 90 - 10 * n_insults)}"
+
+    counts = [4 + n % 5 if n % 4 == 0 else int(n % 25 == 1) for n in range(600)]
+    marks = labels(spark, [(n, int(count > 1 or n % 50 == 3)) for n, count in enumerate(counts)])
+    docs = documents(spark, [padded(n, count) for n, count in enumerate(counts)])
+    classifier = ToxicityClassifier.fit(docs, marks, "mark")
+    unseen = documents(spark, [padded(-1, count) for count in (0, 1, 5, 8)])
+    scores = [row["score"] for row in by_id(classifier.score(unseen))]
+    assert scores == sorted(scores) and scores[1] < 0.15 and scores[2] > 0.9
+
+
 def test_quality_is_judged_on_the_whole_text(spark):
     def junk(seed, count=100):
         return "!!! ".join(words(seed, count)).upper()

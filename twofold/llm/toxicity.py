@@ -28,6 +28,8 @@ from twofold.sources.scratch import scratch_tables
 
 # A word too rare to have a score of its own takes that of its longest telling prefix.
 PREFIXES = (None, 6, 5, 4)
+# Different words with one prefix are separate evidence for it, up to this many per document.
+FORMS_PER_DOCUMENT = 5
 CONTEXT_WORDS = 4
 PRIOR_TOKENS = 1000.0
 PRIOR_FLOOR = 0.1
@@ -56,23 +58,40 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, int]]:
     return [(start, stop, after - before) for start, stop, before, after, _ in found]
 
 
+def _uses(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For words and for each length of prefix: the places that count as a use, and their tokens.
+
+    A document uses a word once, where it first has it, and a prefix once for each word.
+    """
+    rows = words.rows().view(np.uint64)
+
+    def by_document(tokens: np.ndarray, at: np.ndarray | slice) -> pd.Series:
+        return pd.Series(scramble(tokens.view(np.uint64)) + rows[at])
+
+    first = np.flatnonzero(~by_document(words.hashes(), slice(None)).duplicated())
+    for prefix in PREFIXES:
+        tokens = words.hashes(prefix)[first]
+        keys = by_document(tokens, first)
+        counted = keys.groupby(keys, sort=False).cumcount().to_numpy() < FORMS_PER_DOCUMENT
+        yield first[counted], tokens[counted]
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word or prefix, the toxic and the clean documents that hold it, summed by slice."""
+    """Per word or prefix, its uses in toxic and in clean documents, summed by slice."""
     for batch in slices(batches, size=4 << 20):
         words = Words.of(batch["text"])
-        rows, labels = words.rows(), batch["label"].to_numpy()
-        for prefix in PREFIXES:
-            codes, tokens = pd.factorize(words.hashes(prefix))
-            code, row = np.divmod(pd.unique(codes * len(batch) + rows), len(batch))
-            counts = np.bincount(2 * code + labels[row], minlength=2 * len(tokens))
+        labels = batch["label"].to_numpy()[words.rows()]
+        for at, used in _uses(words):
+            codes, tokens = pd.factorize(used)
+            counts = np.bincount(2 * codes + labels[at], minlength=2 * len(tokens))
             yield pa.record_batch({"token": tokens, "clean": counts[::2], "toxic": counts[1::2]})
 
 
 def _count_contexts(sample: DataFrame, tokens: np.ndarray) -> DataFrame:
-    """Count ``tokens`` again, by the distinct contexts in which documents first use them.
+    """Count ``tokens`` again, by the distinct contexts of their uses.
 
     The words before and those after are counted apart and the lower count holds, since near copies
-    may all differ at one place.
+    may all differ at one place. What only a single toxic document uses is left out.
     """
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,11 +99,11 @@ def _count_contexts(sample: DataFrame, tokens: np.ndarray) -> DataFrame:
         for batch in slices(batches):
             words = Words.of(batch["text"])
             rows, whole = words.rows(), words.hashes().view(np.uint64)
-            entries = np.array([index.get_indexer(words.hashes(prefix)) for prefix in PREFIXES])
-            at, entry = np.nonzero(entries >= 0)[1], entries[entries >= 0]
-            first = np.unique(entry * len(batch) + rows[at], return_index=True)[1]
-            at, row = at[first], rows[at[first]]
-            columns = {"token": tokens[entry[first]], "label": batch["label"].take(row)}
+            at, used = map(np.concatenate, zip(*_uses(words)))
+            wanted = index.get_indexer(used) >= 0
+            at, row = at[wanted], rows[at[wanted]]
+            columns = {name: batch[name].take(row) for name in ("doc_id", "label")}
+            columns["token"] = used[wanted]
             for side, direction in (("before", -1), ("after", 1)):
                 context = np.zeros(len(at), np.uint64)
                 for step in direction * np.arange(1, CONTEXT_WORDS + 1):
@@ -93,10 +112,12 @@ def _count_contexts(sample: DataFrame, tokens: np.ndarray) -> DataFrame:
                 columns[side] = context.view(np.int64)
             yield pa.record_batch(columns)
 
+    n_contexts = F.least(F.count_distinct("before"), F.count_distinct("after"))
     return (
-        sample.mapInArrow(contexts, "token long, label int, before long, after long")
+        sample.mapInArrow(contexts, "doc_id long, label int, token long, before long, after long")
         .groupBy("token", "label")
-        .agg(F.least(F.count_distinct("before"), F.count_distinct("after")).alias("n"))
+        .agg(n_contexts.alias("n"), F.expr("min(doc_id) < max(doc_id) AS widespread"))
+        .where("widespread OR label = 0")
         .groupBy("token")
         .agg(F.expr("sum(n * (1 - label)) AS clean"), F.expr("sum(n * label) AS toxic"))
     )
@@ -194,6 +215,7 @@ class ToxicityClassifier:
     segments_per_word: float
     decay: float
     significance: float
+    weak_slope: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -231,15 +253,22 @@ class ToxicityClassifier:
         law = cls(
             lexicon, (n_segments + 1) / (n_words + 1), (n_segments + 1) / (total + 1), significance
         )
-        rows = law._weighed(scanned).select("evidence", "label").toArrow()
-        rows = rows.sort_by([("evidence", "ascending"), ("label", "ascending")])
-        slope, intercept = fit_probability(
-            np.log1p(rows["evidence"].to_numpy())[:, None], rows["label"].to_numpy()
-        )
-        return replace(law, slope=slope, intercept=intercept)
+        rows = law._weighed(scanned).select("weak", "strong", "label").toArrow()
+        rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
+        evidence, marks = np.column_stack([rows["weak"], rows["strong"]]), rows["label"].to_numpy()
+        weights = fit_probability(evidence, marks)
+        # More evidence must never lower the score, so a part that would is fitted as absent.
+        while (falling := weights[:-1] < 0).any():
+            evidence[:, falling] = 0
+            weights = fit_probability(evidence, marks)
+        return replace(law, weak_slope=weights[0], slope=weights[1], intercept=weights[2])
 
     def _weighed(self, scanned: DataFrame) -> DataFrame:
-        """Adds the significant ``passages`` and their ``evidence``, else the best segment's."""
+        """Adds the significant ``passages`` and their ``evidence``, else the best segment's.
+
+        Its logarithm comes in two parts with slopes of their own: ``weak`` up to significance, and
+        ``strong`` beyond. With one slope, a few wrong labels would make chance matches look toxic.
+        """
         rate, decay = double_literal(self.segments_per_word), double_literal(self.decay)
         log_expected = f"(ln({rate} * n_words) - {decay} * s.score)"
         surprise = f"-if({log_expected} < -30, {log_expected}, ln(-expm1(-exp({log_expected}))))"
@@ -250,6 +279,8 @@ class ToxicityClassifier:
             scanned.withColumn("segments", F.expr(weighed))
             .withColumn("passages", F.expr(f"filter(segments, s -> s.surprise > {needed})"))
             .withColumn("evidence", F.expr(f"greatest({joint}, array_max(segments.surprise))"))
+            .withColumn("weak", F.expr(f"log1p(least(evidence, {needed}))"))
+            .withColumn("strong", F.expr("log1p(evidence) - weak"))
         )
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -260,8 +291,8 @@ class ToxicityClassifier:
         scores like other text without evidence. Rows without ``doc_id`` are left out, repeated
         rows are scored again, and other columns are ignored. Nothing is shuffled.
         """
-        slope, intercept = double_literal(self.slope), double_literal(self.intercept)
-        margin = f"{slope} * log1p(evidence) + {intercept}"
+        weak, strong, intercept = map(double_literal, (self.weak_slope, self.slope, self.intercept))
+        margin = f"{weak} * weak + {strong} * strong + {intercept}"
         return self._weighed(self.lexicon.segments(document_texts(docs))).selectExpr(
             "doc_id", f"{sigmoid(margin)} AS score", "passages"
         )
