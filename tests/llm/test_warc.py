@@ -10,7 +10,7 @@ from tests.llm.made_up import by_id, prose
 from twofold.errors import InputError
 from twofold.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
 from twofold.llm.seekable import FrameReader, FrameWriter
-from twofold.llm.warc import read_index, read_records, write_archive
+from twofold.llm.warc import read_index, read_pages, read_records, write_archive
 from twofold.runtime import local_table
 
 PAGES = "page_id long, url string, html string"
@@ -94,3 +94,12 @@ def test_report_agrees_with_sql(spark, small_tables, tmp_path):
     pages.write.parquet(str(tmp_path / "pages.parquet"))
     actual = archived_pages(spark, str(tmp_path)).toArrow()
     assert_same_table(actual, duckdb_result(ARCHIVED_PAGES_SQL, tmp_path))
+
+
+def test_pages_come_back_with_the_html_that_they_revisit(spark, tmp_path):
+    write(spark, tmp_path)
+    pages = by_id(read_pages(spark, str(tmp_path)), "page_id")
+    expected = sorted((page_id, html or "") for page_id, _, html in ROWS)
+    assert [(page["page_id"], page["html"]) for page in pages] == expected
+    revisit = read_index(spark, str(tmp_path)).where("page_id = 7")
+    assert read_pages(spark, str(tmp_path), revisit).collect() == [ROWS[5]]

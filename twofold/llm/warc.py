@@ -208,3 +208,23 @@ def read_records(
         .sortWithinPartitions("bundle", "frame", "offset")
         .mapInArrow(read, RECORDS)
     )
+
+
+def read_pages(spark: SparkSession, folder: str, record_ids: DataFrame | None = None) -> DataFrame:
+    """``page_id, url, html`` of all or the named records, a revisit with its response's html.
+
+    A response is fetched once, however many revisit it, and need not be among ``record_ids``.
+    Repeated records are returned again, and what was written for null html is empty.
+    """
+    index = read_index(spark, folder)
+    if record_ids is not None:
+        index = index.join(record_ids.select("record_id").distinct(), "record_id", "semi")
+    responses, revisits = (
+        read_records(spark, folder, index.where(F.col("record_type") == kind))
+        for kind in ("response", "revisit")
+    )
+    revisits = materialize(revisits.selectExpr("page_id", "url", "refers_to AS record_id"))
+    originals = read_records(spark, folder, revisits).select("record_id", "payload").distinct()
+    resolved = attach(revisits, materialize(originals), ["record_id"])
+    page = "page_id", "url", "string(payload) AS html"
+    return responses.selectExpr(*page).union(resolved.selectExpr(*page))
