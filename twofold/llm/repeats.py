@@ -36,6 +36,7 @@ MIN_BYTES = 400
 SHARD_BYTES = 256 << 10
 _HASHED_WINDOWS = 1 << 16
 _SEGMENT_WINDOWS = 512
+_FILTER_WORDS = 1 << 20
 
 
 def _substring_hashes(content: np.ndarray, width: int) -> np.ndarray:
@@ -102,17 +103,30 @@ def _segments(texts: DataFrame, min_bytes: int, slack: int) -> DataFrame:
     return texts.mapInArrow(locate, schema)
 
 
+def _perhaps_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ``key`` is ``wanted``, and some others, without shuffling any.
+
+    The keys are hashed into a bitmap of at most ``_FILTER_WORDS`` rows, which bounds the broadcast.
+    The fuller it is, the more others pass.
+    """
+    slot = f"pmod(xxhash64(key), {64 * _FILTER_WORDS})"
+    word, bit = f"{slot} DIV 64", f"shiftleft(1L, int({slot} % 64))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    return texts.join(F.broadcast(bitmap), F.expr(f"word = {word} AND bits & {bit} <> 0"), "semi")
+
+
 def _shared_segments(texts: DataFrame, segments: DataFrame, store: Store) -> DataFrame:
     """The segments whose anchor occurs more than once, now with their content and its digest."""
     shared = segments.groupBy("anchor").agg(F.expr("count(*) > 1 OR any(recurs) AS shared"))
-    places = (
+    places = store(
         attach(segments, store(shared.where("shared").select("anchor")), ["anchor"], "semi")
         .groupBy("key")
         .agg(F.expr("collect_set(struct(anchor, start, size)) AS places"))
     )
     cut = "p -> struct(p.anchor, p.start, substring(content, p.start + 1, p.size) AS content)"
     return (
-        texts.join(places, "key")
+        _perhaps_among(texts, places)
+        .join(places, "key")
         .selectExpr("key", "copies", f"inline(transform(places, {cut}))")
         .withColumn("digest", F.unhex(F.sha2("content", 256)))
     )
