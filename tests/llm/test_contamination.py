@@ -49,6 +49,20 @@ def test_recall_of_copies_and_paraphrases_among_many_items(spark):
     assert len(found) - 200 >= 0.9 * 200
 
 
+def test_short_copies_are_found_among_a_megabyte_of_items(spark):
+    short = [words(f"short {n}", 5 + n % 16) for n in range(640)]
+    items = short + [words(f"item {n}", 40) for n in range(3600)]
+    # The second half are made-up near copies, with one word put in.
+    copies = short[:320] + [[*item[:3], "xylem", *item[3:]] for item in short[320:]]
+    texts = [
+        " ".join([*words(f"before {n}", n % 47), *copy, *words(f"after {n}", n % 43)])
+        for n, copy in enumerate(copies)
+    ]
+    benchmark = local_table(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = pairs(find_leaks(documents(spark, texts), benchmark).where("in_order = 1"))
+    assert found == [(n, n) for n in range(640)]
+
+
 def test_a_reworded_question_leaks_only_with_its_answer(spark):
     question, other = words("question", 30), words("other", 30)
     rows = [(1, " ".join(question), "xylem"), (2, f"{' '.join(other)}\nAnswer: quartz", None)]

@@ -2,7 +2,8 @@
 
 Every passage of every document is compared by cosine with the benchmark's passages in a latent
 space. A close one only nominates: the words around it must then hold most of the item in order,
-or else half of it in order together with its answer.
+or else half of it in order together with its answer. The words around a short item dilute its
+cosine, the more the larger the benchmark, so a nearly verbatim excerpt nominates at any cosine.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from twofold.functions.columns import seeded_hash
+from twofold.llm.excerpts import Excerpts, common_subsequence
 from twofold.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, coded_documents, term_numbers
 from twofold.llm.texts import bounds_of, ranges, slices, text_or_empty
 from twofold.llm.words import Words
@@ -52,18 +54,6 @@ class LeakRule:
         return paraphrased or in_order >= self.verbatim_share
 
 
-def common_subsequence(item: list[int], region: list[int]) -> int:
-    """The length of the longest common subsequence, a row of its table at a time (Hyyrö, 2004)."""
-    places: dict[int, int] = {}
-    for place, term in enumerate(item):
-        places[term] = places.get(term, 0) | 1 << place
-    row = everything = (1 << len(item)) - 1
-    for mask in filter(None, map(places.get, region)):
-        matched = row & mask
-        row = ((row + matched) | (row - matched)) & everything
-    return len(item) - row.bit_count()
-
-
 class _Items:
     """A part of the benchmark as term numbers, and passages that cover each item to its end."""
 
@@ -118,18 +108,43 @@ def _candidates(
         yield from zip(row[kept].tolist(), target[kept].tolist(), cosine[kept].tolist())
 
 
+def _nearest(owners: np.ndarray, offsets: np.ndarray, owner: int, offset: int) -> int:
+    """The passage of ``owner`` that starts closest to ``offset``."""
+    first, stop = np.searchsorted(owners, [owner, owner + 1])
+    return first + np.abs(offsets[first:stop] - offset).argmin()
+
+
+def _cosine(vector: np.ndarray, target: np.ndarray) -> float:
+    """The cosine of one pair, as :func:`_candidates` takes it."""
+    target_norm = max(float(np.linalg.norm(target)), 1e-20)
+    norm = max(float(np.linalg.norm(vector)), target_norm / 2)
+    return float(vector @ target) / (norm * target_norm)
+
+
 def _search(coded: DataFrame, items: _Items, space: LatentSpace, rule: LeakRule) -> DataFrame:
     targets = items.passages.times(space.projection)
     answers = [items.answer(item, space.idf) for item in range(len(items.ids))]
+    bounds = items.bounds[: len(items.ids) + 1]
+    excerpts = Excerpts(
+        items.terms, bounds, space.idf, rule.min_item_words, rule.verbatim_share, rule.min_cosine
+    )
     schema = to_arrow_schema(StructType.fromDDL(LEAKS))
 
-    def leaks_in(passages: Passages) -> dict[tuple[int, int], tuple]:
-        best: dict[tuple[int, int], tuple] = {}
+    def nominees(passages: Passages) -> Iterator[tuple[int, int, int, float]]:
+        """A passage, an item, the word of the text at which that would start, and their cosine."""
         vectors = passages.times(space.projection)
         for row, target, cosine in _candidates(vectors, targets, rule.min_cosine):
-            text, item = passages.texts[row], items.owners[target]
-            words = items.words(item)
             start = passages.offsets[row] - items.offsets[target]
+            yield row, items.owners[target], start, cosine
+        for text, item, in_text, in_item in excerpts.copies(passages.terms, passages.bounds):
+            row = _nearest(passages.texts, passages.offsets, text, in_text)
+            target = _nearest(items.owners, items.offsets, item, in_item)
+            yield row, item, in_text - in_item, _cosine(vectors[row], targets[target])
+
+    def leaks_in(passages: Passages) -> dict[tuple[int, int], tuple]:
+        best: dict[tuple[int, int], tuple] = {}
+        for row, item, start, cosine in nominees(passages):
+            text, words = passages.texts[row], items.words(item)
             slack = PASSAGE_WORDS + len(words) // 4
             terms = passages.terms[passages.bounds[text] : passages.bounds[text + 1]]
             region = terms[max(0, start - slack) : start + len(words) + slack].tolist()
