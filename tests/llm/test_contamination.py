@@ -63,6 +63,24 @@ def test_short_copies_are_found_among_a_megabyte_of_items(spark):
     assert found == [(n, n) for n in range(640)]
 
 
+def test_a_verbatim_passage_leaks_from_anywhere_in_a_long_item(spark):
+    items = [words("medium", 59), words("long", 600)]
+    parts = [(0, items[0][at : at + 25]) for at in range(35)]
+    parts += [(1, items[1][at : at + size]) for size in (24, 200) for at in range(0, 400, 19)]
+    # Made-up near copies, with every sixth word replaced.
+    for at in range(100, 124):
+        copy = items[1][at : at + 24]
+        parts.append((1, ["xylem" if n % 6 == 2 else word for n, word in enumerate(copy)]))
+    harmless = [items[1][300:312], sorted(items[1][300:324])]
+    texts = [
+        " ".join([*words(f"before {n}", n % 29), *part, *words(f"after {n}", n % 31)])
+        for n, part in enumerate([part for _, part in parts] + harmless)
+    ]
+    benchmark = local_table(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = pairs(find_leaks(documents(spark, texts), benchmark))
+    assert found == [(n, item) for n, (item, _) in enumerate(parts)]
+
+
 def test_a_reworded_question_leaks_only_with_its_answer(spark):
     question, other = words("question", 30), words("other", 30)
     rows = [(1, " ".join(question), "xylem"), (2, f"{' '.join(other)}\nAnswer: quartz", None)]

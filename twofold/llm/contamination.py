@@ -4,6 +4,7 @@ Every passage of every document is compared by cosine with the benchmark's passa
 space. A close one only nominates: the words around it must then hold most of the item in order,
 or else half of it in order together with its answer. The words around a short item dilute its
 cosine, the more the larger the benchmark, so a nearly verbatim excerpt nominates at any cosine.
+Such an excerpt is a leak by itself, however small a part of its item it is.
 """
 
 from __future__ import annotations
@@ -40,7 +41,10 @@ _COSINES_AT_ONCE = 1 << 18
 
 @dataclass(frozen=True)
 class LeakRule:
-    """What counts as a leak. Shares are of the item's words, and of its answer's terms."""
+    """What counts as a leak. Shares are of the item's words, and of its answer's terms.
+
+    ``verbatim_share`` also holds for any ``PASSAGE_WORDS`` consecutive words of a longer item.
+    """
 
     rank: int = 128
     min_cosine: float = 0.45
@@ -130,27 +134,27 @@ def _search(coded: DataFrame, items: _Items, space: LatentSpace, rule: LeakRule)
     )
     schema = to_arrow_schema(StructType.fromDDL(LEAKS))
 
-    def nominees(passages: Passages) -> Iterator[tuple[int, int, int, float]]:
-        """A passage, an item, the word of the text at which that would start, and their cosine."""
+    def nominees(passages: Passages) -> Iterator[tuple[int, int, int, float, bool]]:
+        """Passage, item, the item's start in the text, cosine, and if an excerpt is copied."""
         vectors = passages.times(space.projection)
         for row, target, cosine in _candidates(vectors, targets, rule.min_cosine):
             start = passages.offsets[row] - items.offsets[target]
-            yield row, items.owners[target], start, cosine
+            yield row, items.owners[target], start, cosine, False
         for text, item, in_text, in_item in excerpts.copies(passages.terms, passages.bounds):
             row = _nearest(passages.texts, passages.offsets, text, in_text)
             target = _nearest(items.owners, items.offsets, item, in_item)
-            yield row, item, in_text - in_item, _cosine(vectors[row], targets[target])
+            yield row, item, in_text - in_item, _cosine(vectors[row], targets[target]), True
 
     def leaks_in(passages: Passages) -> dict[tuple[int, int], tuple]:
         best: dict[tuple[int, int], tuple] = {}
-        for row, item, start, cosine in nominees(passages):
+        for row, item, start, cosine, copied in nominees(passages):
             text, words = passages.texts[row], items.words(item)
             slack = PASSAGE_WORDS + len(words) // 4
             terms = passages.terms[passages.bounds[text] : passages.bounds[text + 1]]
             region = terms[max(0, start - slack) : start + len(words) + slack].tolist()
             in_order = common_subsequence(words, region) / len(words)
             answer_found = len(answers[item].intersection(region)) / len(answers[item])
-            if rule.accepts(in_order, answer_found):
+            if copied or rule.accepts(in_order, answer_found):
                 key = text, items.ids[item]
                 found = in_order, answer_found, round(cosine, 3), -passages.offsets[row]
                 best[key] = max(found, best.get(key, found))
@@ -176,7 +180,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``word_offset`` and ``cosine`` belong to the nominating passage; ``in_order`` is the share of
     the item's words found there in order, and ``answer_found`` the share of its answer's terms.
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; else the answer is what follows
-    the text's last "Answer:". Case, punctuation and spacing are ignored.
+    the text's last "Answer:". Case, punctuation and spacing are ignored. A document also holds an
+    item if it has any ``PASSAGE_WORDS`` consecutive words of it almost whole and in order.
 
     Null and empty texts match nothing, nor do items under ``rule.min_item_words`` words, which
     occur by chance. Documents without ``doc_id`` are left out, repeated rows give one result, and
