@@ -18,8 +18,10 @@ from twofold.explain.training_rows import mean_output, training_attributions
 from twofold.learners.families import FAMILIES, fit_baseline_model
 from twofold.learners.training_data import TrainingData
 from twofold.operators.splits import Splits
+from twofold.plans.tuning import explain_models
 from twofold.queries.exams import exam_splits
 from twofold.runtime import spread
+from twofold.sources.reports import Reports
 
 SETTINGS = {"LogReg": {}, "SVC": {}, "RF": {"n_estimators": 3}, "GB": {"n_estimators": 4}}
 
@@ -117,6 +119,21 @@ def test_summaries_of_all_rows_and_of_a_weighted_sample_add_up_and_agree(data, m
     np.testing.assert_allclose(sampled.mean_abs_phi, whole.mean_abs_phi, rtol=0.1)
 
 
+def test_the_report_of_a_forest_covers_every_training_row(spark, data, models, tmp_path):
+    exact = phi_of(output_attributions(data.raw_rows(), models["RF"], ["row_id"]))
+    reports = Reports.for_job(spark, str(tmp_path), "tuning")
+    summary = explain_models(reports, data, [models["RF"]]).sort("feature_no").toPandas()
+    found = summary[["min_phi", "max_phi", "mean_phi", "mean_abs_phi"]].T
+    expected = [exact.min(), exact.max(), exact.mean(), exact.abs().mean()]
+    np.testing.assert_allclose(found, expected, atol=1e-11)
+
+
+def test_sampled_rows_keep_their_exact_attributions(data, models):
+    exact = phi_of(output_attributions(data.raw_rows(), models["RF"], ["row_id"]))
+    sampled = phi_of(training_attributions(data, models["RF"], 100))
+    np.testing.assert_allclose(sampled, exact.loc[sampled.index], atol=1e-11)
+
+
 @pytest.mark.parametrize("name", ["random_forest", "svc_rbf"])
 def test_estimates_for_the_exams_are_within_a_tenth(
     spark, folded_exams, small_tables, monkeypatch, name

@@ -201,10 +201,11 @@ def _weight(attributions: DataFrame) -> str:
 
 def summarise(attributions: DataFrame, top: int | None = TOP_FEATURES) -> DataFrame:
     """Each model's ``top`` features by mean absolute attribution, with their ``place``."""
+    shifted = "(phi + mean_shift)" if "mean_shift" in attributions.columns else "phi"
     summary = attributions.groupBy("model", "method", "feature_no", "feature").agg(
         F.expr(f"bigint(round(sum({_weight(attributions)}))) AS n_rows"),
         F.expr(f"{_mean(attributions, 'abs(phi)')} AS mean_abs_phi"),
-        F.expr(f"{_mean(attributions, 'phi')} AS mean_phi"),
+        F.expr(f"{_mean(attributions, shifted)} AS mean_phi"),
         F.expr("min(phi) AS min_phi"),
         F.expr("max(phi) AS max_phi"),
         F.expr("max(base_value) AS base_value"),
