@@ -88,6 +88,23 @@ def test_a_conversation_of_many_thousand_turns_is_formatted_whole(spark):
     assert (digest.n_turns, digest.loss_chars) == (200_000, 150_000)
 
 
+def test_a_long_conversation_is_digested_from_small_pages(spark, monkeypatch):
+    # Made-up turns, with runs of one role and markers on both sides of the pages' seams.
+    draw, roles = random.Random(2), ["user", "assistant", "assistant", "<turn>", None]
+    rows = [(1, n, draw.choice(roles), draw.choice([f"é{n}</turn>", None])) for n in range(300)]
+    rows += [(1, None, "user", "last"), (2, 0, "user", "a"), (2, 99, "assistant", "b")]
+    table = conversations(spark, rows + [(None, n, "user", "no conversation") for n in range(9)])
+    expected, formatted = by_id(chat_digests(table), "conv_id"), []
+
+    def recording(*arguments, **options):
+        formatted.append(format_conversations(*arguments, **options))
+        return formatted[-1]
+
+    monkeypatch.setattr("twofold.llm.queries.format_conversations", recording)
+    assert by_id(chat_digests(table, turns_per_page=7), "conv_id") == expected
+    assert max(p.formatted.count("<text>") for pages in formatted for p in pages.collect()) == 7
+
+
 def test_no_rows_give_no_rows(spark):
     assert chat_digests(conversations(spark, [])).count() == 0
 

@@ -102,7 +102,8 @@ def _joined_at_seams(pages: DataFrame, paged_rows: DataFrame) -> DataFrame:
         .withColumn("tail", F.lead("first").over(in_order).eqNullSafe(F.col("last")).cast("int"))
     )
     return pages.join(seams, ["conv_id", "page"]).selectExpr(
-        "conv_id", "page", "slice(pieces, 1 + head, size(pieces) - head - tail) AS pieces"
+        *("conv_id", "page", "slice(pieces, 1 + head, size(pieces) - head - tail) AS pieces"),
+        "if(head = 1, pieces[0].text, '') AS open_turn",
     )
 
 
@@ -114,7 +115,8 @@ def format_conversations(
     ``loss_spans`` are the half-open UTF-8 offsets of the texts of ``loss_role`` in ``formatted``.
     A conversation is one output row, page 0. Where some are too long for one value, give
     ``turns_per_page``: each range of that many turn numbers is then formatted apart, in whichever
-    task, and the pages end to end are exactly the text of the unpaged conversation.
+    task, and the pages end to end are exactly the text of the unpaged conversation. They also have
+    ``open_turn``, the opening of a turn that they continue: behind it, a page reads back alone.
 
     Rows are ordered by ``turn``, nulls last, and ties by role and text. A null role or text is
     empty, repeated rows all stay, and rows without ``conv_id`` are left out. Other columns are
@@ -139,6 +141,7 @@ def format_conversations(
         "page",
         F.array_join("pieces.text", "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
+        *(["open_turn"] if turns_per_page else []),
     )
 
 

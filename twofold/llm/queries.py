@@ -17,13 +17,14 @@ from twofold.llm.simhash import near_duplicate_groups
 from twofold.llm.token_counts import PrefixCounter, chars_within, prefix_token_counts, tokens_in
 from twofold.llm.toxicity import ToxicityClassifier
 from twofold.llm.warc import read_records, write_archive
-from twofold.operators.joins import attach
+from twofold.operators.joins import attach, broadcast_if_small
 from twofold.runtime import materialize, output_folder, spread
 from twofold.sources.tables import read_table
 
 GOOD_FROM = 0.5
 TOXIC_FROM = 0.3
 CONTEXT_TOKENS = 2048
+TURNS_PER_PAGE = 1024
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -108,25 +109,54 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, held_out, TOXIC_FROM, "passages")
 
 
-def chat_digests(rows: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the loss mask read back from the result."""
-    read_back = format_conversations(rows).select(
+def _read_back(rows: DataFrame, turns_per_page: int | None = None) -> DataFrame:
+    """Format conversations, and read each page's turns and masked text back from the result."""
+    readable = F.concat("open_turn", "formatted") if turns_per_page else F.col("formatted")
+    pages = format_conversations(rows, turns_per_page=turns_per_page).select(
         "conv_id",
-        read_turns(F.col("formatted")).alias("turns"),
+        "page",
+        read_turns(readable).alias("turns"),
         F.array_join(read_loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
-    listing = r"array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '')"
-    return read_back.selectExpr(
+    listing = r"array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '') AS listing"
+    return pages.selectExpr("* EXCEPT (turns)", "bigint(size(turns)) AS n_turns", listing)
+
+
+def _digests(conversations: DataFrame) -> DataFrame:
+    return conversations.selectExpr(
         "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        f"sha2({listing}, 256) AS turns_sha256",
+        "n_turns",
+        "sha2(listing, 256) AS turns_sha256",
         "bigint(length(loss)) AS loss_chars",
         "sha2(loss, 256) AS loss_sha256",
         "formatted_chars",
     )
 
 
+def chat_digests(rows: DataFrame, turns_per_page: int | None = None) -> DataFrame:
+    """Format conversations, and digest the turns and the loss mask read back from the result.
+
+    Conversations of more than ``turns_per_page`` rows are sorted, formatted and read back page by
+    page, across tasks. The finished pages meet only for SHA-256, which needs its input in order.
+    The texts of all other conversations are shuffled just once.
+    """
+    if not turns_per_page:
+        return _digests(_read_back(rows))
+    counts = rows.groupBy("conv_id").count()
+    long = materialize(counts.where(F.col("count") > turns_per_page).select("conv_id"))
+    if long.isEmpty():
+        return chat_digests(rows)
+    long = broadcast_if_small(long)
+    pages = _read_back(rows.join(long, "conv_id", "semi"), turns_per_page)
+    in_order = F.sort_array(F.collect_list(F.struct("page", "listing", "loss")))
+    joined = pages.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(F.array_join(in_order[name], "").alias(name) for name in ("listing", "loss")),
+    )
+    return chat_digests(rows.join(long, "conv_id", "anti")).union(_digests(joined))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document that holds a benchmark item or a paraphrase, with the evidence."""
     return find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
