@@ -1,5 +1,6 @@
 """What keeps a forest's disk, memory and time in step with its rows."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -7,6 +8,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pandas as pd
 
+from twofold.explain.importance import fitted_importance
 from twofold.learners.families import Fit, ForestFamily
 from twofold.learners.forest import fit_forest
 from twofold.operators.scoring import score_rows
@@ -37,3 +39,20 @@ def test_held_out_votes_add_up_over_waves(folded_exams, monkeypatch):
     in_waves = family.cross_score(fits).sort("fit", "row_id").toPandas()
     assert len(released) == 2
     pd.testing.assert_frame_equal(in_waves, at_once, check_exact=True)
+
+
+def test_importances_of_a_grown_forest_need_no_join_of_its_nodes(folded_exams, capsys):
+    forest = fit_forest(folded_exams, "RF", 3, None)
+    found = fitted_importance(forest, folded_exams.raw_rows())
+    found.explain()
+    assert not re.search(r"Join .*node_no", capsys.readouterr().out)
+
+    nodes = forest.nodes.toPandas()
+    mass = dict(zip(zip(nodes.tree_no, nodes.node_no), nodes.weight * nodes.impurity))
+    gains = np.zeros((3, forest.encoding.width))
+    for node in nodes[nodes.feature_no >= 0].itertuples():
+        below = mass[node.tree_no, node.left_no] + mass[node.tree_no, node.right_no]
+        gains[node.tree_no, node.feature_no] += mass[node.tree_no, node.node_no] - below
+    expected = (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0)
+    importance = found.toPandas().set_index("feature").importance[forest.encoding.names]
+    np.testing.assert_allclose(importance, expected, atol=1e-12)
