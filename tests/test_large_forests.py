@@ -9,8 +9,10 @@ import numpy as np
 import pandas as pd
 
 from twofold.explain.importance import fitted_importance
+from twofold.learners.bins import Bins
 from twofold.learners.families import Fit, ForestFamily
 from twofold.learners.forest import fit_forest
+from twofold.learners.gini import Growth, NodeSizes, Recipe, bootstrap_copies
 from twofold.operators.scoring import score_rows
 
 
@@ -56,3 +58,20 @@ def test_importances_of_a_grown_forest_need_no_join_of_its_nodes(folded_exams, c
     expected = (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0)
     importance = found.toPandas().set_index("feature").importance[forest.encoding.names]
     np.testing.assert_allclose(importance, expected, atol=1e-12)
+
+
+def test_counting_large_nodes_apart_grows_the_same_trees(folded_exams, monkeypatch):
+    rows, bins = folded_exams.stored.toArrow(), Bins(folded_exams.whole)
+    binned = bins.of(bins.encoding.cells(rows["features"].combine_chunks()))
+    draw, label = rows["draw"].to_numpy(), rows["label"].to_numpy().astype(np.uint8)
+
+    def grown(crowd_rows):
+        monkeypatch.setattr("twofold.learners.gini.CROWD_ROWS", crowd_rows)
+        monkeypatch.setattr("twofold.learners.gini.HASHED_ROWS", crowd_rows)
+        copies = bootstrap_copies(draw, np.arange(3)[:, None])
+        totals = np.array([(*np.bincount(label, n), np.count_nonzero(n)) for n in copies], int)
+        recipe = Recipe(bins, totals, [99], NodeSizes(), seed=1)
+        return Growth(recipe, recipe.roots(np.arange(3)), 1).finish(binned, label, copies)
+
+    by_sorting = grown(len(rows) + 1)
+    assert np.array_equal(grown(1), by_sorting) and np.array_equal(grown(40), by_sorting)

@@ -13,7 +13,7 @@ one wave's shuffle files are released before the next is written.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -30,11 +30,12 @@ from twofold.learners.gini import (
     SPLIT,
     TOTALS,
     Counts,
-    Draws,
+    Crowd,
     Growth,
     NodeSizes,
     Recipe,
     bootstrap_copies,
+    parted,
 )
 from twofold.learners.training_data import TrainingData, TrainingSet
 from twofold.models.model import MAX_SHIPPED_NODES, Model, ensemble_if_small
@@ -118,12 +119,6 @@ def _binned_blocks(rows: DataFrame, bins: Bins) -> DataFrame:
     return materialize(rows.select("draw", "label", "features").mapInArrow(pack, "block binary"))
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], bins: Bins) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for block in batch["block"]:
-            yield np.frombuffer(block.as_buffer(), _row_type(bins))
-
-
 def _on_bins(recipe: Recipe, nodes: np.ndarray) -> Trees:
     """Nodes as trees that binned rows descend."""
     trees = replace(Trees.of(_node_table(recipe, nodes, -1, 0)), threshold=nodes["cut"])
@@ -134,14 +129,24 @@ def _bootstrap_totals(blocks: DataFrame, bins: Bins, n_trees: int) -> np.ndarray
     """Each tree's draws of either class, and the rows that it draws at all."""
 
     def summarise(batch: pa.RecordBatch) -> Summands:
-        for rows in _blocks([batch], bins):
-            draw, is_positive = rows["draw"].copy(), rows["label"] == 1
-            drawn = (bootstrap_copies(draw, tree) for tree in np.arange(n_trees)[:, None])
-            yield 0, [(n[~is_positive].sum(), n[is_positive].sum(), (n > 0).sum()) for n in drawn]
+        for rows in joined_blocks([batch], _row_type(bins)):
+            by_class, totals = [rows["draw"][rows["label"] == label] for label in (0, 1)], []
+            for tree_no in np.arange(n_trees)[:, None]:
+                drawn = [bootstrap_copies(draw, tree_no) for draw in by_class]
+                totals.append([*map(np.sum, drawn), sum(map(np.count_nonzero, drawn))])
+            yield 0, totals
 
     return sum_over_batches(blocks, summarise)[0].reshape(n_trees, -1).astype(np.int64)
 
 
+def _leading_to(trees: Trees, n_open: int) -> Trees:
+    """The trees cut off wherever none of their first ``n_open`` nodes lies below."""
+    leads = np.arange(len(trees.feature)) < n_open
+    while (more := leads[trees.children].any(axis=1) & ~leads).any():
+        leads |= more
+    return replace(trees, feature=np.where(leads, trees.feature, -1))
+
+
 def _split_large_nodes(blocks: DataFrame, top: Growth) -> None:
     """Add one level to the tops: count per block, add up by cell, choose per group of nodes."""
     recipe, large = top.recipe, top.open
@@ -149,18 +154,19 @@ def _split_large_nodes(blocks: DataFrame, top: Growth) -> None:
     # The open nodes come first, so the position of such a leaf is its slot.
     nodes = np.concatenate([large, *top.closed])
     nodes = nodes[np.isin(nodes["tree_no"], large["tree_no"])]
-    trees, tree_of = _on_bins(recipe, nodes), nodes["tree_no"]
+    router = Router(_leading_to(_on_bins(recipe, nodes), len(large)), np.arange(len(nodes)))
+    tree_of = nodes["tree_no"].copy()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _blocks(batches, recipe.bins):
+        for rows in joined_blocks(batches, _row_type(recipe.bins)):
             binned, draw, label = rows["binned"].T.copy(), rows["draw"].copy(), rows["label"].copy()
-            counts = []
-            for roots, leaves in trees.descend(rows["binned"]):
-                copies = bootstrap_copies(draw, tree_of[roots, None])
-                tree, row = np.nonzero(copies * (leaves < len(large)))
-                draws = Draws(row, leaves[tree, row], 2 * copies[tree, row] + label[row])
-                counts.append(recipe.count(binned, draws, candidates))
-            yield pa.record_batch([np.hstack(n).astype(int) for n in zip(*counts)], Counts._fields)
+            for root in router.entries:
+                copies = bootstrap_copies(draw, tree_of[root, None])
+                reached = router.visits(binned, root, np.flatnonzero(copies > 0)).items()
+                marks = 2 * copies + label
+                crowds = [Crowd(row, slot, marks) for slot, row in reached if slot < len(large)]
+                counts = recipe.count(binned, *parted(crowds), candidates)
+                yield pa.record_batch([column.astype(int) for column in counts], Counts._fields)
 
     def choose(counts: pa.Table) -> pa.Table:
         ordered = Counts(*(column.to_numpy() for column in counts.sort_by("cell").columns))

@@ -10,7 +10,7 @@ A node's *slot* is its position among the nodes that are being split.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,12 @@ BIN_BITS = 8
 BINS = 1 << BIN_BITS
 MARK_BITS = 5
 
+# A node with this many drawn rows is worked on by itself, which needs no sorting.
+CROWD_ROWS = 1500
+
+# Rows that are hashed at a time, so that they stay in the processor's cache.
+HASHED_ROWS = 1 << 13
+
 # What a node counts: its draws of each class, and the rows drawn at all.
 TOTALS = ("n_0", "n_1", "n_rows")
 
@@ -33,6 +39,11 @@ _COPIES = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(k) for k in range(8)]), np.arange(0.5, 2**16) / 2**16
 ).astype(np.uint8)
 
+# By mark, what one row adds to each of the totals.
+_MARK_TOTALS = np.array(
+    [(mark // 2 * (1 - mark % 2), mark // 2 * (mark % 2), 1.0) for mark in range(1 << MARK_BITS)]
+)
+
 
 class Draws(NamedTuple):
     """Bootstrap rows in open nodes. A ``mark`` is twice the row's copies plus its label."""
@@ -42,8 +53,19 @@ class Draws(NamedTuple):
     mark: np.ndarray
 
 
+class Crowd(NamedTuple):
+    """The bootstrap rows of one open node, and the ``marks`` of all rows in its tree."""
+
+    row: np.ndarray
+    slot: int
+    marks: np.ndarray
+
+    def draws(self) -> Draws:
+        return Draws(self.row, np.full(len(self.row), self.slot), gather(self.marks, self.row))
+
+
 class Counts(NamedTuple):
-    """The totals by ascending ``cell``, which stands for (slot, candidate, bin)."""
+    """The totals by ``cell``, which stands for (slot, candidate, bin) and ascends in each slot."""
 
     cell: np.ndarray
     n_0: np.ndarray
@@ -88,13 +110,23 @@ def _first_minima(values: np.ndarray, group: np.ndarray) -> np.ndarray:
 
 
 def bootstrap_copies(draw: np.ndarray, tree_no: np.ndarray) -> np.ndarray:
-    """How often a row is in a tree's bootstrap; the two arrays are broadcast together.
+    """How often each row is in a tree's bootstrap, for one tree number or a column of them.
 
     Independent Poisson counts with mean 1 stand in for drawing n of n rows, so that no task needs
     to know about the others.
     """
-    mixed = scrambled(draw.view(np.uint64) ^ scrambled(tree_no.astype(np.uint64)))
-    return gather(_COPIES, (mixed >> 48).view(np.int64))
+    salt = scrambled(tree_no.astype(np.uint64))
+    pieces = np.split(draw.view(np.uint64), range(HASHED_ROWS, len(draw), HASHED_ROWS))
+    chances = ((scrambled(piece ^ salt) >> 48).view(np.int64) for piece in pieces)
+    return np.concatenate([gather(_COPIES, chance) for chance in chances], axis=-1)
+
+
+def parted(crowds: Sequence[Crowd], *draws: Draws) -> tuple[list[Crowd], Draws]:
+    """The crowds that are large enough to stay apart, and the others added to ``draws``."""
+    nobody = Draws(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0, np.uint8))
+    small = (crowd.draws() for crowd in crowds if len(crowd.row) < CROWD_ROWS)
+    mixed = Draws(*map(np.concatenate, zip(nobody, *draws, *small)))
+    return [crowd for crowd in crowds if len(crowd.row) >= CROWD_ROWS], mixed
 
 
 class Recipe:
@@ -180,11 +212,35 @@ class Recipe:
         is_number = code == self.number_code
         return raw_bin * is_number + ((raw_bin == code) & ~is_number)
 
-    def count(self, binned: np.ndarray, draws: Draws, candidates: np.ndarray) -> Counts:
+    def count(
+        self, binned: np.ndarray, crowds: Sequence[Crowd], draws: Draws, candidates: np.ndarray
+    ) -> Counts:
         """Count draws of the rows in ``binned``, which is raw columns by rows.
 
         Bin 0 is left out: it holds most draws of an indicator, and follows from the node's totals.
         """
+        apart = (self._count_crowd(binned, crowd, candidates[crowd.slot]) for crowd in crowds)
+        mixed = self._count_draws(binned, draws, candidates)
+        return Counts(*map(np.concatenate, zip(mixed, *apart)))
+
+    def _count_crowd(self, binned: np.ndarray, crowd: Crowd, features: np.ndarray) -> Counts:
+        """One histogram of a raw column serves all the candidates that come from it."""
+        encoding, mark = self.bins.encoding, gather(crowd.marks, crowd.row).astype(np.intp)
+        columns, codes = encoding.column_of[features].tolist(), encoding.code_of[features].tolist()
+        histograms, totals = {}, np.zeros((self.tried * BINS, len(TOTALS)), np.int64)
+        for column in set(columns):
+            marked = gather(binned[column], crowd.row).astype(np.intp)
+            marked <<= MARK_BITS
+            marked += mark
+            by_mark = np.bincount(marked, minlength=self.bins.sizes[column] << MARK_BITS)
+            histograms[column] = by_mark.reshape(-1, len(_MARK_TOTALS)) @ _MARK_TOTALS
+        for no, (column, code) in enumerate(zip(columns, codes)):
+            by_bin = histograms[column][1:] if code < 0 else histograms[column][code, None]
+            totals[no * BINS + 1 :][: len(by_bin)] = by_bin
+        (held,) = totals[:, -1].nonzero()
+        return Counts(crowd.slot * len(totals) + held, *totals[held].T)
+
+    def _count_draws(self, binned: np.ndarray, draws: Draws, candidates: np.ndarray) -> Counts:
         parts = []
         for no, features in enumerate(candidates.T):
             bins = self.feature_bins(binned, draws, features)
@@ -271,19 +327,42 @@ class Growth:
         routes[others] = opened[len(children) :, None]
         return routes
 
+    def _moved(
+        self, binned: np.ndarray, crowds: Sequence[Crowd], by_slot: np.ndarray, routes: np.ndarray
+    ) -> Iterator[Crowd]:
+        """What becomes of crowds after a split, in the nodes that are still open."""
+        encoding = self.recipe.bins.encoding
+        for row, slot, marks in crowds:
+            (left, right), (feature, cut, *_) = routes[slot].tolist(), by_slot[slot].item()
+            if left == right:
+                if left >= 0:
+                    yield Crowd(row, left, marks)
+                continue
+            bins, code = gather(binned[encoding.column_of[feature]], row), encoding.code_of[feature]
+            goes_right = bins > cut if code < 0 else bins == int(code)
+            for child, goes in ((left, ~goes_right), (right, goes_right)):
+                if child >= 0:
+                    yield Crowd(row.compress(goes), child, marks)
+
     def finish(self, binned: np.ndarray, label: np.ndarray, copies: np.ndarray) -> np.ndarray:
         """All nodes, grown out from the roots' rows and their ``copies`` (roots by rows)."""
-        root, row = np.nonzero(copies * (self.root_slots >= 0)[:, None])
-        draws = Draws(row, self.root_slots[root], 2 * copies[root, row] + label[row])
+        roots = zip(self.root_slots.tolist(), copies)
+        crowds, draws = parted(
+            [Crowd(np.flatnonzero(n > 0), slot, 2 * n + label) for slot, n in roots if slot >= 0]
+        )
         while len(self.open):
             candidates = self.recipe.candidates(self.open)
-            counts = self.recipe.count(binned, draws, candidates)
+            counts = self.recipe.count(binned, crowds, draws, candidates)
             slots, splits = self.recipe.choose(self.open, candidates, counts)
             by_slot = np.zeros(len(self.open), SPLIT)
             by_slot[slots] = splits
+            slots.sort()
+            routes = self.split(slots, by_slot.take(slots))
             bins = self.recipe.feature_bins(binned, draws, by_slot["feature"])
             goes_right = bins > gather(by_slot["cut"].astype(bins.dtype), draws.slot)
-            slot = gather(self.split(slots, splits), 2 * draws.slot + goes_right)
+            slot = gather(routes, 2 * draws.slot + goes_right)
             still_open = np.flatnonzero(slot >= 0)
             draws = Draws(*(gather(values, still_open) for values in draws._replace(slot=slot)))
+            if crowds:
+                crowds, draws = parted(list(self._moved(binned, crowds, by_slot, routes)), draws)
         return np.concatenate(self.closed)
