@@ -91,6 +91,18 @@ def test_forest_attributions_of_both_kinds_are_exact(data, models, monkeypatch,
     np.testing.assert_allclose(found, exact, atol=1e-11)
 
 
+def test_blocks_and_parts_meet_without_being_copied(data, models, monkeypatch, capsys):
+    monkeypatch.setattr("twofold.explain.forest_parts.PART_NODES", 150)
+    monkeypatch.setattr("twofold.explain.forest_parts.BLOCK_CELLS", 60)
+    forest, (rows, _) = models["RF"], first_rows(data, 30)
+    explained = output_attributions(rows, replace(forest, predictor=None), ["row_id"])
+    explained.explain()
+    _, product, its_input = capsys.readouterr().out.partition("CartesianProduct")
+    assert product and "Exchange" not in its_input
+    expected = phi_of(output_attributions(rows, forest, ["row_id"]))
+    np.testing.assert_allclose(phi_of(explained), expected, atol=1e-11)
+
+
 def test_boosted_probabilities_and_kernel_margins(data, models):
     (rows, x), boosted, kernel = first_rows(data, 4), models["GB"], models["SVC"]
 
