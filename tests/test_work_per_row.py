@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from twofold.learners import boosting
+from twofold.learners import boosting, linear
 from twofold.learners.families import BoostingFamily, Fit
 from twofold.operators.batch_sums import sum_over_batches
 
@@ -28,3 +28,14 @@ def test_a_boosting_pass_has_one_even_task_per_core(spark, folded_exams, monkeyp
     (load,) = loads
     assert len(load) == cores and np.ptp(load) <= 0.1 * load.mean() + len(fits)
     assert load.sum() == sum(fold.n_rows for fold in folded_exams.folds)
+
+
+def test_whitening_the_sums_fits_the_same_kernel_model_as_whitening_rows(folded_exams, monkeypatch):
+    fold = folded_exams.folds[0]
+    assert linear._design(folded_exams, fold, 64).basis is not None
+    request = linear.Request(fold, 1.0, "rbf", 64)
+    (of_sums,) = linear.fit_linear(folded_exams, [request])
+    monkeypatch.setattr(linear, "MIN_EIGENVALUE_FOR_SUMS", np.inf)
+    (of_rows,) = linear.fit_linear(folded_exams, [request])
+    np.testing.assert_allclose(of_sums.predictor.weights, of_rows.predictor.weights, atol=1e-8)
+    np.testing.assert_allclose(of_sums.objective, of_rows.objective, rtol=1e-11)
