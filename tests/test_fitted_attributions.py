@@ -11,10 +11,11 @@ from tests import brute_force as plain
 from twofold.explain.attributions import (
     column_attributions,
     output_attributions,
+    plot_dots,
     probability_attributions,
     summarise,
 )
-from twofold.explain.training_rows import mean_output, training_attributions
+from twofold.explain.training_rows import mean_output, report_attributions, training_attributions
 from twofold.learners.families import FAMILIES, fit_baseline_model
 from twofold.learners.training_data import TrainingData
 from twofold.operators.splits import Splits
@@ -140,6 +141,15 @@ def test_the_report_of_a_forest_covers_every_training_row(spark, data, models, t
     np.testing.assert_allclose(found, expected, atol=1e-11)
 
 
+def test_linear_reports_from_distinct_values_are_those_of_every_row(data, models):
+    tallied = report_attributions(data, models["LogReg"], None)
+    by_row = training_attributions(data, models["LogReg"], None)
+    assert tallied.count() == 3 * 1200 + 3 * 2
+    for report, order in ((summarise, ["feature"]), (plot_dots, ["feature", "bin"])):
+        found, expected = (report(rows).sort(order).toPandas() for rows in (tallied, by_row))
+        pd.testing.assert_frame_equal(found, expected, rtol=0, atol=1e-11)
+
+
 def test_sampled_rows_keep_their_exact_attributions(data, models):
     exact = phi_of(output_attributions(data.raw_rows(), models["RF"], ["row_id"]))
     sampled = phi_of(training_attributions(data, models["RF"], 100))
