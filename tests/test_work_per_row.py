@@ -2,9 +2,12 @@
 
 import numpy as np
 
+from tests.test_pair_walks import WIDTH, random_forest
+from twofold.explain.tree_paths import LeafTables, leaf_blocks, path_attributions
 from twofold.learners import boosting, linear
 from twofold.learners.families import BoostingFamily, Fit
 from twofold.operators.batch_sums import sum_over_batches
+from twofold.runtime import spread_in_portions
 
 
 def test_a_boosting_pass_has_one_even_task_per_core(spark, folded_exams, monkeypatch):
@@ -39,3 +42,24 @@ def test_whitening_the_sums_fits_the_same_kernel_model_as_whitening_rows(folded_
     (of_rows,) = linear.fit_linear(folded_exams, [request])
     np.testing.assert_allclose(of_sums.predictor.weights, of_rows.predictor.weights, atol=1e-8)
     np.testing.assert_allclose(of_sums.objective, of_rows.objective, rtol=1e-11)
+
+
+def test_looked_up_tree_attributions_are_those_worked_out_row_by_row(monkeypatch):
+    monkeypatch.setattr("twofold.explain.tree_paths.TABLE_ROWS", 70)
+    random = np.random.default_rng(0)
+    trees, values = random_forest(random, [0, 9, 3, 1, 5])
+    weights = random.uniform(1, 5, len(values))
+    rows = random.integers(-1, 4, size=(200, WIDTH)).astype(float)
+    expected, base_value = path_attributions(leaf_blocks(trees, values, weights), rows)
+    tables = LeafTables(trees, values, weights)
+    assert tables.tables and tables.blocks
+    np.testing.assert_allclose(tables(rows), expected, rtol=0, atol=1e-12)
+    np.testing.assert_allclose(tables.base_value, base_value, rtol=1e-12)
+
+
+def test_more_rows_make_more_portions_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("twofold.runtime.PORTION_ROWS", 1000)
+    cores = spark.sparkContext.defaultParallelism
+    portions = spread_in_portions(spark.range(0, 3000 * cores, 1, cores))
+    sizes = portions.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()
+    assert len(sizes) == 3 * cores and sizes["count"].max() <= 1000 + cores
