@@ -3,11 +3,14 @@
 import numpy as np
 
 from tests.test_pair_walks import WIDTH, random_forest
+from twofold.explain import importance
 from twofold.explain.tree_paths import LeafTables, leaf_blocks, path_attributions
 from twofold.learners import boosting, linear
 from twofold.learners.families import BoostingFamily, Fit
 from twofold.operators.batch_sums import sum_over_batches
 from twofold.runtime import spread_in_portions
+from twofold.sources.model_tables import read_models
+from twofold.sources.tables import read_table
 
 
 def test_a_boosting_pass_has_one_even_task_per_core(spark, folded_exams, monkeypatch):
@@ -63,3 +66,10 @@ def test_more_rows_make_more_portions_not_larger_ones(spark, monkeypatch):
     portions = spread_in_portions(spark.range(0, 3000 * cores, 1, cores))
     sizes = portions.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()
     assert len(sizes) == 3 * cores and sizes["count"].max() <= 1000 + cores
+
+
+def test_swapping_cells_flips_the_same_predictions_as_hybrid_rows(spark, odd_tables, monkeypatch):
+    rows, models = read_table(spark, odd_tables, "exams_train"), read_models(spark, odd_tables)
+    in_tasks = sorted(importance.permutation_importance(rows, models, ["row_id"]).collect())
+    monkeypatch.setattr(importance, "_flips_in_tasks", importance._flips_of_hybrid_rows)
+    assert in_tasks == sorted(importance.permutation_importance(rows, models, ["row_id"]).collect())
