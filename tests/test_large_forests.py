@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 
 from twofold.explain.importance import fitted_importance
 from twofold.learners.bins import Bins
@@ -14,6 +15,7 @@ from twofold.learners.families import Fit, ForestFamily
 from twofold.learners.forest import fit_forest
 from twofold.learners.gini import Growth, NodeSizes, Recipe, bootstrap_copies
 from twofold.operators.scoring import score_rows
+from twofold.sources.model_store import load_model, save_model
 
 
 def outputs(data, model):
@@ -31,6 +33,15 @@ def test_many_rows_are_grown_and_scored_in_waves_with_compact_nodes(folded_exams
     np.testing.assert_allclose(outputs(folded_exams, forest), expected, atol=1e-12)
 
 
+def test_a_saved_forest_holds_its_nodes_once_and_as_counts(spark, folded_exams, tmp_path):
+    forest = ForestFamily(folded_exams, "RF", str(tmp_path)).fit({"n_estimators": 3})
+    save_model(spark, forest, str(tmp_path))
+    loaded, files = load_model(spark, str(tmp_path)), set(tmp_path.rglob("*.parquet"))
+    assert files == {Path(urlparse(file).path) for file in forest.nodes.inputFiles()}
+    assert not {"weight", "impurity", "leaf_value"} & set(pq.read_schema(files.pop()).names)
+    assert sorted(loaded.nodes.collect()) == sorted(forest.nodes.collect())
+
+
 def test_held_out_votes_add_up_over_waves(folded_exams, monkeypatch):
     family, fold = ForestFamily(folded_exams, "RF"), folded_exams.folds[0]
     fits = [Fit(fold, {"n_estimators": 3, "max_depth": 4}), Fit(fold, {"n_estimators": 6})]
