@@ -1,12 +1,14 @@
 """Learners and explainers do no more work than their results need."""
 
 import numpy as np
+import pytest
 
 from tests.test_pair_walks import WIDTH, random_forest
 from twofold.explain import importance
 from twofold.explain.tree_paths import LeafTables, leaf_blocks, path_attributions
 from twofold.learners import boosting, linear
 from twofold.learners.families import BoostingFamily, Fit
+from twofold.learners.histograms import JointHistograms
 from twofold.operators.batch_sums import sum_over_batches
 from twofold.runtime import spread_in_portions
 from twofold.sources.model_tables import read_models
@@ -36,6 +38,39 @@ def test_a_boosting_pass_has_one_even_task_per_core(spark, folded_exams, monkeyp
     assert load.sum() == sum(fold.n_rows for fold in folded_exams.folds)
 
 
+@pytest.mark.parametrize("n_leaves", [1, 2, 64])
+def test_columns_counted_together_have_the_sums_of_each_alone(n_leaves):
+    random, sizes = np.random.default_rng(0), [256, 2, 65, 1, 7, 256, 4]
+    binned = np.array([random.integers(size, size=2000) for size in sizes], np.uint8)
+    leaf, weights = random.integers(n_leaves, size=2000), random.normal(size=(2, 2000))
+    sums = JointHistograms(sizes, n_leaves)
+    sums.add(sums.cells(binned, leaf), *weights)
+    alone = [
+        [np.bincount(bins * n_leaves + leaf, each, size * n_leaves) for each in (None, *weights)]
+        for bins, size in zip(binned.astype(int), sizes)
+    ]
+    assert len(sums.groups) < len(sizes)
+    np.testing.assert_allclose(sums.by_column().ravel(), np.hstack(alone).ravel(), atol=1e-10)
+
+
+def test_large_boosting_tasks_read_small_batches(spark, folded_exams, monkeypatch):
+    def trees():
+        return BoostingFamily(folded_exams, "GB").fit({"n_estimators": 2}).nodes.toPandas()
+
+    def watched(blocks, summarise):
+        blocks_per_batch.update(sum_over_batches(blocks, lambda batch: [(len(batch), [1])]))
+        return sum_over_batches(blocks, summarise)
+
+    setting, blocks_per_batch = "spark.sql.execution.arrow.maxBytesPerBatch", set()
+    expected, usual = trees(), spark.conf.get(setting)
+    monkeypatch.setattr("twofold.runtime.SMALL_BATCH_BYTES", 1)
+    for bound in ("ONE_BATCH_ROWS", "BLOCK_ROWS", "MIN_ROWS_PER_TASK"):
+        monkeypatch.setattr(boosting, bound, 1)
+    monkeypatch.setattr(boosting, "sum_over_batches", watched)
+    np.testing.assert_allclose(trees(), expected, atol=1e-10)
+    assert blocks_per_batch == {1} and spark.conf.get(setting) == usual
+
+
 def test_whitening_the_sums_fits_the_same_kernel_model_as_whitening_rows(folded_exams, monkeypatch):
     fold = folded_exams.folds[0]
     assert linear._design(folded_exams, fold, 64).basis is not None

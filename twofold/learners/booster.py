@@ -53,8 +53,8 @@ class LevelTree:
             for at, (column, cut, is_category) in splits.items():
                 passes = binned[column] == cut if is_category else binned[column] > cut
                 right |= passes & (position == at)
-            position = 2 * position + right
-        return position.astype(np.intp)
+            position += position + right.view(np.uint8)
+        return position
 
 
 class Booster:

@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +20,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from twofold.learners.booster import Booster, LevelTree
+from twofold.learners.histograms import JointHistograms
 from twofold.learners.training_data import TrainingData
 from twofold.models.model import Model
 from twofold.models.predictors import Ensemble, logistic
 from twofold.models.trees import gather
 from twofold.operators.batch_sums import Summands, sum_over_batches
-from twofold.runtime import cached, materialize
+from twofold.runtime import cached, in_small_batches, materialize
 
 # After this many passes the finished trees are added into the cached margins.
 PASSES_PER_CHECKPOINT = 30
@@ -33,6 +35,9 @@ PASSES_PER_CHECKPOINT = 30
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 5_000_000
 
+# A task with more rows than this gets them in small batches.
+ONE_BATCH_ROWS = 200_000
+
 # A block holds about this many of one fit's training rows, with each array packed into one value.
 BLOCK_ROWS = 30_000
 _BLOCKS = "fit int, binned binary, label binary"
@@ -117,24 +122,20 @@ def _histograms(blocks: DataFrame, progress: Sequence[_Progress]) -> dict[int, n
     """Per fit: rows, residuals and curvature by bin, in the growing tree's root or right leaves."""
 
     def summarise(batch: pa.RecordBatch) -> Summands:
-        for fit, binned, label, margin in _unpacked(batch, progress):
+        for fit, own in groupby(_unpacked(batch, progress), itemgetter(0)):
             if (tree := progress[fit].growing) is None:
                 continue
-            n_pairs, pair = max(1, len(tree.steps) // 2), None
-            if tree.levels:
+            sums = JointHistograms(progress[fit].sizes, max(1, len(tree.steps) // 2))
+            for _, binned, label, margin in own:
                 position = tree.positions(binned)
-                rows = np.flatnonzero(position & 1 == 1)
-                binned, pair = binned.take(rows, axis=1, mode="wrap"), gather(position, rows) >> 1
-                label, margin = gather(label, rows), gather(margin, rows)
-            p, sums = logistic(margin), []
-            weights = (None, label - p, p * (1 - p))
-            for bins, size in zip(binned, progress[fit].sizes):
-                cell = bins.astype(np.intp)
-                if n_pairs > 1:
-                    cell *= n_pairs
-                    cell += pair
-                sums.append([np.bincount(cell, weight, size * n_pairs) for weight in weights])
-            yield fit, np.hstack(sums).ravel()
+                cells = sums.cells(binned, position >> 1)
+                if tree.levels:
+                    rows = np.flatnonzero((position & 1).view(bool))
+                    cells = (gather(cell, rows) for cell in cells)
+                    label, margin = gather(label, rows), gather(margin, rows)
+                p = logistic(margin)
+                sums.add(cells, label - p, p * (1 - p))
+            yield fit, sums.by_column().ravel()
 
     return sum_over_batches(blocks, summarise)
 
@@ -160,6 +161,9 @@ def _progress(boosters: Sequence[Booster], stored: Sequence[int]) -> list[_Progr
 def boost(data: TrainingData, boosters: Sequence[Booster]) -> None:
     """Grow all trees of all ``boosters`` in shared passes."""
     binned = _binned_blocks(data, boosters)
+    n_rows = sum(booster.training_set.n_rows for booster in boosters)
+    if n_rows > ONE_BATCH_ROWS * _task_count(data, boosters):
+        binned = in_small_batches(binned)
     while True:
         stored = [len(booster.finished) for booster in boosters]
         with cached(_with_margins(binned, _progress(boosters, [0] * len(boosters)))) as blocks:

@@ -21,6 +21,7 @@ from twofold.errors import InputError, TooLargeError
 MAX_CONCURRENT_JOBS = 8
 MAX_SUMMARY_ROWS = 100_000
 PORTION_ROWS = 200_000
+SMALL_BATCH_BYTES = 2 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -68,6 +69,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """``frame`` in a session of its own, in which Python gets large values a few at a time.
+
+    Spark fills and sends a batch of megabytes much faster than one of its usual 64 MB. The
+    caller's settings stay as they are, also for jobs that run meanwhile.
+    """
+    session, view = frame.sparkSession.newSession(), f"twofold_{uuid.uuid4().hex}"
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SMALL_BATCH_BYTES)
+    session.conf.set("spark.sql.shuffle.partitions", parallelism(frame.sparkSession))
+    frame.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffle should have: the session's setting, or more to fill all cores."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
