@@ -21,6 +21,9 @@ from twofold.operators.joins import broadcast_if_small
 from twofold.runtime import materialize, output_folder, spread
 from twofold.sources.tables import read_table
 
+# Repeated passages of over 50 words go even where short words keep them under 400 bytes.
+PASSAGE_WORDS = 51
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ids = broadcast_if_small(materialize(dropped.select("doc_id")))
@@ -55,11 +58,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all 400-byte strings that occur twice; a document left with nothing goes.
+    """Cut out all 400-byte strings and all passages of over 50 words that occur twice.
 
-    ``n_chars`` follows the new text. A repeated row is a copy like any other.
+    A document left with nothing goes, and ``n_chars`` follows the new text. A repeated row is a
+    copy like any other.
     """
-    cut = without_repeats(spread(docs))
+    cut = without_repeats(spread(docs), min_words=PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -45,3 +45,18 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path, as_if_large):
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert run(spark, tmp_path, documents(spark, []), []) == [[]] * 5
+
+
+def test_repeated_passages_of_over_fifty_words_go_however_short_and_spaced(spark):
+    long, short = [f"é{n}" for n in range(51)], [f"w{n}" for n in range(50)]
+    texts = [
+        f"{prose(0)} a {' '.join(long)} b",
+        f"c\t{'\n'.join(long)}",
+        "  ".join(long),
+        f"d {' '.join(short)} extraordinarily",
+        f"e {' '.join(short)} extraordinarile",
+        " ".join(long[:25]),
+        " ".join(long[25:]),
+    ]
+    cut = corpus_pipeline.cut_repeated_strings(spark, documents(spark, texts), "")
+    assert [row["text"] for row in by_id(cut)] == [f"{prose(0)} a  b", "c\t", *texts[3:]]

@@ -28,6 +28,7 @@ from twofold.llm.texts import (
     slices,
     text_or_empty,
 )
+from twofold.llm.word_codes import CODE_BYTES, coded_words, ranges_in_text
 from twofold.operators.joins import attach, broadcast_if_small
 from twofold.runtime import materialize, parallelism
 from twofold.sources.scratch import Store, scratch_tables
@@ -213,6 +214,18 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, slack: int, store: Store)
     return placed.selectExpr("key", "start + at AS start", "start + at + size AS stop")
 
 
+def _repeated_passages(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
+    """Like :func:`_repeated_ranges`, for windows of ``min_words`` words, however spaced."""
+    size = CODE_BYTES * min_words
+    found = store(
+        _repeated_ranges(coded_words(texts), size, size * 3 // 4, store)
+        .groupBy("key")
+        .agg(F.expr("collect_set(struct(start, stop)) AS coded"))
+    )
+    holders = _perhaps_among(texts, found).join(broadcast_if_small(found), "key")
+    return ranges_in_text(holders)
+
+
 def _content() -> Column:
     return text_or_empty("text").cast("binary")
 
@@ -222,18 +235,22 @@ def _key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"))
 
 
-def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
+def _with_spans(docs: DataFrame, min_bytes: int, min_words: int | None = None) -> DataFrame:
     """Each ``row`` with its ``content``, maximal repeated ``spans``, and the ``gaps`` between."""
     if min_bytes < 2:
         raise InputError("min_bytes must be at least 2.")
+    if min_words is not None and min_words < 2:
+        raise InputError("min_words must be at least 2.")
     named = docs.where(F.col("doc_id").isNotNull())
     texts = named.select(_key().alias("key"), _content().alias("content"), F.lit(1).alias("copies"))
     in_order = Window.partitionBy("key").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     with scratch_tables(docs.sparkSession) as store:
+        found = _repeated_ranges(texts, min_bytes, min_bytes * 3 // 4, store)
+        if min_words is not None:
+            found = found.union(_repeated_passages(texts, min_words, store))
         spans = materialize(
-            _repeated_ranges(texts, min_bytes, min_bytes * 3 // 4, store)
-            .withColumn("opens", F.col("start") > reached)
+            found.withColumn("opens", F.col("start") > reached)
             .withColumn("span", F.count_if("opens").over(in_order))
             .groupBy("key", "span")
             .agg(F.expr("struct(min(start) AS start, max(stop) AS stop) AS edges"))
@@ -278,16 +295,21 @@ def _whole_characters(gap: Column) -> Column:
     return F.substring(gap, head + 1, F.length(gap) - head - tail).cast("string")
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None
+) -> DataFrame:
     """The documents, all columns kept, with what :func:`remove_repeats` finds cut out of ``text``.
 
     A character that a span cuts through goes as well, and so does a document that loses all its
     text. Texts without repeats, null ones too, stay as they are.
+
+    With ``min_words``, every run of that many words that also starts anywhere else is cut too,
+    however short. Words lie between ASCII white space and are compared by 32-bit hashes.
     """
     untouched = F.size("spans") == 0
     rest = F.array_join(F.transform("gaps", _whole_characters), "")
     return (
-        _with_spans(docs, min_bytes)
+        _with_spans(docs, min_bytes, min_words)
         .withColumn("text", F.when(untouched, F.col("text")).otherwise(rest))
         .where(untouched | (F.col("text") != ""))
         .select(F.col("row").withField("text", F.col("text")).alias("row"))
