@@ -12,9 +12,10 @@ import pyarrow.parquet as pq
 from twofold.explain.importance import fitted_importance
 from twofold.learners.bins import Bins
 from twofold.learners.families import Fit, ForestFamily
-from twofold.learners.forest import fit_forest
+from twofold.learners.forest import fit_forest, held_out_votes
 from twofold.learners.gini import Growth, NodeSizes, Recipe, bootstrap_copies
 from twofold.operators.scoring import score_rows
+from twofold.runtime import shared_root
 from twofold.sources.model_store import load_model, save_model
 
 
@@ -54,6 +55,30 @@ def test_held_out_votes_add_up_over_waves(folded_exams, monkeypatch):
     pd.testing.assert_frame_equal(in_waves, at_once, check_exact=True)
 
 
+def test_large_folds_take_turns_and_keep_one_table_of_votes(spark, folded_exams, monkeypatch):
+    running, seen = [], []
+
+    def scratch_tables():
+        return set(Path(urlparse(shared_root(spark)).path).glob("twofold/scratch-*/*"))
+
+    def watched(*arguments):
+        running.append(arguments)
+        votes = held_out_votes(*arguments)
+        running.pop()
+        return votes
+
+    def between_waves(_):
+        seen.append((len(running), len(scratch_tables() - earlier)))
+
+    earlier = scratch_tables()
+    monkeypatch.setattr("twofold.learners.forest.WAVE_PAIRS", 1)
+    monkeypatch.setattr("twofold.learners.families.held_out_votes", watched)
+    monkeypatch.setattr("twofold.operators.forest_votes.release_shuffles", between_waves)
+    fits = [Fit(fold, {"n_estimators": 3}) for fold in folded_exams.folds[:2]]
+    ForestFamily(folded_exams, "RF").cross_score(fits)
+    assert seen == [(1, 1)] * 4 and scratch_tables() == earlier
+
+
 def test_importances_of_a_grown_forest_need_no_join_of_its_nodes(folded_exams, capsys):
     forest = fit_forest(folded_exams, "RF", 3, None)
     found = fitted_importance(forest, folded_exams.raw_rows())
