@@ -15,6 +15,7 @@ from twofold.learners.families import Fit, ForestFamily
 from twofold.learners.forest import fit_forest, held_out_votes
 from twofold.learners.gini import Growth, NodeSizes, Recipe, bootstrap_copies
 from twofold.operators.scoring import score_rows
+from twofold.plans.baseline import fit_models
 from twofold.runtime import shared_root
 from twofold.sources.model_store import load_model, save_model
 
@@ -43,6 +44,11 @@ def test_a_saved_forest_holds_its_nodes_once_and_as_counts(spark, folded_exams,
     assert sorted(loaded.nodes.collect()) == sorted(forest.nodes.collect())
 
 
+def test_the_baseline_grows_its_forest_where_it_is_saved(folded_exams, tmp_path):
+    (forest,), _ = fit_models(folded_exams, ["random_forest"], str(tmp_path))
+    assert all(f"{tmp_path}/random_forest/" in file for file in forest.nodes.inputFiles())
+
+
 def test_held_out_votes_add_up_over_waves(folded_exams, monkeypatch):
     family, fold = ForestFamily(folded_exams, "RF"), folded_exams.folds[0]
     fits = [Fit(fold, {"n_estimators": 3, "max_depth": 4}), Fit(fold, {"n_estimators": 6})]
