@@ -1,10 +1,13 @@
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
 from twofold.learners.training_data import TrainingData
+from twofold.operators.splits import Splits
 from twofold.queries.exams import exam_splits
 
 
@@ -50,6 +53,18 @@ def folded_exams(spark, odd_tables):
     return TrainingData.prepare(exam_splits(spark, odd_tables, "train"), n_folds=3)
 
 
+@pytest.fixture(scope="session")
+def made_up_rows(spark):
+    """Training rows made up for the tests: three numbers and a category, in two folds."""
+    random, n = np.random.default_rng(0), 600
+    a, b, c, noise = random.normal(size=(4, n))
+    kind = random.integers(9, size=n)
+    target = 2 * (a > -0.8) + b + (kind == 3) + noise / 2 > 1.2
+    columns = {"a": a, "b": b, "c": c, "kind": [f"kind_{no}" for no in kind]}
+    table = pa.table({"row_id": np.arange(n), **columns, "target": target.astype(float)})
+    return TrainingData.prepare(Splits.of(train=spark.createDataFrame(table)), "train", n_folds=2)
+
+
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Makes every size check take the path that it takes for very large tables."""
