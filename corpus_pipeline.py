@@ -14,16 +14,13 @@ from pyspark.sql import functions as F
 from twofold.llm.contamination import find_leaks
 from twofold.llm.pieces import PieceModel, encode_documents
 from twofold.llm.quality import QualityClassifier
-from twofold.llm.queries import GOOD_FROM, PIECE_MODEL, tokenizer_file
+from twofold.llm.queries import GOOD_FROM, PASSAGE_WORDS, PIECE_MODEL, tokenizer_file
 from twofold.llm.repeats import without_repeats
 from twofold.llm.simhash import near_duplicate_groups
 from twofold.operators.joins import broadcast_if_small
 from twofold.runtime import materialize, output_folder, spread
 from twofold.sources.tables import read_table
 
-# Repeated passages of over 50 words go even where short words keep them under 400 bytes.
-PASSAGE_WORDS = 51
-
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ids = broadcast_if_small(materialize(dropped.select("doc_id")))

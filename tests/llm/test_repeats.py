@@ -1,4 +1,5 @@
 import hashlib
+import re
 from collections import Counter
 
 import numpy as np
@@ -7,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose, words
+from twofold.errors import InputError
 from twofold.llm.queries import repeated_strings
 from twofold.llm.repeats import remove_repeats, without_repeats
 from twofold.llm.suffix_array import common_prefixes, sort_suffixes
@@ -26,6 +28,19 @@ def brute_force(texts, size):
         yield edges, np.frombuffer(content, np.uint8)[~removed[:-1]].tobytes()
 
 
+def brute_force_passages(texts, size):
+    """Each text's spans under repeated runs of ``size`` words, from a count of all runs."""
+    contents = [(text or "").encode() for text in texts]
+    runs = [list(zip(*(c.split()[i:] for i in range(size)))) for c in contents]
+    counts = Counter(run for own in runs for run in own)
+    for content, own in zip(contents, runs):
+        covered, places = np.zeros(len(content) + 1, bool), list(re.finditer(rb"\S+", content))
+        for i, run in enumerate(own):
+            if counts[run] > 1:
+                covered[places[i].start() : places[i + size - 1].end()] = True
+        yield np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).tolist()
+
+
 def check(spark, texts, size):
     rows = by_id(remove_repeats(documents(spark, texts), size))
     found = [([list(span.values()) for span in row["spans"]], row["kept"]) for row in rows]
@@ -98,3 +113,40 @@ def test_report_on_the_given_documents(spark, small_tables):
         assert row["n_bytes"] == len(text.encode()) == row["n_removed"] + len(kept)
         assert row["n_spans"] == len(spans)
         assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
+
+
+def test_report_counts_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    # Made up for the test: passages of 51 and of 50 words, both well under 400 bytes.
+    long, short = (" ".join(f"{c}{n}" for n in range(size)) for c, size in [("é", 51), ("w", 50)])
+    spaced = long.replace(" ", " \n")
+    texts = [f"a {long} b", f"c {spaced} d {long}", f"e {short} f", f"g {short} h", "y" * 401, None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(repeated_strings(spark, str(tmp_path)))
+    assert [(row["n_passages"], row["n_passage_bytes"]) for row in rows] == [
+        (1, len(long.encode())),
+        (2, len((spaced + long).encode())),
+        *[(0, 0)] * 4,
+    ]
+    assert [row["n_removed"] for row in rows] == [0, 0, 0, 0, 401, 0]
+    assert rows[0]["kept_sha256"] == hashlib.sha256(texts[0].encode()).hexdigest()
+
+
+def test_passages_agree_with_brute_force_and_leave_the_removal_as_it_is(spark, as_if_large):
+    passage = words("passage", 12)
+    texts = [
+        *ODD_TEXTS,
+        *[f"{prose(n)} {gap.join(passage)} {prose(-n)}" for n, gap in enumerate(" \n\t", 1)],
+        *[" ".join(passage[:7]), " ".join(passage[7:]), "a " * 8, "b " * 9, "y" * 401],
+        *[prose("same row twice")] * 2,
+    ]
+    ids = [*range(len(texts) - 1), len(texts) - 2]
+    rows = by_id(remove_repeats(documents(spark, texts, ids), passage_words=8))
+    passages = [[list(span.values()) for span in row["passages"]] for row in rows]
+    removed = [([list(span.values()) for span in row["spans"]], row["kept"]) for row in rows]
+    assert passages == list(brute_force_passages(texts, 8))
+    assert removed == list(brute_force(texts, 400))
+
+
+def test_a_passage_needs_two_words(spark):
+    with pytest.raises(InputError, match="passage_words"):
+        remove_repeats(documents(spark, []), passage_words=1)

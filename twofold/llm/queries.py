@@ -25,6 +25,7 @@ GOOD_FROM = 0.5
 TOXIC_FROM = 0.3
 CONTEXT_TOKENS = 2048
 TURNS_PER_PAGE = 1024
+PASSAGE_WORDS = 51
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -61,13 +62,18 @@ def _predictions(scored: DataFrame, held_out: Column, threshold: float, more: st
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every 400-byte string that occurs twice, and report what each document loses."""
-    return remove_repeats(_documents(spark, data_dir)).selectExpr(
+    """Remove every 400-byte string that occurs twice, and report what each document loses.
+
+    The last two columns measure its repeated passages of over 50 words, removed or not.
+    """
+    return remove_repeats(_documents(spark, data_dir), passage_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "bigint(size(passages)) AS n_passages",
+        "aggregate(passages, 0L, (total, p) -> total + p.stop - p.start) AS n_passage_bytes",
     )
 
 

@@ -30,7 +30,7 @@ from twofold.llm.texts import (
 )
 from twofold.llm.word_codes import CODE_BYTES, coded_words, ranges_in_text
 from twofold.operators.joins import attach, broadcast_if_small
-from twofold.runtime import materialize, parallelism
+from twofold.runtime import materialize, parallelism, release_shuffles
 from twofold.sources.scratch import Store, scratch_tables
 
 MIN_BYTES = 400
@@ -235,55 +235,93 @@ def _key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"))
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, min_words: int | None = None) -> DataFrame:
-    """Each ``row`` with its ``content``, maximal repeated ``spans``, and the ``gaps`` between."""
-    if min_bytes < 2:
-        raise InputError("min_bytes must be at least 2.")
-    if min_words is not None and min_words < 2:
-        raise InputError("min_words must be at least 2.")
+def _check_sizes(**sizes: int | None) -> None:
+    for name, size in sizes.items():
+        if size is not None and size < 2:
+            raise InputError(f"{name} must be at least 2.")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
     named = docs.where(F.col("doc_id").isNotNull())
-    texts = named.select(_key().alias("key"), _content().alias("content"), F.lit(1).alias("copies"))
+    return named.select(_key().alias("key"), _content().alias("content"), F.lit(1).alias("copies"))
+
+
+def _merged(found: DataFrame, name: str) -> DataFrame:
+    """Per ``key``, the maximal runs that its ranges cover, as a sorted array called ``name``."""
     in_order = Window.partitionBy("key").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        found.withColumn("opens", F.col("start") > reached)
+        .withColumn("span", F.count_if("opens").over(in_order))
+        .groupBy("key", "span")
+        .agg(F.expr("struct(min(start) AS start, max(stop) AS stop) AS edges"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list("edges")).alias(name))
+    )
+
+
+def _spans(docs: DataFrame, min_bytes: int, min_words: int | None = None) -> DataFrame:
+    """``key`` and the ``spans`` to cut, of the documents that have any."""
+    texts = _texts(docs)
     with scratch_tables(docs.sparkSession) as store:
         found = _repeated_ranges(texts, min_bytes, min_bytes * 3 // 4, store)
         if min_words is not None:
             found = found.union(_repeated_passages(texts, min_words, store))
-        spans = materialize(
-            found.withColumn("opens", F.col("start") > reached)
-            .withColumn("span", F.count_if("opens").over(in_order))
-            .groupBy("key", "span")
-            .agg(F.expr("struct(min(start) AS start, max(stop) AS stop) AS edges"))
-            .groupBy("key")
-            .agg(F.expr("sort_array(collect_list(edges)) AS spans"))
-        )
+        return materialize(_merged(found, "spans"))
+
+
+def _with_passages(spans: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
+    """``spans`` beside the repeated ``passages``, for the documents that have either."""
+    release_shuffles(docs.sparkSession)
+    with scratch_tables(docs.sparkSession) as store:
+        passages = _merged(_repeated_passages(_texts(docs), min_words, store), "passages")
+        return materialize(spans.join(passages, "key", "full"))
+
+
+def _with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Each ``row``, its ``content``, the arrays ``found`` for it, and ``gaps`` between spans."""
+    arrays = [f"coalesce({name}, array()) AS {name}" for name in found.drop("key").columns]
     edges = "array_prepend(spans.stop, 0L), array_append(spans.start, bigint(length(content)))"
     gaps = f"zip_with({edges}, (a, b) -> substring(content, a + 1, b - a))"
     return (
-        named.select(_key().alias("key"), F.struct("*").alias("row"))
-        .join(broadcast_if_small(spans), "key", "left")
-        .selectExpr("row", "row.text", "coalesce(spans, array()) AS spans")
+        docs.where(F.col("doc_id").isNotNull())
+        .select(_key().alias("key"), F.struct("*").alias("row"))
+        .join(broadcast_if_small(found), "key", "left")
+        .selectExpr("row", "row.text", *arrays)
         .withColumn("content", _content())
         .withColumn("gaps", F.expr(gaps))
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, passage_words: int | None = None
+) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     All occurrences go, also overlapping ones and those within one document. A match never crosses
     documents. Returns a row per document: ``doc_id``, ``n_bytes``, the maximal removed ``spans``
     as half-open UTF-8 offsets, and the ``kept`` bytes.
 
+    Short words or other spacing can hide a copied passage from that rule. With ``passage_words``,
+    the column ``passages`` also locates the runs of that many words that start anywhere else, as
+    maximal spans of the input. It has no bearing on ``kept``; :func:`without_repeats` cuts them.
+
     A null text is empty and a row without ``doc_id`` is left out. A repeated row is one more copy
     of its text and is returned again. Other columns are ignored; no rows give no rows.
     """
-    return _with_spans(docs.select("doc_id", "text"), min_bytes).selectExpr(
+    _check_sizes(min_bytes=min_bytes, passage_words=passage_words)
+    docs = docs.select("doc_id", "text")
+    found = _spans(docs, min_bytes)
+    columns = [
         "bigint(row.doc_id) AS doc_id",
         "bigint(length(content)) AS n_bytes",
         "spans",
         "binary(array_join(CAST(gaps AS array<string>), '')) AS kept",
-    )
+    ]
+    if passage_words is not None:
+        found = _with_passages(found, docs, passage_words)
+        columns.append("passages")
+    return _with_spans(docs, found).selectExpr(*columns)
 
 
 def _whole_characters(gap: Column) -> Column:
@@ -306,10 +344,11 @@ def without_repeats(
     With ``min_words``, every run of that many words that also starts anywhere else is cut too,
     however short. Words lie between ASCII white space and are compared by 32-bit hashes.
     """
+    _check_sizes(min_bytes=min_bytes, min_words=min_words)
     untouched = F.size("spans") == 0
     rest = F.array_join(F.transform("gaps", _whole_characters), "")
     return (
-        _with_spans(docs, min_bytes, min_words)
+        _with_spans(docs, _spans(docs, min_bytes, min_words))
         .withColumn("text", F.when(untouched, F.col("text")).otherwise(rest))
         .where(untouched | (F.col("text") != ""))
         .select(F.col("row").withField("text", F.col("text")).alias("row"))
